@@ -34,7 +34,7 @@ def _parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--result-dir", help="store the result in this new folder instead of showing its first rows")
+        command.add_argument("--result-dir", help="store the result in this new folder instead of showing it")
         _add_job_options(command, job)
         command.set_defaults(job=job)
     return parser

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.keys import position_hash
 from farelake.jobs.layouts import store_by_vendor
+from farelake.operators.caching import fan_out
 from farelake.operators.joins import salted_join, shuffle_join
-from farelake.operators.reports import fan_out
 from farelake.plans.costs import COST_SCHEMA, CostMeter
 from farelake.sources.literals import literal_table
 from farelake.sources.workspace import output_folder

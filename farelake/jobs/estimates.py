@@ -22,7 +22,8 @@ def sampled_vendor_counts(spark: SparkSession, data_dir: str, one_in: int = 100,
 
 def approx_hot_routes(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
     """Find every route with at least ``share`` of the trips, without counting each of the many routes."""
-    return heavy_hitters(read_trips(spark, data_dir), ROUTE, share).withColumnRenamed("estimated_rows", "estimated_trips")
+    routes = heavy_hitters(read_trips(spark, data_dir), ROUTE, share)
+    return routes.withColumnRenamed("estimated_rows", "estimated_trips")
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,12 +9,20 @@ from pyspark.sql import functions as F
 
 from farelake.operators.schema import harmonize, union_all
 from farelake.sources.ingest import ingest
-from farelake.sources.landing import MONTH, SOURCE, ResumableLoad, absent_months, land_tables, load_report
+from farelake.sources.landing import (
+    MONTH,
+    SOURCE,
+    ResumableLoad,
+    absent_months,
+    deliveries_in_tables,
+    land_tables,
+    load_report,
+)
 from farelake.sources.quarantine import REASON, load_or_quarantine
 from farelake.sources.workspace import output_folder
 from farelake.trips.columns import fare_total, trip_count
 from farelake.trips.schema import PICKUP, TRIP
-from farelake.trips.tables import ALL_LAYOUTS, USABLE_LAYOUTS, read_tables
+from farelake.trips.tables import ALL_LAYOUTS, USABLE_LAYOUTS, read_tables, table_path
 
 log = logging.getLogger(__name__)
 
@@ -63,9 +71,8 @@ def resume_interrupted_ingest(
     One run stops after ``stop_after_month``, the next takes the rest, and a last one confirms that
     nothing is left. They share nothing but the ledger stored with the dataset.
     """
-    folder = output_folder(spark, output_dir)
-    deliveries = land_tables(spark, read_tables(spark, data_dir, USABLE_LAYOUTS), f"{folder}/landing")
-    dataset = ResumableLoad(spark, f"{folder}/trips_by_delivery", TRIP)
+    deliveries = deliveries_in_tables(spark, {name: table_path(data_dir, name) for name in USABLE_LAYOUTS})
+    dataset = ResumableLoad(spark, f"{output_folder(spark, output_dir)}/trips_by_delivery", TRIP)
     early = [delivery for delivery in deliveries if delivery.month <= stop_after_month]
     for offered in (early, deliveries, deliveries):
         dataset.load(offered)

@@ -45,7 +45,7 @@ def skewed_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def salted_label_join(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join trips to their key's label on key and salt, so that the hot key is shuffled to many tasks."""
     trips = with_skew_key(read_trips(spark, data_dir))
-    joined = salted_join(trips, key_labels(spark), ["skew_key"], tag=position_hash(), salts=salts, keep_salt_as="salt_val")
+    joined = salted_join(trips, key_labels(spark), ["skew_key"], "inner", position_hash(), salts, "salt_val")
     key = salted_key(F.col("skew_key"), F.col("salt_val"))
     return joined.select(*trips.columns, "vendor_name", "salt_val", key.alias("salted_key"))
 
@@ -89,7 +89,11 @@ def unmatched_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vendors = read_lookup(spark, data_dir, "taxi_vendors").select(F.col("vendorid").alias("key_value"))
     zones = read_lookup(spark, data_dir, "taxi_zones").select(F.col("locationid").alias("key_value"))
-    lookups = (("vendor", "vendorid", vendors), ("pickup_zone", "pulocationid", zones), ("dropoff_zone", "dolocationid", zones))
+    lookups = (
+        ("vendor", "vendorid", vendors),
+        ("pickup_zone", "pulocationid", zones),
+        ("dropoff_zone", "dolocationid", zones),
+    )
     keys = F.stack(F.lit(len(lookups)), *(column for name, key, _ in lookups for column in (F.lit(name), key)))
     totals = (
         read_trips(spark, data_dir)

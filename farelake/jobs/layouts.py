@@ -2,48 +2,27 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import gibibytes
-from farelake.functions.times import epoch_seconds, month_number, wall_clock
+from farelake.functions.times import epoch_seconds, month_number
 from farelake.operators.profiles import key_balance
 from farelake.operators.ranges import halve_crowded_ranges
 from farelake.sources.compaction import compact
-from farelake.sources.datasets import data_files, write_dataset, write_layout
+from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import output_folder
-from farelake.trips.columns import MONTH_FOLDERS, counting_trips, fare_total, of_vendor, trip_count, with_month_folders
+from farelake.trips.columns import counting_trips, fare_total, of_vendor, trip_count
+from farelake.trips.layouts import MONTH_FOLDERS, picked_up_between, store_by_month, store_by_vendor
 from farelake.trips.schema import PICKUP
 from farelake.trips.tables import read_trips
 
 MIN_COMPACTED_FILES = 8
 
 
-def store_by_vendor(trips: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder/trips_by_vendor`` with ``trips``, one folder per vendor, and return it."""
-    return write_layout(trips, f"{folder}/trips_by_vendor", ["vendorid"], "overwrite")
-
-
-def store_by_month(trips: DataFrame, folder: str) -> DataFrame:
-    """Replace ``folder/trips_by_month`` with ``trips``, in folders by pickup year and month, and return it."""
-    return write_layout(with_month_folders(trips), f"{folder}/trips_by_month", MONTH_FOLDERS, "overwrite")
-
-
-def picked_up_between(by_month: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """The trips of the layout by month from ``start`` up to but not including ``end``.
-
-    Spark cannot tell the folders from a condition on the pickup time, so they are named as well.
-    """
-    last = end - timedelta(microseconds=1)
-    month = F.col("pickup_year") * 12 + F.col("pickup_month")
-    in_folders = month.between(start.year * 12 + start.month, last.year * 12 + last.month)
-    in_period = (F.col(PICKUP) >= wall_clock(start)) & (F.col(PICKUP) < wall_clock(end))
-    return by_month.where(in_folders & in_period).drop(*MONTH_FOLDERS)
-
-
 def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the trips with one folder per vendor, and summarise each folder as stored."""
     stored = store_by_vendor(read_trips(spark, data_dir), output_folder(spark, output_dir))
@@ -54,7 +33,7 @@ def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def partition_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the trips with one folder per pickup year and month, and summarise each folder as stored."""
-    stored = store_by_month(read_trips(spark, data_dir), output_folder(spark, output_dir))
+    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_folder(spark, output_dir))
     return stored.groupBy(*MONTH_FOLDERS).agg(trip_count(), fare_total())
 
 
@@ -78,7 +57,8 @@ def scan_month_partitions(
     end: datetime = datetime(2023, 10, 1),
 ) -> DataFrame:
     """Lay the trips out by month and extract those of a period, opening no other month's files."""
-    return picked_up_between(store_by_month(read_trips(spark, data_dir), output_folder(spark, output_dir)), start, end)
+    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_folder(spark, output_dir))
+    return picked_up_between(stored, start, end)
 
 
 def dataset_footprint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

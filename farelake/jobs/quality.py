@@ -90,13 +90,15 @@ def column_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_trips_by_file(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
     """Show how many months each file's trips lie before its own month of ``year``, and their share of the file."""
     months_late = F.col(MONTH).cast("long") + year * 12 - month_number(F.col(PICKUP))
-    counts = read_trips(spark, data_dir, with_month=True).groupBy(MONTH, months_late.alias("months_late")).agg(trip_count())
+    trips = read_trips(spark, data_dir, with_month=True)
+    counts = trips.groupBy(MONTH, months_late.alias("months_late")).agg(trip_count())
     return counts.withColumn("share", F.col("trip_count") / F.sum("trip_count").over(Window.partitionBy(MONTH)))
 
 
 def repeated_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per vendor how often identical trips occur, to verify a replication or find files loaded twice."""
-    return copy_histogram(read_trips(spark, data_dir), ["vendorid"]).withColumnRenamed("distinct_rows", "distinct_trips")
+    histogram = copy_histogram(read_trips(spark, data_dir), ["vendorid"])
+    return histogram.withColumnRenamed("distinct_rows", "distinct_trips")
 
 
 def vendor_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:

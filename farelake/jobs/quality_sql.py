@@ -87,7 +87,9 @@ GROUP BY ALL
 
 VENDOR_MONTH_GRID = f"""
 SELECT vendorid, vendorname, file_month, count(source_table) AS trip_count
-FROM (SELECT VendorID AS vendorid, VendorName AS vendorname, unnest(range(1, 13))::INTEGER AS file_month FROM taxi_vendors)
+FROM (
+    SELECT VendorID AS vendorid, VendorName AS vendorname, unnest(range(1, 13))::INTEGER AS file_month FROM taxi_vendors
+)
 LEFT JOIN {ALL_TRIPS} USING (vendorid, file_month)
 GROUP BY ALL
 """

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash
-from farelake.functions.times import duration_seconds, to_utc
-from farelake.operators.joins import lookup_join
+from farelake.functions.times import elapsed_seconds, to_instant
+from farelake.operators.caching import fan_out
+from farelake.operators.joins import balanced_join
 from farelake.operators.ranking import exact_percentiles, rank_descending
-from farelake.operators.reports import fan_out, stack_reports
+from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
+from farelake.plans.sizing import fits_broadcast
 from farelake.sources.datasets import write_dataset
 from farelake.sources.workspace import output_folder
 from farelake.trips.columns import (
@@ -19,6 +21,7 @@ from farelake.trips.columns import (
     LARGEST_VENDOR,
     REPORTS,
     counting_trips,
+    fare_total,
     of_vendor,
     report_base,
     trip_count,
@@ -61,31 +64,24 @@ def vendor_month_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report trips, fares, distance and duration by vendor name and pair of districts.
 
-    Only the pickup zone is looked up trip by trip. Trips are then totalled per vendor, pickup district
-    and drop-off zone, which leaves no hot key for the other two lookups.
+    While the zones fit a broadcast no trip is shuffled. Beyond that only the pickup zone is looked up
+    trip by trip, with salts for the hubs; totalling per pickup district then leaves no hot drop-off zone.
     """
     zones = read_lookup(spark, data_dir, "taxi_zones").select("locationid", "district")
+    starts, ends = zones.toDF("pulocationid", "pickup_district"), zones.toDF("dolocationid", "dropoff_district")
     trips = with_duration(read_trips(spark, data_dir))
-    parts = {
-        "trips": F.count("*"),
-        "fares": F.sum("fare_amount"),
-        "miles": F.sum("trip_distance"),
-        "with_miles": F.count("trip_distance"),
-        "seconds": F.sum(F.col("trip_duration").cast("double")),
-        "with_seconds": F.count("trip_duration"),
-    }
-    arrivals = (
-        lookup_join(trips, zones.toDF("pulocationid", "pickup_district"), ["pulocationid"], "left", position_hash())
-        .groupBy("vendorid", "pickup_district", "dolocationid")
-        .agg(*(part.alias(name) for name, part in parts.items()))
-        .join(zones.toDF("dolocationid", "dropoff_district"), "dolocationid", "left")
-    )
+    if fits_broadcast(zones):
+        placed = trips.join(F.broadcast(starts), "pulocationid", "left").join(F.broadcast(ends), "dolocationid", "left")
+        flows = _flow_totals(placed, "dropoff_district")
+    else:
+        placed = balanced_join(trips, starts, ["pulocationid"], "left", position_hash())
+        flows = _flow_totals(placed, "dolocationid").join(ends.hint("merge"), "dolocationid", "left")
     return (
-        with_vendor_name(arrivals, read_lookup(spark, data_dir, "taxi_vendors"))
+        with_vendor_name(flows, read_lookup(spark, data_dir, "taxi_vendors"))
         .groupBy("vendorname", "pickup_district", "dropoff_district")
         .agg(
-            F.sum("trips").alias("trip_count"),
-            F.sum("fares").alias("fare_total"),
+            F.sum("trip_count").alias("trip_count"),
+            F.sum("fare_total").alias("fare_total"),
             F.try_divide(F.sum("miles"), F.sum("with_miles")).alias("mean_distance"),
             F.try_divide(F.sum("seconds"), F.sum("with_seconds")).alias("mean_duration"),
         )
@@ -96,11 +92,10 @@ def zone_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact number of destinations and the median and 95th-percentile duration per pickup zone."""
     trips = with_duration(read_trips(spark, data_dir))
     zones = trips.groupBy("pulocationid").agg(trip_count(), F.count_distinct("dolocationid").alias("destinations"))
-    percentiles = {"median_seconds": 50, "p95_seconds": 95}
     durations = (
-        exact_percentiles(trips, ["pulocationid"], "trip_duration", list(percentiles.values()))
+        exact_percentiles(trips, ["pulocationid"], "trip_duration", [50, 95])
         .groupBy(F.col("pulocationid").alias("zone"))
-        .agg(*(F.max(F.when(F.col("pct") == pct, F.col("trip_duration"))).alias(name) for name, pct in percentiles.items()))
+        .agg(F.min("trip_duration").alias("median_seconds"), F.max("trip_duration").alias("p95_seconds"))
     )
     return zones.join(durations, F.col("pulocationid").eqNullSafe(F.col("zone")), "left").drop("zone")
 
@@ -111,15 +106,27 @@ def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def elapsed_trip_durations(spark: SparkSession, data_dir: str, zone: str = "America/New_York") -> DataFrame:
-    """Read trip times as clocks in ``zone`` and give their UTC times and the seconds that really elapsed.
+    """Read trip times as clocks in ``zone`` and give their instants and the seconds that really elapsed.
 
     ``elapsed_seconds`` differs from ``trip_duration`` for trips under way when the clocks change.
     """
-    in_utc = {"pickup_utc": to_utc(F.col(PICKUP), zone), "dropoff_utc": to_utc(F.col(DROPOFF), zone)}
-    elapsed = duration_seconds(F.col("pickup_utc"), F.col("dropoff_utc"))
-    return trip_durations(spark, data_dir).withColumns(in_utc).withColumn("elapsed_seconds", elapsed)
+    instants = {"picked_up_at": to_instant(F.col(PICKUP), zone), "dropped_off_at": to_instant(F.col(DROPOFF), zone)}
+    elapsed = elapsed_seconds(F.col("picked_up_at"), F.col("dropped_off_at"))
+    return trip_durations(spark, data_dir).withColumns(instants).withColumn("elapsed_seconds", elapsed)
 
 
 def sort_trips_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order all trips by total amount, highest first, and give each its rank; equal amounts share one."""
     return rank_descending(read_trips(spark, data_dir), "total_amount", "total_rank", position_hash())
+
+
+def _flow_totals(trips: DataFrame, destination: str) -> DataFrame:
+    """The additive parts of the district report per vendor, pickup district and ``destination``."""
+    return trips.groupBy("vendorid", "pickup_district", destination).agg(
+        trip_count(),
+        fare_total(),
+        F.sum("trip_distance").alias("miles"),
+        F.count("trip_distance").alias("with_miles"),
+        F.sum(F.col("trip_duration").cast("double")).alias("seconds"),
+        F.count("trip_duration").alias("with_seconds"),
+    )

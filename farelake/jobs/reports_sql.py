@@ -4,7 +4,9 @@ from farelake.trips.sql import DURATION, TRIP_COLUMNS, TRIPS, both_reports
 
 FARE_BY_PAYMENT_TYPE = "SELECT payment_type, sum(fare_amount) AS fare_total FROM trips WHERE VendorID = 2 GROUP BY ALL"
 
-DISTANCE_BY_RATE_CODE = f"SELECT ratecodeid, avg(trip_distance) AS mean_distance FROM {TRIPS} WHERE vendorid = 2 GROUP BY ALL"
+DISTANCE_BY_RATE_CODE = f"""
+SELECT ratecodeid, avg(trip_distance) AS mean_distance FROM {TRIPS} WHERE vendorid = 2 GROUP BY ALL
+"""
 
 SHARED_BASE_REPORTS = f"SELECT report, code, value FROM {both_reports('(FROM trips WHERE VendorID = 2)')}"
 
@@ -33,7 +35,9 @@ FROM (
 )
 """
 
-TRIP_DURATIONS = f"SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, {DURATION} AS trip_duration FROM {TRIPS}"
+TRIP_DURATIONS = f"""
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, {DURATION} AS trip_duration FROM {TRIPS}
+"""
 
 SORT_TRIPS_BY_TOTAL = f"""
 SELECT rank() OVER (ORDER BY total_amount DESC NULLS LAST) AS total_rank, {TRIP_COLUMNS} FROM {TRIPS}

@@ -11,15 +11,8 @@ from farelake.sources.datasets import write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.revisions import REVISION, RevisedDataset, latest_revisions, select_revisions
 from farelake.sources.workspace import output_folder
-from farelake.trips.columns import (
-    LARGEST_VENDOR,
-    MONTH_FOLDERS,
-    REPORTS,
-    fare_total,
-    of_vendor,
-    trip_count,
-    with_month_folders,
-)
+from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, trip_count
+from farelake.trips.layouts import MONTH_FOLDERS, with_month_folders
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import read_resent_trips, read_trips
 
@@ -56,7 +49,8 @@ def refresh_reports_after_resend(
     def monthly_totals(trips: DataFrame) -> DataFrame:
         return report_totals(of_vendor(trips, vendor), REPORTS, by=[MONTH])
 
-    totals = RevisedDataset.create(monthly_totals(read_trips(spark, data_dir, with_month=True)), f"{folder}/monthly_totals")
+    trips = read_trips(spark, data_dir, with_month=True)
+    totals = RevisedDataset.create(monthly_totals(trips), f"{folder}/monthly_totals")
 
     def publish(state: str) -> DataFrame:
         reports = finish_reports(merge_totals(totals.read()), REPORTS)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import BYTES_PER_GIB
 from farelake.jobs.layouts import store_by_vendor
-from farelake.operators.frequencies import hot_keys
+from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.replication import replicate
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
@@ -63,12 +63,12 @@ def end_to_end_run(
         "vendor_join": with_vendor_name(by_vendor, read_lookup(spark, data_dir, "taxi_vendors")),
         "label_join": with_key_label(by_vendor),
     }
-    counts = union_all(rows.agg(F.lit(stage).alias("stage"), F.count("*").alias("row_count")) for stage, rows in counted.items())
-    hot = hot_keys(by_vendor, ["vendorid"]).select(F.lit("hot_key").alias("stage"), F.col("vendorid").alias("item"), "row_count")
+    counts = union_all(key_counts(rows, []).withColumn("stage", F.lit(stage)) for stage, rows in counted.items())
+    hot = hot_keys(by_vendor, ["vendorid"]).select(F.col("vendorid").alias("item"), "row_count")
     reports = stack_reports(report_base(by_vendor, LARGEST_VENDOR), REPORTS)
     return (
         reports.withColumnsRenamed({"report": "stage", "code": "item"})
-        .unionByName(hot, allowMissingColumns=True)
+        .unionByName(hot.withColumn("stage", F.lit("hot_key")), allowMissingColumns=True)
         .unionByName(counts, allowMissingColumns=True)
     )
 

@@ -29,7 +29,8 @@ def hot_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
 
 def hot_zones_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """List each monthly file's most frequent pickup zones, marking those that were not listed the month before."""
-    return counting_trips(hot_keys_by_period(read_trips(spark, data_dir, with_month=True), MONTH, ["pulocationid"], top))
+    trips = read_trips(spark, data_dir, with_month=True)
+    return counting_trips(hot_keys_by_period(trips, MONTH, ["pulocationid"], top))
 
 
 def skew_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ FROM {TRIPS} GROUP BY vendorid QUALIFY key_rank <= 10
 """
 
 HOT_ROUTES = f"""
-SELECT row_number() OVER (ORDER BY count(*) DESC, pulocationid NULLS LAST, dolocationid NULLS LAST)::INTEGER AS key_rank,
+SELECT row_number() OVER (ORDER BY count(*) DESC, pulocationid NULLS LAST, dolocationid NULLS LAST)::INTEGER
+        AS key_rank,
     pulocationid, dolocationid, count(*) AS trip_count, count(*) / sum(count(*)) OVER () AS share
 FROM {TRIPS} GROUP BY pulocationid, dolocationid QUALIFY key_rank <= 10
 """
@@ -17,7 +18,8 @@ FROM {TRIPS} GROUP BY pulocationid, dolocationid QUALIFY key_rank <= 10
 HOT_ZONES_BY_MONTH = f"""
 WITH leaders AS (
     SELECT file_month,
-        row_number() OVER (PARTITION BY file_month ORDER BY count(*) DESC, pulocationid NULLS LAST)::INTEGER AS key_rank,
+        row_number() OVER (PARTITION BY file_month ORDER BY count(*) DESC, pulocationid NULLS LAST)::INTEGER
+            AS key_rank,
         pulocationid, count(*) AS trip_count, count(*) / sum(count(*)) OVER (PARTITION BY file_month) AS share
     FROM {TRIPS} GROUP BY file_month, pulocationid QUALIFY key_rank <= 10
 )

@@ -10,7 +10,8 @@ SELECT folder, count(*) FILTER (folder = own_folder) AS own_files,
     sum(if(folder = own_folder, size_bytes, 0))::BIGINT AS own_bytes,
     count(*) AS total_files, sum(size_bytes)::BIGINT AS total_bytes, total_bytes / 1073741824 AS total_gib
 FROM (
-    SELECT *, unnest(list_distinct([coalesce(array_to_string(names[:n], '/'), '') FOR n IN range(len(names))])) AS folder
+    SELECT *,
+        unnest(list_distinct([coalesce(array_to_string(names[:n], '/'), '') FOR n IN range(len(names))])) AS folder
     FROM {_DATA_FILES}
 )
 GROUP BY folder

@@ -41,10 +41,9 @@ def stream_monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     path, checkpoint = _places(spark, output_dir, "streamed_trips")
     trips = union_all(stream_trips(spark, data_dir, layout) for layout in USABLE_LAYOUTS)
     catch_up(append_rows(trips, path, ["vendorid"]), checkpoint)
-    return (
-        read_sink(spark, path, trips.schema)
-        .groupBy(MONTH, "vendorid")
-        .agg(trip_count(), F.count(PICKUP).alias("with_pickup"), F.count("ratecodeid").alias("with_rate_code"), fare_total())
+    stored = read_sink(spark, path, trips.schema)
+    return stored.groupBy(MONTH, "vendorid").agg(
+        trip_count(), F.count(PICKUP).alias("with_pickup"), F.count("ratecodeid").alias("with_rate_code"), fare_total()
     )
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelake.operators.caching import shared
 from farelake.operators.frequencies import grand_total, key_counts
 from farelake.operators.joins import PIECES_PER_PARTITION
-from farelake.operators.reports import shared
 from farelake.operators.salting import apply_salt_plan, salt_plan, without_null_keys
 from farelake.plans.sizing import fits_broadcast, shuffle_partitions
 from farelake.sources.workspace import materialize

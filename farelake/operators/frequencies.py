@@ -17,6 +17,12 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and non-null ``value`` with its ``row_count``."""
+    # Nulls are dropped after counting: a filter before would compute a derived value twice per row.
+    return df.groupBy(*by, value).agg(F.count(value).alias("row_count")).where(F.col("row_count") > 0)
+
+
 def grand_total(df: DataFrame, value: Column | str) -> Column:
     """The sum of ``value`` over all of ``df``, as a scalar that any row can use.
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.keys import all_of, content_hash
+from farelake.functions.keys import all_of
 from farelake.operators.frequencies import grand_total, paired_counts
 from farelake.operators.salting import (
     DEFAULT_SALTS,
@@ -23,7 +23,7 @@ from farelake.operators.salting import (
     with_row_tag,
     without_null_keys,
 )
-from farelake.plans.sizing import fits_broadcast, shuffle_partitions
+from farelake.plans.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
 from farelake.sources.workspace import materialize
 
 # Salts reach partitions by hash. Several small pieces per partition even out the collisions.
@@ -55,22 +55,23 @@ def lookup_join(
 def balanced_join(
     fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", tag: Column | None = None
 ) -> DataFrame:
-    """Sort-merge join that salts only the heavy keys, each as much as it needs.
+    """Shuffle join that salts only the heavy keys, each as much as it needs.
 
     A first pass over the key columns weighs every key by the rows it reads and yields. The side
     with more rows of a heavy key is split and the other repeated, so skew on either side is evened
     out. Fact rows with a null key are spread freely. See ``with_row_tag`` for ``tag``.
     """
     dimension = _needed_part(fact, dimension, on, how)
+    method = _shuffle_method(dimension, on)
+    plan = materialize(_heavy_keys(fact, dimension, on, how))
     if how in _FILTERING_JOINS:
         dimension = dimension.distinct()
-    plan = materialize(_heavy_keys(fact, dimension, on, how))
-    split_fact = F.coalesce(F.col(_SPLIT_FACT), F.lit(True))
-    dimension = apply_salt_plan(dimension, plan, on, _SALT, F.when(~split_fact, content_hash(dimension.schema)))
-    fact = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, F.when(split_fact, F.col(_TAG)))
+    split_fact, row_tag = F.coalesce(F.col(_SPLIT_FACT), F.lit(True)), F.col(_TAG)
+    dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, F.when(~split_fact, row_tag))
+    fact = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, F.when(split_fact, row_tag))
     can_match = all_of(F.col(key).isNotNull() for key in on)
-    fact = fact.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(F.col(_TAG))).drop(_TAG)
-    return shuffle_join(fact, dimension, [*on, _SALT], how).drop(_SALT)
+    fact = fact.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(row_tag))
+    return _join(fact.drop(_TAG), dimension.drop(_TAG).hint(method), [*on, _SALT], how).drop(_SALT)
 
 
 def salted_join(
@@ -82,14 +83,15 @@ def salted_join(
     salts: int = DEFAULT_SALTS,
     keep_salt_as: str | None = None,
 ) -> DataFrame:
-    """Sort-merge join that splits every key over the same number of salts.
+    """Shuffle join that splits every key over the same number of salts.
 
     It needs no first pass, but the whole dimension grows ``salts`` times. The salt is returned
     after the fact's columns if ``keep_salt_as`` names it. See ``with_row_tag`` for ``tag``.
     """
     salt = keep_salt_as or _SALT
-    dimension = expand_salts(_needed_part(fact, dimension, on, how), salt, salts)
-    return shuffle_join(add_salt(fact, salt, salts, tag), dimension, [*on, salt], how).drop(_SALT)
+    dimension = _needed_part(fact, dimension, on, how)
+    salted, expanded = add_salt(fact, salt, salts, tag), expand_salts(dimension, salt, salts)
+    return _join(salted, expanded.hint(_shuffle_method(expanded, [*on, salt])), [*on, salt], how).drop(_SALT)
 
 
 def shuffle_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -113,6 +115,8 @@ def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
     counts = paired_counts(without_null_keys(fact, on), without_null_keys(dimension, on), on)
     fact_rows, dimension_rows = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
+    if how in _FILTERING_JOINS:
+        dimension_rows = F.signum(dimension_rows)
     weight = fact_rows + dimension_rows + fact_rows * dimension_rows
     salts = F.ceil(weight * pieces / grand_total(counts, weight))
     # A left join would take a repeated fact row for unmatched wherever a salt got no dimension row.
@@ -120,6 +124,11 @@ def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return counts.select(*on, salts.alias("salts"), split_fact.alias(_SPLIT_FACT)).where(F.col("salts") > 1)
 
 
+def _shuffle_method(dimension: DataFrame, on: Sequence[str]) -> str:
+    """A hash join spares the fact its sort but cannot spill, so it is taken only where the dimension's parts fit."""
+    return "shuffle_hash" if fits_hash_tables(dimension, on) else "merge"
+
+
 def _needed_part(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Check the arguments and return the columns of the dimension that the join uses."""
     if how not in _JOIN_TYPES:

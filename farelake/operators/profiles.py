@@ -41,9 +41,8 @@ def key_balance(df: DataFrame, candidates: Sequence[str]) -> DataFrame:
         F.max("_group_size").alias("largest_rows"),
     )
     medians = exact_percentiles(groups, ["candidate"], "_group_size", [50])
-    return extremes.join(medians.select("candidate", F.col("_group_size").alias("median_rows")), "candidate").withColumn(
-        "skew_ratio", F.col("largest_rows") / F.col("median_rows")
-    )
+    profile = extremes.join(medians.select("candidate", F.col("_group_size").alias("median_rows")), "candidate")
+    return profile.withColumn("skew_ratio", F.col("largest_rows") / F.col("median_rows"))
 
 
 def _measure_statistics(name: str) -> Column:

@@ -2,20 +2,33 @@
 
 from __future__ import annotations
 
-from itertools import count
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.frequencies import key_counts
-from farelake.operators.reports import shared
-from farelake.operators.schema import union_all
+from farelake.operators.caching import shared
+from farelake.operators.frequencies import value_counts
 from farelake.sources.literals import literal_table
-from farelake.sources.workspace import materialize
 
-LEVELS_PER_PASS = 14
+# Bounds what one pass broadcasts and collects, whatever the size of the table.
+CELLS_PER_PASS = 1 << 14
 
-_RANGE_SCHEMA = "first bigint, last bigint, depth int, row_count bigint"
+
+class _Range(NamedTuple):
+    first: int
+    last: int
+    depth: int
+
+    def halves(self) -> tuple[_Range, ...]:
+        """The two halves, the lower with the middle value; a single value stays as it is."""
+        if self.first == self.last:
+            return (self,)
+        middle = (self.first + self.last) // 2
+        return _Range(self.first, middle, self.depth + 1), _Range(middle + 1, self.last, self.depth + 1)
 
 
 def halve_crowded_ranges(df: DataFrame, value: str, parts: int) -> DataFrame:
@@ -24,62 +37,56 @@ def halve_crowded_ranges(df: DataFrame, value: str, parts: int) -> DataFrame:
     Returns the ranges that hold rows: ``first`` and ``last`` (inclusive), ``depth`` and ``row_count``.
     A single value is never cut, however many rows it has, and nulls are ignored.
 
-    The table is read once, into counts per value. Each pass over these settles ``LEVELS_PER_PASS``
-    levels, and the next goes on only with the values of ranges that are still crowded.
+    The table is read once, into counts per value. Where a range is cut does not depend on the data,
+    so one pass over these can count the cells of many levels ahead and settle all those levels.
     """
     if parts < 1:
         raise ValueError(f"parts must be at least 1, got {parts}")
-    values = df.select(F.col(value).cast("long").alias("point")).where(F.col("point").isNotNull())
-    with shared(key_counts(values, ["point"])) as counts:
-        least, greatest, total = counts.agg(F.min("point"), F.max("point"), F.sum("row_count")).first()
-        if total is None:
-            return literal_table(df.sparkSession, [], _RANGE_SCHEMA)
-        limit = -(-total // parts)
-        if least == greatest or total <= limit:
-            return literal_table(df.sparkSession, [(least, greatest, 0, total)], _RANGE_SCHEMA)
-
-        crowded = (F.col("row_count") > limit) & (F.col("span.first") < F.col("span.last"))
-        points = counts.withColumn("span", _span(F.lit(least), F.lit(greatest), F.lit(0)))
-        settled = []
-        for deepest in count(LEVELS_PER_PASS, LEVELS_PER_PASS):
-            ranges = materialize(_halves_of_crowded_ranges(points, limit))
-            settled.append(ranges.where(~crowded))
-            still_open = ranges.where(crowded & (F.col("span.depth") == deepest)).select("span")
-            if still_open.isEmpty():
-                break
-            # Fewer than ``parts`` ranges of one depth can be crowded.
-            points = points.withColumn("span", _descend(LEVELS_PER_PASS)).join(F.broadcast(still_open), "span")
-    return union_all(settled).select("span.*", "row_count")
-
-
-def _halves_of_crowded_ranges(points: DataFrame, limit: int) -> DataFrame:
-    """The non-empty halves of all crowded ranges, down to ``LEVELS_PER_PASS`` levels below the points' spans."""
-    rows = F.sum("row_count").alias("row_count")
-    # The first value of a finest range stands for all its points in the levels above.
-    finest = points.groupBy("span", _descend(LEVELS_PER_PASS)["first"].alias("point")).agg(rows)
-    halves = (
-        finest.withColumn("levels", F.explode(F.sequence(F.lit(0), F.lit(LEVELS_PER_PASS - 1))))
-        .withColumn("whole", _descend(F.col("levels")))
-        .groupBy("whole", _half(F.col("whole")).alias("span"))
-        .agg(rows)
-        .withColumn("whole_rows", F.sum("row_count").over(Window.partitionBy("whole")))
+    settled = []
+    with shared(value_counts(df.select(F.col(value).cast("long").alias("point")), "point")) as points:
+        least, greatest, total = points.agg(F.min("point"), F.max("point"), F.sum("row_count")).first()
+
+        def settle(counted: Sequence[tuple[_Range, int]]) -> list[_Range]:
+            """Keep the ranges that are final and hold rows, and return the crowded ones."""
+            still_crowded = []
+            for span, rows in counted:
+                if span.first < span.last and rows > -(-total // parts):
+                    still_crowded.append(span)
+                elif rows:
+                    settled.append((*span, rows))
+            return still_crowded
+
+        crowded = settle([(_Range(least, greatest, 0), total)] if total else [])
+        while crowded:
+            levels = max(1, (CELLS_PER_PASS // len(crowded)).bit_length() - 1)
+            rows_in = _count_ahead(points, crowded, levels)
+            for _ in range(levels):
+                crowded = settle([(half, rows_in(half)) for whole in crowded for half in whole.halves()])
+    return literal_table(df.sparkSession, settled, "first bigint, last bigint, depth int, row_count bigint")
+
+
+def _count_ahead(points: DataFrame, ranges: Sequence[_Range], levels: int) -> Callable[[_Range], int]:
+    """Count the cells ``levels`` below ``ranges``, and return a function that gives the rows of any range between."""
+    cells = ranges
+    for _ in range(levels):
+        cells = [half for whole in cells for half in whole.halves()]
+    # Cells of one depth differ in width by at most one, so a point finds its cell among the few
+    # that touch its bucket of that width, by an equi-join.
+    origin, width = cells[0].first, max(cell.last - cell.first + 1 for cell in cells)
+    touches = [
+        (bucket, cell.first, cell.last)
+        for cell in cells
+        for bucket in {(cell.first - origin) // width, (cell.last - origin) // width}
+    ]
+    grid = literal_table(points.sparkSession, touches, "bucket bigint, first bigint, last bigint")
+    counts = sorted(
+        points.withColumn("bucket", F.call_function("div", F.col("point") - origin, F.lit(width)))
+        .join(F.broadcast(grid), "bucket")
+        .where(F.col("point").between(F.col("first"), F.col("last")))
+        .groupBy("first")
+        .agg(F.sum("row_count"))
+        .collect()
     )
-    was_cut = (F.col("whole_rows") > limit) & (F.col("whole.first") < F.col("whole.last"))
-    return halves.where(was_cut).select("span", "row_count")
-
-
-def _descend(levels: Column | int) -> Column:
-    """The range that holds ``point`` after halving ``span`` so many times."""
-    return F.aggregate(F.array_repeat(F.lit(0), levels), F.col("span"), lambda whole, _: _half(whole))
-
-
-def _half(whole: Column) -> Column:
-    """The half of a range that holds ``point``. The middle value belongs to the lower half."""
-    middle = F.shiftright(whole["first"] + whole["last"], 1)
-    depth = whole["depth"] + 1
-    lower, upper = _span(whole["first"], middle, depth), _span(middle + 1, whole["last"], depth)
-    return F.when(F.col("point") <= middle, lower).otherwise(upper)
-
-
-def _span(first: Column, last: Column, depth: Column) -> Column:
-    return F.struct(first.cast("long").alias("first"), last.cast("long").alias("last"), depth.alias("depth"))
+    firsts = [first for first, _ in counts]
+    before = [0, *accumulate(rows for _, rows in counts)]
+    return lambda span: before[bisect_right(firsts, span.last)] - before[bisect_left(firsts, span.first)]

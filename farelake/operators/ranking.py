@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import ceil_div
-from farelake.operators.frequencies import key_counts
+from farelake.operators.frequencies import key_counts, value_counts
 from farelake.operators.joins import lookup_join
 from farelake.operators.salting import with_row_tag
+from farelake.plans.sizing import shuffle_partitions
 from farelake.sources.literals import literal_table
 from farelake.sources.workspace import materialize
 
@@ -26,15 +27,20 @@ _TAG = "_rank_tag"
 def rank_descending(df: DataFrame, value: str, name: str = "rank", tag: Column | None = None) -> DataFrame:
     """Sort by ``value``, highest first, and put each row's bigint rank in front as ``name``.
 
-    NaN comes first and null last. Ties share a rank and the next rank skips. The sort breaks ties
-    by a row tag (see ``with_row_tag``), so even a value that most rows have spans many tasks.
+    NaN comes first and null last. Ties share a rank and the next rank skips. A row's rank tells which
+    partition it belongs in, so the one shuffle of the rows needs no sampling pass. Tied rows are spread
+    over the places they share by a row tag (see ``with_row_tag``), which keeps the partitions even.
     """
-    ranks, ranked_rows = _value_ranks(df, value, name)
+    ranks, ranked_rows, null_rows = _value_ranks(df, value, name)
     ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", tag=F.col(_TAG))
+    rank, ties = F.coalesce(name, F.lit(ranked_rows + 1)), F.coalesce("_ties", F.lit(null_rows))
+    partitions = shuffle_partitions(df.sparkSession)
+    partition = F.call_function("div", (rank - 1 + F.pmod(_TAG, ties)) * partitions, F.lit(ranked_rows + null_rows))
     return (
-        ranked.withColumn(name, F.coalesce(name, F.lit(ranked_rows + 1)))
-        .orderBy(name, _TAG)
-        .select(name, *df.columns)
+        ranked.select(rank.alias(name), *df.columns, partition.cast("int").alias("_partition"))
+        .repartitionById(partitions, "_partition")
+        .drop("_partition")
+        .sortWithinPartitions(name)
     )
 
 
@@ -47,7 +53,7 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Se
     """
     if not percents or not all(0 < percent <= 100 for percent in percents):
         raise ValueError(f"percents must lie between 1 and 100, got {percents}")
-    counts = key_counts(df.where(F.col(value).isNotNull()), [*by, value]).select(
+    counts = value_counts(df, value, by).select(
         *by, F.shiftright(value, BLOCK_BITS).alias("_block"), value, F.col("row_count").alias("_rows")
     )
     rows = F.col("_rows")
@@ -78,18 +84,17 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Se
     )
 
 
-def _value_ranks(df: DataFrame, value: str, name: str) -> tuple[DataFrame, int]:
-    """The rank of every distinct non-null value, and the number of rows that have one."""
+def _value_ranks(df: DataFrame, value: str, name: str) -> tuple[DataFrame, int, int]:
+    """The rank and ties of every distinct non-null value, and the numbers of rows with and without a value."""
     # Range boundaries are sampled, so the ranges are stored before they are read twice.
-    counts = materialize(
-        key_counts(df.where(F.col(value).isNotNull()), [value])
-        .repartitionByRange(F.desc(value))
-        .withColumn("_range", F.spark_partition_id())
-    )
+    in_ranges = key_counts(df, [value]).repartitionByRange(F.desc(value))
+    counts = materialize(in_ranges.withColumn("_range", F.when(F.col(value).isNotNull(), F.spark_partition_id())))
     # One row per shuffle partition.
-    sizes = sorted(counts.groupBy("_range").agg(F.sum("row_count")).collect())
-    starts = [0, *accumulate(size for _, size in sizes)]
-    offsets = literal_table(df.sparkSession, zip((index for index, _ in sizes), starts), "_range int, _before bigint")
+    sizes = dict(counts.groupBy("_range").agg(F.sum("row_count")).collect())
+    null_rows = sizes.pop(None, 0)
+    starts = [0, *accumulate(sizes[index] for index in sorted(sizes))]
+    offsets = literal_table(df.sparkSession, zip(sorted(sizes), starts), "_range int, _before bigint")
     through = F.sum("row_count").over(Window.partitionBy("_range").orderBy(F.desc(value)))
     rank = F.col("_before") + through - F.col("row_count") + 1
-    return counts.join(F.broadcast(offsets), "_range").select(value, rank.alias(name)), starts[-1]
+    placed = counts.join(F.broadcast(offsets), "_range")
+    return placed.select(value, rank.alias(name), F.col("row_count").alias("_ties")), starts[-1], null_rows

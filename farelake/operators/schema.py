@@ -162,3 +162,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     # Halving keeps the analysis of many inputs from growing with the square of their number.
     middle = len(frames) // 2
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:]))
+
+
+def _checked(match: ColumnMatch) -> Column:
+    """The converted column; a value that does not convert fails the job and is named in the error."""
+    problem = F.lit(f"{match.source_name} holds a value that is no {match.target_type.simpleString()}: ")
+    failure = F.raise_error(F.concat(problem, match.raw().cast("string")))
+    return F.coalesce(match.converted(), F.when(match.raw().isNotNull(), failure))

@@ -16,6 +16,7 @@ from pyspark.sql.types import IntegralType
 from farelake.functions.keys import all_of
 from farelake.operators.frequencies import key_counts
 from farelake.operators.salting import without_null_keys
+from farelake.sources.literals import literal_table
 
 MERGE_LANES = 256
 
@@ -45,13 +46,12 @@ def heavy_hitters(df: DataFrame, keys: Sequence[str], share: float) -> DataFrame
     counters = F.lit(math.ceil(_FREQUENT_ITEMS_ERROR / (share / 4)))
     # The sketch takes no structs, so the parts of a key travel as one text.
     item = F.concat_ws(" ", *(F.col(key).cast("string") for key in keys))
-    lanes = (
-        without_null_keys(df, keys)
-        .select(item.alias("item"), _lane())
-        .groupBy("_lane")
-        .agg(F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("sketch"), F.count("*").alias("rows"))
+    items = without_null_keys(df, keys).select(item.alias("item"), _lane())
+    lanes = items.groupBy("_lane").agg(
+        F.call_function("approx_top_k_accumulate", F.col("item"), counters).alias("sketch"), F.count("*").alias("rows")
     )
-    merged = lanes.agg(
+    # Spark cannot merge no sketches at all, which an aggregate without a key asks of every empty task.
+    merged = lanes.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"), F.sum("rows").alias("rows")
     )
     estimates = merged.select("rows", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), counters)))
@@ -66,7 +66,7 @@ def distinct_key_estimates(df: DataFrame, by: str, keys: Mapping[str, Sequence[s
     """Estimate how many distinct keys each value of ``by`` has, and the whole table, under a null ``by``.
 
     ``keys`` maps a result column to the columns of its key; keys with a null part are not counted.
-    ``row_count`` is exact. The last row merges the groups' sketches instead of reading again.
+    ``row_count`` is exact. The total merges the groups' sketches instead of reading again.
     """
     hashes = [
         F.when(all_of(F.col(part).isNotNull() for part in parts), F.xxhash64(*parts)).alias(name)
@@ -77,13 +77,17 @@ def distinct_key_estimates(df: DataFrame, by: str, keys: Mapping[str, Sequence[s
         .groupBy(by, "_lane")
         .agg(F.count("*").alias("row_count"), *(F.hll_sketch_agg(name, _HLL_BITS).alias(name) for name in keys))
     )
-    merges = [
-        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
-        *(F.hll_union_agg(name, allowDifferentLgConfigK=True).alias(name) for name in keys),
-    ]
-    groups = lanes.groupBy(by).agg(*merges)
-    with_total = groups.unionByName(groups.agg(*merges), allowMissingColumns=True)
-    return with_total.withColumns({name: F.hll_sketch_estimate(name) for name in keys})
+    scopes = F.stack(F.lit(2), by, F.lit(False), F.lit(None), F.lit(True)).alias(by, "_whole")
+    # Without this row an empty table would have no total.
+    nothing = literal_table(df.sparkSession, [(True, 0)], "_whole boolean, row_count bigint")
+    estimates = (F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in keys)
+    return (
+        lanes.select(scopes, "row_count", *keys)
+        .unionByName(nothing, allowMissingColumns=True)
+        .groupBy(by, "_whole")
+        .agg(F.sum("row_count").alias("row_count"), *estimates)
+        .drop("_whole")
+    )
 
 
 def _lane() -> Column:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+HASH_TABLE_BYTES = 64 << 20
+
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.NullType)
@@ -34,11 +37,7 @@ def decoded_bytes(df: DataFrame) -> int:
     Spark's own estimate starts from the size of the files, which compression can make
     hundreds of times smaller than the rows.
     """
-    row_bytes = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(df.columns)).cast("long")
-    for field in df.schema:
-        if not isinstance(field.dataType, _FIXED_WIDTH):
-            row_bytes += _value_bytes(field)
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    return df.agg(F.sum(_row_bytes(df.schema))).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
@@ -47,8 +46,16 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
     return limit > 0 and decoded_bytes(df) <= limit
 
 
-def _value_bytes(field: T.StructField) -> Column:
-    value = F.col(field.name)
-    if not isinstance(field.dataType, T.BinaryType):
-        value = value.cast("string")
-    return F.coalesce(F.octet_length(value), F.lit(0))
+def fits_hash_tables(df: DataFrame, keys: Sequence[str], limit: int = HASH_TABLE_BYTES) -> bool:
+    """Tell whether every partition of ``df``, were it shuffled on ``keys``, measures at most ``limit`` bytes."""
+    partition = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(df.sparkSession)))
+    sizes = df.groupBy(partition).agg(F.sum(_row_bytes(df.schema)).alias("bytes"))
+    return sizes.where(F.col("bytes") > limit).isEmpty()
+
+
+def _row_bytes(schema: T.StructType) -> Column:
+    size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("long")
+    for field in schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+    return size

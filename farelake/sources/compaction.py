@@ -33,8 +33,8 @@ def compact(dataset: DataFrame, path: str, partition_by: Sequence[str], max_file
         raise ValueError(f"max_file_rows must be at least 1, got {max_file_rows}")
     # A struct makes the null folder match itself.
     folder = F.struct(*partition_by).alias("_folder")
-    slots = ceil_div(F.col("row_count"), max_file_rows).alias("_slots")
-    plan = materialize(key_counts(dataset, partition_by).select(folder, slots))
+    counts = materialize(key_counts(dataset, partition_by))
+    plan = counts.select(folder, ceil_div(F.col("row_count"), max_file_rows).alias("_slots"))
     tasks = plan.agg(F.sum("_slots")).first()[0] or 1
 
     turn = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
@@ -44,6 +44,6 @@ def compact(dataset: DataFrame, path: str, partition_by: Sequence[str], max_file
     dealt = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
     compacted = write_dataset(dealt, path, partition_by, "overwrite", max_file_rows)
 
-    if changed := changed_rows(dataset.select(*partition_by), compacted.select(*partition_by)).take(5):
+    if changed := changed_rows(counts, key_counts(compacted, partition_by)).take(5):
         raise CompactionError(f"row counts changed while compacting into {path}, among them {changed}")
     return compacted

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.functions.keys import all_of, any_of
-from farelake.operators.frequencies import key_shares
+from farelake.operators.frequencies import grand_total, key_counts
 
 DOMINANT_SHARE = 0.2
 
@@ -43,26 +42,26 @@ def write_dataset(
     return read_dataset(df.sparkSession, path, df.schema)
 
 
-def write_layout(df: DataFrame, path: str, partition_by: Sequence[str], mode: str = "error") -> DataFrame:
-    """``write_dataset`` after ``gather_minor_keys``: no flood of tiny files, and no task stuck with a hot key."""
-    return write_dataset(gather_minor_keys(df, partition_by), path, partition_by, mode)
-
-
-def gather_minor_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Arrange rows for a write by ``keys`` while moving as few as possible.
+def gather_minor_keys(df: DataFrame, keys: Sequence[str], clustered_by: Sequence[str] = ()) -> DataFrame:
+    """Arrange rows for a write by ``keys``, so that it leaves few small files, while moving few rows.
 
     A key with ``DOMINANT_SHARE`` of the rows or more fills good files in the tasks that read it, so
     its rows stay where they are. The others would leave a sliver per task and are gathered by key;
-    adaptive execution splits those that turn out large. ``df`` is evaluated for its keys and then
-    once for each part, so it should be a scan or little more.
+    adaptive execution splits those that turn out large. If the input lies in a few runs, such as
+    monthly deliveries, name their columns in ``clustered_by``, and shares are taken within each run.
+
+    ``df`` is evaluated for its keys and then once for each part, so it should be a scan or little more.
     """
-    # At most 1 / DOMINANT_SHARE rows.
-    dominant = key_shares(df, keys).where(F.col("share") >= DOMINANT_SHARE)
-    labels = dominant.select(*(F.col(key).cast("string") for key in keys)).collect()
-    stays = any_of(
-        all_of(F.col(key).eqNullSafe(F.lit(label).cast(df.schema[key].dataType)) for key, label in zip(keys, row))
-        for row in labels
-    )
+    columns = list(dict.fromkeys([*clustered_by, *keys]))
+    # A collision only keeps a minor key in place, and the two parts are complements either way.
+    fingerprint = F.xxhash64(*columns)
+    counts = key_counts(df, columns)
+    rows = F.col("row_count")
+    run_rows = F.sum(rows).over(Window.partitionBy(*clustered_by)) if clustered_by else grand_total(counts, rows)
+    shares = counts.withColumn("share", rows / run_rows)
+    # At most 1 / DOMINANT_SHARE rows per run.
+    dominant = shares.where(F.col("share") >= DOMINANT_SHARE).select(fingerprint).collect()
+    stays = fingerprint.isin([value for (value,) in dominant])
     return df.where(stays).union(df.where(~stays).hint("rebalance", *keys))
 
 

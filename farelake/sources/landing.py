@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from farelake.concurrency import map_concurrently
 from farelake.operators.frequencies import key_counts
-from farelake.operators.schema import TargetSchema, harmonize
+from farelake.operators.schema import TargetSchema, harmonize, union_all
 from farelake.sources import storage
 from farelake.sources.datasets import write_dataset
 from farelake.sources.ingest import check_files
@@ -32,23 +32,20 @@ EXPECTED_MONTHS = range(1, 13)
 
 @dataclass(frozen=True)
 class Delivery:
-    """One source's file for one month."""
+    """One source's rows for one month: the files at ``path``, or their rows of that ``file_month`` if they have one."""
 
     source: str
     month: int
     path: str
 
-    @property
-    def subfolder(self) -> str:
-        """The two folder names that say where the rows came from."""
-        return "/".join(self.path.split("/")[-2:])
-
 
 def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], landing: str) -> list[Delivery]:
     """Split tables that hold several months into monthly deliveries, each in its table's schema."""
-    map_concurrently(
-        spark, lambda name: write_dataset(tables[name], f"{landing}/{SOURCE}={name}", [MONTH], "overwrite"), tables
-    )
+
+    def land(name: str) -> None:
+        write_dataset(tables[name], f"{landing}/{storage.folder_name(SOURCE, name)}", [MONTH], "overwrite")
+
+    map_concurrently(spark, land, tables)
     return [delivery for delivery in find_deliveries(spark, landing) if delivery.source in tables]
 
 
@@ -61,6 +58,14 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     return sorted(deliveries, key=lambda delivery: (delivery.month, delivery.source))
 
 
+def deliveries_in_tables(spark: SparkSession, paths: Mapping[str, str]) -> list[Delivery]:
+    """The deliveries in tables that hold several months, given each source's path. Reads only ``file_month``."""
+    months = union_all(
+        spark.read.schema(f"{MONTH} int").parquet(path).withColumn(SOURCE, F.lit(name)) for name, path in paths.items()
+    )
+    return [Delivery(source, month, paths[source]) for month, source in sorted(months.distinct().collect())]
+
+
 def absent_months(deliveries: Iterable[Delivery]) -> list[int]:
     """The expected months that no source has delivered."""
     return sorted(set(EXPECTED_MONTHS).difference(delivery.month for delivery in deliveries))
@@ -73,10 +78,10 @@ def load_report(spark: SparkSession, deliveries: Sequence[Delivery], target: Tar
     they are unreadable, and ``loaded_rows`` those that an ingest takes.
     """
     checks = check_files(spark, (delivery.path for delivery in deliveries), target)
-    verdicts = [
-        (delivery.month, delivery.source, "skipped" if check.problem else "loaded", ",".join(check.missing_columns) or None)
-        for delivery, check in zip(deliveries, checks)
-    ] + [(month, "none", "absent", None) for month in absent_months(deliveries)]
+    verdicts = [(month, "none", "absent", None) for month in absent_months(deliveries)]
+    for delivery, check in zip(deliveries, checks):
+        status = "skipped" if check.problem else "loaded"
+        verdicts.append((delivery.month, delivery.source, status, ",".join(check.missing_columns) or None))
     report = literal_table(spark, verdicts, f"{MONTH} int, {SOURCE} string, status string, missing_columns string")
     readable = [check.path for check in checks if check.schema is not None]
     counts = key_counts(_read_with_origin(spark, readable, StructType()), [MONTH, SOURCE])
@@ -128,8 +133,11 @@ class ResumableLoad:
         return Ledger(self.spark, f"{self.path}/_loaded")
 
     def _store(self, delivery: Delivery, schema: StructType) -> None:
-        rows = harmonize(self.spark.read.schema(schema).parquet(delivery.path), self.target)
-        rows.write.mode("overwrite").parquet(f"{self.path}/{delivery.subfolder}")
+        rows = self.spark.read.schema(schema).parquet(delivery.path)
+        if MONTH in rows.columns:
+            rows = rows.where(F.col(MONTH) == delivery.month)
+        folder = f"{self.path}/{storage.folder_name(SOURCE, delivery.source)}/{MONTH}={delivery.month}"
+        harmonize(rows, self.target).write.mode("overwrite").parquet(folder)
         self._ledger.record(*_entry(delivery))
 
 

@@ -44,5 +44,5 @@ def load_or_quarantine(
         accepted.append(harmonize(judged.where(F.col(REASON).isNull()), target, [SOURCE, *keep]))
         outputs[f"{folder}/quarantine/{name}"] = judged.where(F.col(REASON).isNotNull())
     outputs[f"{folder}/loaded"] = union_all(accepted)
-    *rejected, loaded = map_concurrently(spark, lambda path: write_dataset(outputs[path], path, mode="overwrite"), outputs)
-    return SortedRows(loaded, dict(zip(tables, rejected)))
+    stored = map_concurrently(spark, lambda path: write_dataset(outputs[path], path, mode="overwrite"), outputs)
+    return SortedRows(loaded=stored[-1], rejected=dict(zip(tables, stored)))

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from farelake.concurrency import map_concurrently
 from farelake.functions.keys import any_of
 from farelake.sources import storage
-from farelake.sources.datasets import read_dataset, write_dataset
+from farelake.sources.datasets import gather_minor_keys, read_dataset, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.ledger import Ledger
 from farelake.sources.literals import literal_table
@@ -30,7 +30,8 @@ def latest_revisions(resent: DataFrame) -> dict[int, int]:
 
 def select_revisions(resent: DataFrame, revisions: Mapping[int, int]) -> DataFrame:
     """The rows of the given revision of each month. The filter reaches the scan, which skips the others."""
-    return resent.where(any_of((F.col(MONTH) == month) & (F.col(REVISION) == number) for month, number in revisions.items()))
+    wanted = ((F.col(MONTH) == month) & (F.col(REVISION) == number) for month, number in revisions.items())
+    return resent.where(any_of(wanted))
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class RevisedDataset:
     def create(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> RevisedDataset:
         """Store the first version of every month, replacing any earlier dataset and its ledger."""
         dataset = cls(rows.sparkSession, path, rows.schema, partition_by)
-        write_dataset(rows.hint("rebalance", *dataset._folders), path, dataset._folders, "overwrite")
+        write_dataset(dataset._arranged(rows), path, dataset._folders, "overwrite")
         return dataset
 
     def read(self) -> DataFrame:
@@ -85,14 +86,17 @@ class RevisedDataset:
     def _folders(self) -> list[str]:
         return [*self.partition_by, MONTH]
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return gather_minor_keys(rows, self._folders, clustered_by=[MONTH]) if self.partition_by else rows
+
     def _replace_months(self, rows: DataFrame, months: Sequence[int]) -> None:
-        writer = rows.hint("rebalance", *self._folders).write.partitionBy(*self._folders)
+        writer = self._arranged(rows).write.partitionBy(*self._folders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
         # That write replaced only the subfolders that got rows. The new version of the others is empty.
         refilled = set(rows.select(*(F.col(key).cast("string") for key in self._folders)).distinct().collect())
-        outer = "".join(f"{key}=*/" for key in self.partition_by)
-        stored = (folder for month in months for folder in storage.find(self.spark, f"{self.path}/{outer}{MONTH}={month}"))
+        outer = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])
+        stored = (folder for month in months for folder in storage.find(self.spark, f"{outer}/{MONTH}={month}"))
         vacated = [folder for folder in stored if storage.folder_values(folder, len(self._folders)) not in refilled]
         no_rows = literal_table(self.spark, [], self.schema).drop(*self._folders)
         map_concurrently(self.spark, lambda folder: no_rows.write.mode("overwrite").parquet(folder), vacated)

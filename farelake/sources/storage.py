@@ -6,7 +6,7 @@ They are meant for folders and markers; data files are listed by Spark.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +31,12 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def folder_name(key: str, value: str) -> str:
+    """A ``key=value`` folder name from which Spark reads ``value`` back, whatever characters it has."""
+    escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value)
+    return f"{key}={escaped}"
+
+
 def folder_values(folder: str, depth: int) -> tuple[str | None, ...]:
     """The values that the last ``depth`` ``key=value`` names of a folder stand for, as text."""
     values = (name.partition("=")[2] for name in folder.split("/")[-depth:])

@@ -10,7 +10,6 @@ from farelake.operators.reports import Report
 from farelake.trips.schema import DROPOFF, PICKUP
 
 LARGEST_VENDOR = 2
-MONTH_FOLDERS = ("pickup_year", "pickup_month")
 
 FARE_BY_PAYMENT = Report("fare_by_payment", key="payment_type", measure="fare_amount", statistic="sum")
 DISTANCE_BY_RATE = Report("distance_by_rate", key="ratecodeid", measure="trip_distance", statistic="mean")
@@ -37,11 +36,6 @@ def with_duration(trips: DataFrame) -> DataFrame:
     return trips.withColumn("trip_duration", trip_duration())
 
 
-def with_month_folders(trips: DataFrame) -> DataFrame:
-    """Add ``pickup_year`` and ``pickup_month``, the keys of the layout by month."""
-    return trips.withColumns({"pickup_year": F.year(PICKUP), "pickup_month": F.month(PICKUP)})
-
-
 def of_vendor(trips: DataFrame, vendor: int) -> DataFrame:
     """One vendor's trips."""
     return trips.where(F.col("vendorid") == vendor)

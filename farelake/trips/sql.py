@@ -10,7 +10,8 @@ TRIP_COLUMNS = """vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, passeng
     store_and_fwd_flag, pulocationid, dolocationid, payment_type, fare_amount, extra, mta_tax, tip_amount,
     tolls_amount, improvement_surcharge, total_amount, congestion_surcharge, airport_fee"""
 
-TEXT_VENDOR = "CASE WHEN regexp_full_match(trim(VendorID, ' '), '[+-]?[0-9]{1,18}') THEN trim(VendorID, ' ')::BIGINT END"
+TEXT_VENDOR = """CASE WHEN regexp_full_match(trim(VendorID, ' '), '[+-]?[0-9]{1,18}')
+    THEN trim(VendorID, ' ')::BIGINT END"""
 
 TEXT_PICKUP = r"""CASE WHEN regexp_full_match(trim(tpep_pickup_datetime, ' '),
         '\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?')
@@ -34,7 +35,8 @@ ALL_TRIPS = f"""(
 )"""
 
 LATEST_RESENT_TRIPS = f"""(
-    SELECT {_CURRENT_COLUMNS}, revision FROM trips_resent QUALIFY revision = max(revision) OVER (PARTITION BY file_month)
+    SELECT {_CURRENT_COLUMNS}, revision FROM trips_resent
+    QUALIFY revision = max(revision) OVER (PARTITION BY file_month)
 )"""
 
 PICKUP_SECOND = "(epoch_us(date_trunc('second', tpep_pickup_datetime)) // 1000000)"

@@ -2,11 +2,17 @@ from __future__ import annotations
 
 import os
 
+import hypothesis
 import pytest
 
 from farelake.session import build_session
+from farelake.sources.literals import literal_table
+from tests.support.compare import settings
 from tests.support.tables import awkward_tables, write_tables
 
+hypothesis.settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -43,3 +49,21 @@ def empty_dir(tmp_path_factory) -> str:
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="session")
+def table(spark):
+    """Makes a DataFrame from DDL text and rows."""
+    return lambda schema, rows: literal_table(spark, rows, schema)
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Shuffles keep 16 partitions and nothing is broadcast, so that small data shows the balance of large data."""
+    plain = {
+        "spark.sql.shuffle.partitions": 16,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.autoBroadcastJoinThreshold": -1,
+    }
+    with settings(spark, plain):
+        yield

@@ -1 +1,5 @@
 """Input tables and comparisons shared by the tests."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

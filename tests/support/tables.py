@@ -148,16 +148,21 @@ def awkward_tables() -> dict[str, list[dict]]:
     resent += [_trip(chance, month) | {"revision": revision} for month, revision in ((7, 10), (7, 9), (12, 0)) * 10]
     resent += [_trip(chance, 8) | {"VendorID": 1, "revision": 1}]
     zones = (7, 21, *range(30, 45))
+    routes = [(7, 21)] * 3 + [chance.choices((None, *zones), k=2) for _ in range(150)]
     return {
         "trips": trips,
-        "trips_wide": [_trip(chance, chance.choice((3, 6))) | {"RatecodeID": code} for code in (1.0, *ODD_RATE_CODES) * 3],
+        "trips_wide": [
+            _trip(chance, chance.choice((3, 6))) | {"RatecodeID": code} for code in (1.0, *ODD_RATE_CODES) * 3
+        ],
         "trips_legacy": [
             _trip(chance, chance.choice((1, 2)))
             | {"VendorID": vendor, "tpep_pickup_datetime": pickup, "RatecodeID": chance.choice(ODD_RATE_CODES)}
             for vendor in ODD_VENDOR_TEXTS
             for pickup in ODD_PICKUP_TEXTS
         ],
-        "trips_incomplete": [_trip(chance, month) | {"app_booked": flag} for month in (5, 6) for flag in (True, False, None)],
+        "trips_incomplete": [
+            _trip(chance, month) | {"app_booked": flag} for month in (5, 6) for flag in (True, False, None)
+        ],
         "trips_resent": resent,
         "taxi_vendors": [
             {"VendorID": vendor, "VendorName": name}
@@ -173,15 +178,15 @@ def awkward_tables() -> dict[str, list[dict]]:
         ],
         "route_tariffs": [
             {"tariff_id": number, "PULocationID": start, "DOLocationID": end, "list_fare": chance.choice((None, 9.5))}
-            for number, (start, end) in enumerate([(7, 21)] * 3 + [chance.choices((None, *zones), k=2) for _ in range(150)])
+            for number, (start, end) in enumerate(routes)
         ],
         "storage_listing": _listing(chance),
     }
 
 
 def _trip(chance: random.Random, month: int) -> dict:
-    def mostly(usual, odd):
-        return chance.choice(odd) if chance.random() < 0.08 else usual
+    def mostly(usual, odd, odd_share=0.08):
+        return chance.choice(odd) if chance.random() < odd_share else usual
 
     def zone():
         return mostly(chance.choice((7, 21, chance.randrange(30, 50))), (None,))
@@ -195,14 +200,14 @@ def _trip(chance: random.Random, month: int) -> dict:
         "tpep_pickup_datetime": pickup,
         "tpep_dropoff_datetime": mostly(dropoff, ODD_TIMES),
         "passenger_count": mostly(1, (None, 0, 6)),
-        "trip_distance": chance.choice(ODD_DOUBLES) if chance.random() < 0.01 else miles,
+        "trip_distance": mostly(miles, ODD_DOUBLES, 0.01),
         "RatecodeID": mostly(chance.choice((1, 1, 2, None)), (3, 99, -1)),
         "store_and_fwd_flag": mostly("N", (None, "", "n", " Y")),
         "PULocationID": zone(),
         "DOLocationID": mostly(zone(), (60, 61)),
         "payment_type": mostly(chance.choice((1, 2)), (None, 0, 5)),
         **{name: mostly(chance.randrange(4) / 2, ODD_DOUBLES) for name in _CHARGES},
-        "fare_amount": chance.choice(ODD_DOUBLES) if chance.random() < 0.01 else 3 + miles * 2.5 + chance.randrange(8) / 4,
+        "fare_amount": mostly(3 + miles * 2.5 + chance.randrange(8) / 4, ODD_DOUBLES, 0.01),
         "Airport_fee": fee,
         "airport_fee": fee,
         "file_month": month,
