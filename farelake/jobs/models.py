@@ -10,7 +10,7 @@ from farelake.operators.flows import flow_rank
 from farelake.operators.learning import MajorityClassifier, fit_planes
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import materialize
-from farelake.trips.columns import trip_duration
+from farelake.trips.columns import with_duration
 from farelake.trips.schema import PICKUP, ROUTE
 from farelake.trips.tables import read_trips
 
@@ -96,10 +96,8 @@ def predict_rate_code(spark: SparkSession, data_dir: str, last_learning_month: i
 
 def _plausible(trips: DataFrame) -> DataFrame:
     """The trips of believable distance and duration, with ``trip_duration``."""
-    miles = F.col("trip_distance")
-    # Spark copies a derived column's expression into every filter on it, but not through an explode.
-    timed = trips.withColumn("trip_duration", F.explode(F.array(trip_duration())))
-    return timed.where((miles > 0) & (miles <= MAX_MILES) & F.col("trip_duration").between(MIN_SECONDS, MAX_SECONDS))
+    miles, seconds = F.col("trip_distance"), F.col("trip_duration")
+    return with_duration(trips).where((miles > 0) & (miles <= MAX_MILES) & seconds.between(MIN_SECONDS, MAX_SECONDS))
 
 
 def _curve_or_mean() -> Column:

@@ -19,8 +19,7 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and non-null ``value`` with its ``row_count``."""
-    # Nulls are dropped after counting: a filter before would compute a derived value twice per row.
-    return df.groupBy(*by, value).agg(F.count(value).alias("row_count")).where(F.col("row_count") > 0)
+    return key_counts(df.where(F.col(value).isNotNull()), [*by, value])
 
 
 def grand_total(df: DataFrame, value: Column | str) -> Column:
@@ -41,18 +40,19 @@ def key_shares(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 def hot_keys(df: DataFrame, keys: Sequence[str], top: int = 10) -> DataFrame:
     """The ``top`` most frequent keys: ``key_rank``, the keys, ``row_count`` and ``share``.
 
-    Ties go to the smaller key, nulls last. Each task forwards only its own ``top`` keys.
+    Ties go to the smaller key, nulls last. Each task forwards only its own ``top`` keys. The total
+    behind the shares is a count of ``df``, which for a Parquet scan needs only the footers.
     """
-    counts = key_counts(df, keys)
     order = _by_frequency(keys)
     return (
-        counts.orderBy(*order)
+        key_counts(df, keys)
+        .orderBy(*order)
         .limit(top)
         .select(
             F.row_number().over(Window.orderBy(*order)).alias("key_rank"),
             *keys,
             "row_count",
-            (F.col("row_count") / grand_total(counts, "row_count")).alias("share"),
+            (F.col("row_count") / key_counts(df, []).scalar()).alias("share"),
         )
     )
 
