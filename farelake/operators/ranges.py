@@ -2,33 +2,18 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Sequence
-from itertools import accumulate
-from typing import NamedTuple
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelake.operators.caching import shared
-from farelake.operators.frequencies import value_counts
+from farelake.operators.frequencies import key_counts
+from farelake.operators.replication import repeat_for_each
 from farelake.sources.literals import literal_table
+from farelake.sources.workspace import materialize
 
-# Bounds what one pass broadcasts and collects, whatever the size of the table.
+# Bounds what one pass broadcasts and what each of its tasks shuffles, whatever the size of the table.
 CELLS_PER_PASS = 1 << 14
 
-
-class _Range(NamedTuple):
-    first: int
-    last: int
-    depth: int
-
-    def halves(self) -> tuple[_Range, ...]:
-        """The two halves, the lower with the middle value; a single value stays as it is."""
-        if self.first == self.last:
-            return (self,)
-        middle = (self.first + self.last) // 2
-        return _Range(self.first, middle, self.depth + 1), _Range(middle + 1, self.last, self.depth + 1)
+_RANGES = "first bigint, last bigint, depth int, row_count bigint"
 
 
 def halve_crowded_ranges(df: DataFrame, value: str, parts: int) -> DataFrame:
@@ -37,56 +22,83 @@ def halve_crowded_ranges(df: DataFrame, value: str, parts: int) -> DataFrame:
     Returns the ranges that hold rows: ``first`` and ``last`` (inclusive), ``depth`` and ``row_count``.
     A single value is never cut, however many rows it has, and nulls are ignored.
 
-    The table is read once, into counts per value. Where a range is cut does not depend on the data,
-    so one pass over these can count the cells of many levels ahead and settle all those levels.
+    Where a range is cut does not depend on the data. So one pass over the column counts the cells
+    that lie many halvings below the crowded ranges, and settles all the levels in between.
     """
     if parts < 1:
         raise ValueError(f"parts must be at least 1, got {parts}")
-    settled = []
-    with shared(value_counts(df.select(F.col(value).cast("long").alias("point")), "point")) as points:
-        least, greatest, total = points.agg(F.min("point"), F.max("point"), F.sum("row_count")).first()
-
-        def settle(counted: Sequence[tuple[_Range, int]]) -> list[_Range]:
-            """Keep the ranges that are final and hold rows, and return the crowded ones."""
-            still_crowded = []
-            for span, rows in counted:
-                if span.first < span.last and rows > -(-total // parts):
-                    still_crowded.append(span)
-                elif rows:
-                    settled.append((*span, rows))
-            return still_crowded
-
-        crowded = settle([(_Range(least, greatest, 0), total)] if total else [])
-        while crowded:
-            levels = max(1, (CELLS_PER_PASS // len(crowded)).bit_length() - 1)
-            rows_in = _count_ahead(points, crowded, levels)
-            for _ in range(levels):
-                crowded = settle([(half, rows_in(half)) for whole in crowded for half in whole.halves()])
-    return literal_table(df.sparkSession, settled, "first bigint, last bigint, depth int, row_count bigint")
-
-
-def _count_ahead(points: DataFrame, ranges: Sequence[_Range], levels: int) -> Callable[[_Range], int]:
-    """Count the cells ``levels`` below ``ranges``, and return a function that gives the rows of any range between."""
-    cells = ranges
-    for _ in range(levels):
-        cells = [half for whole in cells for half in whole.halves()]
-    # Cells of one depth differ in width by at most one, so a point finds its cell among the few
-    # that touch its bucket of that width, by an equi-join.
-    origin, width = cells[0].first, max(cell.last - cell.first + 1 for cell in cells)
-    touches = [
-        (bucket, cell.first, cell.last)
-        for cell in cells
-        for bucket in {(cell.first - origin) // width, (cell.last - origin) // width}
-    ]
-    grid = literal_table(points.sparkSession, touches, "bucket bigint, first bigint, last bigint")
-    counts = sorted(
-        points.withColumn("bucket", F.call_function("div", F.col("point") - origin, F.lit(width)))
-        .join(F.broadcast(grid), "bucket")
-        .where(F.col("point").between(F.col("first"), F.col("last")))
-        .groupBy("first")
-        .agg(F.sum("row_count"))
-        .collect()
+    points = df.select(F.col(value).cast("long").alias("point"))
+    least, greatest, total = points.agg(F.min("point"), F.max("point"), F.count("point")).first()
+    is_crowded = (F.col("row_count") > -(-total // parts)) & (F.col("first") < F.col("last"))
+    ranges = literal_table(df.sparkSession, [(least, greatest, 0, total)] if total else [], _RANGES)
+    width = greatest - least + 1 if total else 0
+    # Fewer than ``parts`` ranges can be crowded, and they all have the same depth.
+    while crowded := ranges.where(is_crowded).count():
+        levels = max(1, (CELLS_PER_PASS // crowded).bit_length() - 1)
+        width = -(-width >> levels)
+        cells = _count_cells(points, ranges.where(is_crowded), levels, width)
+        halves = _halves(_ranges_above(cells, levels).where(is_crowded))
+        uncut = halves.where((F.col("row_count") > 0) & (~is_crowded | (F.col("levels_below") == 0)))
+        ranges = materialize(ranges.where(~is_crowded).union(uncut.select(*ranges.columns)))
+    return ranges
+
+
+def _count_cells(points: DataFrame, ranges: DataFrame, levels: int, width: int) -> DataFrame:
+    """Count the points in the cells ``levels`` halvings below each range (``whole``), by their ``place`` in it.
+
+    Cells are ``width`` wide or one less, so a point finds its cell by an equi-join, among the few
+    that touch its bucket of that width.
+    """
+
+    def bucket(name: str) -> Column:
+        return F.call_function("div", F.col(name), F.lit(width))
+
+    places = repeat_for_each(ranges.select(F.struct("first", "last", "depth").alias("whole")), "place", range(1 << levels))
+    grid = (
+        places.select("*", _ends(F.lit(levels)))
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("bucket", F.explode(F.sequence(bucket("first"), bucket("last"))))
+    )
+    placed = points.withColumn("bucket", bucket("point")).join(F.broadcast(grid), "bucket")
+    return key_counts(placed.where(F.col("point").between(F.col("first"), F.col("last"))), ["whole", "place"])
+
+
+def _ranges_above(cells: DataFrame, levels: int) -> DataFrame:
+    """Add cells up into every range above them, with the ``upper_rows`` that fall into its upper half."""
+    below, rows = F.col("levels_below"), F.col("row_count")
+    totals = (
+        cells.withColumn("levels_below", F.explode(F.sequence(F.lit(1), F.lit(levels))))
+        .groupBy("whole", "levels_below", F.call_function("shiftright", F.col("place"), below).alias("place"))
+        .agg(F.sum(rows).alias("row_count"), F.sum(rows * F.bit_get("place", below - 1)).alias("upper_rows"))
+    )
+    return totals.select("*", _ends(levels - below), (F.col("whole.depth") + levels - below).alias("depth"))
+
+
+def _halves(ranges: DataFrame) -> DataFrame:
+    """Replace each range by its two halves."""
+    first, last, upper_rows = F.col("first"), F.col("last"), F.col("upper_rows")
+    lower = first, _middle(first, last), F.col("row_count") - upper_rows
+    upper = _middle(first, last) + 1, last, upper_rows
+    return ranges.select(
+        F.stack(F.lit(2), *lower, *upper).alias("first", "last", "row_count"),
+        (F.col("depth") + 1).alias("depth"),
+        (F.col("levels_below") - 1).alias("levels_below"),
     )
-    firsts = [first for first, _ in counts]
-    before = [0, *accumulate(rows for _, rows in counts)]
-    return lambda span: before[bisect_right(firsts, span.last)] - before[bisect_left(firsts, span.first)]
+
+
+def _ends(halvings: Column) -> Column:
+    """``first`` and ``last`` of the range at ``place`` below ``whole``. Each bit of the place picks a half."""
+
+    def halve(span: Column, bit: Column) -> Column:
+        middle, is_upper = _middle(span["first"], span["last"]), F.bit_get("place", bit) == 1
+        first = F.when(is_upper, middle + 1).otherwise(span["first"])
+        last = F.when(is_upper, span["last"]).otherwise(middle)
+        return F.struct(first.alias("first"), last.alias("last"))
+
+    bits_from_highest = F.slice(F.sequence(halvings, F.lit(0)), 2, halvings)
+    return F.inline(F.array(F.aggregate(bits_from_highest, F.struct("whole.first", "whole.last"), halve)))
+
+
+def _middle(first: Column, last: Column) -> Column:
+    """The mean of the ends, floored: the last value of the lower half."""
+    return first + F.shiftright(last - first, 1)
