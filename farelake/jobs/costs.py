@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelake.functions.keys import position_hash
-from farelake.jobs.layouts import store_by_vendor
 from farelake.operators.caching import fan_out
 from farelake.operators.joins import salted_join, shuffle_join
 from farelake.plans.costs import COST_SCHEMA, CostMeter
 from farelake.sources.literals import literal_table
 from farelake.sources.workspace import output_folder
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, of_vendor, report_base
+from farelake.trips.layouts import store_by_vendor
 from farelake.trips.tables import read_lookup, read_trips
 from farelake.trips.vendors import key_labels, with_skew_key, with_vendor_name
 

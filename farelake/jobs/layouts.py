@@ -88,7 +88,7 @@ def compact_vendor_partitions(
     trips = read_trips(spark, data_dir, with_month=True)
     monthly = write_dataset(trips, f"{folder}/trips_by_vendor_monthly", ["vendorid", MONTH], "overwrite")
     limit = max(1, min(max_file_rows, -(-monthly.count() // MIN_COMPACTED_FILES)))
-    compacted = compact(monthly, f"{folder}/trips_by_vendor_compacted", ["vendorid"], limit)
+    compacted = compact(monthly, f"{folder}/trips_by_vendor_compacted", ["vendorid"], limit, "overwrite")
     return (
         data_files(compacted, ["vendorid"], fare_total())
         .groupBy("vendorid")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from farelake.operators.frequencies import changed_rows
 from farelake.operators.reports import finish_reports, merge_totals, report_totals
-from farelake.sources.datasets import write_dataset
+from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.landing import MONTH
+from farelake.sources.ledger import Ledger
 from farelake.sources.revisions import REVISION, RevisedDataset, latest_revisions, select_revisions
 from farelake.sources.workspace import output_folder
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, trip_count
@@ -20,6 +21,7 @@ from farelake.trips.tables import read_resent_trips, read_trips
 def replace_resent_months(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the trips by pickup month as revision 0, then replace what republished files had delivered.
 
+    A later run into the same ``output_dir`` applies only the revisions that are new by then.
     Returns the revision, trips and fares now stored per file month and folder.
     """
     first = with_month_folders(read_trips(spark, data_dir, with_month=True)).withColumn(REVISION, F.lit(0))
@@ -42,24 +44,24 @@ def refresh_reports_after_resend(
     """Bring one vendor's stored reports up to date after a resend, and return the old and new values.
 
     The reports' totals are stored per file month. A refresh recomputes those of the republished
-    months and adds all up again, so it reads no trip of any other month.
+    months and adds all up into a new version of the reports, so it reads no trip of any other month.
+    Version 0 holds the old values. A run that finds no newer revision changes no file.
     """
-    folder = output_folder(spark, output_dir)
+    folder = f"{output_folder(spark, output_dir)}/vendor_{vendor}_revised_reports"
 
     def monthly_totals(trips: DataFrame) -> DataFrame:
         return report_totals(of_vendor(trips, vendor), REPORTS, by=[MONTH])
 
-    trips = read_trips(spark, data_dir, with_month=True)
-    totals = RevisedDataset.create(monthly_totals(trips), f"{folder}/monthly_totals")
+    totals = RevisedDataset.create(monthly_totals(read_trips(spark, data_dir, with_month=True)), f"{folder}/totals")
 
-    def publish(state: str) -> DataFrame:
-        reports = finish_reports(merge_totals(totals.read()), REPORTS)
-        stored = write_dataset(reports, f"{folder}/{state}_reports", mode="overwrite")
-        return stored.withColumnRenamed("value", f"{state}_value")
+    def published(version: int) -> DataFrame:
+        reports, path = finish_reports(merge_totals(totals.read()), REPORTS), f"{folder}/version={version}"
+        Ledger(spark, f"{folder}/_published").once(str(version), lambda: write_dataset(reports, path, mode="overwrite"))
+        return read_dataset(spark, path, reports.schema)
 
-    old = publish("old")
+    old = published(0).withColumnRenamed("value", "old_value")
     totals.apply(read_resent_trips(spark, data_dir), monthly_totals)
-    new = publish("new")
+    new = published(totals.version()).withColumnRenamed("value", "new_value")
     return (
         old.unionByName(new, allowMissingColumns=True)
         .groupBy("report", "code")

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import BYTES_PER_GIB
-from farelake.jobs.layouts import store_by_vendor
 from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.replication import replicate
 from farelake.operators.reports import stack_reports
@@ -17,6 +16,7 @@ from farelake.sources.datasets import dataset_bytes, write_dataset
 from farelake.sources.ingest import ingest
 from farelake.sources.workspace import output_folder
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, report_base
+from farelake.trips.layouts import store_by_vendor
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import ALL_LAYOUTS, read_lookup, table_path
 from farelake.trips.vendors import with_key_label, with_vendor_name

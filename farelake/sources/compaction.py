@@ -21,7 +21,9 @@ class CompactionError(RuntimeError):
     """The compacted dataset does not hold as many rows as its source."""
 
 
-def compact(dataset: DataFrame, path: str, partition_by: Sequence[str], max_file_rows: int) -> DataFrame:
+def compact(
+    dataset: DataFrame, path: str, partition_by: Sequence[str], max_file_rows: int, mode: str = "error"
+) -> DataFrame:
     """Rewrite ``dataset``, a Parquet scan, to another ``path`` and return the result. The source stays.
 
     Every folder gets the fewest slots that hold its rows, and each source file deals its rows to
@@ -42,7 +44,7 @@ def compact(dataset: DataFrame, path: str, partition_by: Sequence[str], max_file
     planned = lookup_join(rows, plan, ["_folder"], tag=F.col("_turn"), broadcast_bytes=_PLAN_BROADCAST_BYTES)
     task = F.pmod(F.hash("_folder") + F.pmod("_turn", "_slots"), F.lit(tasks)).cast("int")
     dealt = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
-    compacted = write_dataset(dealt, path, partition_by, "overwrite", max_file_rows)
+    compacted = write_dataset(dealt, path, partition_by, mode, max_file_rows)
 
     if changed := changed_rows(counts, key_counts(compacted, partition_by)).take(5):
         raise CompactionError(f"row counts changed while compacting into {path}, among them {changed}")

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from farelake.operators.frequencies import grand_total, key_counts
 
 DOMINANT_SHARE = 0.2
+FEW_TASKS = 16
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -42,6 +43,11 @@ def write_dataset(
     return read_dataset(df.sparkSession, path, df.schema)
 
 
+def arrange_for_folders(df: DataFrame, keys: Sequence[str], clustered_by: Sequence[str] = ()) -> DataFrame:
+    """``gather_minor_keys``, unless ``df`` is a scan of ``FEW_TASKS``, which leaves few files as it is."""
+    return df if df.rdd.getNumPartitions() <= FEW_TASKS else gather_minor_keys(df, keys, clustered_by)
+
+
 def gather_minor_keys(df: DataFrame, keys: Sequence[str], clustered_by: Sequence[str] = ()) -> DataFrame:
     """Arrange rows for a write by ``keys``, so that it leaves few small files, while moving few rows.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
@@ -30,3 +31,9 @@ class Ledger:
         """Add an entry; adding it twice is harmless."""
         name = ",".join(quote(str(part), safe="") for part in parts)
         storage.touch(self.spark, f"{self.folder}/{name}")
+
+    def once(self, name: str, step: Callable[[], object]) -> None:
+        """Run ``step`` and record it, unless it is recorded. It must be able to start over after a stop."""
+        if (name,) not in self.entries():
+            step()
+            self.record(name)

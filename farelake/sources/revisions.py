@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from farelake.concurrency import map_concurrently
 from farelake.functions.keys import any_of
 from farelake.sources import storage
-from farelake.sources.datasets import gather_minor_keys, read_dataset, write_dataset
+from farelake.sources.datasets import arrange_for_folders, read_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.ledger import Ledger
 from farelake.sources.literals import literal_table
@@ -53,23 +53,26 @@ class RevisedDataset:
 
     @classmethod
     def create(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> RevisedDataset:
-        """Store the first version of every month, replacing any earlier dataset and its ledger."""
+        """Store ``rows`` as the first version of every month. If an earlier run has done so, they are not read."""
         dataset = cls(rows.sparkSession, path, rows.schema, partition_by)
-        write_dataset(dataset._arranged(rows), path, dataset._folders, "overwrite")
+        Ledger(dataset.spark, f"{path}/_steps").once("created", lambda: dataset._write(rows))
         return dataset
 
     def read(self) -> DataFrame:
         """The rows stored now."""
         return read_dataset(self.spark, self.path, self.schema)
 
+    def version(self) -> int:
+        """How many revisions have been applied since the first version."""
+        return len(self._ledger.entries())
+
     def apply(self, resent: DataFrame, prepare: Callable[[DataFrame], DataFrame]) -> dict[int, int]:
         """Replace or add the months for which ``resent`` has a newer revision than any applied before.
 
         ``prepare`` turns the rows of those revisions into the rows to store. Returns the revisions
         applied; if there are none, no file changes.
         """
-        ledger = Ledger(self.spark, f"{self.path}/_revisions")
-        applied = dict(sorted((int(month), int(number)) for month, number in ledger.entries()))
+        applied = dict(sorted((int(month), int(number)) for month, number in self._ledger.entries()))
         newer = {
             month: number
             for month, number in latest_revisions(resent).items()
@@ -78,22 +81,28 @@ class RevisedDataset:
         if newer:
             self._replace_months(prepare(select_revisions(resent, newer)).select(*self.schema.names), list(newer))
         for month, number in newer.items():
-            ledger.record(month, number)
+            self._ledger.record(month, number)
             log.info("month %d of %s is now at revision %d", month, self.path, number)
         return newer
 
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/_revisions")
+
     @property
     def _folders(self) -> list[str]:
         return [*self.partition_by, MONTH]
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        return gather_minor_keys(rows, self._folders, clustered_by=[MONTH]) if self.partition_by else rows
-
-    def _replace_months(self, rows: DataFrame, months: Sequence[int]) -> None:
-        writer = self._arranged(rows).write.partitionBy(*self._folders)
+    def _write(self, rows: DataFrame) -> None:
+        """Replace the subfolders that ``rows`` belong in, and no others."""
+        if self.partition_by:
+            rows = arrange_for_folders(rows, self._folders, clustered_by=[MONTH])
+        writer = rows.write.partitionBy(*self._folders)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
-        # That write replaced only the subfolders that got rows. The new version of the others is empty.
+    def _replace_months(self, rows: DataFrame, months: Sequence[int]) -> None:
+        self._write(rows)
+        # The new version of a subfolder that got no rows is empty.
         refilled = set(rows.select(*(F.col(key).cast("string") for key in self._folders)).distinct().collect())
         outer = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])
         stored = (folder for month in months for folder in storage.find(self.spark, f"{outer}/{MONTH}={month}"))

@@ -9,7 +9,8 @@ import pytest
 
 from farelake.jobs import ingest, layouts, layouts_sql, reports, revisions, scale_up
 from farelake.plans.costs import CostMeter
-from tests.support.compare import assert_same_rows, plan, query, rows
+from tests.support.compare import assert_same_rows, file_states, plan, query, rows
+from tests.support.tables import write_tables
 
 
 def vendor_files(dataset):
@@ -85,6 +86,29 @@ def test_a_rerun_into_the_same_folder_gives_the_same_rows(spark, awkward_dir, tm
     assert_same_rows(run(), run())
 
 
+@pytest.mark.parametrize(
+    "job", [ingest.resume_interrupted_ingest, revisions.replace_resent_months, revisions.refresh_reports_after_resend]
+)
+def test_an_incremental_job_with_nothing_new_changes_no_file(spark, awkward_dir, tmp_path, job):
+    job(spark, awkward_dir, str(tmp_path))
+    before = file_states(tmp_path)
+    job(spark, awkward_dir, str(tmp_path))
+    assert file_states(tmp_path) == before
+
+
+def test_a_later_refresh_takes_new_revisions_and_reads_no_other_trips(spark, tmp_path):
+    def trip(month, fare, **resent):
+        return {"VendorID": 2, "payment_type": 1, "fare_amount": fare, "file_month": month, **resent}
+
+    def fares(**tables):
+        data_dir = write_tables(tmp_path / "data", **tables)
+        refreshed = revisions.refresh_reports_after_resend(spark, data_dir, str(tmp_path / "output"))
+        return rows(refreshed.where("report = 'fare_by_payment'").select("old_value", "new_value"))
+
+    assert fares(trips=[trip(6, 1.0), trip(7, 10.0)], trips_resent=[trip(7, 20.0, revision=1)]) == [(11.0, 21.0)]
+    assert fares(trips=[], trips_resent=[trip(7, 30.0, revision=2), trip(12, 400.0, revision=1)]) == [(11.0, 431.0)]
+
+
 def test_every_ingested_trip_is_stored_fifty_times_with_nothing_added(spark, awkward_dir, tmp_path, caplog):
     caplog.set_level(logging.INFO, "farelake")
     scale_up.build_replicated_dataset(spark, awkward_dir, str(tmp_path))

@@ -3,7 +3,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelake.operators.listings import folder_sizes
-from farelake.sources.datasets import dataset_bytes, drain, gather_minor_keys, list_data_files, write_dataset
+from farelake.sources.datasets import (
+    FEW_TASKS,
+    arrange_for_folders,
+    dataset_bytes,
+    drain,
+    gather_minor_keys,
+    list_data_files,
+    write_dataset,
+)
 from tests.support.compare import assert_same_rows, rows, settings, task_rows
 
 
@@ -45,6 +53,13 @@ def test_in_clustered_input_only_the_strays_move(spark, tmp_path):
     assert set(files_per_folder(tmp_path / "set").values()) == {2}
 
 
+@pytest.mark.parametrize(("tasks", "files"), [(FEW_TASKS, FEW_TASKS), (FEW_TASKS + 1, 1)])
+def test_minor_keys_are_gathered_only_from_many_tasks(spark, tmp_path, tasks, files):
+    df = spark.range(10_000, numPartitions=tasks).selectExpr("id", "if(id % 50 = 0, 1, 9) AS key")
+    write_dataset(arrange_for_folders(df, ["key"]), str(tmp_path / "set"), ["key"])
+    assert files_per_folder(tmp_path / "set") == {"key=1": files, "key=9": tasks}
+
+
 def test_the_listing_agrees_with_the_file_system(spark, tmp_path):
     root = tmp_path / "set"
     write_dataset(spark.range(100, numPartitions=2).withColumn("key", F.col("id") % 3), str(root), ["key"])
