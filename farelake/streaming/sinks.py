@@ -20,8 +20,6 @@ from farelake.sources.datasets import read_dataset
 from farelake.sources.ledger import Ledger
 from farelake.sources.literals import literal_table
 
-BATCHES_PER_TOTAL = 32
-
 
 def append_rows(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
     """Append to a dataset through Spark's file sink, whose log hides the files of unfinished batches."""
@@ -56,8 +54,9 @@ class RunningCounts:
     """Exact row counts per key of a stream, for keys that grow without bound and rows of any lateness.
 
     With no watermark, Spark's state store would have to keep every key on the executors for ever.
-    Here a batch stores only its own counts, and readers add them up. Every ``BATCHES_PER_TOTAL``-th
-    batch stores the totals so far instead, which bounds the folders that a reader needs.
+    Here every batch stores its counts in a folder, and readers add them up. Every second batch also
+    takes in the one before, every fourth the three before, and so on (a Fenwick tree). After n batches
+    a reader needs about log n folders, and no count has been rewritten more often than that.
     """
 
     spark: SparkSession
@@ -73,14 +72,14 @@ class RunningCounts:
         if number <= self._last_batch():
             return
         counts = key_counts(batch, self.keys.names)
-        if number % BATCHES_PER_TOTAL == 0 and number > 0:
-            counts = self._add_up(counts.unionByName(self._stored_through(number - 1)))
+        if _first_batch_in(number) < number:
+            counts = self._add_up(counts.unionByName(self._stored(_first_batch_in(number), number - 1)))
         counts.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
         self._ledger.record(number)
 
     def read(self) -> DataFrame:
         """The keys and their ``row_count`` over all finished batches."""
-        return self._add_up(self._stored_through(self._last_batch()))
+        return self._add_up(self._stored(0, self._last_batch()))
 
     @property
     def _ledger(self) -> Ledger:
@@ -89,12 +88,19 @@ class RunningCounts:
     def _last_batch(self) -> int:
         return max((int(number) for (number,) in self._ledger.entries()), default=-1)
 
-    def _stored_through(self, last: int) -> DataFrame:
+    def _stored(self, first: int, last: int) -> DataFrame:
+        """The stored counts that cover the batches from ``first`` to ``last``, each once."""
+        folders = []
+        while last >= first:
+            folders.append(f"{self.path}/batch={last}")
+            last = _first_batch_in(last) - 1
         schema = StructType([*self.keys, StructField("row_count", LongType())])
-        if last < 0:
-            return literal_table(self.spark, [], schema)
-        since_total = range(last - last % BATCHES_PER_TOTAL, last + 1)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/batch={number}" for number in since_total))
+        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
 
     def _add_up(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy(*self.keys.names).agg(F.sum("row_count").alias("row_count"))
+
+
+def _first_batch_in(number: int) -> int:
+    """The earliest batch that the folder of batch ``number`` covers: the number without its trailing one bits."""
+    return number & (number + 1)
