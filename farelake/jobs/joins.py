@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash, salted_key
-from farelake.operators.joins import balanced_join, join_sizes, lookup_join, salted_join
-from farelake.operators.salting import DEFAULT_SALTS
+from farelake.operators.joins import balanced_join, join_sizes
+from farelake.operators.salting import DEFAULT_SALTS, add_salt, expand_salts
 from farelake.operators.schema import union_all
+from farelake.plans.sizing import broadcast_limit
 from farelake.trips.columns import fare_total, trip_count
+from farelake.trips.lookups import look_up
 from farelake.trips.schema import ROUTE
 from farelake.trips.tables import read_lookup, read_trips
 from farelake.trips.vendors import key_labels, with_key_label, with_skew_key, with_vendor_name
@@ -21,7 +23,7 @@ def join_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shuffle_join_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the vendor's name by a sort-merge join, in which the large vendors are split over many tasks.
+    """Add the vendor's name by a shuffle join, in which the large vendors are split over many tasks.
 
     The rows are those of ``join_vendor_names``. This is the plan that every lookup falls back on when
     its dimension outgrows a broadcast, run on the most skewed key there is.
@@ -43,9 +45,16 @@ def skewed_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def salted_label_join(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Join trips to their key's label on key and salt, so that the hot key is shuffled to many tasks."""
+    """Join trips to their key's label on key and salt, so that no task has to take all of the hot key.
+
+    The labels are two rows per salt, so they are broadcast. Where the session switches broadcasts
+    off, the trips are shuffled by key and salt instead.
+    """
     trips = with_skew_key(read_trips(spark, data_dir))
-    joined = salted_join(trips, key_labels(spark), ["skew_key"], "inner", position_hash(), salts, "salt_val")
+    salted = add_salt(trips, "salt_val", salts, position_hash())
+    labels = expand_salts(key_labels(spark), "salt_val", salts)
+    method = "broadcast" if broadcast_limit(spark) > 0 else "shuffle_hash"
+    joined = salted.join(labels.hint(method), ["skew_key", "salt_val"])
     key = salted_key(F.col("skew_key"), F.col("salt_val"))
     return joined.select(*trips.columns, "vendor_name", "salt_val", key.alias("salted_key"))
 
@@ -55,20 +64,19 @@ def join_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_lookup(spark, data_dir, "taxi_zones").select(
         F.col("locationid").alias("pulocationid"), "zone_name", "district", F.lit(True).alias("zone_found")
     )
-    joined = lookup_join(read_trips(spark, data_dir), zones, ["pulocationid"], "left", position_hash())
-    return joined.fillna(False, ["zone_found"])
+    return look_up(read_trips(spark, data_dir), zones, ["pulocationid"], "left").fillna(False, ["zone_found"])
 
 
 def join_route_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair every trip with each listed price of its route."""
     tariffs = read_lookup(spark, data_dir, "route_tariffs").select(*ROUTE, "tariff_id", "list_fare")
-    return lookup_join(read_trips(spark, data_dir), tariffs, ROUTE, "inner", position_hash())
+    return look_up(read_trips(spark, data_dir), tariffs, ROUTE, "inner")
 
 
 def trips_without_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the trips whose route has no listed price, which ``join_route_tariffs`` drops."""
     tariffs = read_lookup(spark, data_dir, "route_tariffs")
-    return lookup_join(read_trips(spark, data_dir), tariffs, ROUTE, "left_anti", position_hash())
+    return look_up(read_trips(spark, data_dir), tariffs, ROUTE, "left_anti")
 
 
 def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from farelake.functions.keys import position_hash
 from farelake.functions.times import elapsed_seconds, to_instant
 from farelake.operators.caching import fan_out
-from farelake.operators.joins import balanced_join
+from farelake.operators.joins import WEIGHED_ONE_IN, balanced_join
 from farelake.operators.ranking import exact_percentiles, rank_descending
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
@@ -27,6 +27,7 @@ from farelake.trips.columns import (
     trip_count,
     with_duration,
 )
+from farelake.trips.lookups import lookup_budget
 from farelake.trips.schema import DROPOFF, PICKUP
 from farelake.trips.tables import read_lookup, read_trips
 from farelake.trips.vendors import with_vendor_name
@@ -70,11 +71,11 @@ def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = read_lookup(spark, data_dir, "taxi_zones").select("locationid", "district")
     starts, ends = zones.toDF("pulocationid", "pickup_district"), zones.toDF("dolocationid", "dropoff_district")
     trips = with_duration(read_trips(spark, data_dir))
-    if fits_broadcast(zones):
+    if fits_broadcast(zones, lookup_budget(spark)):
         placed = trips.join(F.broadcast(starts), "pulocationid", "left").join(F.broadcast(ends), "dolocationid", "left")
         flows = _flow_totals(placed, "dropoff_district")
     else:
-        placed = balanced_join(trips, starts, ["pulocationid"], "left", position_hash())
+        placed = balanced_join(trips, starts, ["pulocationid"], "left", position_hash(), WEIGHED_ONE_IN)
         flows = _flow_totals(placed, "dolocationid").join(ends.hint("merge"), "dolocationid", "left")
     return (
         with_vendor_name(flows, read_lookup(spark, data_dir, "taxi_vendors"))

@@ -26,6 +26,7 @@ from farelake.trips.columns import (
     trip_count,
     with_duration,
 )
+from farelake.trips.lookups import lookup_budget
 from farelake.trips.schema import PICKUP
 from farelake.trips.tables import USABLE_LAYOUTS, read_lookup, stream_trips
 from farelake.trips.vendors import with_vendor_name
@@ -66,7 +67,8 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | No
     districts = zones.select(F.col("locationid").alias("pulocationid"), F.col("district").alias("pickup_district"))
 
     def enrich(batch: DataFrame) -> DataFrame:
-        return lookup_join(with_vendor_name(batch, vendors), districts, ["pulocationid"], "left").to(schema)
+        placed = lookup_join(batch, districts, ["pulocationid"], "left", broadcast_bytes=lookup_budget(spark))
+        return with_vendor_name(placed, vendors).to(schema)
 
     trips = with_duration(stream_trips(spark, data_dir))
     needed = trips.select(*(name for name in schema.names if name in trips.columns))

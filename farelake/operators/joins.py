@@ -28,6 +28,8 @@ from farelake.sources.workspace import materialize
 
 # Salts reach partitions by hash. Several small pieces per partition even out the collisions.
 PIECES_PER_PARTITION = 8
+# A key that can hold up a task has so many rows that this few of them weigh it within a few percent.
+WEIGHED_ONE_IN = 64
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
@@ -48,30 +50,48 @@ def lookup_join(
     """
     dimension = _needed_part(fact, dimension, on, how)
     if fits_broadcast(dimension, broadcast_bytes):
-        return _join(fact, F.broadcast(dimension), on, how)
-    return balanced_join(fact, dimension, on, how, tag)
+        return broadcast_join(fact, dimension, on, how)
+    return balanced_join(fact, dimension, on, how, tag, WEIGHED_ONE_IN)
+
+
+def broadcast_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Copy a dimension of fixed or already checked size to every task, so that the fact stays in place."""
+    return _join(fact, F.broadcast(_needed_part(fact, dimension, on, how)), on, how)
 
 
 def balanced_join(
-    fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", tag: Column | None = None
+    fact: DataFrame,
+    dimension: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    tag: Column | None = None,
+    weighed_one_in: int = 1,
 ) -> DataFrame:
     """Shuffle join that salts only the heavy keys, each as much as it needs.
 
     A first pass over the key columns weighs every key by the rows it reads and yields. The side
     with more rows of a heavy key is split and the other repeated, so skew on either side is evened
     out. Fact rows with a null key are spread freely. See ``with_row_tag`` for ``tag``.
+
+    The first pass is cheaper if it looks at only one in ``weighed_one_in`` fact rows. That bears on
+    nothing but the evenness of the tasks: every row is joined, whichever keys are salted.
     """
     dimension = _needed_part(fact, dimension, on, how)
     method = _shuffle_method(dimension, on)
-    plan = materialize(_heavy_keys(fact, dimension, on, how))
+    plan = materialize(_heavy_keys(fact, dimension, on, how, weighed_one_in))
     if how in _FILTERING_JOINS:
         dimension = dimension.distinct()
     split_fact, row_tag = F.coalesce(F.col(_SPLIT_FACT), F.lit(True)), F.col(_TAG)
-    dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, F.when(~split_fact, row_tag))
-    fact = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, F.when(split_fact, row_tag))
+    fact = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, F.when(split_fact, row_tag), [_SPLIT_FACT])
     can_match = all_of(F.col(key).isNotNull() for key in on)
-    fact = fact.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(row_tag))
-    return _join(fact.drop(_TAG), dimension.drop(_TAG).hint(method), [*on, _SALT], how).drop(_SALT)
+    fact = fact.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(row_tag)).drop(_TAG)
+    if plan.where(~split_fact).isEmpty():
+        joined = _join(fact, apply_salt_plan(dimension, plan, on, _SALT).hint(method), [*on, _SALT], how)
+    else:
+        dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, F.when(~split_fact, row_tag))
+        # A fact row is repeated only if its key has matches, so a copy that met none is no unmatched row.
+        joined = _join(fact, dimension.hint(method), [*on, _SALT], how).where(split_fact | row_tag.isNotNull())
+    return joined.drop(_SALT, _TAG, _SPLIT_FACT)
 
 
 def salted_join(
@@ -81,17 +101,14 @@ def salted_join(
     how: str = "inner",
     tag: Column | None = None,
     salts: int = DEFAULT_SALTS,
-    keep_salt_as: str | None = None,
 ) -> DataFrame:
     """Shuffle join that splits every key over the same number of salts.
 
-    It needs no first pass, but the whole dimension grows ``salts`` times. The salt is returned
-    after the fact's columns if ``keep_salt_as`` names it. See ``with_row_tag`` for ``tag``.
+    It needs no first pass, but the whole dimension grows ``salts`` times. See ``with_row_tag`` for ``tag``.
     """
-    salt = keep_salt_as or _SALT
     dimension = _needed_part(fact, dimension, on, how)
-    salted, expanded = add_salt(fact, salt, salts, tag), expand_salts(dimension, salt, salts)
-    return _join(salted, expanded.hint(_shuffle_method(expanded, [*on, salt])), [*on, salt], how).drop(_SALT)
+    salted, expanded = add_salt(fact, _SALT, salts, tag), expand_salts(dimension, _SALT, salts)
+    return _join(salted, expanded.hint(_shuffle_method(expanded, [*on, _SALT])), [*on, _SALT], how).drop(_SALT)
 
 
 def shuffle_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -110,17 +127,18 @@ def join_sizes(fact: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Data
     )
 
 
-def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, one_in: int) -> DataFrame:
     """The keys that weigh more than one piece of the join; there are fewer of them than pieces."""
     pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
-    counts = paired_counts(without_null_keys(fact, on), without_null_keys(dimension, on), on)
-    fact_rows, dimension_rows = F.col("left_rows").cast("double"), F.col("right_rows").cast("double")
+    weighed = without_null_keys(fact, on).select(*on).sample(1 / one_in, seed=0)
+    counts = paired_counts(weighed, without_null_keys(dimension, on), on)
+    fact_rows, dimension_rows = F.col("left_rows") * float(one_in), F.col("right_rows").cast("double")
     if how in _FILTERING_JOINS:
         dimension_rows = F.signum(dimension_rows)
     weight = fact_rows + dimension_rows + fact_rows * dimension_rows
-    salts = F.ceil(weight * pieces / grand_total(counts, weight))
-    # A left join would take a repeated fact row for unmatched wherever a salt got no dimension row.
-    split_fact = fact_rows >= dimension_rows if how == "inner" else fact_rows > 0
+    # More salts than the split side has rows would repeat the other side for nothing.
+    salts = F.ceil(F.least(weight * pieces / grand_total(counts, weight), F.greatest(fact_rows, dimension_rows)))
+    split_fact = fact_rows >= dimension_rows
     return counts.select(*on, salts.alias("salts"), split_fact.alias(_SPLIT_FACT)).where(F.col("salts") > 1)
 
 

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frequencies import key_counts
+from farelake.operators.joins import balanced_join, broadcast_join
 from farelake.plans.sizing import fits_broadcast
 from farelake.sources.workspace import materialize
 
 MAX_SQUARED_CORRELATION = 0.999999
 
+# No int has this value.
+_NULL_BAND = 1 << 32
+
 
 def fit_planes(df: DataFrame, by: Sequence[str], outcome: Column, first: Column, second: Column) -> DataFrame:
     """Fit ``outcome = intercept + first_slope * first + second_slope * second`` per group, by least squares.
@@ -55,38 +59,39 @@ class MajorityClassifier:
     left, so every row gets a label that was seen in learning.
     """
 
-    features: Sequence[Column]
+    features: Mapping[str, Column]
     cells: DataFrame
 
     @classmethod
     def fit(cls, df: DataFrame, label: str, features: Sequence[Column], min_rows: int = 3) -> MajorityClassifier:
         """Learn from the rows of ``df`` that have a label, in one scan. Ties go to the smaller label."""
-        labelled = df.where(F.col(label).isNotNull()).select(_feature_array(features).alias("_features"), label)
-        depth = F.explode(F.sequence(F.lit(0), F.lit(len(features))))
+        bands = {
+            f"_feature_{place}": F.coalesce(feature.cast("int"), F.lit(_NULL_BAND))
+            for place, feature in enumerate(features)
+        }
+        labelled = df.where(F.col(label).isNotNull()).withColumns(bands)
         votes = (
-            key_counts(labelled, ["_features", label])
-            .withColumn("_depth", depth)
-            .groupBy(F.slice("_features", 1, F.col("_depth")).alias("_cell"), label)
+            key_counts(labelled, [*bands, label])
+            .select(F.posexplode(F.array(*_cells(list(bands)))).alias("_depth", "_cell"), label, "row_count")
+            .groupBy("_depth", "_cell", label)
             .agg(F.sum("row_count").alias("votes"))
         )
-        winners = votes.groupBy("_cell").agg(
+        winners = votes.groupBy("_depth", "_cell").agg(
             F.min_by(label, F.struct(-F.col("votes"), label)).alias("_label"), F.sum("votes").alias("votes")
         )
-        trusted = (F.col("votes") >= min_rows) | (F.size("_cell") == 0)
-        return cls(features, materialize(winners.where(trusted).drop("votes")))
+        trusted = (F.col("votes") >= min_rows) | (F.col("_depth") == 0)
+        return cls(bands, materialize(winners.where(trusted).select("_cell", "_label")))
 
     def predict(self, df: DataFrame, name: str) -> DataFrame:
         """Add the predicted label as ``name``; it is null only if there were no learning rows."""
-        cells = F.broadcast(self.cells) if fits_broadcast(self.cells) else self.cells
-        rows = df.withColumns({"_features": _feature_array(self.features), name: F.lit(None)})
-        for depth in range(len(self.features) + 1):
-            rows = (
-                rows.withColumn("_cell", F.slice("_features", 1, depth))
-                .join(cells, "_cell", "left")
-                .select(*df.columns, "_features", F.coalesce("_label", name).alias(name))
-            )
-        return rows.drop("_features")
-
-
-def _feature_array(features: Sequence[Column]) -> Column:
-    return F.array(*(feature.cast("int") for feature in features))
+        join = broadcast_join if fits_broadcast(self.cells) else balanced_join
+        labels = {f"_label_{depth}": cell for depth, cell in enumerate(_cells(list(self.features)))}
+        rows = df.withColumns(self.features)
+        for label, cell in labels.items():
+            rows = join(rows.withColumn("_cell", cell), self.cells.toDF("_cell", label), ["_cell"], "left")
+        return rows.select(*df.columns, F.coalesce(*reversed(labels)).alias(name))
+
+
+def _cells(features: Sequence[str]) -> list[Column]:
+    """A row's cell by none, one and so on up to all of its features, each as a hash, which is quick to look up."""
+    return [F.xxhash64(F.lit(depth), *features[:depth]) for depth in range(len(features) + 1)]

@@ -32,4 +32,5 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and cut its lineage."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    # Without fresh column identities Spark can fail to join the result with the frame that it came from.
+    return df.toDF(*df.columns).checkpoint()

@@ -29,6 +29,16 @@ JOBS_WITH_A_PLAN_FOR_LARGE_LOOKUPS = (
     "trips_without_tariff",
     "zone_flow_rank",
 )
+CONTRARY_SETTINGS = {
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.ansi.enabled": False,
+    "spark.sql.caseSensitive": True,
+    "spark.sql.maxConcurrentOutputFileWriters": 0,
+    "spark.sql.parquet.enableVectorizedReader": False,
+    "spark.sql.session.timeZone": "Australia/Lord_Howe",
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.sources.partitionOverwriteMode": "dynamic",
+}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -55,3 +65,15 @@ def test_empty_tables_give_no_monthly_file_to_ingest(spark, empty_dir):
 def test_without_broadcasting(spark, data_dir, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+    with settings(spark, CONTRARY_SETTINGS):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["partition_by_vendor", "partition_by_month", "replace_resent_months"])
+def test_layouts_written_by_many_tasks(spark, awkward_dir, name):
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 512}):
+        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])

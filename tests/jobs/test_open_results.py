@@ -39,6 +39,14 @@ def test_the_salted_label_join_is_the_plain_join_with_even_salts(spark, data_dir
     assert_even_salts(joined.groupBy("skew_key", "salt_val", "salted_key").count().collect())
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_without_broadcasting_the_salts_spread_the_hot_key_over_tasks(spark, sample_dir):
+    joined = joins.salted_label_join(spark, sample_dir)
+    assert_matches_sql(joined.drop("salt_val", "salted_key"), sample_dir, joins_sql.SKEWED_LABEL_JOIN)
+    loads = task_rows(joined)
+    assert loads[0] < sum(loads) / 4
+
+
 def test_salted_keys_fall_into_even_pieces_that_add_up(spark, data_dir):
     pieces = skew.salt_trip_keys(spark, data_dir)
     assert_even_salts(pieces.collect())

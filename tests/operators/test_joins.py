@@ -7,12 +7,14 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farelake.operators import joins
-from farelake.operators.joins import balanced_join, join_sizes, lookup_join, salted_join, shuffle_join
+from farelake.operators.joins import balanced_join, broadcast_join, join_sizes, lookup_join, salted_join, shuffle_join
 from tests.support.compare import assert_same_rows, final_plan, plan, rows, settings, task_rows
 
 STRATEGIES = {
     "lookup": lookup_join,
     "balanced": balanced_join,
+    "roughly_balanced": partial(balanced_join, weighed_one_in=8),
+    "broadcast": broadcast_join,
     "salted": salted_join,
     "one_salt": partial(salted_join, salts=1),
     "shuffle": shuffle_join,
@@ -61,6 +63,7 @@ def test_salts_never_lose_or_double_a_row(table, fact, dimension, how, salts):
     expected = nested_loop_join(fact, dimension, how)
     assert_same_rows(salted_join(*sides, ["key"], how, salts=salts), expected)
     assert_same_rows(balanced_join(*sides, ["key"], how), expected)
+    assert_same_rows(balanced_join(*sides, ["key"], how, weighed_one_in=salts), expected)
 
 
 @pytest.mark.parametrize("strategy", STRATEGIES)
@@ -108,11 +111,15 @@ def test_salting_relieves_the_task_of_a_hot_key(spark, hot_key):
     assert task_rows(shuffle_join(*sides))[0] >= 16_000
     assert task_rows(salted_join(*sides))[0] < 2 * fair_load
     assert task_rows(balanced_join(*sides))[0] < 2 * fair_load
+    assert task_rows(lookup_join(*sides))[0] < 2 * fair_load
 
 
 @pytest.mark.usefixtures("fixed_partitions")
-def test_a_hot_key_of_the_dimension_is_split_too(spark):
-    assert task_rows(balanced_join(labels(spark), skewed(spark, 7), ["key"]))[0] < 2 * 48_000 / 16
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_hot_key_of_the_dimension_is_split_too(spark, how):
+    loads = task_rows(balanced_join(labels(spark), skewed(spark, 7), ["key"], how))
+    assert loads[0] < 2 * 48_000 / 16
+    assert sum(loads) == {"inner": 48_000, "left": 48_003}[how]
 
 
 def test_adaptive_execution_splits_the_hot_partition_of_a_plain_join(spark):

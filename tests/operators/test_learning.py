@@ -19,8 +19,8 @@ def test_planes_are_the_least_squares_solution_even_far_from_the_origin(table):
     y = 3 + 2.5 * (a - 1e6) - 0.5 * b + chance.normal(0, 1, 500)
     (offset, first, second), (squares,), *_ = np.linalg.lstsq(np.column_stack([np.ones(500), a - 1e6, b]), y)
     points = [("far", *point) for point in zip(y, a, b)] + [("far", 1e9, None, 1.0)]
-    expected = ("far", 500, y.mean(), offset - first * 1e6, first, second, np.sqrt(squares / 500))
-    assert rows(fit(table(POINTS, points))) == [pytest.approx(expected, rel=1e-8)]
+    expected = (y.mean(), offset - first * 1e6, first, second, np.sqrt(squares / 500))
+    assert rows(fit(table(POINTS, points))) == [("far", 500, *(pytest.approx(value, rel=1e-8) for value in expected))]
 
 
 def test_no_plane_is_fitted_to_constant_or_collinear_features(table):
@@ -34,13 +34,15 @@ def test_a_perfect_fit_has_no_error(table):
     assert rows(fit(table(POINTS, points)))[0][3:] == pytest.approx((1, 0.3, 0.7, 0), abs=1e-7)
 
 
-def test_the_classifier_falls_back_on_coarser_cells(table):
+@pytest.mark.parametrize("broadcast_limit", ["10m", -1])
+def test_the_classifier_falls_back_on_coarser_cells(spark, table, broadcast_limit):
     schema = "a int, b int, label string"
     learning = [(1, 1, "fine")] * 3 + [(1, 2, "coarse")] * 4 + [(1, 3, "rare"), (1, 3, None), (1, 3, None)]
     learning += [(None, None, "tie z"), (None, None, "tie a")] * 2 + [(2, 1, "common")] * 9
     model = MajorityClassifier.fit(table(schema, learning), "label", [F.col("a"), F.col("b")])
     expected = [(1, 1, "fine"), (1, 3, "coarse"), (1, 9, "coarse"), (None, None, "tie a"), (9, 1, "common")] * 2
-    assert_same_rows(model.predict(table(schema, expected).drop("label"), "label"), expected)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        assert_same_rows(model.predict(table(schema, expected).drop("label"), "label"), expected)
 
 
 def test_a_classifier_that_learned_nothing_predicts_null(table):
