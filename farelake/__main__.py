@@ -1,4 +1,4 @@
-"""Run a job from the command line: ``python -m farelake JOB DATA_DIR [options]``."""
+"""Run a job or a tool from the command line: ``python -m farelake COMMAND ARGUMENTS [options]``."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from datetime import datetime
 
 from farelake.catalog import Job, all_jobs
 from farelake.session import build_session
+from farelake.tools import TOOLS
 
 SHOWN_ROWS = 50
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job that ``arguments`` name, and store or show its result."""
+    """Run the command that ``arguments`` name, and store or show its result."""
     options = vars(_parser().parse_args(arguments))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -24,26 +25,30 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show(SHOWN_ROWS, truncate=40)
+        result.show(SHOWN_ROWS, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farelake", description="Run a job on the taxi-trip tables.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    parser = argparse.ArgumentParser(
+        prog="farelake", description="Run a job on the taxi-trip tables in data_dir, or a tool on any dataset."
+    )
+    commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
+    for job in (*TOOLS, *all_jobs().values()):
         description = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("data_dir", help="the folder that holds the input tables")
+        command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
+        _add_parameters(command, job)
         command.add_argument("--result-dir", help="store the result in this new folder instead of showing it")
-        _add_job_options(command, job)
         command.set_defaults(job=job)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer every parameter that has a default as an option of the default's type."""
+def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
+    """Offer the parameters after the session: those with a default as options of its type, the others by position."""
     readers = {datetime: datetime.fromisoformat, type(None): str}
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+        if parameter.default is parameter.empty:
+            command.add_argument(parameter.name)
+            continue
         kind = type(parameter.default)
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import gibibytes
 from farelake.functions.times import epoch_seconds, month_number
+from farelake.operators.checksums import reconcile
 from farelake.operators.profiles import key_balance
 from farelake.operators.ranges import halve_crowded_ranges
-from farelake.sources.compaction import compact
+from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
 from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import output_folder
@@ -37,6 +38,12 @@ def partition_by_month(spark: SparkSession, data_dir: str, output_dir: str | Non
     return stored.groupBy(*MONTH_FOLDERS).agg(trip_count(), fare_total())
 
 
+def verify_vendor_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Lay the trips out by vendor and check by checksums that every folder holds just its vendor's trips, unchanged."""
+    trips = read_trips(spark, data_dir)
+    return reconcile(trips, store_by_vendor(trips, output_folder(spark, output_dir)), ["vendorid"])
+
+
 def scan_vendor_flat(spark: SparkSession, data_dir: str, vendor: int = 1) -> DataFrame:
     """Extract one vendor's trips from the flat table. The filter reaches the scan, but every file is opened."""
     return of_vendor(read_trips(spark, data_dir), vendor)
@@ -77,7 +84,7 @@ def dataset_footprint(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def compact_vendor_partitions(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_rows: int = 5_000_000
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_rows: int = DEFAULT_FILE_ROWS
 ) -> DataFrame:
     """Rewrite a vendor layout with separate files for every month into evenly sized files.
 

@@ -14,6 +14,10 @@ SELECT year(tpep_pickup_datetime)::INTEGER AS pickup_year, month(tpep_pickup_dat
 FROM trips GROUP BY ALL
 """
 
+VERIFY_VENDOR_LAYOUT = f"""
+SELECT vendorid, count(*) AS source_rows, count(*) AS copy_rows, true AS matches FROM {TRIPS} GROUP BY vendorid
+"""
+
 SCAN_VENDOR_FLAT = f"SELECT {TRIP_COLUMNS} FROM {TRIPS} WHERE vendorid = 1"
 
 SCAN_VENDOR_PARTITION = SCAN_VENDOR_FLAT

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import BYTES_PER_GIB
 from farelake.operators.frequencies import hot_keys, key_counts
-from farelake.operators.replication import replicate
+from farelake.operators.replication import DEFAULT_COPIES, replicate
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
 from farelake.sources.datasets import dataset_bytes, write_dataset
@@ -23,8 +23,6 @@ from farelake.trips.vendors import with_key_label, with_vendor_name
 
 log = logging.getLogger(__name__)
 
-DEFAULT_COPIES = 50
-
 
 def build_replicated_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, copies: int = DEFAULT_COPIES

@@ -53,9 +53,10 @@ def _count_cells(points: DataFrame, ranges: DataFrame, levels: int, width: int)
     def bucket(name: str) -> Column:
         return F.call_function("div", F.col(name), F.lit(width))
 
-    places = repeat_for_each(ranges.select(F.struct("first", "last", "depth").alias("whole")), "place", range(1 << levels))
+    wholes = ranges.select(F.struct("first", "last", "depth").alias("whole"))
     grid = (
-        places.select("*", _ends(F.lit(levels)))
+        repeat_for_each(wholes, "place", range(1 << levels))
+        .select("*", _ends(F.lit(levels)))
         .where(F.col("first") <= F.col("last"))
         .withColumn("bucket", F.explode(F.sequence(bucket("first"), bucket("last"))))
     )

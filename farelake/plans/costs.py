@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.keys import content_hash
+from farelake.operators.checksums import merged_checksum, task_checksums
 
 # Spark's names for the plan metrics that are reported.
 _METRICS = {
@@ -19,7 +19,6 @@ _METRICS = {
     "shuffleBytesWritten": "shuffle_bytes",
     "spillSize": "spill_bytes",
 }
-_CHECKSUM_MODULUS = 2**31 - 1
 
 
 class Cost(NamedTuple):
@@ -51,22 +50,17 @@ class CostMeter:
 
     def measure(self, df: DataFrame) -> Cost:
         """Compute every row and column of ``df``. Measuring itself shuffles one short row per task."""
-        row_checksum = F.pmod(content_hash(df.schema), F.lit(_CHECKSUM_MODULUS))
-        tasks = (
-            df.select(F.spark_partition_id().alias("task"), row_checksum.alias("checksum"))
-            .groupBy("task")
-            .agg(F.count("*").alias("rows"), (F.sum("checksum") % _CHECKSUM_MODULUS).alias("checksum"))
-        )
-        summary = tasks.agg(
+        summary = task_checksums(df).agg(
             F.count("*").alias("tasks"),
-            F.max("rows").alias("largest_task_rows"),
-            F.sum("rows").alias("result_rows"),
-            (F.sum("checksum") % _CHECKSUM_MODULUS).alias("checksum"),
-        ).fillna(0)
+            F.max("row_count").alias("largest_task_rows"),
+            F.sum("row_count").alias("result_rows"),
+            merged_checksum(F.col("checksum")),
+        )
         started = time.perf_counter()
         (outcome,) = summary.collect()
         seconds = time.perf_counter() - started
-        return Cost(seconds, **self._new_charges(summary), **outcome.asDict())
+        figures = {name: value or 0 for name, value in outcome.asDict().items()}
+        return Cost(seconds, **self._new_charges(summary), **figures)
 
     def _new_charges(self, executed: DataFrame) -> dict[str, int]:
         charges = Counter(dict.fromkeys(_METRICS.values(), 0))

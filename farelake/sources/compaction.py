@@ -13,6 +13,8 @@ from farelake.operators.joins import lookup_join
 from farelake.sources.datasets import write_dataset
 from farelake.sources.workspace import materialize
 
+DEFAULT_FILE_ROWS = 5_000_000
+
 # The plan has a short row per folder; this holds about a million.
 _PLAN_BROADCAST_BYTES = 64 << 20
 

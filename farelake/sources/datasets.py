@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.operators.frequencies import grand_total, key_counts
+from farelake.sources import storage
 
 DOMINANT_SHARE = 0.2
 FEW_TASKS = 16
@@ -78,10 +79,13 @@ def data_files(dataset: DataFrame, folder_keys: Sequence[str], *aggregates: Colu
 
 
 def list_data_files(spark: SparkSession, path: str) -> DataFrame:
-    """A dataset's data files as a listing for ``operators.listings``. Their contents are not read."""
+    """The data files below a folder as a listing for ``operators.listings``, with paths relative to it.
+
+    Their contents are not read.
+    """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.parquet", recursiveFileLookup=True).load(path)
     return files.select(
-        "path",
+        F.substr("path", F.lit(len(storage.qualified(spark, path).rstrip("/")) + 2)).alias("path"),
         F.col("length").alias("size_bytes"),
         F.lit(False).alias("is_dir"),
         F.col("modificationTime").alias("modified_at"),

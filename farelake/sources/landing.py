@@ -61,7 +61,8 @@ def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
 def deliveries_in_tables(spark: SparkSession, paths: Mapping[str, str]) -> list[Delivery]:
     """The deliveries in tables that hold several months, given each source's path. Reads only ``file_month``."""
     months = union_all(
-        spark.read.schema(f"{MONTH} int").parquet(path).withColumn(SOURCE, F.lit(name)) for name, path in paths.items()
+        spark.read.schema(f"{MONTH} int").parquet(path).select(MONTH, F.lit(name).alias(SOURCE))
+        for name, path in paths.items()
     )
     return [Delivery(source, month, paths[source]) for month, source in sorted(months.distinct().collect())]
 

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path) and file_system.getFileStatus(path).isFile()
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute path with its file system in front, as Spark spells the paths that it lists."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty file and the folders above it, unless the file exists."""
     file_system, path = _locate(spark, file)
