@@ -9,7 +9,6 @@ from farelake.operators.caching import fan_out
 from farelake.operators.joins import salted_join, shuffle_join
 from farelake.plans.costs import COST_SCHEMA, CostMeter
 from farelake.sources.literals import literal_table
-from farelake.sources.workspace import output_folder
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, of_vendor, report_base
 from farelake.trips.layouts import store_by_vendor
 from farelake.trips.tables import read_lookup, read_trips
@@ -26,7 +25,7 @@ def technique_cost_comparison(
     order. The first cached report pays for filling the cache and the second shows the gain.
     """
     trips = read_trips(spark, data_dir)
-    by_vendor = store_by_vendor(trips, output_folder(spark, output_dir))
+    by_vendor = store_by_vendor(trips, output_dir)
     vendors = read_lookup(spark, data_dir, "taxi_vendors")
     keyed, labels = with_skew_key(by_vendor), key_labels(spark)
     base = report_base(by_vendor, LARGEST_VENDOR)

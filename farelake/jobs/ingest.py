@@ -19,7 +19,7 @@ from farelake.sources.landing import (
     load_report,
 )
 from farelake.sources.quarantine import REASON, load_or_quarantine
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import output_path
 from farelake.trips.columns import fare_total, trip_count
 from farelake.trips.schema import PICKUP, TRIP
 from farelake.trips.tables import ALL_LAYOUTS, USABLE_LAYOUTS, read_tables, table_path
@@ -35,7 +35,7 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | N
     The tables are first split into their monthly files under ``landing``. Absent, unreadable and
     incomplete months and the combined row count are logged. It is an error if no file loads.
     """
-    landing = f"{output_folder(spark, output_dir)}/landing"
+    landing = output_path(spark, output_dir, "landing")
     deliveries = land_tables(spark, read_tables(spark, data_dir, ALL_LAYOUTS), landing)
     for month in absent_months(deliveries):
         log.warning("skipped month %d: no file was delivered", month)
@@ -46,7 +46,7 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def ingest_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell for every month whether its file is loaded, skipped or absent, why, and how many rows it gives."""
-    landing = f"{output_folder(spark, output_dir)}/landing"
+    landing = output_path(spark, output_dir, "landing")
     return load_report(spark, land_tables(spark, read_tables(spark, data_dir, ALL_LAYOUTS), landing), TRIP)
 
 
@@ -57,7 +57,8 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     of ``REJECTION_REASONS`` that applies.
     """
     tables = read_tables(spark, data_dir, USABLE_LAYOUTS)
-    stored = load_or_quarantine(spark, tables, TRIP, output_folder(spark, output_dir), [MONTH], REJECTION_REASONS)
+    folder = output_path(spark, output_dir, "screened_trips")
+    stored = load_or_quarantine(spark, tables, TRIP, folder, [MONTH], REJECTION_REASONS)
     rejected = (harmonize(rows, TRIP, [SOURCE, MONTH, REASON]) for rows in stored.rejected.values())
     rows = union_all([stored.loaded.withColumn(REASON, F.lit("loaded")), *rejected])
     return rows.groupBy(SOURCE, MONTH, F.col(REASON).alias("outcome")).agg(trip_count(), fare_total())
@@ -72,7 +73,7 @@ def resume_interrupted_ingest(
     nothing is left. They share nothing but the ledger stored with the dataset.
     """
     deliveries = deliveries_in_tables(spark, {name: table_path(data_dir, name) for name in USABLE_LAYOUTS})
-    dataset = ResumableLoad(spark, f"{output_folder(spark, output_dir)}/trips_by_delivery", TRIP)
+    dataset = ResumableLoad(spark, output_path(spark, output_dir, "trips_by_delivery"), TRIP)
     early = [delivery for delivery in deliveries if delivery.month <= stop_after_month]
     for offered in (early, deliveries, deliveries):
         dataset.load(offered)

@@ -97,17 +97,18 @@ def unmatched_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     vendors = read_lookup(spark, data_dir, "taxi_vendors").select(F.col("vendorid").alias("key_value"))
     zones = read_lookup(spark, data_dir, "taxi_zones").select(F.col("locationid").alias("key_value"))
-    lookups = (
-        ("vendor", "vendorid", vendors),
-        ("pickup_zone", "pulocationid", zones),
-        ("dropoff_zone", "dolocationid", zones),
-    )
-    keys = F.stack(F.lit(len(lookups)), *(column for name, key, _ in lookups for column in (F.lit(name), key)))
+    lookups = {
+        "vendor": ("vendorid", vendors),
+        "pickup_zone": ("pulocationid", zones),
+        "dropoff_zone": ("dolocationid", zones),
+    }
     totals = (
         read_trips(spark, data_dir)
-        .select(keys.alias("lookup", "key_value"), "fare_amount")
+        .unpivot("fare_amount", [F.col(key).alias(name) for name, (key, _) in lookups.items()], "lookup", "key_value")
         .groupBy("lookup", "key_value")
         .agg(trip_count(), fare_total())
     )
-    listed = union_all(dimension.withColumn("lookup", F.lit(name)) for name, _, dimension in lookups)
-    return totals.join(listed, ["lookup", "key_value"], "left_anti")
+    listed = union_all(dimension.withColumn("lookup", F.lit(name)) for name, (_, dimension) in lookups.items())
+    # Spark would move an anti join below the aggregation, and look up every trip.
+    marked = totals.join(listed.withColumn("listed", F.lit(True)), ["lookup", "key_value"], "left")
+    return marked.where(F.col("listed").isNull()).drop("listed")

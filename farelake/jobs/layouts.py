@@ -15,7 +15,7 @@ from farelake.operators.ranges import halve_crowded_ranges
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
 from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.landing import MONTH
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import output_path
 from farelake.trips.columns import counting_trips, fare_total, of_vendor, trip_count
 from farelake.trips.layouts import MONTH_FOLDERS, picked_up_between, store_by_month, store_by_vendor
 from farelake.trips.schema import PICKUP
@@ -26,7 +26,7 @@ MIN_COMPACTED_FILES = 8
 
 def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the trips with one folder per vendor, and summarise each folder as stored."""
-    stored = store_by_vendor(read_trips(spark, data_dir), output_folder(spark, output_dir))
+    stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
     return stored.groupBy("vendorid").agg(
         trip_count(), fare_total(), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
     )
@@ -34,14 +34,14 @@ def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def partition_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rewrite the trips with one folder per pickup year and month, and summarise each folder as stored."""
-    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_folder(spark, output_dir))
+    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
     return stored.groupBy(*MONTH_FOLDERS).agg(trip_count(), fare_total())
 
 
 def verify_vendor_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the trips out by vendor and check by checksums that every folder holds just its vendor's trips, unchanged."""
     trips = read_trips(spark, data_dir)
-    return reconcile(trips, store_by_vendor(trips, output_folder(spark, output_dir)), ["vendorid"])
+    return reconcile(trips, store_by_vendor(trips, output_dir), ["vendorid"])
 
 
 def scan_vendor_flat(spark: SparkSession, data_dir: str, vendor: int = 1) -> DataFrame:
@@ -53,7 +53,7 @@ def scan_vendor_partition(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = 1
 ) -> DataFrame:
     """Lay the trips out by vendor and extract one vendor's, opening no other vendor's files."""
-    return of_vendor(store_by_vendor(read_trips(spark, data_dir), output_folder(spark, output_dir)), vendor)
+    return of_vendor(store_by_vendor(read_trips(spark, data_dir), output_dir), vendor)
 
 
 def scan_month_partitions(
@@ -64,13 +64,13 @@ def scan_month_partitions(
     end: datetime = datetime(2023, 10, 1),
 ) -> DataFrame:
     """Lay the trips out by month and extract those of a period, opening no other month's files."""
-    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_folder(spark, output_dir))
+    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
     return picked_up_between(stored, start, end)
 
 
 def dataset_footprint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Lay the trips out by vendor and measure the rows, data files and bytes of each folder."""
-    stored = store_by_vendor(read_trips(spark, data_dir), output_folder(spark, output_dir))
+    stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
     return (
         data_files(stored, ["vendorid"])
         .groupBy("vendorid")
@@ -91,11 +91,10 @@ def compact_vendor_partitions(
     No file gets more than ``max_file_rows``, or than leaves the dataset ``MIN_COMPACTED_FILES`` files
     to read in parallel. Returns the trips, fares and files of each vendor's rewritten folder.
     """
-    folder = output_folder(spark, output_dir)
-    trips = read_trips(spark, data_dir, with_month=True)
-    monthly = write_dataset(trips, f"{folder}/trips_by_vendor_monthly", ["vendorid", MONTH], "overwrite")
+    source, target = (output_path(spark, output_dir, f"trips_by_vendor_{form}") for form in ("monthly", "compacted"))
+    monthly = write_dataset(read_trips(spark, data_dir, with_month=True), source, ["vendorid", MONTH], "overwrite")
     limit = max(1, min(max_file_rows, -(-monthly.count() // MIN_COMPACTED_FILES)))
-    compacted = compact(monthly, f"{folder}/trips_by_vendor_compacted", ["vendorid"], limit, "overwrite")
+    compacted = compact(monthly, target, ["vendorid"], limit, "overwrite")
     return (
         data_files(compacted, ["vendorid"], fare_total())
         .groupBy("vendorid")
@@ -116,7 +115,7 @@ def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "ratecodeid",
         "pulocationid",
         month_number(F.col(PICKUP)).alias("pickup_month"),
-        F.to_date(PICKUP).alias("pickup_date"),
+        F.unix_date(F.to_date(PICKUP)).cast("long").alias("pickup_date"),
     )
     return key_balance(candidates, candidates.columns).withColumnRenamed("groups", "folders")
 

@@ -14,7 +14,7 @@ from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
 from farelake.plans.sizing import fits_broadcast
 from farelake.sources.datasets import write_dataset
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import output_path
 from farelake.trips.columns import (
     DISTANCE_BY_RATE,
     FARE_BY_PAYMENT,
@@ -47,11 +47,10 @@ def shared_base_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = LARGEST_VENDOR
 ) -> DataFrame:
     """Prepare one vendor's trips once, store the fare and the distance report made from them, and return both."""
-    folder = output_folder(spark, output_dir)
     stored = fan_out(
         report_base(read_trips(spark, data_dir), vendor),
         {report.name: report.of for report in REPORTS},
-        lambda name, rows: write_dataset(rows, f"{folder}/{name}", mode="overwrite"),
+        lambda name, rows: write_dataset(rows, output_path(spark, output_dir, name), mode="overwrite"),
     )
     return union_all(rows.select(F.lit(name), "*").toDF("report", "code", "value") for name, rows in stored.items())
 

@@ -11,7 +11,7 @@ from farelake.sources.datasets import read_dataset, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.ledger import Ledger
 from farelake.sources.revisions import REVISION, RevisedDataset, latest_revisions, select_revisions
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import output_path
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, trip_count
 from farelake.trips.layouts import MONTH_FOLDERS, with_month_folders
 from farelake.trips.schema import TRIP
@@ -25,7 +25,7 @@ def replace_resent_months(spark: SparkSession, data_dir: str, output_dir: str |
     Returns the revision, trips and fares now stored per file month and folder.
     """
     first = with_month_folders(read_trips(spark, data_dir, with_month=True)).withColumn(REVISION, F.lit(0))
-    dataset = RevisedDataset.create(first, f"{output_folder(spark, output_dir)}/revised_trips", MONTH_FOLDERS)
+    dataset = RevisedDataset.create(first, output_path(spark, output_dir, "revised_trips"), MONTH_FOLDERS)
     dataset.apply(read_resent_trips(spark, data_dir), with_month_folders)
     return dataset.read().groupBy(MONTH, *MONTH_FOLDERS, REVISION).agg(trip_count(), fare_total())
 
@@ -47,7 +47,7 @@ def refresh_reports_after_resend(
     months and adds all up into a new version of the reports, so it reads no trip of any other month.
     Version 0 holds the old values. A run that finds no newer revision changes no file.
     """
-    folder = f"{output_folder(spark, output_dir)}/vendor_{vendor}_revised_reports"
+    folder = output_path(spark, output_dir, f"vendor_{vendor}_revised_reports")
 
     def monthly_totals(trips: DataFrame) -> DataFrame:
         return report_totals(of_vendor(trips, vendor), REPORTS, by=[MONTH])

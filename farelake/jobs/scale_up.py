@@ -12,17 +12,27 @@ from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.replication import DEFAULT_COPIES, replicate
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
-from farelake.sources.datasets import dataset_bytes, write_dataset
+from farelake.session import OPEN_FILES_PER_TASK, side_session
+from farelake.sources.datasets import dataset_bytes, read_dataset, write_dataset
 from farelake.sources.ingest import ingest
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import output_path
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, report_base
-from farelake.trips.layouts import store_by_vendor
+from farelake.trips.layouts import VENDOR_LAYOUT, write_by_vendor
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import ALL_LAYOUTS, read_lookup, table_path
 from farelake.trips.vendors import with_key_label, with_vendor_name
 
 log = logging.getLogger(__name__)
 
+COPIES = "replicated_trips"
+
+# Copies compress to about a byte per row. A task that was filled by size would get over a hundred
+# million rows and sort them all on disk, so in the rewrite each takes one file and sorts nothing.
+_REWRITE_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "1g",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+}
+
 
 def build_replicated_dataset(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, copies: int = DEFAULT_COPIES
@@ -31,7 +41,7 @@ def build_replicated_dataset(
 
     Returns per vendor the rows before copying, and the rows and fares stored.
     """
-    trips, stored = _store_copies(spark, data_dir, output_folder(spark, output_dir), copies)
+    trips, stored = _store_copies(spark, data_dir, output_path(spark, output_dir, COPIES), copies)
     before = trips.groupBy(F.col("vendorid").alias("vendor")).agg(F.count("*").alias("original_rows"))
     after = stored.groupBy("vendorid").agg(F.count("*").alias("stored_rows"), fare_total())
     return before.join(after, F.col("vendor").eqNullSafe(F.col("vendorid")), "left").select(
@@ -51,9 +61,10 @@ def end_to_end_run(
     Returns one row per ``stage``, or per ``item`` of the key profile and the two reports, with the
     ``row_count`` of trips behind it and a report's ``value``.
     """
-    folder = output_folder(spark, output_dir)
-    trips, flat = _store_copies(spark, data_dir, folder, copies)
-    by_vendor = store_by_vendor(flat, folder)
+    flat_path, vendor_path = (output_path(spark, output_dir, name) for name in (COPIES, VENDOR_LAYOUT))
+    trips, flat = _store_copies(spark, data_dir, flat_path, copies)
+    write_by_vendor(read_dataset(side_session(spark, _REWRITE_SETTINGS), flat_path, TRIP.fields), vendor_path)
+    by_vendor = read_dataset(spark, vendor_path, TRIP.fields)
     counted = {
         "ingested": trips,
         "replicated": flat,
@@ -71,11 +82,10 @@ def end_to_end_run(
     )
 
 
-def _store_copies(spark: SparkSession, data_dir: str, folder: str, copies: int) -> tuple[DataFrame, DataFrame]:
-    """Replace ``folder/replicated_trips``, and return the ingested trips and their stored copies."""
+def _store_copies(spark: SparkSession, data_dir: str, path: str, copies: int) -> tuple[DataFrame, DataFrame]:
+    """Replace the dataset at ``path``, and return the ingested trips and their stored copies."""
     trips = ingest(spark, [table_path(data_dir, name) for name in ALL_LAYOUTS], TRIP, skip_unusable=True).rows
     row_count = trips.count()
-    path = f"{folder}/replicated_trips"
     stored = write_dataset(replicate(trips, copies, row_count), path, mode="overwrite")
     size = dataset_bytes(spark, path) / BYTES_PER_GIB
     log.info("copied %d trips into %d rows and %.3f GiB at %s", row_count, stored.count(), size, path)

@@ -14,7 +14,7 @@ from farelake.operators.joins import lookup_join
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
 from farelake.sources.landing import MONTH
-from farelake.sources.workspace import output_folder
+from farelake.sources.workspace import materialize, output_path
 from farelake.streaming.files import catch_up
 from farelake.streaming.sinks import RunningCounts, append_batches, append_rows, read_sink, replace_result
 from farelake.trips.columns import (
@@ -88,13 +88,12 @@ def stream_hot_zone_alerts(
     keys = trips.select(F.to_date(PICKUP).alias("pickup_date"), "pulocationid")
     running = RunningCounts(spark, path, keys.schema)
     catch_up(running.writer(keys), checkpoint)
-    zones = counting_trips(running.read())
-    days = zones.groupBy("pickup_date").agg(F.sum("trip_count").alias("day_trips"))
     count = F.col("trip_count")
-    return zones.join(days, "pickup_date").where((count >= min_trips) & (count * one_in >= F.col("day_trips")))
+    zones = counting_trips(running.read()).where(count >= min_trips)
+    days = materialize(running.read(["pickup_date"]).withColumnRenamed("row_count", "day_trips"))
+    return lookup_join(zones, days, ["pickup_date"]).where(count * one_in >= F.col("day_trips"))
 
 
 def _places(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:
     """Where a stream keeps its output and its progress."""
-    folder = output_folder(spark, output_dir)
-    return f"{folder}/{name}", f"{folder}/checkpoints/{name}"
+    return output_path(spark, output_dir, name), output_path(spark, output_dir, f"checkpoints/{name}")

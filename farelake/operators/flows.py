@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.caching import shared
-from farelake.operators.frequencies import grand_total, key_counts
+from farelake.operators.frequencies import key_counts
 from farelake.operators.joins import PIECES_PER_PARTITION
 from farelake.operators.salting import apply_salt_plan, salt_plan, without_null_keys
 from farelake.plans.sizing import fits_broadcast, shuffle_partitions
-from farelake.sources.workspace import materialize
+from farelake.sources.workspace import materialize, materialize_with
+
+# Every iteration runs a task and stores a file per partition, so small graphs get few.
+MIN_EDGES_PER_PARTITION = 100_000
 
 
 def flow_rank(df: DataFrame, source: str, target: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
@@ -19,49 +24,53 @@ def flow_rank(df: DataFrame, source: str, target: str, iterations: int = 10, dam
     In each iteration a node passes its score on in proportion to its rows, or evenly to all nodes
     if it has none. Rows with a null end are ignored.
 
-    Rows are counted into edges once, and the edges then stay where they are cached. Scores are
-    broadcast to them if they measure small enough. Otherwise the edges are laid out by source, with
-    hubs split over salts, and only the scores are shuffled. Every iteration is checkpointed.
+    Rows are counted into edges once, and the edges then stay where they are cached. If the scores
+    measure small enough to broadcast, the edges lie by target and an iteration shuffles nothing.
+    Otherwise they lie by source, with hubs split over salts, and only scores and their partial sums
+    are shuffled. Every iteration is checkpointed.
     """
     ends = without_null_keys(df, [source, target]).select(F.col(source).alias("node"), F.col(target).alias("target"))
-    with shared(key_counts(ends, ["node", "target"])) as edges:
-        leaving = edges.select("node", "row_count").union(edges.select("target", F.lit(0)))
-        nodes = materialize(leaving.groupBy("node").agg(F.sum("row_count").alias("rows_out")))
-        even_share = 1 / max(nodes.count(), 1)
+    with shared(key_counts(ends, ["node", "target"])) as counts:
+        leaving = counts.select("node", "row_count").union(counts.select("target", F.lit(0)))
+        nodes, node_count = materialize_with(
+            leaving.groupBy("node").agg(F.sum("row_count").alias("rows_out")), F.count("node")
+        )
+        even_share = 1 / max(node_count, 1)
         scores = nodes.withColumn("score", F.lit(even_share))
-        hubs = None
-        if not fits_broadcast(scores):
-            hubs = materialize(salt_plan(edges, ["node"], PIECES_PER_PARTITION * shuffle_partitions(df.sparkSession)))
-            hubs = hubs.select("node", "salts")
-            edges = _lay_out_by_source(edges, hubs)
-        with shared(edges):
+        hubs = None if fits_broadcast(scores) else _hubs(counts)
+        partitions = min(shuffle_partitions(df.sparkSession), math.ceil(counts.count() / MIN_EDGES_PER_PARTITION) or 1)
+        # An empty edge from each node to itself keeps the nodes that nothing flows to.
+        loops = nodes.select("node", F.col("node").alias("target"), F.lit(0))
+        with shared(_lay_out(counts.union(loops), hubs, partitions)) as edges:
             for _ in range(iterations):
-                scores = materialize(_next_scores(scores, _flows(edges, scores, hubs), even_share, damping))
+                inflows, moved = materialize_with(_inflows(edges, scores, hubs), F.sum("inflow"))
+                # What did not move along an edge, by damping or from a dead end, is shared evenly.
+                unmoved = 1 - damping * (moved or 0)
+                scores = inflows.withColumn("score", unmoved * even_share + damping * F.col("inflow"))
     return scores.select("node", "score")
 
 
-def _lay_out_by_source(edges: DataFrame, hubs: DataFrame) -> DataFrame:
+def _hubs(edges: DataFrame) -> DataFrame:
+    """The nodes with too many edges for one task, and their ``salts``."""
+    pieces = PIECES_PER_PARTITION * shuffle_partitions(edges.sparkSession)
+    return materialize(salt_plan(edges, ["node"], pieces).select("node", "salts"))
+
+
+def _lay_out(edges: DataFrame, hubs: DataFrame | None, partitions: int) -> DataFrame:
+    """Partition the edges for ``_inflows``. Without ``hubs``, no target has more edges than a broadcast has rows."""
+    if hubs is None:
+        return edges.repartition(partitions, "target")
     salted = apply_salt_plan(edges, hubs, ["node"], "salt", split_by=F.xxhash64("target"))
-    partitions = shuffle_partitions(edges.sparkSession)
     return salted.repartition(partitions, "node", "salt").sortWithinPartitions("node", "salt")
 
 
-def _flows(edges: DataFrame, scores: DataFrame, hubs: DataFrame | None) -> DataFrame:
-    """What each edge carries to its target."""
+def _inflows(edges: DataFrame, scores: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Per ``node``, its ``rows_out`` and the ``inflow`` that its edges bring it."""
     if hubs is None:
         met = edges.join(F.broadcast(scores), "node")
     else:
         met = edges.join(apply_salt_plan(scores, hubs, ["node"], "salt").hint("merge"), ["node", "salt"])
-    flow = F.col("score") * F.col("row_count") / F.col("rows_out")
-    return met.select(F.col("target").alias("node"), flow.alias("flow"))
-
-
-def _next_scores(scores: DataFrame, flows: DataFrame, even_share: float, damping: float) -> DataFrame:
-    stranded = grand_total(scores, F.when(F.col("rows_out") == 0, F.col("score")).otherwise(0.0))
-    received = F.coalesce("flow", F.lit(0.0)) + stranded * even_share
-    return (
-        flows.unionByName(scores.select("node", "rows_out"), allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.max("rows_out").alias("rows_out"), F.sum("flow").alias("flow"))
-        .select("node", "rows_out", ((1 - damping) * even_share + damping * received).alias("score"))
-    )
+    flow = F.col("score") * F.col("row_count") / F.greatest("rows_out", F.lit(1))
+    own_rows_out = F.when(F.col("node") == F.col("target"), F.col("rows_out"))
+    totals = met.groupBy("target").agg(F.max(own_rows_out).alias("rows_out"), F.sum(flow).alias("inflow"))
+    return totals.withColumnRenamed("target", "node")

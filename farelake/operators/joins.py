@@ -24,7 +24,7 @@ from farelake.operators.salting import (
     without_null_keys,
 )
 from farelake.plans.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
-from farelake.sources.workspace import materialize
+from farelake.sources.workspace import materialize_with
 
 # Salts reach partitions by hash. Several small pieces per partition even out the collisions.
 PIECES_PER_PARTITION = 8
@@ -78,20 +78,20 @@ def balanced_join(
     """
     dimension = _needed_part(fact, dimension, on, how)
     method = _shuffle_method(dimension, on)
-    plan = materialize(_heavy_keys(fact, dimension, on, how, weighed_one_in))
+    heavy_keys = _heavy_keys(fact, dimension, on, how, weighed_one_in)
+    plan, splits_dimension = materialize_with(heavy_keys, F.bool_or(~F.col(_SPLIT_FACT)))
+    salted_fact = _salt_fact(fact, plan, on, tag)
     if how in _FILTERING_JOINS:
         dimension = dimension.distinct()
-    split_fact, row_tag = F.coalesce(F.col(_SPLIT_FACT), F.lit(True)), F.col(_TAG)
-    fact = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, F.when(split_fact, row_tag), [_SPLIT_FACT])
-    can_match = all_of(F.col(key).isNotNull() for key in on)
-    fact = fact.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(row_tag)).drop(_TAG)
-    if plan.where(~split_fact).isEmpty():
-        joined = _join(fact, apply_salt_plan(dimension, plan, on, _SALT).hint(method), [*on, _SALT], how)
-    else:
-        dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, F.when(~split_fact, row_tag))
-        # A fact row is repeated only if its key has matches, so a copy that met none is no unmatched row.
-        joined = _join(fact, dimension.hint(method), [*on, _SALT], how).where(split_fact | row_tag.isNotNull())
-    return joined.drop(_SALT, _TAG, _SPLIT_FACT)
+    if not splits_dimension:
+        salted_dimension = apply_salt_plan(dimension, plan, on, _SALT)
+        return _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how).drop(_SALT, _SPLIT_FACT)
+
+    split_by = F.when(~_fact_is_split(), F.col(_TAG))
+    salted_dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, split_by)
+    joined = _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how)
+    # A fact row is repeated only if its key has matches, so a copy that met none is no unmatched row.
+    return joined.where(_fact_is_split() | F.col(_TAG).isNotNull()).drop(_SALT, _TAG, _SPLIT_FACT)
 
 
 def salted_join(
@@ -142,6 +142,19 @@ def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     return counts.select(*on, salts.alias("salts"), split_fact.alias(_SPLIT_FACT)).where(F.col("salts") > 1)
 
 
+def _salt_fact(fact: DataFrame, plan: DataFrame, on: Sequence[str], tag: Column | None) -> DataFrame:
+    """Split or repeat the rows of heavy keys as the plan says. A row with a null key gets a salt of its own."""
+    split_by = F.when(_fact_is_split(), F.col(_TAG))
+    salted = apply_salt_plan(with_row_tag(fact, _TAG, tag), plan, on, _SALT, split_by, keep=[_SPLIT_FACT])
+    can_match = all_of(F.col(key).isNotNull() for key in on)
+    return salted.withColumn(_SALT, F.when(can_match, F.col(_SALT)).otherwise(F.col(_TAG))).drop(_TAG)
+
+
+def _fact_is_split() -> Column:
+    """False only for the heavy keys that have more rows in the dimension, whose fact rows are repeated instead."""
+    return F.coalesce(F.col(_SPLIT_FACT), F.lit(True))
+
+
 def _shuffle_method(dimension: DataFrame, on: Sequence[str]) -> str:
     """A hash join spares the fact its sort but cannot spill, so it is taken only where the dimension's parts fit."""
     return "shuffle_hash" if fits_hash_tables(dimension, on) else "merge"

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import is_finite
-from farelake.functions.keys import all_of
-from farelake.operators.ranking import exact_percentiles
+from farelake.operators.frequencies import key_counts
 
 
 def measure_profile(df: DataFrame, measures: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -29,20 +28,30 @@ def key_balance(df: DataFrame, candidates: Sequence[str]) -> DataFrame:
 
     Gives the number of ``groups``, the exact ``null_rows``, ``largest_rows`` and ``median_rows``
     (the lower of two) among the group sizes, and ``skew_ratio``, the largest over the median.
+    Candidates of different types are compared as text, which is slower.
     """
-    grouped_by = F.coalesce(*(F.when(F.grouping(name) == 0, name) for name in candidates))
-    groups = df.groupingSets([[name] for name in candidates], *candidates).agg(
-        grouped_by.alias("candidate"), F.count("*").alias("_group_size")
+    keys = df.select(*candidates)
+    if len({field.dataType for field in keys.schema}) > 1:
+        keys = keys.select(*(F.col(name).cast("string") for name in candidates))
+    groups = key_counts(keys.unpivot([], list(candidates), "candidate", "key"), ["candidate", "key"])
+    size = F.col("row_count")
+    sizes = groups.groupBy("candidate", size).agg(
+        F.count("*").alias("groups"), F.max(F.when(F.col("key").isNull(), size).otherwise(0)).alias("null_rows")
     )
-    is_null_group = all_of(F.col(name).isNull() for name in candidates)
-    extremes = groups.groupBy("candidate").agg(
-        F.count("*").alias("groups"),
-        F.max(F.when(is_null_group, F.col("_group_size")).otherwise(0)).alias("null_rows"),
-        F.max("_group_size").alias("largest_rows"),
+    # The groups of n rows have fewer than sqrt(2n) different sizes, so these windows stay small.
+    candidate = Window.partitionBy("candidate")
+    past_half = 2 * F.sum("groups").over(candidate.orderBy(size)) >= F.sum("groups").over(candidate)
+    return (
+        sizes.withColumn("past_half", past_half)
+        .groupBy("candidate")
+        .agg(
+            F.sum("groups").alias("groups"),
+            F.max("null_rows").alias("null_rows"),
+            F.max(size).alias("largest_rows"),
+            F.min(F.when(F.col("past_half"), size)).alias("median_rows"),
+        )
+        .withColumn("skew_ratio", F.col("largest_rows") / F.col("median_rows"))
     )
-    medians = exact_percentiles(groups, ["candidate"], "_group_size", [50])
-    profile = extremes.join(medians.select("candidate", F.col("_group_size").alias("median_rows")), "candidate")
-    return profile.withColumn("skew_ratio", F.col("largest_rows") / F.col("median_rows"))
 
 
 def _measure_statistics(name: str) -> Column:

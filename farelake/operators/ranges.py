@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelake.functions.arithmetic import int_div
 from farelake.operators.frequencies import key_counts
 from farelake.operators.replication import repeat_for_each
 from farelake.sources.literals import literal_table
-from farelake.sources.workspace import materialize
+from farelake.sources.workspace import materialize_with
 
 # Bounds what one pass broadcasts and what each of its tasks shuffles, whatever the size of the table.
 CELLS_PER_PASS = 1 << 14
@@ -29,17 +30,20 @@ def halve_crowded_ranges(df: DataFrame, value: str, parts: int) -> DataFrame:
         raise ValueError(f"parts must be at least 1, got {parts}")
     points = df.select(F.col(value).cast("long").alias("point"))
     least, greatest, total = points.agg(F.min("point"), F.max("point"), F.count("point")).first()
-    is_crowded = (F.col("row_count") > -(-total // parts)) & (F.col("first") < F.col("last"))
+    limit = -(-total // parts)
+    is_crowded = (F.col("row_count") > limit) & (F.col("first") < F.col("last"))
     ranges = literal_table(df.sparkSession, [(least, greatest, 0, total)] if total else [], _RANGES)
     width = greatest - least + 1 if total else 0
     # Fewer than ``parts`` ranges can be crowded, and they all have the same depth.
-    while crowded := ranges.where(is_crowded).count():
+    crowded = 1 if total > limit and width > 1 else 0
+    while crowded:
         levels = max(1, (CELLS_PER_PASS // crowded).bit_length() - 1)
         width = -(-width >> levels)
         cells = _count_cells(points, ranges.where(is_crowded), levels, width)
         halves = _halves(_ranges_above(cells, levels).where(is_crowded))
         uncut = halves.where((F.col("row_count") > 0) & (~is_crowded | (F.col("levels_below") == 0)))
-        ranges = materialize(ranges.where(~is_crowded).union(uncut.select(*ranges.columns)))
+        refined = ranges.where(~is_crowded).union(uncut.select(*ranges.columns))
+        ranges, crowded = materialize_with(refined, F.count_if(is_crowded))
     return ranges
 
 
@@ -51,7 +55,7 @@ def _count_cells(points: DataFrame, ranges: DataFrame, levels: int, width: int)
     """
 
     def bucket(name: str) -> Column:
-        return F.call_function("div", F.col(name), F.lit(width))
+        return int_div(F.col(name), width)
 
     wholes = ranges.select(F.struct("first", "last", "depth").alias("whole"))
     grid = (

@@ -11,7 +11,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.arithmetic import ceil_div
+from farelake.functions.arithmetic import ceil_div, int_div
 from farelake.operators.frequencies import key_counts, value_counts
 from farelake.operators.joins import lookup_join
 from farelake.operators.salting import with_row_tag
@@ -35,7 +35,7 @@ def rank_descending(df: DataFrame, value: str, name: str = "rank", tag: Column |
     ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", tag=F.col(_TAG))
     rank, ties = F.coalesce(name, F.lit(ranked_rows + 1)), F.coalesce("_ties", F.lit(null_rows))
     partitions = shuffle_partitions(df.sparkSession)
-    partition = F.call_function("div", (rank - 1 + F.pmod(_TAG, ties)) * partitions, F.lit(ranked_rows + null_rows))
+    partition = int_div((rank - 1 + F.pmod(_TAG, ties)) * partitions, ranked_rows + null_rows)
     return (
         ranked.select(rank.alias(name), *df.columns, partition.cast("int").alias("_partition"))
         .repartitionById(partitions, "_partition")

@@ -1,19 +1,28 @@
-"""A Spark session tuned for the jobs. The library itself never changes a session's settings."""
+"""Spark sessions tuned for the jobs. No job changes the settings of the session that it is given."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+# A task that writes to fewer folders than this keeps their files open instead of sorting its rows.
+OPEN_FILES_PER_TASK = 64
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A shuffle join skips its sort when every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A task that writes to few folders keeps their files open instead of sorting its rows.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+    # Trips take a third less space than with Snappy, and no longer to write.
+    "spark.sql.parquet.compression.codec": "zstd",
+}
+
+_STARTUP_SETTINGS = {
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,11 +30,27 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``.
+    """Start a session. A recommended setting applies unless ``settings`` or ``spark-submit`` gives another value.
 
     Without ``master`` the cluster is the one that ``spark-submit`` names.
     """
-    builder = SparkSession.builder.appName("farelake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+    settings = {**_STARTUP_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("farelake").config(map=settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.conf.getAll
+    for key, value in RECOMMENDED_SETTINGS.items():
+        if key not in given:
+            spark.conf.set(key, value)
+    return spark
+
+
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session on the same cluster with the settings of ``spark``, except for ``settings``, for one special step."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Settings of the application as a whole cannot be changed, and hold for every session.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelake.functions.arithmetic import ceil_div
+from farelake.functions.arithmetic import ceil_div, int_div
+from farelake.functions.keys import position_hash
 from farelake.operators.frequencies import changed_rows, key_counts
 from farelake.operators.joins import lookup_join
-from farelake.sources.datasets import write_dataset
-from farelake.sources.workspace import materialize
+from farelake.sources.datasets import data_files, write_dataset
+from farelake.sources.workspace import materialize_with
 
 DEFAULT_FILE_ROWS = 5_000_000
 
-# The plan has a short row per folder; this holds about a million.
-_PLAN_BROADCAST_BYTES = 64 << 20
+# The plan has a short row per source file; this holds about five million.
+_PLAN_BROADCAST_BYTES = 256 << 20
 
 
 class CompactionError(RuntimeError):
@@ -26,28 +27,47 @@ class CompactionError(RuntimeError):
 def compact(
     dataset: DataFrame, path: str, partition_by: Sequence[str], max_file_rows: int, mode: str = "error"
 ) -> DataFrame:
-    """Rewrite ``dataset``, a Parquet scan, to another ``path`` and return the result. The source stays.
+    """Rewrite ``dataset``, a scan of whole Parquet files, to another ``path`` and return the result. The source stays.
 
-    Every folder gets the fewest slots that hold its rows, and each source file deals its rows to
-    them in turn. The slots of a folder go to different tasks, so a hot folder is written in parallel
-    and a rare one in one piece. No file exceeds ``max_file_rows``, and no folder gets more than twice
-    the files it needs. Raises ``CompactionError`` if any folder's row count has changed.
+    The files of a folder are laid end to end and cut into the fewest equal pieces of at most
+    ``max_file_rows``. The pieces go to different tasks, so a hot folder is written in parallel and a
+    rare one as one file. A source file feeds only the few pieces that it overlaps, which keeps the
+    blocks of the shuffle large. Raises ``CompactionError`` if any folder's row count has changed.
     """
     if max_file_rows < 1:
         raise ValueError(f"max_file_rows must be at least 1, got {max_file_rows}")
-    # A struct makes the null folder match itself.
-    folder = F.struct(*partition_by).alias("_folder")
-    counts = materialize(key_counts(dataset, partition_by))
-    plan = counts.select(folder, ceil_div(F.col("row_count"), max_file_rows).alias("_slots"))
-    tasks = plan.agg(F.sum("_slots")).first()[0] or 1
-
-    turn = F.hash("_metadata.file_path") + F.col("_metadata.row_index")
-    rows = dataset.select("*", folder, turn.alias("_turn"))
-    planned = lookup_join(rows, plan, ["_folder"], tag=F.col("_turn"), broadcast_bytes=_PLAN_BROADCAST_BYTES)
-    task = F.pmod(F.hash("_folder") + F.pmod("_turn", "_slots"), F.lit(tasks)).cast("int")
-    dealt = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
-    compacted = write_dataset(dealt, path, partition_by, mode, max_file_rows)
-
-    if changed := changed_rows(counts, key_counts(compacted, partition_by)).take(5):
+    pieces = F.sum(F.when(F.col("_rows_before") == 0, F.col("_pieces")))
+    plan, tasks = materialize_with(_cutting_plan(dataset, partition_by, max_file_rows), F.coalesce(pieces, F.lit(1)))
+
+    rows = dataset.withColumns(
+        {
+            "_file": F.xxhash64("_metadata.file_path", *partition_by),
+            "_row": F.col("_metadata.row_index"),
+            "_tag": position_hash(),
+        }
+    )
+    cuts = plan.select(F.xxhash64("path", *partition_by).alias("_file"), "_rows_before", "_piece_rows")
+    planned = lookup_join(rows, cuts, ["_file"], tag=F.col("_tag"), broadcast_bytes=_PLAN_BROADCAST_BYTES)
+    piece = int_div(F.col("_rows_before") + F.col("_row"), F.col("_piece_rows"))
+    task = F.pmod(F.hash(*partition_by) + piece, F.lit(tasks)).cast("int")
+    cut = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
+    compacted = write_dataset(cut, path, partition_by, mode, max_file_rows)
+
+    expected = plan.groupBy(*partition_by).agg(F.sum("row_count").alias("row_count"))
+    if changed := changed_rows(expected, key_counts(compacted, partition_by)).take(5):
         raise CompactionError(f"row counts changed while compacting into {path}, among them {changed}")
     return compacted
+
+
+def _cutting_plan(dataset: DataFrame, partition_by: Sequence[str], max_file_rows: int) -> DataFrame:
+    """One row per source file: the rows before it in its folder, and the number and size of the folder's pieces."""
+    # The windows run over a folder's list of files, not over its rows.
+    folder, rows = Window.partitionBy(*partition_by), F.col("row_count")
+    pieces = ceil_div(F.sum(rows).over(folder), max_file_rows)
+    return data_files(dataset, partition_by).withColumns(
+        {
+            "_rows_before": F.sum(rows).over(folder.orderBy("path")) - rows,
+            "_pieces": pieces,
+            "_piece_rows": ceil_div(F.sum(rows).over(folder), pieces),
+        }
+    )

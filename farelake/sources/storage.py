@@ -19,6 +19,12 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Tell whether there is a file or folder at ``location``."""
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
 def is_file(spark: SparkSession, location: str) -> bool:
     """Tell whether there is a file, rather than a folder or nothing, at ``location``."""
     file_system, path = _locate(spark, location)

@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from farelake.sources import storage
+from farelake.sources.ledger import Ledger
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -24,9 +28,23 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_folder(spark: SparkSession, output_dir: str | None) -> str:
-    """``output_dir`` if given, else a new folder in the shared one."""
-    return output_dir.rstrip("/") if output_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
+def output_path(spark: SparkSession, output_dir: str | None, name: str) -> str:
+    """Where a job keeps its dataset ``name``: in ``output_dir``, or without one in a new folder in the shared one.
+
+    A job that is run again replaces its dataset, and must replace nothing else. So ``output_dir``
+    records the names that jobs have taken, and one that exists unrecorded raises ``FileExistsError``.
+    """
+    if not output_dir:
+        return f"{shared_folder(spark)}/output-{uuid.uuid4().hex}/{name}"
+    folder = output_dir.rstrip("/")
+    path = f"{folder}/{name}"
+
+    def check_unused() -> None:
+        if storage.exists(spark, path):
+            raise FileExistsError(f"{path} exists and was not made by a job; choose another output folder")
+
+    Ledger(spark, f"{folder}/_datasets").once(name, check_unused)
+    return path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -34,3 +52,10 @@ def materialize(df: DataFrame) -> DataFrame:
     shared_folder(df.sparkSession)
     # Without fresh column identities Spark can fail to join the result with the frame that it came from.
     return df.toDF(*df.columns).checkpoint()
+
+
+def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of ``aggregate`` over the rows, taken in the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, aggregate.alias("value")))
+    return stored, observation.get["value"]

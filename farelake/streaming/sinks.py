@@ -46,7 +46,7 @@ def replace_result(aggregate: DataFrame, path: str) -> DataStreamWriter:
 
 def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """What a sink has stored so far, which is nothing before its first batch."""
-    return read_dataset(spark, path, schema) if storage.find(spark, path) else literal_table(spark, [], schema)
+    return read_dataset(spark, path, schema) if storage.exists(spark, path) else literal_table(spark, [], schema)
 
 
 @dataclass(frozen=True)
@@ -72,14 +72,17 @@ class RunningCounts:
         if number <= self._last_batch():
             return
         counts = key_counts(batch, self.keys.names)
-        if _first_batch_in(number) < number:
-            counts = self._add_up(counts.unionByName(self._stored(_first_batch_in(number), number - 1)))
+        if earlier := self._folders(_first_batch_in(number), number - 1):
+            counts = _add_up(counts.unionByName(self._stored(earlier)), self.keys.names)
         counts.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
         self._ledger.record(number)
 
-    def read(self) -> DataFrame:
-        """The keys and their ``row_count`` over all finished batches."""
-        return self._add_up(self._stored(0, self._last_batch()))
+    def read(self, by: Sequence[str] | None = None) -> DataFrame:
+        """The ``row_count`` over all finished batches per key, or per value of the key columns ``by``."""
+        folders = self._folders(0, self._last_batch())
+        if by is None and len(folders) == 1:
+            return self._stored(folders)
+        return _add_up(self._stored(folders), self.keys.names if by is None else by)
 
     @property
     def _ledger(self) -> Ledger:
@@ -88,17 +91,21 @@ class RunningCounts:
     def _last_batch(self) -> int:
         return max((int(number) for (number,) in self._ledger.entries()), default=-1)
 
-    def _stored(self, first: int, last: int) -> DataFrame:
-        """The stored counts that cover the batches from ``first`` to ``last``, each once."""
+    def _folders(self, first: int, last: int) -> list[str]:
+        """The folders that cover the batches from ``first`` to ``last``, each once."""
         folders = []
         while last >= first:
             folders.append(f"{self.path}/batch={last}")
             last = _first_batch_in(last) - 1
+        return folders
+
+    def _stored(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType([*self.keys, StructField("row_count", LongType())])
         return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
 
-    def _add_up(self, counts: DataFrame) -> DataFrame:
-        return counts.groupBy(*self.keys.names).agg(F.sum("row_count").alias("row_count"))
+
+def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
 
 def _first_batch_in(number: int) -> int:

@@ -1,9 +1,11 @@
+from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
-from farelake.sources.workspace import materialize, output_folder, shared_folder
+from farelake.sources.workspace import materialize, materialize_with, output_path, shared_folder
 from tests.support.compare import plan, rows
 
 
@@ -33,14 +35,29 @@ def test_a_local_session_needs_no_setting():
     spark.sparkContext.setCheckpointDir.assert_called_once()
 
 
-def test_every_run_gets_its_own_output_folder_unless_one_is_given(spark):
-    first, second = output_folder(spark, None), output_folder(spark, None)
+def test_every_run_gets_its_own_output_folder_unless_one_is_given(spark, tmp_path):
+    first, second = output_path(spark, None, "trips"), output_path(spark, None, "trips")
     assert first != second
     assert urlparse(first).path.startswith(urlparse(shared_folder(spark)).path)
-    assert output_folder(spark, "/data/out/") == "/data/out"
+    assert output_path(spark, f"{tmp_path}/", "trips") == f"{tmp_path}/trips"
+
+
+def test_a_job_may_come_back_to_its_dataset_but_not_take_over_another(spark, tmp_path):
+    Path(output_path(spark, str(tmp_path), "ours")).mkdir()
+    (tmp_path / "theirs").mkdir()
+    assert output_path(spark, str(tmp_path), "ours") == f"{tmp_path}/ours"
+    for _ in range(2):
+        with pytest.raises(FileExistsError, match="not made by a job"):
+            output_path(spark, str(tmp_path), "theirs")
 
 
 def test_materialize_cuts_the_lineage(spark):
     stored = materialize(spark.range(3))
     assert rows(stored) == [(0,), (1,), (2,)]
     assert "Scan ExistingRDD" in plan(stored)
+
+
+@pytest.mark.parametrize(("size", "total"), [(4, 6), (0, None)])
+def test_an_aggregate_is_taken_while_materializing(spark, size, total):
+    stored, found = materialize_with(spark.range(10).where(F.col("id") < size).distinct(), F.sum("id"))
+    assert (stored.count(), found) == (size, total)
