@@ -17,19 +17,18 @@ from farelake.sources.datasets import dataset_bytes, read_dataset, write_dataset
 from farelake.sources.ingest import ingest
 from farelake.sources.workspace import output_path
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, fare_total, of_vendor, report_base
-from farelake.trips.layouts import VENDOR_LAYOUT, write_by_vendor
+from farelake.trips.layouts import store_by_vendor
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import ALL_LAYOUTS, read_lookup, table_path
 from farelake.trips.vendors import with_key_label, with_vendor_name
 
 log = logging.getLogger(__name__)
 
-COPIES = "replicated_trips"
-
-# Copies compress to about a byte per row. A task that was filled by size would get over a hundred
-# million rows and sort them all on disk, so in the rewrite each takes one file and sorts nothing.
-_REWRITE_SETTINGS = {
-    "spark.sql.files.openCostInBytes": "1g",
+# Copies compress to about a byte per row, so with the usual sizes one task would get over a hundred
+# million rows, and in the rewrite by vendor sort them all on disk.
+_SETTINGS_FOR_COPIES = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
 }
 
@@ -41,7 +40,7 @@ def build_replicated_dataset(
 
     Returns per vendor the rows before copying, and the rows and fares stored.
     """
-    trips, stored = _store_copies(spark, data_dir, output_path(spark, output_dir, COPIES), copies)
+    trips, stored = _store_copies(spark, data_dir, output_dir, copies)
     before = trips.groupBy(F.col("vendorid").alias("vendor")).agg(F.count("*").alias("original_rows"))
     after = stored.groupBy("vendorid").agg(F.count("*").alias("stored_rows"), fare_total())
     return before.join(after, F.col("vendor").eqNullSafe(F.col("vendorid")), "left").select(
@@ -58,34 +57,40 @@ def end_to_end_run(
 ) -> DataFrame:
     """Ingest, copy, lay out by vendor, then scan, join, profile and report on the laid-out copies.
 
-    Returns one row per ``stage``, or per ``item`` of the key profile and the two reports, with the
-    ``row_count`` of trips behind it and a report's ``value``.
+    Stores ``replicated_trips``, ``trips_by_vendor`` and the ``run_summary`` that it returns: one row
+    per ``stage``, or per ``item`` of the key profile and the two reports, with the ``row_count`` of
+    trips behind it and a report's ``value``.
     """
-    flat_path, vendor_path = (output_path(spark, output_dir, name) for name in (COPIES, VENDOR_LAYOUT))
-    trips, flat = _store_copies(spark, data_dir, flat_path, copies)
-    write_by_vendor(read_dataset(side_session(spark, _REWRITE_SETTINGS), flat_path, TRIP.fields), vendor_path)
-    by_vendor = read_dataset(spark, vendor_path, TRIP.fields)
+    session = side_session(spark, _SETTINGS_FOR_COPIES)
+    trips, flat = _store_copies(session, data_dir, output_dir, copies)
+    by_vendor = store_by_vendor(flat, output_dir)
     counted = {
         "ingested": trips,
         "replicated": flat,
         "vendor_scan": of_vendor(by_vendor, scanned_vendor),
-        "vendor_join": with_vendor_name(by_vendor, read_lookup(spark, data_dir, "taxi_vendors")),
+        "vendor_join": with_vendor_name(by_vendor, read_lookup(session, data_dir, "taxi_vendors")),
         "label_join": with_key_label(by_vendor),
     }
     counts = union_all(key_counts(rows, []).withColumn("stage", F.lit(stage)) for stage, rows in counted.items())
     hot = hot_keys(by_vendor, ["vendorid"]).select(F.col("vendorid").alias("item"), "row_count")
     reports = stack_reports(report_base(by_vendor, LARGEST_VENDOR), REPORTS)
-    return (
+    summary = (
         reports.withColumnsRenamed({"report": "stage", "code": "item"})
         .unionByName(hot.withColumn("stage", F.lit("hot_key")), allowMissingColumns=True)
         .unionByName(counts, allowMissingColumns=True)
     )
+    path = output_path(spark, output_dir, "run_summary")
+    write_dataset(summary, path, mode="overwrite")
+    return read_dataset(spark, path, summary.schema)
 
 
-def _store_copies(spark: SparkSession, data_dir: str, path: str, copies: int) -> tuple[DataFrame, DataFrame]:
-    """Replace the dataset at ``path``, and return the ingested trips and their stored copies."""
+def _store_copies(
+    spark: SparkSession, data_dir: str, output_dir: str | None, copies: int
+) -> tuple[DataFrame, DataFrame]:
+    """Store ``replicated_trips``, and return the ingested trips and their stored copies."""
     trips = ingest(spark, [table_path(data_dir, name) for name in ALL_LAYOUTS], TRIP, skip_unusable=True).rows
     row_count = trips.count()
+    path = output_path(spark, output_dir, "replicated_trips")
     stored = write_dataset(replicate(trips, copies, row_count), path, mode="overwrite")
     size = dataset_bytes(spark, path) / BYTES_PER_GIB
     log.info("copied %d trips into %d rows and %.3f GiB at %s", row_count, stored.count(), size, path)
