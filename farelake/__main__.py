@@ -14,6 +14,8 @@ from farelake.tools import TOOLS
 
 SHOWN_ROWS = 50
 
+_PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, and store or show its result."""
@@ -43,19 +45,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
-    """Offer the parameters after the session: those with a default as options of its type, the others by position."""
-    readers = {datetime: datetime.fromisoformat, type(None): str}
-    for parameter in list(inspect.signature(job).parameters.values())[1:]:
+    """Offer the parameters after the session: those with a default as options, the others by position."""
+    for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
+        parse = _PARSERS.get(parameter.annotation, str)
         if parameter.default is parameter.empty:
-            command.add_argument(parameter.name)
-            continue
-        kind = type(parameter.default)
-        command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=readers.get(kind, kind),
-            default=parameter.default,
-            help="default: %(default)s",
-        )
+            command.add_argument(parameter.name, type=parse)
+        else:
+            option = f"--{parameter.name.replace('_', '-')}"
+            command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
 
 
 if __name__ == "__main__":

@@ -2,32 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash
 from farelake.operators.caching import fan_out
 from farelake.operators.joins import salted_join, shuffle_join
 from farelake.plans.costs import COST_SCHEMA, CostMeter
+from farelake.session import side_session
 from farelake.sources.literals import literal_table
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, of_vendor, report_base
 from farelake.trips.layouts import store_by_vendor
 from farelake.trips.tables import read_lookup, read_trips
 from farelake.trips.vendors import key_labels, with_skew_key, with_vendor_name
 
+# Spark would otherwise fold a small trial into one or two tasks, which hides how the forms balance them.
+_SETTINGS_FOR_TRIALS = {
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def technique_cost_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scanned_vendor: int = 1
 ) -> DataFrame:
     """Run the plain and the tuned form of a scan, two joins and two reports, and compare what they cost.
 
-    One row per ``query`` and ``form`` with the fields of ``Cost``. Both forms of the scan and of each
-    join have the same ``checksum``; those of a report can differ, as sums of doubles depend on row
-    order. The first cached report pays for filling the cache and the second shows the gain.
+    One row per ``query`` and ``form`` with its time, bytes read, shuffle, spill and task balance (see
+    ``Cost``). ``speedup`` and ``same_result`` compare it with the query's plain form. The first cached
+    report pays for filling the cache and the second shows the gain. The plain joins leave the hot
+    vendor to adaptive execution, as that is what they are there to measure.
     """
-    trips = read_trips(spark, data_dir)
+    session = side_session(spark, _SETTINGS_FOR_TRIALS)
+    trips = read_trips(session, data_dir)
     by_vendor = store_by_vendor(trips, output_dir)
-    vendors = read_lookup(spark, data_dir, "taxi_vendors")
-    keyed, labels = with_skew_key(by_vendor), key_labels(spark)
+    vendors = read_lookup(session, data_dir, "taxi_vendors")
+    keyed, labels = with_skew_key(by_vendor), key_labels(session)
     base = report_base(by_vendor, LARGEST_VENDOR)
     forms = [
         ("vendor_scan", "flat", of_vendor(trips, scanned_vendor)),
@@ -36,10 +48,25 @@ def technique_cost_comparison(
         ("vendor_join", "broadcast", with_vendor_name(by_vendor, vendors)),
         ("label_join", "unsalted", shuffle_join(keyed, labels, ["skew_key"])),
         ("label_join", "salted", salted_join(keyed, labels, ["skew_key"], tag=position_hash())),
-        *((report.name, "recomputed", report.of(base)) for report in REPORTS),
+        *((report.name, "recomputed", _comparable(report.of(base))) for report in REPORTS),
     ]
     meter = CostMeter()
-    rows = [(query, form, *meter.measure(result)) for query, form, result in forms]
-    cached = fan_out(base, {report.name: report.of for report in REPORTS}, lambda _, result: meter.measure(result))
-    rows += [(query, "cached", *cost) for query, cost in cached.items()]
-    return literal_table(spark, rows, f"query string, form string, {COST_SCHEMA}")
+    runs = [(query, form, meter.measure(result)) for query, form, result in forms]
+    reports = {report.name: report.of for report in REPORTS}
+    cached = fan_out(base, reports, lambda _, result: meter.measure(_comparable(result)))
+    runs += [(query, "cached", cost) for query, cost in cached.items()]
+    return _compare_with_first(spark, runs)
+
+
+def _comparable(report: DataFrame) -> DataFrame:
+    """Drop the last digits of a report's values, which depend on the order in which doubles were added."""
+    return report.withColumn("value", F.col("value").cast("float"))
+
+
+def _compare_with_first(spark: SparkSession, runs: Iterable[tuple[str, str, Cost]]) -> DataFrame:
+    """Tabulate the runs, each against the first run of its query."""
+    plain, rows = {}, []
+    for query, form, cost in runs:
+        baseline = plain.setdefault(query, cost)
+        rows.append((query, form, baseline.seconds / cost.seconds, cost.same_result(baseline), *cost))
+    return literal_table(spark, rows, f"query string, form string, speedup double, same_result boolean, {COST_SCHEMA}")

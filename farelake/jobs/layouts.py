@@ -19,7 +19,8 @@ from farelake.sources.workspace import output_path
 from farelake.trips.columns import counting_trips, fare_total, of_vendor, trip_count
 from farelake.trips.layouts import MONTH_FOLDERS, picked_up_between, store_by_month, store_by_vendor
 from farelake.trips.schema import PICKUP
-from farelake.trips.tables import read_trips
+from farelake.trips.tables import read_lookup, read_trips
+from farelake.trips.vendors import with_vendor_name
 
 MIN_COMPACTED_FILES = 8
 
@@ -56,6 +57,18 @@ def scan_vendor_partition(
     return of_vendor(store_by_vendor(read_trips(spark, data_dir), output_dir), vendor)
 
 
+def scan_vendor_group(spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = 1) -> DataFrame:
+    """Lay the trips out by vendor and extract those of every id that trades under one vendor's name.
+
+    Only the vendor list knows these ids. The join hands them to the scan as it runs (dynamic partition
+    pruning), so no other vendor's files are opened. Returns the trips with their ``vendorname``.
+    """
+    vendors = read_lookup(spark, data_dir, "taxi_vendors")
+    name = of_vendor(vendors, vendor).select("vendorname").scalar()
+    stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
+    return with_vendor_name(stored, vendors.where(F.col("vendorname") == name))
+
+
 def scan_month_partitions(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,11 @@ SCAN_VENDOR_FLAT = f"SELECT {TRIP_COLUMNS} FROM {TRIPS} WHERE vendorid = 1"
 
 SCAN_VENDOR_PARTITION = SCAN_VENDOR_FLAT
 
+SCAN_VENDOR_GROUP = f"""
+SELECT {TRIP_COLUMNS}, VendorName AS vendorname FROM {TRIPS} JOIN taxi_vendors USING (vendorid)
+WHERE VendorName = (SELECT VendorName FROM taxi_vendors WHERE VendorID = 1)
+"""
+
 SCAN_MONTH_PARTITIONS = f"""
 SELECT {TRIP_COLUMNS} FROM {TRIPS}
 WHERE tpep_pickup_datetime >= TIMESTAMP '2023-08-15' AND tpep_pickup_datetime < TIMESTAMP '2023-10-01'

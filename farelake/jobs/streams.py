@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from farelake.operators.joins import lookup_join
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
+from farelake.session import side_session
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import materialize, output_path
 from farelake.streaming.files import catch_up
@@ -31,6 +32,9 @@ from farelake.trips.schema import PICKUP
 from farelake.trips.tables import USABLE_LAYOUTS, read_lookup, stream_trips
 from farelake.trips.vendors import with_vendor_name
 
+# Every partition of a stream's state stores a file per batch, and the reports have only a few rows.
+REPORT_STATE_PARTITIONS = 4
+
 ENRICHED_TRIP = (
     f"vendorid bigint, vendorname string, {PICKUP} timestamp_ntz, pulocationid bigint, "
     "pickup_district string, trip_duration bigint, fare_amount double"
@@ -53,7 +57,8 @@ def stream_vendor_reports(
 ) -> DataFrame:
     """Keep one vendor's fare and distance reports current. The state is one row per report and code."""
     path, checkpoint = _places(spark, output_dir, f"vendor_{vendor}_reports")
-    reports = counting_trips(stack_reports(of_vendor(stream_trips(spark, data_dir), vendor), REPORTS))
+    session = side_session(spark, {"spark.sql.shuffle.partitions": str(REPORT_STATE_PARTITIONS)})
+    reports = counting_trips(stack_reports(of_vendor(stream_trips(session, data_dir), vendor), REPORTS))
     catch_up(replace_result(reports, path), checkpoint)
     return read_sink(spark, path, reports.schema)
 

@@ -71,7 +71,8 @@ def balanced_join(
 
     A first pass over the key columns weighs every key by the rows it reads and yields. The side
     with more rows of a heavy key is split and the other repeated, so skew on either side is evened
-    out. Fact rows with a null key are spread freely. See ``with_row_tag`` for ``tag``.
+    out. Fact rows with a null key are spread freely, and heavy keys that the join would discard are not
+    shuffled at all. See ``with_row_tag`` for ``tag``.
 
     The first pass is cheaper if it looks at only one in ``weighed_one_in`` fact rows. That bears on
     nothing but the evenness of the tasks: every row is joined, whichever keys are salted.
@@ -128,7 +129,10 @@ def join_sizes(fact: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Data
 
 
 def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, one_in: int) -> DataFrame:
-    """The keys that weigh more than one piece of the join; there are fewer of them than pieces."""
+    """The keys that weigh more than one piece of the join; there are fewer of them than pieces.
+
+    The dimension is counted in full, so it is certain which keys can give no row. Those get no salts.
+    """
     pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
     weighed = without_null_keys(fact, on).select(*on).sample(1 / one_in, seed=0)
     counts = paired_counts(weighed, without_null_keys(dimension, on), on)
@@ -138,8 +142,17 @@ def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
     weight = fact_rows + dimension_rows + fact_rows * dimension_rows
     # More salts than the split side has rows would repeat the other side for nothing.
     salts = F.ceil(F.least(weight * pieces / grand_total(counts, weight), F.greatest(fact_rows, dimension_rows)))
-    split_fact = fact_rows >= dimension_rows
-    return counts.select(*on, salts.alias("salts"), split_fact.alias(_SPLIT_FACT)).where(F.col("salts") > 1)
+    matched = F.col("right_rows") > 0
+    gives_rows = {"left": F.lit(True), "left_anti": ~matched}.get(how, matched)
+    return (
+        counts.withColumn("salts", salts)
+        .where(F.col("salts") > 1)
+        .select(
+            *on,
+            F.when(gives_rows, F.col("salts")).otherwise(0).alias("salts"),
+            (fact_rows >= dimension_rows).alias(_SPLIT_FACT),
+        )
+    )
 
 
 def _salt_fact(fact: DataFrame, plan: DataFrame, on: Sequence[str], tag: Column | None) -> DataFrame:

@@ -75,13 +75,14 @@ def apply_salt_plan(
 
     A row takes the one salt that the integer ``split_by`` selects. Where ``split_by`` is null or not
     given, the row is repeated for every salt of its key. It may use the plan's columns, of which
-    those in ``keep`` are also returned. The plan is broadcast, so it must be bounded as ``salt_plan`` is.
+    those in ``keep`` are also returned. A key with no salts is left out. The plan is broadcast, so it
+    must be bounded as ``salt_plan`` is.
     """
     planned = df.join(F.broadcast(plan.withColumnRenamed("salts", name)), list(keys), "left")
     salts = F.coalesce(F.col(name), F.lit(1)).cast("long")
     chosen = F.pmod(F.lit(split_by).cast("long"), salts)
     taken = F.when(chosen.isNotNull(), F.array(chosen)).otherwise(F.sequence(F.lit(0).cast("long"), salts - 1))
-    return planned.select(*df.columns, *keep, F.explode(taken).alias(name))
+    return planned.where(salts > 0).select(*df.columns, *keep, F.explode(taken).alias(name))
 
 
 def partition_loads(df: DataFrame, forms: Mapping[str, Sequence[str]], partitions: int) -> DataFrame:

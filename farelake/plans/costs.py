@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import time
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +24,12 @@ _METRICS = {
 class Cost(NamedTuple):
     """What one run took and gave.
 
-    ``bytes_read`` is the size of the files opened. ``tasks`` counts the tasks of the last stage that
-    gave rows. ``checksum`` is equal for equal results, in any row order.
+    ``strategy`` names the joins and cache scans of the plan that ran. ``bytes_read`` is the size of the
+    files opened. ``tasks`` counts the tasks of the last stage that gave rows. ``checksum`` is equal for
+    equal results, in any row order.
     """
 
+    strategy: str
     seconds: float
     files_read: int
     bytes_read: int
@@ -38,8 +40,12 @@ class Cost(NamedTuple):
     result_rows: int
     checksum: int
 
+    def same_result(self, other: Cost) -> bool:
+        """Tell whether two runs gave the same rows."""
+        return (self.result_rows, self.checksum) == (other.result_rows, other.checksum)
 
-COST_SCHEMA = ", ".join(f"{name} {'double' if name == 'seconds' else 'bigint'}" for name in Cost._fields)
+
+COST_SCHEMA = ", ".join(["strategy string", "seconds double", *(f"{name} bigint" for name in Cost._fields[2:])])
 
 
 class CostMeter:
@@ -60,11 +66,12 @@ class CostMeter:
         (outcome,) = summary.collect()
         seconds = time.perf_counter() - started
         figures = {name: value or 0 for name, value in outcome.asDict().items()}
-        return Cost(seconds, **self._new_charges(summary), **figures)
+        nodes = list(_nodes(summary._jdf.queryExecution().executedPlan()))
+        return Cost(_strategy(nodes), seconds, **self._new_charges(nodes), **figures)
 
-    def _new_charges(self, executed: DataFrame) -> dict[str, int]:
-        charges = Counter(dict.fromkeys(_METRICS.values(), 0))
-        for node in _nodes(executed._jdf.queryExecution().executedPlan()):
+    def _new_charges(self, nodes: Iterable[JavaObject]) -> dict[str, int]:
+        charges = dict.fromkeys(_METRICS.values(), 0)
+        for node in nodes:
             metrics = node.metrics()
             for key, name in _METRICS.items():
                 if metrics.contains(key):
@@ -74,7 +81,12 @@ class CostMeter:
         return charges
 
 
-def _nodes(node) -> Iterator:
+def _strategy(nodes: Iterable[JavaObject]) -> str:
+    names = {node.nodeName() for node in nodes}
+    return ", ".join(sorted(name for name in names if "Join" in name or name == "InMemoryTableScan")) or "FileScan"
+
+
+def _nodes(node: JavaObject) -> Iterator[JavaObject]:
     """Walk a physical plan, entering the plans that adaptive execution and caches keep inside leaves."""
     yield node
     kind = node.getClass().getSimpleName()

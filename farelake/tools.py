@@ -5,15 +5,20 @@ None of them replaces an existing dataset. ``columns`` lists names separated by
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from farelake.operators.checksums import reconcile
 from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.listings import folder_tree_sizes
 from farelake.operators.replication import DEFAULT_COPIES, replicate
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
 from farelake.sources.datasets import arrange_for_folders, list_data_files, read_dataset, read_merged, write_dataset
 from farelake.sources.landing import EXPECTED_MONTHS, MONTH, Delivery, ResumableLoad
+from farelake.trips.columns import of_vendor
+from farelake.trips.layouts import BY_MONTH_SCHEMA, picked_up_between
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import table_path
 
@@ -66,4 +71,30 @@ def compact_dataset(
     return measure_dataset(spark, target)
 
 
-TOOLS = (import_monthly_files, measure_dataset, find_hot_keys, replicate_dataset, partition_dataset, compact_dataset)
+def verify_dataset(spark: SparkSession, path: str, copy: str, columns: str) -> DataFrame:
+    """Check by counts and checksums, per value of ``columns``, that ``copy`` holds just the rows of a dataset."""
+    source = read_merged(spark, path)
+    return reconcile(source, read_dataset(spark, copy, source.schema), columns.split(","))
+
+
+def extract_vendor(spark: SparkSession, path: str, vendor: int) -> DataFrame:
+    """Fetch one vendor's trips from a stored ``trips_by_vendor``, opening only that vendor's files."""
+    return of_vendor(read_dataset(spark, path, TRIP.fields), vendor)
+
+
+def extract_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """Fetch the trips from ``start`` up to ``end`` from a stored ``trips_by_month``, opening only those months."""
+    return picked_up_between(read_dataset(spark, path, BY_MONTH_SCHEMA), start, end)
+
+
+TOOLS = (
+    import_monthly_files,
+    measure_dataset,
+    find_hot_keys,
+    replicate_dataset,
+    partition_dataset,
+    compact_dataset,
+    verify_dataset,
+    extract_vendor,
+    extract_period,
+)

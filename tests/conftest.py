@@ -21,6 +21,8 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # Hundreds of tiny queries finish sooner without the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

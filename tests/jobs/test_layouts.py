@@ -34,6 +34,13 @@ def test_the_vendor_scan_opens_one_folder(spark, awkward_dir, tmp_path):
     assert cost.files_read == len(vendor_files(tmp_path / "trips_by_vendor")[1])
 
 
+def test_the_join_tells_the_scan_which_folders_to_open(spark, awkward_dir, tmp_path):
+    cost = CostMeter().measure(layouts.scan_vendor_group(spark, awkward_dir, str(tmp_path)))
+    files = vendor_files(tmp_path / "trips_by_vendor")
+    vendor_list_files = 1
+    assert cost.files_read == len(files[1]) + len(files[3]) + vendor_list_files
+
+
 def test_the_month_scan_opens_only_the_months_of_the_period(spark, awkward_dir, tmp_path):
     cost = CostMeter().measure(layouts.scan_month_partitions(spark, awkward_dir, str(tmp_path)))
     assert cost.files_read == len(list(tmp_path.glob("trips_by_month/pickup_year=2023/pickup_month=[89]/*.parquet")))
@@ -41,8 +48,8 @@ def test_the_month_scan_opens_only_the_months_of_the_period(spark, awkward_dir,
 
 def test_a_period_may_span_years(spark, awkward_dir):
     found = layouts.scan_month_partitions(spark, awkward_dir, start=datetime(1969, 12, 31), end=datetime(2023, 6, 2))
-    sql = "SELECT count(*) FROM trips WHERE tpep_pickup_datetime >= '1969-12-31' AND tpep_pickup_datetime < '2023-06-02'"
-    assert [(found.count(),)] == rows(query(awkward_dir, sql))
+    period = "tpep_pickup_datetime >= '1969-12-31' AND tpep_pickup_datetime < '2023-06-02'"
+    assert [(found.count(),)] == rows(query(awkward_dir, f"SELECT count(*) FROM trips WHERE {period}"))
 
 
 def test_the_footprint_agrees_with_storage(spark, data_dir, tmp_path):

@@ -69,7 +69,8 @@ def test_elapsed_durations_agree_with_the_time_zone_database(spark, data_dir):
     zone = ZoneInfo("America/New_York")
     for _, *clocks, _, start, end, elapsed in rows(result):
         assert [start, end] == [time and time.replace(tzinfo=zone).astimezone(timezone.utc) for time in clocks]
-        assert elapsed == (start and end and (end.replace(microsecond=0) - start.replace(microsecond=0)).total_seconds())
+        span = start and end and end.replace(microsecond=0) - start.replace(microsecond=0)
+        assert elapsed == (None if span is None else span.total_seconds())
 
 
 def test_sampled_vendor_counts_are_near_the_true_ones(spark, data_dir):
@@ -121,6 +122,10 @@ def test_every_technique_shows_its_effect_and_keeps_the_result(spark, sample_dir
     ):
         assert runs[name, tuned][saved] < runs[name, plain][saved] / 2
         assert runs[name, tuned].checksum == runs[name, plain].checksum
+    assert all(run.same_result for run in runs.values())
+    assert runs["vendor_join", "shuffled"].strategy == "SortMergeJoin"
+    assert runs["vendor_join", "broadcast"].strategy == "BroadcastHashJoin"
+    assert runs["distance_by_rate", "cached"].strategy == "InMemoryTableScan"
     assert runs["distance_by_rate", "cached"].bytes_read == 0 < runs["distance_by_rate", "recomputed"].bytes_read
     assert runs["distance_by_rate", "cached"].result_rows == runs["distance_by_rate", "recomputed"].result_rows
 

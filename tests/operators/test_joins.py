@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators import joins
 from farelake.operators.joins import balanced_join, broadcast_join, join_sizes, lookup_join, salted_join, shuffle_join
+from farelake.plans.costs import CostMeter
 from tests.support.compare import assert_same_rows, final_plan, plan, rows, settings, task_rows
 
 STRATEGIES = {
@@ -122,6 +123,15 @@ def test_a_hot_key_of_the_dimension_is_split_too(spark, how):
     assert sum(loads) == {"inner": 48_000, "left": 48_003}[how]
 
 
+@pytest.mark.parametrize(("how", "hot_key"), [("inner", -1), ("left_semi", -1), ("left_anti", 7)])
+def test_a_hot_key_that_gives_no_rows_is_not_shuffled(spark, how, hot_key):
+    fact = spark.range(48_000).selectExpr(f"if(id % 10 > 0, {hot_key}, id % 1999) AS key", "xxhash64(id) AS value")
+    sides, meter = (fact, labels(spark), ["key"], how), CostMeter()
+    plain, balanced = meter.measure(shuffle_join(*sides)), meter.measure(balanced_join(*sides))
+    assert balanced.same_result(plain)
+    assert balanced.shuffle_bytes < plain.shuffle_bytes / 2
+
+
 def test_adaptive_execution_splits_the_hot_partition_of_a_plain_join(spark):
     tiny = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

@@ -30,3 +30,12 @@ def test_lost_rows_are_noticed(fragments, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "write_dataset", lambda df, *rest: write_dataset(df.where("value != 10"), *rest))
     with pytest.raises(CompactionError, match="row counts changed"):
         compact(fragments, str(tmp_path / "even"), ["key"], 1000)
+
+
+def test_files_of_any_size_fill_the_pieces_without_a_remainder(spark, tmp_path):
+    # Most files have fewer rows than there are pieces, and one has more than a piece holds.
+    for size in (1, 2, 3, 5, 7, 82):
+        spark.range(size, numPartitions=1).write.mode("append").parquet(str(tmp_path / "uneven" / "key=1"))
+    source = spark.read.parquet(str(tmp_path / "uneven"))
+    assert_same_rows(compact(source, str(tmp_path / "even"), ["key"], 10), source)
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("even/key=1/*.parquet")] == [10] * 10

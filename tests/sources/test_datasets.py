@@ -37,7 +37,8 @@ def test_a_dataset_is_replaced_only_on_request_and_then_whole(spark, table, tmp_
 
 
 def test_dominant_keys_stay_in_their_tasks_and_minor_keys_get_one_file(spark, tmp_path):
-    df = spark.range(10_000, numPartitions=5).selectExpr("id", "if(id % 50 < 2, id % 50, if(id % 3 = 0, NULL, 9)) AS key")
+    key = "if(id % 50 < 2, id % 50, if(id % 3 = 0, NULL, 9)) AS key"
+    df = spark.range(10_000, numPartitions=5).selectExpr("id", key)
     arranged = gather_minor_keys(df, ["key"])
     assert task_rows(arranged)[0] <= 2000
     assert_same_rows(write_dataset(arranged, str(tmp_path / "set"), ["key"]), df)
@@ -65,7 +66,7 @@ def test_the_listing_agrees_with_the_file_system(spark, tmp_path):
     write_dataset(spark.range(100, numPartitions=2).withColumn("key", F.col("id") % 3), str(root), ["key"])
     (root / "key=0" / "notes.txt").write_text("not a data file")
     sizes = {folder.name: [file.stat().st_size for file in folder.glob("*.parquet")] for folder in root.glob("key=*")}
-    listed = folder_sizes(list_data_files(spark, str(root))).select(F.substring_index("folder", "/", -1), "files", "bytes")
+    listed = folder_sizes(list_data_files(spark, str(root))).select("folder", "files", "bytes")
     assert_same_rows(listed, [(name, len(files), sum(files)) for name, files in sizes.items()])
     assert dataset_bytes(spark, str(root)) == sum(map(sum, sizes.values()))
 

@@ -1,8 +1,10 @@
+from datetime import datetime
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from farelake import tools
-from farelake.jobs import scale_up
+from farelake.jobs import layouts, layouts_sql, scale_up
 from farelake.trips.sql import ALL_TRIPS, TRIP_COLUMNS
 from farelake.trips.tables import read_trips
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows
@@ -51,6 +53,23 @@ def test_a_dataset_is_partitioned_and_compacted_with_its_folder_names_kept(spark
     assert rows(sizes) == [("", 0, 2), ("code=007", 1, 1), ("code=__HIVE_DEFAULT_PARTITION__", 1, 1)]
 
 
+def test_a_copy_is_verified_group_by_group(spark, coded, tmp_path):
+    by_code = tmp_path / "by_code"
+    tools.partition_dataset(spark, coded, str(by_code), "code")
+    spark.range(1).write.mode("append").parquet(str(by_code / "code=007"))
+    expected = [("007", 30, 31, False), (None, 10, 10, True)]
+    assert rows(tools.verify_dataset(spark, coded, str(by_code), "code")) == expected
+
+
+def test_stored_layouts_are_read_without_their_source(spark, awkward_dir, tmp_path):
+    layouts.partition_by_vendor(spark, awkward_dir, str(tmp_path))
+    layouts.partition_by_month(spark, awkward_dir, str(tmp_path))
+    vendor = tools.extract_vendor(spark, f"{tmp_path}/trips_by_vendor", 1)
+    period = tools.extract_period(spark, f"{tmp_path}/trips_by_month", datetime(2023, 8, 15), datetime(2023, 10, 1))
+    assert_matches_sql(vendor, awkward_dir, layouts_sql.SCAN_VENDOR_PARTITION)
+    assert_matches_sql(period, awkward_dir, layouts_sql.SCAN_MONTH_PARTITIONS)
+
+
 def test_no_tool_replaces_a_dataset(spark, coded, tmp_path):
     target = str(tmp_path / "copies")
     assert rows(tools.replicate_dataset(spark, coded, target, copies=3)) == [(120,)]
