@@ -15,19 +15,31 @@ DURATION_PERCENTS = (1, 25, 50, 75, 99)
 
 
 def sampled_vendor_counts(spark: SparkSession, data_dir: str, one_in: int = 100, seed: int = 0) -> DataFrame:
-    """Skim the distribution of vendors from a sample, as a cheap check for skew."""
+    """Skim the distribution of vendors from a sample, as a cheap check for skew.
+
+    Each trip is drawn with a chance of one in ``one_in``, and ``estimated_trips`` scales the draw back up.
+    Rare vendors may be missed.
+    """
     counts = sampled_key_counts(read_trips(spark, data_dir), ["vendorid"], one_in, seed)
     return counts.withColumnRenamed("estimated_rows", "estimated_trips")
 
 
 def approx_hot_routes(spark: SparkSession, data_dir: str, share: float = 0.002) -> DataFrame:
-    """Find every route with at least ``share`` of the trips, without counting each of the many routes."""
+    """Find every route with at least ``share`` of the trips, without counting each of the many routes.
+
+    Trips with a null zone are ignored. ``estimated_trips`` is off by at most a quarter of that share of the
+    trips, and no route with less than half the share is listed.
+    """
     routes = heavy_hitters(read_trips(spark, data_dir), ROUTE, share)
     return routes.withColumnRenamed("estimated_rows", "estimated_trips")
 
 
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct pickup zones and routes per monthly file and, under a null month, overall."""
+    """Estimate the distinct pickup zones and routes per monthly file and, under a null month, overall.
+
+    The estimates help to size joins and layouts, and have a standard error below one percent. Null zones
+    are not counted. ``trip_count`` is exact.
+    """
     keys = {"pickup_zones": ["pulocationid"], "routes": ROUTE}
     return counting_trips(distinct_key_estimates(read_trips(spark, data_dir, with_month=True), MONTH, keys))
 
@@ -35,8 +47,10 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give five percentiles of the trip duration per vendor.
 
-    They come from counts per second. Unlike a quantile sketch these need not be merged in one task
-    for the hot vendor, and they leave no error.
+    One row per vendor and ``pct``, over the ``trip_count`` trips that have both times.
+
+    Percentiles come from counts per second. Unlike a quantile sketch these need not be merged in one
+    task for the hot vendor, and they leave no error.
     """
     trips = read_trips(spark, data_dir).withColumn("duration_seconds", trip_duration())
     return counting_trips(exact_percentiles(trips, ["vendorid"], "duration_seconds", DURATION_PERCENTS))

@@ -45,7 +45,11 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def ingest_load_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Tell for every month whether its file is loaded, skipped or absent, why, and how many rows it gives."""
+    """Tell for every month whether its file is loaded, skipped or absent, why, and how many rows it gives.
+
+    One row per monthly file of each ``source_table``, and one for each month of the year that no source
+    delivered. A file is skipped whole if it lacks a required column; ``missing_columns`` then names them.
+    """
     landing = output_path(spark, output_dir, "landing")
     return load_report(spark, land_tables(spark, read_tables(spark, data_dir, ALL_LAYOUTS), landing), TRIP)
 

@@ -18,7 +18,11 @@ from farelake.trips.vendors import key_labels, with_key_label, with_skew_key, wi
 
 
 def join_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the vendor's name to every trip of a listed vendor, without moving the trips."""
+    """Add the vendor's name to every trip of a listed vendor, without moving the trips.
+
+    The vendor list is measured and broadcast. Trips with a null or unlisted vendor are dropped;
+    ``unmatched_key_audit`` shows what that loses.
+    """
     return with_vendor_name(read_trips(spark, data_dir), read_lookup(spark, data_dir, "taxi_vendors"))
 
 
@@ -33,20 +37,31 @@ def shuffle_join_vendor_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_per_vendor_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count trips per vendor name. Trips are counted per id first, so only the counts are joined."""
+    """Count trips per vendor name. Trips are counted per id first, so only the counts are joined.
+
+    Ids that share a name count together. Unlisted vendors, and names without trips, give no row.
+    """
     counts = read_trips(spark, data_dir).groupBy("vendorid").agg(trip_count())
     named = counts.join(read_lookup(spark, data_dir, "taxi_vendors"), "vendorid")
     return named.groupBy("vendorname").agg(F.sum("trip_count").alias("trip_count"))
 
 
 def skewed_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recode the vendor into a skewed text key and add that key's label; no trip moves, so skew does no harm."""
+    """Recode the vendor into a skewed text key and add that key's label; no trip moves, so skew does no harm.
+
+    Returns ``skew_key``, the trip and its label as ``vendor_name``. Only the two large vendors have labels,
+    and the trips of the others are dropped.
+    """
     return with_key_label(read_trips(spark, data_dir))
 
 
 def salted_label_join(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALTS) -> DataFrame:
     """Join trips to their key's label on key and salt, so that no task has to take all of the hot key.
 
+    The rows are those of ``skewed_label_join``, with each trip's ``salt_val`` and ``salted_key``. A trip's
+    salt follows from its place in its file, so identical trips spread out and a repeated task gives the
+    same salts.
+
     The labels are two rows per salt, so they are broadcast. Where the session switches broadcasts
     off, the trips are shuffled by key and salt instead.
     """
@@ -60,7 +75,11 @@ def salted_label_join(spark: SparkSession, data_dir: str, salts: int = DEFAULT_S
 
 
 def join_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the pickup zone's name and district to every trip; ``zone_found`` is false for an unlisted zone."""
+    """Add the pickup zone's name and district to every trip; ``zone_found`` is false for an unlisted zone.
+
+    Every trip comes back once. The zones are broadcast while they measure small enough; beyond that trips
+    are shuffled, with the hubs split over salts.
+    """
     zones = read_lookup(spark, data_dir, "taxi_zones").select(
         F.col("locationid").alias("pulocationid"), "zone_name", "district", F.lit(True).alias("zone_found")
     )
@@ -68,19 +87,32 @@ def join_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_route_tariffs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair every trip with each listed price of its route."""
+    """Pair every trip with each listed price of its route.
+
+    A route is an ordered pair of zones. A trip comes once per tariff, with ``tariff_id`` and ``list_fare``,
+    and not at all without one. Tariffs that outgrow a broadcast are joined by a shuffle with the busy
+    routes salted.
+    """
     tariffs = read_lookup(spark, data_dir, "route_tariffs").select(*ROUTE, "tariff_id", "list_fare")
     return look_up(read_trips(spark, data_dir), tariffs, ROUTE, "inner")
 
 
 def trips_without_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the trips whose route has no listed price, which ``join_route_tariffs`` drops."""
+    """Extract the trips whose route has no listed price, which ``join_route_tariffs`` drops.
+
+    A trip with a null zone has no route and is always among them. A tariff without a fare still lists its
+    route.
+    """
     tariffs = read_lookup(spark, data_dir, "route_tariffs")
     return look_up(read_trips(spark, data_dir), tariffs, ROUTE, "left_anti")
 
 
 def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell exactly how many rows ``join_route_tariffs`` would give per pickup zone, from key counts alone."""
+    """Tell exactly how many rows ``join_route_tariffs`` would give per pickup zone, from key counts alone.
+
+    One row per pickup zone: its trips, the ``matched_trips`` that have a tariff, the ``output_rows`` that
+    they would give, and the most that one route contributes.
+    """
     routes = join_sizes(read_trips(spark, data_dir), read_lookup(spark, data_dir, "route_tariffs"), ROUTE)
     return routes.groupBy("pulocationid").agg(
         F.sum("fact_rows").alias("trip_count"),
@@ -93,6 +125,9 @@ def join_size_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show key by key the trips and fares that inner joins to the vendors and zones would silently drop.
 
+    One row per ``lookup`` and null or unlisted ``key_value``. A trip counts under every lookup that it
+    fails.
+
     One scan totals the trips under all three keys, and only the totals are looked up.
     """
     vendors = read_lookup(spark, data_dir, "taxi_vendors").select(F.col("vendorid").alias("key_value"))

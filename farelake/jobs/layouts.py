@@ -26,7 +26,11 @@ MIN_COMPACTED_FILES = 8
 
 
 def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the trips with one folder per vendor, and summarise each folder as stored."""
+    """Rewrite the trips with one folder per vendor, and summarise each folder as stored.
+
+    Later jobs on one vendor can then skip the others' files. Trips without a vendor get a folder too.
+    Stores ``trips_by_vendor`` and returns each vendor's trips, fares and first and last pickup.
+    """
     stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
     return stored.groupBy("vendorid").agg(
         trip_count(), fare_total(), F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")
@@ -34,13 +38,21 @@ def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | No
 
 
 def partition_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Rewrite the trips with one folder per pickup year and month, and summarise each folder as stored."""
+    """Rewrite the trips with one folder per pickup year and month, and summarise each folder as stored.
+
+    The pickup time decides and not the file that a trip came in; trips without one lie under a null year
+    and month. Stores ``trips_by_month`` and returns each folder's trips and fares.
+    """
     stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
     return stored.groupBy(*MONTH_FOLDERS).agg(trip_count(), fare_total())
 
 
 def verify_vendor_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the trips out by vendor and check by checksums that every folder holds just its vendor's trips, unchanged."""
+    """Lay the trips out by vendor and check by checksums that every folder holds just its vendor's trips, unchanged.
+
+    Run it before retiring the flat dataset. One row per vendor: the rows on both sides, and whether the
+    folder ``matches``.
+    """
     trips = read_trips(spark, data_dir)
     return reconcile(trips, store_by_vendor(trips, output_dir), ["vendorid"])
 
@@ -76,13 +88,19 @@ def scan_month_partitions(
     start: datetime = datetime(2023, 8, 15),
     end: datetime = datetime(2023, 10, 1),
 ) -> DataFrame:
-    """Lay the trips out by month and extract those of a period, opening no other month's files."""
+    """Lay the trips out by month and extract those of a period, opening no other month's files.
+
+    The period runs from ``start`` up to but not including ``end``, by the wall-clock pickup time.
+    """
     stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
     return picked_up_between(stored, start, end)
 
 
 def dataset_footprint(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the trips out by vendor and measure the rows, data files and bytes of each folder."""
+    """Lay the trips out by vendor and measure the rows, data files and bytes of each folder.
+
+    Sizes are those that storage reports. Markers and checksum files do not count.
+    """
     stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
     return (
         data_files(stored, ["vendorid"])
@@ -121,7 +139,11 @@ def compact_vendor_partitions(
 
 
 def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare candidate layout keys by how many folders each would make and how uneven these would be."""
+    """Compare candidate layout keys by how many folders each would make and how uneven these would be.
+
+    One row per ``candidate``, with the exact sizes of its null, largest and median folder. A good key has
+    few ``folders`` and a ``skew_ratio``, the largest over the median, near 1.
+    """
     candidates = read_trips(spark, data_dir).select(
         "vendorid",
         "payment_type",
@@ -134,7 +156,12 @@ def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_time_ranges(spark: SparkSession, data_dir: str, parts: int = 64) -> DataFrame:
-    """Find ranges of pickup seconds that each hold at most one in ``parts`` trips, for an even layout."""
+    """Find ranges of pickup seconds that each hold at most one in ``parts`` trips, for an even layout.
+
+    The span of all pickups is halved, and so is every half that is still too full, unless it is a single
+    second. One row per range with trips: its inclusive ends in seconds since 1970 and its ``depth`` of
+    halvings.
+    """
     seconds = read_trips(spark, data_dir).select(epoch_seconds(F.col(PICKUP)).alias("second"))
     ranges = halve_crowded_ranges(seconds, "second", parts)
     return counting_trips(ranges).withColumnsRenamed({"first": "first_second", "last": "last_second"})

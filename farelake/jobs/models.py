@@ -26,12 +26,20 @@ _ANY_HOUR = -1
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
-    """Score zones by where cabs gather as they follow trip after trip."""
+    """Score zones by where cabs gather as they follow trip after trip.
+
+    This is PageRank with each route weighted by its trips. One row per zone at either end of a trip whose
+    zones are both known; the scores add up to 1.
+    """
     return flow_rank(read_trips(spark, data_dir), *ROUTE, iterations).withColumnRenamed("node", "locationid")
 
 
 def fare_model_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn each rate code's base fare and prices per mile and per minute from its plausible trips."""
+    """Learn each rate code's base fare and prices per mile and per minute from its plausible trips.
+
+    One row per rate code with at least ``MIN_TRIPS_PER_FIT`` such trips, fitted by least squares, with the
+    fit's ``rmse``. The prices are null where distance and duration cannot be told apart.
+    """
     fare = F.col("fare_amount")
     trips = _plausible(read_trips(spark, data_dir)).where((fare > 0) & (fare <= MAX_FARE))
     fits = fit_planes(trips, ["ratecodeid"], fare, F.col("trip_distance"), F.col("trip_duration") / 60)
@@ -78,6 +86,8 @@ def predict_trip_duration(
 def predict_rate_code(spark: SparkSession, data_dir: str, last_learning_month: int = LAST_LEARNING_MONTH) -> DataFrame:
     """Predict the rate code of trips that lack one, and of all trips in later files to test the predictions.
 
+    ``predicted_code`` is always a code that the earlier files hold, or null if they hold none.
+
     Flat and negotiated rates show in how the fare relates to the distance and in which fees are due.
     """
     trips = read_trips(spark, data_dir, with_month=True)

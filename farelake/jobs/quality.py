@@ -49,7 +49,11 @@ def dry_run_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_merged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read two layouts with compatible columns as one table, and count per month the columns that differ."""
+    """Read two layouts with compatible columns as one table, and count per month the columns that differ.
+
+    The table has every column that the footers of ``trips`` or ``trips_incomplete`` name, null where a file
+    lacks it. So the counts of non-null values show which months carry which column.
+    """
     merged = read_merged(spark, table_path(data_dir, "trips"), table_path(data_dir, "trips_incomplete"))
     return merged.groupBy(MONTH).agg(
         trip_count(),
@@ -62,6 +66,9 @@ def read_merged_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show column by column how each layout differs from the standard schema, and what ingest does about it.
 
+    One row per layout and column. The ``action`` is to ``keep``, ``convert``, ``fill`` with nulls or
+    ``drop`` it, or is ``missing`` for a required column whose absence rules the layout out.
+
     A layout's schema is merged from the footers of all its files, which the executors read.
     """
     schemas = map_concurrently(spark, lambda name: read_merged(spark, table_path(data_dir, name)).schema, ALL_LAYOUTS)
@@ -76,19 +83,31 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unconvertible_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the raw values of the older layouts that conversion would turn into nulls, with their frequencies."""
+    """List the raw values of the older layouts that conversion would turn into nulls, with their frequencies.
+
+    One row per layout, column and ``raw_value``. Text is shown exactly as delivered, and a float as ``NaN``
+    or ``out_of_range``. ``functions.conversion`` has the rules.
+    """
     tables = read_tables(spark, data_dir, ("trips_wide", "trips_legacy"))
     lost = (count_unconvertible(table, TRIP).select(F.lit(name).alias(SOURCE), "*") for name, table in tables.items())
     return counting_trips(union_all(lost))
 
 
 def column_profile_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every measure month by month, to catch drift in values that matching schemas would hide."""
+    """Profile every measure month by month, to catch drift in values that matching schemas would hide.
+
+    One row per ``file_month`` of any usable layout and column of doubles. Nulls, NaN and infinities are
+    counted apart; the negative count, the extremes and the mean describe the other values.
+    """
     return counting_trips(measure_profile(read_all_trips(spark, data_dir), MEASURES, by=[MONTH]))
 
 
 def late_trips_by_file(spark: SparkSession, data_dir: str, year: int = 2023) -> DataFrame:
-    """Show how many months each file's trips lie before its own month of ``year``, and their share of the file."""
+    """Show how many months each file's trips lie before its own month of ``year``, and their share of the file.
+
+    This tells which month folders a load will touch. ``months_late`` is negative for pickups after the
+    file's month and null for trips without a pickup time. Wrong clocks are shown, not removed.
+    """
     months_late = F.col(MONTH).cast("long") + year * 12 - month_number(F.col(PICKUP))
     trips = read_trips(spark, data_dir, with_month=True)
     counts = trips.groupBy(MONTH, months_late.alias("months_late")).agg(trip_count())
@@ -96,13 +115,20 @@ def late_trips_by_file(spark: SparkSession, data_dir: str, year: int = 2023) ->
 
 
 def repeated_trip_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per vendor how often identical trips occur, to verify a replication or find files loaded twice."""
+    """Count per vendor how often identical trips occur, to verify a replication or find files loaded twice.
+
+    One row per vendor and number of ``copies``, with the ``distinct_trips`` that occur that often. Trips
+    are identical if all their columns agree, nulls and NaN included, whichever files they came in.
+    """
     histogram = copy_histogram(read_trips(spark, data_dir), ["vendorid"])
     return histogram.withColumnRenamed("distinct_rows", "distinct_trips")
 
 
 def vendor_month_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the loaded trips of every listed vendor in every month, so that gaps in deliveries show as zeros."""
+    """Count the loaded trips of every listed vendor in every month, so that gaps in deliveries show as zeros.
+
+    Twelve rows per vendor, over all usable layouts. Trips of unlisted vendors do not count.
+    """
     counts = read_all_trips(spark, data_dir).groupBy("vendorid", MONTH).agg(trip_count())
     grid = repeat_for_each(read_lookup(spark, data_dir, "taxi_vendors"), MONTH, EXPECTED_MONTHS)
     return grid.join(counts, ["vendorid", MONTH], "left").select(

@@ -34,19 +34,29 @@ from farelake.trips.vendors import with_vendor_name
 
 
 def fare_by_payment_type(spark: SparkSession, data_dir: str, vendor: int = LARGEST_VENDOR) -> DataFrame:
-    """Report one vendor's total fare per payment type."""
+    """Report one vendor's total fare per payment type.
+
+    Reversals and implausible fares count. A payment type without any fare has a null total.
+    """
     return FARE_BY_PAYMENT.of(of_vendor(read_trips(spark, data_dir), vendor), "fare_total")
 
 
 def distance_by_rate_code(spark: SparkSession, data_dir: str, vendor: int = LARGEST_VENDOR) -> DataFrame:
-    """Report one vendor's mean trip distance per rate code."""
+    """Report one vendor's mean trip distance per rate code.
+
+    Trips without a code form a group, and trips without a distance are left out of the mean.
+    """
     return DISTANCE_BY_RATE.of(of_vendor(read_trips(spark, data_dir), vendor), "mean_distance")
 
 
 def shared_base_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = LARGEST_VENDOR
 ) -> DataFrame:
-    """Prepare one vendor's trips once, store the fare and the distance report made from them, and return both."""
+    """Prepare one vendor's trips once, store the fare and the distance report made from them, and return both.
+
+    The prepared trips are cached for as long as the reports take, so the source is read once. Each report
+    is stored under its name. In the result, ``code`` is the payment type or rate code of the ``report``.
+    """
     stored = fan_out(
         report_base(read_trips(spark, data_dir), vendor),
         {report.name: report.of for report in REPORTS},
@@ -56,7 +66,11 @@ def shared_base_reports(
 
 
 def vendor_month_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the fare and distance reports for every vendor and pickup month from one scan."""
+    """Deliver the fare and distance reports for every vendor and pickup month from one scan.
+
+    One row per vendor, ``pickup_month`` (its first day), ``report`` and ``code``; nulls form groups.
+    ``value`` is the fare total of a payment type or the mean distance of a rate code.
+    """
     trips = read_trips(spark, data_dir).withColumn("pickup_month", F.trunc(F.to_date(PICKUP), "month"))
     return counting_trips(stack_reports(trips, REPORTS, by=["vendorid", "pickup_month"]))
 
@@ -64,6 +78,8 @@ def vendor_month_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report trips, fares, distance and duration by vendor name and pair of districts.
 
+    Only listed vendors count. A null or unlisted zone has a null district, and durations are in seconds.
+
     While the zones fit a broadcast no trip is shuffled. Beyond that only the pickup zone is looked up
     trip by trip, with salts for the hubs; totalling per pickup district then leaves no hot drop-off zone.
     """
@@ -89,7 +105,11 @@ def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the exact number of destinations and the median and 95th-percentile duration per pickup zone."""
+    """Report the exact number of destinations and the median and 95th-percentile duration per pickup zone.
+
+    A percentile is a duration that occurred, found from counts per second, so the trips of a hub are never
+    gathered in one task. It is null for a zone where no trip has both times.
+    """
     trips = with_duration(read_trips(spark, data_dir))
     zones = trips.groupBy("pulocationid").agg(trip_count(), F.count_distinct("dolocationid").alias("destinations"))
     durations = (
@@ -101,7 +121,11 @@ def zone_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every trip its duration in whole wall-clock seconds."""
+    """Give every trip its duration in whole wall-clock seconds.
+
+    Both times are first cut to their second. Nothing is filtered out, so durations can be zero, negative or
+    null. A change of the clocks is ignored; ``elapsed_trip_durations`` accounts for it.
+    """
     return with_duration(read_trips(spark, data_dir).select("vendorid", PICKUP, DROPOFF))
 
 
@@ -116,7 +140,11 @@ def elapsed_trip_durations(spark: SparkSession, data_dir: str, zone: str = "Amer
 
 
 def sort_trips_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order all trips by total amount, highest first, and give each its rank; equal amounts share one."""
+    """Order all trips by total amount, highest first, and give each its rank; equal amounts share one.
+
+    ``total_rank`` is one more than the number of trips ahead, with NaN first and null last. Ranks come from
+    counts per amount, so no task sorts more than its share, however many trips tie.
+    """
     return rank_descending(read_trips(spark, data_dir), "total_amount", "total_rank", position_hash())
 
 

@@ -31,7 +31,11 @@ def replace_resent_months(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def resent_month_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the trips that the latest revision of each republished month adds or removes, with their copies."""
+    """Show the trips that the latest revision of each republished month adds or removes, with their copies.
+
+    Trips have no key, so they are compared by all their columns. One row per month and trip whose
+    ``old_copies`` and ``new_copies`` differ; a correction shows as one trip gone and another added.
+    """
     resent = read_resent_trips(spark, data_dir)
     revisions = latest_revisions(resent)
     old = read_trips(spark, data_dir, with_month=True).where(F.col(MONTH).isin(list(revisions)))

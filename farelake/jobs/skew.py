@@ -18,30 +18,47 @@ CLUSTER_TASKS = 2000
 
 
 def hot_vendor_keys(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the most frequent vendors, to spot skew before joining or grouping."""
+    """List the most frequent vendors, to spot skew before joining or grouping.
+
+    Counts are exact and null is a key too. Ties in ``key_rank`` go to the smaller id, null last.
+    """
     return counting_trips(hot_keys(read_trips(spark, data_dir), ["vendorid"], top)).drop("share")
 
 
 def hot_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List the most frequent routes with their exact counts and shares of all trips."""
+    """List the most frequent routes with their exact counts and shares of all trips.
+
+    A null zone is a value like any other. Ties go to the smaller pickup zone, then the smaller drop-off
+    zone.
+    """
     return counting_trips(hot_keys(read_trips(spark, data_dir), ROUTE, top))
 
 
 def hot_zones_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """List each monthly file's most frequent pickup zones, marking those that were not listed the month before."""
+    """List each monthly file's most frequent pickup zones, marking those that were not listed the month before.
+
+    If few are marked ``is_new``, one salt plan will serve from load to load. ``share`` is of the file's
+    trips.
+    """
     trips = read_trips(spark, data_dir, with_month=True)
     return counting_trips(hot_keys_by_period(trips, MONTH, ["pulocationid"], top))
 
 
 def skew_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the trips fall on the text key that marks the hot vendor."""
+    """Show how the trips fall on the text key that marks the hot vendor.
+
+    One row per ``skew_key``, null included, with its trips and their ``share`` of all.
+    """
     # Recoding merges no vendors, so it can wait until they are counted.
     counts = with_skew_key(key_shares(read_trips(spark, data_dir), ["vendorid"]))
     return counting_trips(counts).drop("vendorid")
 
 
 def salt_trip_keys(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Salt every trip's key and count the pieces, to show that the hot key falls apart evenly."""
+    """Salt every trip's key and count the pieces, to show that the hot key falls apart evenly.
+
+    One row per ``skew_key`` and ``salt_val`` that has trips. ``salted_key`` is the two as one text.
+    """
     salted = add_salt(read_trips(spark, data_dir), "salt_val", salts, position_hash())
     counts = with_skew_key(salted.groupBy("vendorid", "salt_val").agg(trip_count()))
     key = salted_key(F.col("skew_key"), F.col("salt_val"))
@@ -49,14 +66,22 @@ def salt_trip_keys(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALT
 
 
 def expand_zone_salts(spark: SparkSession, data_dir: str, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """Repeat every zone once per salt, so that it can match salted trips."""
+    """Repeat every zone once per salt, so that it can match salted trips.
+
+    ``salted_key`` is the zone's id and its ``salt_val`` as one text, such as ``7-0``.
+    """
     zones = expand_salts(read_lookup(spark, data_dir, "taxi_zones"), "salt_val", salts)
     key = salted_key(F.col("locationid"), F.col("salt_val"))
     return zones.select("locationid", "salt_val", key.alias("salted_key"), "zone_name", "district")
 
 
 def zone_salt_plan(spark: SparkSession, data_dir: str, tasks: int = CLUSTER_TASKS) -> DataFrame:
-    """Work out which pickup zones need salting and with how many salts, so that only their rows are repeated."""
+    """Work out which pickup zones need salting and with how many salts, so that only their rows are repeated.
+
+    A zone needs it if it has more trips than one of ``tasks`` tasks would get in an even split. It is given
+    the fewest ``salts`` that bring its ``rows_per_salt`` down to that load. Trips without a zone are left
+    out.
+    """
     return counting_trips(salt_plan(read_trips(spark, data_dir), ["pulocationid"], tasks))
 
 

@@ -9,15 +9,27 @@ from farelake.trips.tables import read_table
 
 
 def listing_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the data files and bytes of every folder, directly in it and with all that lies below."""
+    """Total the data files and bytes of every folder, directly in it and with all that lies below.
+
+    Data files are those named ``*.parquet``. One row per ``folder`` with any below it; the root has an
+    empty name.
+    """
     return folder_tree_sizes(read_table(spark, data_dir, "storage_listing"))
 
 
 def compaction_candidates(spark: SparkSession, data_dir: str, file_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Find the folders that hold more data files than their size needs, and so slow every scan."""
+    """Find the folders that hold more data files than their size needs, and so slow every scan.
+
+    ``target_files`` is how many files of ``file_bytes`` would hold the folder's own data, and
+    ``last_modified`` shows whether it is still being written.
+    """
     return fragmented_folders(read_table(spark, data_dir, "storage_listing"), file_bytes)
 
 
 def pruning_savings(spark: SparkSession, data_dir: str, vendor: int = 1) -> DataFrame:
-    """Tell for every dataset laid out by vendor what a query on one vendor reads, against a full scan."""
+    """Tell for every dataset laid out by vendor what a query on one vendor reads, against a full scan.
+
+    A ``dataset`` is a folder of ``VendorID=`` folders, in any case. ``saved_share`` is the part of its
+    bytes left unread.
+    """
     return pruned_sizes(read_table(spark, data_dir, "storage_listing"), "VendorID", str(vendor))

@@ -42,7 +42,11 @@ ENRICHED_TRIP = (
 
 
 def stream_monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Harmonise arriving files of all usable layouts, append them by vendor, and summarise each month and vendor."""
+    """Harmonise arriving files of all usable layouts, append them by vendor, and summarise each month and vendor.
+
+    Stores ``streamed_trips``, late and repeated rows included. ``with_pickup`` and ``with_rate_code`` count
+    the trips that still have these values after conversion.
+    """
     path, checkpoint = _places(spark, output_dir, "streamed_trips")
     trips = union_all(stream_trips(spark, data_dir, layout) for layout in USABLE_LAYOUTS)
     catch_up(append_rows(trips, path, ["vendorid"]), checkpoint)
@@ -55,7 +59,11 @@ def stream_monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_vendor_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = LARGEST_VENDOR
 ) -> DataFrame:
-    """Keep one vendor's fare and distance reports current. The state is one row per report and code."""
+    """Keep one vendor's fare and distance reports current. The state is one row per report and code.
+
+    There is no watermark, so a trip counts however late it comes, and the values are those that
+    ``shared_base_reports`` would give for all files so far.
+    """
     path, checkpoint = _places(spark, output_dir, f"vendor_{vendor}_reports")
     session = side_session(spark, {"spark.sql.shuffle.partitions": str(REPORT_STATE_PARTITIONS)})
     reports = counting_trips(stack_reports(of_vendor(stream_trips(session, data_dir), vendor), REPORTS))
@@ -64,7 +72,11 @@ def stream_vendor_reports(
 
 
 def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add vendor name, pickup district and duration to arriving trips of listed vendors, and store them."""
+    """Add vendor name, pickup district and duration to arriving trips of listed vendors, and store them.
+
+    Stores and returns ``enriched_trips``. The district is null for an unlisted zone. Each batch is joined
+    like a table, so the zones may outgrow a broadcast.
+    """
     path, checkpoint = _places(spark, output_dir, "enriched_trips")
     schema = StructType.fromDDL(ENRICHED_TRIP)
     vendors = read_lookup(spark, data_dir, "taxi_vendors")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -26,6 +27,7 @@ JOBS_WITH_A_PLAN_FOR_LARGE_LOOKUPS = (
     "join_route_tariffs",
     "sort_trips_by_total",
     "stream_enrich_trips",
+    "stream_hot_zone_alerts",
     "trips_without_tariff",
     "zone_flow_rank",
 )
@@ -41,19 +43,46 @@ CONTRARY_SETTINGS = {
 }
 
 
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def compare_on(request, spark, outcomes, name):
+    """Compares the job ``name`` with its SQL on a data folder.
+
+    Small queries leave most cores idle, so a test's first case runs all its selected cases side by side.
+    """
+
+    def compare(job_name, data_dir):
+        assert_matches_sql(JOBS[job_name](spark, data_dir), data_dir, STATEMENTS[job_name])
+
+    def report_outcome(data_dir):
+        cases = request.function, data_dir
+        if cases not in outcomes:
+            selected = (item for item in request.session.items if item.function is request.function)
+            names = {item.callspec.params["name"] for item in selected}
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[cases] = {job_name: pool.submit(compare, job_name, data_dir) for job_name in sorted(names)}
+        outcomes[cases][name].result()
+
+    return report_outcome
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def test_sample_tables(compare_on, sample_dir):
+    compare_on(sample_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def test_awkward_tables(compare_on, awkward_dir):
+    compare_on(awkward_dir)
 
 
 @pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"ingest_monthly_files"}))
-def test_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_empty_tables(compare_on, empty_dir):
+    compare_on(empty_dir)
 
 
 def test_empty_tables_give_no_monthly_file_to_ingest(spark, empty_dir):
@@ -62,18 +91,18 @@ def test_empty_tables_give_no_monthly_file_to_ingest(spark, empty_dir):
 
 
 @pytest.mark.parametrize("name", JOBS_WITH_A_PLAN_FOR_LARGE_LOOKUPS)
-def test_without_broadcasting(spark, data_dir, name):
+def test_without_broadcasting(spark, compare_on, data_dir):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(JOBS[name](spark, data_dir), data_dir, STATEMENTS[name])
+        compare_on(data_dir)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_results_do_not_depend_on_session_settings(spark, awkward_dir, name):
+def test_results_do_not_depend_on_session_settings(spark, compare_on, awkward_dir):
     with settings(spark, CONTRARY_SETTINGS):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+        compare_on(awkward_dir)
 
 
 @pytest.mark.parametrize("name", ["partition_by_vendor", "partition_by_month", "replace_resent_months"])
-def test_layouts_written_by_many_tasks(spark, awkward_dir, name):
+def test_layouts_written_by_many_tasks(spark, compare_on, awkward_dir):
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 512}):
-        assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+        compare_on(awkward_dir)
