@@ -12,6 +12,7 @@ from farelake.sources.ingest import ingest
 from farelake.sources.landing import (
     MONTH,
     SOURCE,
+    Delivery,
     ResumableLoad,
     absent_months,
     deliveries_in_tables,
@@ -35,8 +36,7 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | N
     The tables are first split into their monthly files under ``landing``. Absent, unreadable and
     incomplete months and the combined row count are logged. It is an error if no file loads.
     """
-    landing = output_path(spark, output_dir, "landing")
-    deliveries = land_tables(spark, read_tables(spark, data_dir, ALL_LAYOUTS), landing)
+    deliveries = _monthly_files(spark, data_dir, output_dir)
     for month in absent_months(deliveries):
         log.warning("skipped month %d: no file was delivered", month)
     trips = ingest(spark, [delivery.path for delivery in deliveries], TRIP, skip_unusable=True).rows
@@ -50,8 +50,7 @@ def ingest_load_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     One row per monthly file of each ``source_table``, and one for each month of the year that no source
     delivered. A file is skipped whole if it lacks a required column; ``missing_columns`` then names them.
     """
-    landing = output_path(spark, output_dir, "landing")
-    return load_report(spark, land_tables(spark, read_tables(spark, data_dir, ALL_LAYOUTS), landing), TRIP)
+    return load_report(spark, _monthly_files(spark, data_dir, output_dir), TRIP)
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +61,7 @@ def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str |
     """
     tables = read_tables(spark, data_dir, USABLE_LAYOUTS)
     folder = output_path(spark, output_dir, "screened_trips")
-    stored = load_or_quarantine(spark, tables, TRIP, folder, [MONTH], REJECTION_REASONS)
+    stored = load_or_quarantine(spark, tables, TRIP, folder, [MONTH], REJECTION_REASONS, mode="overwrite")
     rejected = (harmonize(rows, TRIP, [SOURCE, MONTH, REASON]) for rows in stored.rejected.values())
     rows = union_all([stored.loaded.withColumn(REASON, F.lit("loaded")), *rejected])
     return rows.groupBy(SOURCE, MONTH, F.col(REASON).alias("outcome")).agg(trip_count(), fare_total())
@@ -86,3 +85,9 @@ def resume_interrupted_ingest(
         .groupBy(SOURCE, MONTH)
         .agg(trip_count(), F.count("vendorid").alias("with_vendor"), F.count(PICKUP).alias("with_pickup"), fare_total())
     )
+
+
+def _monthly_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[Delivery]:
+    """Split the tables of all layouts into their monthly files under ``landing``."""
+    tables = read_tables(spark, data_dir, ALL_LAYOUTS)
+    return land_tables(spark, tables, output_path(spark, output_dir, "landing"), mode="overwrite")

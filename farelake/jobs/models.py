@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from farelake.functions.arithmetic import magnitude_band
 from farelake.operators.flows import flow_rank
 from farelake.operators.learning import MajorityClassifier, fit_planes
+from farelake.plans.sizing import SMALL_TABLE_BYTES
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import materialize
 from farelake.trips.columns import with_duration
+from farelake.trips.lookups import lookup_budget
 from farelake.trips.schema import PICKUP, ROUTE
 from farelake.trips.tables import read_trips
 
@@ -31,7 +33,8 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, iterations: int = 10) ->
     This is PageRank with each route weighted by its trips. One row per zone at either end of a trip whose
     zones are both known; the scores add up to 1.
     """
-    return flow_rank(read_trips(spark, data_dir), *ROUTE, iterations).withColumnRenamed("node", "locationid")
+    scores = flow_rank(read_trips(spark, data_dir), *ROUTE, iterations, broadcast_bytes=lookup_budget(spark))
+    return scores.withColumnRenamed("node", "locationid")
 
 
 def fare_model_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +102,7 @@ def predict_rate_code(spark: SparkSession, data_dir: str, last_learning_month: i
         F.col("airport_fee") == 0,
     ]
     model = MajorityClassifier.fit(trips.where(is_learning), "ratecodeid", features)
-    return model.predict(trips.where(~is_learning), "predicted_code").select(
+    return model.predict(trips.where(~is_learning), "predicted_code", SMALL_TABLE_BYTES).select(
         MONTH, PICKUP, *ROUTE, "trip_distance", "fare_amount", "ratecodeid", "predicted_code"
     )
 

@@ -145,7 +145,8 @@ def sort_trips_by_total(spark: SparkSession, data_dir: str) -> DataFrame:
     ``total_rank`` is one more than the number of trips ahead, with NaN first and null last. Ranks come from
     counts per amount, so no task sorts more than its share, however many trips tie.
     """
-    return rank_descending(read_trips(spark, data_dir), "total_amount", "total_rank", position_hash())
+    trips = read_trips(spark, data_dir)
+    return rank_descending(trips, "total_amount", "total_rank", position_hash(), lookup_budget(spark))
 
 
 def _flow_totals(trips: DataFrame, destination: str) -> DataFrame:

@@ -13,11 +13,12 @@ from pyspark.sql.types import StructType
 from farelake.operators.joins import lookup_join
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
-from farelake.session import side_session
+from farelake.plans.sizing import SMALL_TABLE_BYTES
+from farelake.sources.datasets import read_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import materialize, output_path
 from farelake.streaming.files import catch_up
-from farelake.streaming.sinks import RunningCounts, append_batches, append_rows, read_sink, replace_result
+from farelake.streaming.sinks import BatchFolders, RunningCounts, append_rows
 from farelake.trips.columns import (
     LARGEST_VENDOR,
     REPORTS,
@@ -32,9 +33,6 @@ from farelake.trips.schema import PICKUP
 from farelake.trips.tables import USABLE_LAYOUTS, read_lookup, stream_trips
 from farelake.trips.vendors import with_vendor_name
 
-# Every partition of a stream's state stores a file per batch, and the reports have only a few rows.
-REPORT_STATE_PARTITIONS = 4
-
 ENRICHED_TRIP = (
     f"vendorid bigint, vendorname string, {PICKUP} timestamp_ntz, pulocationid bigint, "
     "pickup_district string, trip_duration bigint, fare_amount double"
@@ -50,7 +48,7 @@ def stream_monthly_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     path, checkpoint = _places(spark, output_dir, "streamed_trips")
     trips = union_all(stream_trips(spark, data_dir, layout) for layout in USABLE_LAYOUTS)
     catch_up(append_rows(trips, path, ["vendorid"]), checkpoint)
-    stored = read_sink(spark, path, trips.schema)
+    stored = read_dataset(spark, path, trips.schema)
     return stored.groupBy(MONTH, "vendorid").agg(
         trip_count(), F.count(PICKUP).alias("with_pickup"), F.count("ratecodeid").alias("with_rate_code"), fare_total()
     )
@@ -65,10 +63,10 @@ def stream_vendor_reports(
     ``shared_base_reports`` would give for all files so far.
     """
     path, checkpoint = _places(spark, output_dir, f"vendor_{vendor}_reports")
-    session = side_session(spark, {"spark.sql.shuffle.partitions": str(REPORT_STATE_PARTITIONS)})
-    reports = counting_trips(stack_reports(of_vendor(stream_trips(session, data_dir), vendor), REPORTS))
-    catch_up(replace_result(reports, path), checkpoint)
-    return read_sink(spark, path, reports.schema)
+    reports = counting_trips(stack_reports(of_vendor(stream_trips(spark, data_dir), vendor), REPORTS))
+    stored = BatchFolders(spark, path, reports.schema)
+    catch_up(reports.writeStream.outputMode("complete").foreachBatch(stored.store), checkpoint)
+    return stored.read_latest()
 
 
 def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,19 +76,19 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | No
     like a table, so the zones may outgrow a broadcast.
     """
     path, checkpoint = _places(spark, output_dir, "enriched_trips")
-    schema = StructType.fromDDL(ENRICHED_TRIP)
+    stored = BatchFolders(spark, path, StructType.fromDDL(ENRICHED_TRIP))
     vendors = read_lookup(spark, data_dir, "taxi_vendors")
     zones = read_lookup(spark, data_dir, "taxi_zones")
     districts = zones.select(F.col("locationid").alias("pulocationid"), F.col("district").alias("pickup_district"))
 
-    def enrich(batch: DataFrame) -> DataFrame:
+    def enrich(batch: DataFrame, number: int) -> None:
         placed = lookup_join(batch, districts, ["pulocationid"], "left", broadcast_bytes=lookup_budget(spark))
-        return with_vendor_name(placed, vendors).to(schema)
+        stored.store(with_vendor_name(placed, vendors), number)
 
     trips = with_duration(stream_trips(spark, data_dir))
-    needed = trips.select(*(name for name in schema.names if name in trips.columns))
-    catch_up(append_batches(needed, path, enrich), checkpoint)
-    return read_sink(spark, path, schema)
+    needed = trips.select(*(name for name in stored.schema.names if name in trips.columns))
+    catch_up(needed.writeStream.foreachBatch(enrich), checkpoint)
+    return stored.read()
 
 
 def stream_hot_zone_alerts(
@@ -104,11 +102,12 @@ def stream_hot_zone_alerts(
     trips = stream_trips(spark, data_dir).where(F.col(PICKUP).isNotNull())
     keys = trips.select(F.to_date(PICKUP).alias("pickup_date"), "pulocationid")
     running = RunningCounts(spark, path, keys.schema)
-    catch_up(running.writer(keys), checkpoint)
+    catch_up(keys.writeStream.foreachBatch(running.add), checkpoint)
     count = F.col("trip_count")
     zones = counting_trips(running.read()).where(count >= min_trips)
     days = materialize(running.read(["pickup_date"]).withColumnRenamed("row_count", "day_trips"))
-    return lookup_join(zones, days, ["pickup_date"]).where(count * one_in >= F.col("day_trips"))
+    compared = lookup_join(zones, days, ["pickup_date"], broadcast_bytes=SMALL_TABLE_BYTES)
+    return compared.where(count * one_in >= F.col("day_trips"))
 
 
 def _places(spark: SparkSession, output_dir: str | None, name: str) -> tuple[str, str]:

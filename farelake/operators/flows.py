@@ -18,7 +18,14 @@ from farelake.sources.workspace import materialize, materialize_with
 MIN_EDGES_PER_PARTITION = 100_000
 
 
-def flow_rank(df: DataFrame, source: str, target: str, iterations: int = 10, damping: float = 0.85) -> DataFrame:
+def flow_rank(
+    df: DataFrame,
+    source: str,
+    target: str,
+    iterations: int = 10,
+    damping: float = 0.85,
+    broadcast_bytes: int | None = None,
+) -> DataFrame:
     """Score every ``node`` by where a walk along the rows gathers; the ``score`` values add up to 1.
 
     In each iteration a node passes its score on in proportion to its rows, or evenly to all nodes
@@ -27,7 +34,7 @@ def flow_rank(df: DataFrame, source: str, target: str, iterations: int = 10, dam
     Rows are counted into edges once, and the edges then stay where they are cached. If the scores
     measure small enough to broadcast, the edges lie by target and an iteration shuffles nothing.
     Otherwise they lie by source, with hubs split over salts, and only scores and their partial sums
-    are shuffled. Every iteration is checkpointed.
+    are shuffled. Every iteration is checkpointed. See ``lookup_join`` for ``broadcast_bytes``.
     """
     ends = without_null_keys(df, [source, target]).select(F.col(source).alias("node"), F.col(target).alias("target"))
     with shared(key_counts(ends, ["node", "target"])) as counts:
@@ -37,7 +44,7 @@ def flow_rank(df: DataFrame, source: str, target: str, iterations: int = 10, dam
         )
         even_share = 1 / max(node_count, 1)
         scores = nodes.withColumn("score", F.lit(even_share))
-        hubs = None if fits_broadcast(scores) else _hubs(counts)
+        hubs = None if fits_broadcast(scores, broadcast_bytes) else _hubs(counts)
         partitions = min(shuffle_partitions(df.sparkSession), math.ceil(counts.count() / MIN_EDGES_PER_PARTITION) or 1)
         # An empty edge from each node to itself keeps the nodes that nothing flows to.
         loops = nodes.select("node", F.col("node").alias("target"), F.lit(0))

@@ -17,6 +17,11 @@ def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.groupBy(*keys).agg(F.count("*").alias("row_count"))
 
 
+def add_up_counts(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total the ``row_count`` of several parts of a table, or of finer keys, per key."""
+    return counts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
+
+
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and non-null ``value`` with its ``row_count``."""
     return key_counts(df.where(F.col(value).isNotNull()), [*by, value])

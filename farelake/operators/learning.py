@@ -82,9 +82,12 @@ class MajorityClassifier:
         trusted = (F.col("votes") >= min_rows) | (F.col("_depth") == 0)
         return cls(bands, materialize(winners.where(trusted).select("_cell", "_label")))
 
-    def predict(self, df: DataFrame, name: str) -> DataFrame:
-        """Add the predicted label as ``name``; it is null only if there were no learning rows."""
-        join = broadcast_join if fits_broadcast(self.cells) else balanced_join
+    def predict(self, df: DataFrame, name: str, broadcast_bytes: int | None = None) -> DataFrame:
+        """Add the predicted label as ``name``; it is null only if there were no learning rows.
+
+        See ``lookup_join`` for ``broadcast_bytes``.
+        """
+        join = broadcast_join if fits_broadcast(self.cells, broadcast_bytes) else balanced_join
         labels = {f"_label_{depth}": cell for depth, cell in enumerate(_cells(list(self.features)))}
         rows = df.withColumns(self.features)
         for label, cell in labels.items():

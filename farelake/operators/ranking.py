@@ -24,15 +24,18 @@ BLOCK_BITS = 16
 _TAG = "_rank_tag"
 
 
-def rank_descending(df: DataFrame, value: str, name: str = "rank", tag: Column | None = None) -> DataFrame:
+def rank_descending(
+    df: DataFrame, value: str, name: str = "rank", tag: Column | None = None, broadcast_bytes: int | None = None
+) -> DataFrame:
     """Sort by ``value``, highest first, and put each row's bigint rank in front as ``name``.
 
     NaN comes first and null last. Ties share a rank and the next rank skips. A row's rank tells which
     partition it belongs in, so the one shuffle of the rows needs no sampling pass. Tied rows are spread
     over the places they share by a row tag (see ``with_row_tag``), which keeps the partitions even.
+    The ranks of the distinct values reach the rows by ``lookup_join``, within ``broadcast_bytes``.
     """
     ranks, ranked_rows, null_rows = _value_ranks(df, value, name)
-    ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", tag=F.col(_TAG))
+    ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", F.col(_TAG), broadcast_bytes)
     rank, ties = F.coalesce(name, F.lit(ranked_rows + 1)), F.coalesce("_ties", F.lit(null_rows))
     partitions = shuffle_partitions(df.sparkSession)
     partition = int_div((rank - 1 + F.pmod(_TAG, ties)) * partitions, ranked_rows + null_rows)

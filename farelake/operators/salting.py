@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import ceil_div
 from farelake.functions.keys import all_of, content_hash
-from farelake.operators.frequencies import grand_total, key_counts
+from farelake.operators.frequencies import add_up_counts, grand_total, key_counts
 from farelake.operators.replication import repeat_for_each
 
 DEFAULT_SALTS = 20
@@ -93,12 +93,8 @@ def partition_loads(df: DataFrame, forms: Mapping[str, Sequence[str]], partition
     """
     columns = list(dict.fromkeys(key for keys in forms.values() for key in keys))
     places = [(F.lit(name), F.pmod(F.hash(*keys), F.lit(partitions))) for name, keys in forms.items()]
-    return (
-        key_counts(df, columns)
-        .select(F.stack(F.lit(len(places)), *chain(*places)).alias("form", "partition"), "row_count")
-        .groupBy("form", "partition")
-        .agg(F.sum("row_count").alias("row_count"))
-    )
+    placed = F.stack(F.lit(len(places)), *chain(*places)).alias("form", "partition")
+    return add_up_counts(key_counts(df, columns).select(placed, "row_count"), ["form", "partition"])
 
 
 def without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:

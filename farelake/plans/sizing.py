@@ -9,7 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What one task may hold as the hash table of a join, which cannot spill.
 HASH_TABLE_BYTES = 64 << 20
+# A table that does not grow with the facts is broadcast up to this size, also where automatic broadcasts are off.
+SMALL_TABLE_BYTES = 8 << 20
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16

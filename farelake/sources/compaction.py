@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import ceil_div, int_div
 from farelake.functions.keys import position_hash
-from farelake.operators.frequencies import changed_rows, key_counts
+from farelake.operators.frequencies import add_up_counts, changed_rows, key_counts
 from farelake.operators.joins import lookup_join
 from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.workspace import materialize_with
@@ -53,8 +53,7 @@ def compact(
     cut = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
     compacted = write_dataset(cut, path, partition_by, mode, max_file_rows)
 
-    expected = plan.groupBy(*partition_by).agg(F.sum("row_count").alias("row_count"))
-    if changed := changed_rows(expected, key_counts(compacted, partition_by)).take(5):
+    if changed := changed_rows(add_up_counts(plan, partition_by), key_counts(compacted, partition_by)).take(5):
         raise CompactionError(f"row counts changed while compacting into {path}, among them {changed}")
     return compacted
 

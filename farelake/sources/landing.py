@@ -39,11 +39,16 @@ class Delivery:
     path: str
 
 
-def land_tables(spark: SparkSession, tables: Mapping[str, DataFrame], landing: str) -> list[Delivery]:
-    """Split tables that hold several months into monthly deliveries, each in its table's schema."""
+def land_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], landing: str, mode: str = "error"
+) -> list[Delivery]:
+    """Split tables that hold several months into monthly deliveries, each in its table's schema.
+
+    ``mode`` is Spark's save mode for a source that has deliveries in ``landing`` already.
+    """
 
     def land(name: str) -> None:
-        write_dataset(tables[name], f"{landing}/{storage.folder_name(SOURCE, name)}", [MONTH], "overwrite")
+        write_dataset(tables[name], f"{landing}/{storage.folder_name(SOURCE, name)}", [MONTH], mode)
 
     map_concurrently(spark, land, tables)
     return [delivery for delivery in find_deliveries(spark, landing) if delivery.source in tables]

@@ -31,12 +31,13 @@ def load_or_quarantine(
     folder: str,
     keep: Sequence[str] = (),
     reasons: Mapping[str, str] | None = None,
+    mode: str = "error",
 ) -> SortedRows:
     """Store every row of ``tables`` exactly once, with its table's name as ``source_table``.
 
     Rows that convert go to ``folder/loaded`` in the target schema, plus the ``keep`` columns. The
     others go to ``folder/quarantine/NAME`` exactly as delivered, plus a ``rejection_reason`` (see
-    ``first_failure``), so that they can be repaired and loaded again. Earlier output is replaced.
+    ``first_failure``), so that they can be repaired and loaded again. ``mode`` is Spark's save mode.
     """
     accepted, outputs = [], {}
     for name, table in tables.items():
@@ -44,5 +45,5 @@ def load_or_quarantine(
         accepted.append(harmonize(judged.where(F.col(REASON).isNull()), target, [SOURCE, *keep]))
         outputs[f"{folder}/quarantine/{name}"] = judged.where(F.col(REASON).isNotNull())
     outputs[f"{folder}/loaded"] = union_all(accepted)
-    stored = map_concurrently(spark, lambda path: write_dataset(outputs[path], path, mode="overwrite"), outputs)
+    stored = map_concurrently(spark, lambda path: write_dataset(outputs[path], path, mode=mode), outputs)
     return SortedRows(loaded=stored[-1], rejected=dict(zip(tables, stored)))

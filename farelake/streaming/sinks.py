@@ -1,12 +1,12 @@
 """Parquet sinks for streams.
 
 After a stop Spark runs the last batch again. Every sink here replaces that batch's output instead
-of adding to it, so no row is lost or doubled. Each returns a writer that is not yet started.
+of adding to it, so no row is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,42 +14,52 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
-from farelake.operators.frequencies import key_counts
-from farelake.sources import storage
-from farelake.sources.datasets import read_dataset
+from farelake.operators.frequencies import add_up_counts, key_counts
 from farelake.sources.ledger import Ledger
 from farelake.sources.literals import literal_table
 
 
 def append_rows(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """Append to a dataset through Spark's file sink, whose log hides the files of unfinished batches."""
+    """A writer that appends through Spark's file sink, whose log hides the files of unfinished batches."""
     return stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-def append_batches(stream: DataFrame, path: str, transform: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """Append ``transform`` of every batch in a folder of its own, for work that only batch operators can do."""
-
-    def store(batch: DataFrame, number: int) -> None:
-        transform(batch).write.mode("overwrite").parquet(f"{path}/batch={number}")
+@dataclass(frozen=True)
+class BatchFolders:
+    """A folder of rows of ``schema`` for each batch of a stream. Readers see a batch once it is complete."""
 
-    return stream.writeStream.foreachBatch(store)
+    spark: SparkSession
+    path: str
+    schema: StructType
 
+    def store(self, rows: DataFrame, number: int) -> None:
+        """Store the output of the batch with this number; fits ``foreachBatch``."""
+        rows.to(self.schema).write.mode("overwrite").parquet(self._folder(number))
+        self._ledger.record(number)
 
-def replace_result(aggregate: DataFrame, path: str) -> DataStreamWriter:
-    """Store the whole result of a streaming aggregate with few groups after every batch."""
+    def finished(self) -> list[int]:
+        """The numbers of the complete batches, in order."""
+        return sorted(int(number) for (number,) in self._ledger.entries())
 
-    def store(result: DataFrame, _: int) -> None:
-        result.write.mode("overwrite").parquet(path)
+    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
+        """The rows of the given batches, by default of all that are complete."""
+        folders = [self._folder(number) for number in (self.finished() if numbers is None else numbers)]
+        if not folders:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    return aggregate.writeStream.outputMode("complete").foreachBatch(store)
+    def read_latest(self) -> DataFrame:
+        """The rows of the last complete batch: the current result of a stream in complete mode."""
+        return self.read(self.finished()[-1:])
 
+    @property
+    def _ledger(self) -> Ledger:
+        return Ledger(self.spark, f"{self.path}/_finished")
 
-def read_sink(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What a sink has stored so far, which is nothing before its first batch."""
-    return read_dataset(spark, path, schema) if storage.exists(spark, path) else literal_table(spark, [], schema)
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/batch={number}"
 
 
-@dataclass(frozen=True)
 class RunningCounts:
     """Exact row counts per key of a stream, for keys that grow without bound and rows of any lateness.
 
@@ -59,53 +69,38 @@ class RunningCounts:
     a reader needs about log n folders, and no count has been rewritten more often than that.
     """
 
-    spark: SparkSession
-    path: str
-    keys: StructType
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        """The sink that keeps the counts of ``stream`` up to date."""
-        return stream.select(*self.keys.names).writeStream.foreachBatch(self.add)
+    def __init__(self, spark: SparkSession, path: str, keys: StructType) -> None:
+        self._keys = keys.names
+        self._batches = BatchFolders(spark, path, StructType([*keys, StructField("row_count", LongType())]))
 
     def add(self, batch: DataFrame, number: int) -> None:
-        """Count the batch with this number, unless it has been counted. Batches come in order from 0."""
+        """Count the batch with this number, unless it has been counted; fits ``foreachBatch``."""
         if number <= self._last_batch():
             return
-        counts = key_counts(batch, self.keys.names)
-        if earlier := self._folders(_first_batch_in(number), number - 1):
-            counts = _add_up(counts.unionByName(self._stored(earlier)), self.keys.names)
-        counts.write.mode("overwrite").parquet(f"{self.path}/batch={number}")
-        self._ledger.record(number)
+        counts = key_counts(batch, self._keys)
+        if earlier := _covering(_first_batch_in(number), number - 1):
+            counts = add_up_counts(counts.unionByName(self._batches.read(earlier)), self._keys)
+        self._batches.store(counts, number)
 
     def read(self, by: Sequence[str] | None = None) -> DataFrame:
         """The ``row_count`` over all finished batches per key, or per value of the key columns ``by``."""
-        folders = self._folders(0, self._last_batch())
-        if by is None and len(folders) == 1:
-            return self._stored(folders)
-        return _add_up(self._stored(folders), self.keys.names if by is None else by)
-
-    @property
-    def _ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/_counted")
+        numbers = _covering(0, self._last_batch())
+        stored = self._batches.read(numbers)
+        if by is not None:
+            return add_up_counts(stored, by)
+        return add_up_counts(stored, self._keys) if len(numbers) > 1 else stored
 
     def _last_batch(self) -> int:
-        return max((int(number) for (number,) in self._ledger.entries()), default=-1)
-
-    def _folders(self, first: int, last: int) -> list[str]:
-        """The folders that cover the batches from ``first`` to ``last``, each once."""
-        folders = []
-        while last >= first:
-            folders.append(f"{self.path}/batch={last}")
-            last = _first_batch_in(last) - 1
-        return folders
-
-    def _stored(self, folders: Sequence[str]) -> DataFrame:
-        schema = StructType([*self.keys, StructField("row_count", LongType())])
-        return self.spark.read.schema(schema).parquet(*folders) if folders else literal_table(self.spark, [], schema)
+        return max(self._batches.finished(), default=-1)
 
 
-def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return counts.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
+def _covering(first: int, last: int) -> list[int]:
+    """The batches whose folders together count those from ``first`` to ``last``, each once."""
+    numbers = []
+    while last >= first:
+        numbers.append(last)
+        last = _first_batch_in(last) - 1
+    return numbers
 
 
 def _first_batch_in(number: int) -> int:

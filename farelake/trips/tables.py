@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from farelake.concurrency import map_concurrently
 from farelake.operators.schema import harmonize, lowercase_columns, union_all
-from farelake.sources.landing import MONTH
+from farelake.sources.landing import MONTH, ORIGIN
 from farelake.sources.revisions import REVISION
 from farelake.streaming.files import stream_files
 from farelake.trips.schema import TRIP
@@ -56,7 +58,13 @@ def read_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trips(spark: SparkSession, data_dir: str, layout: str = "trips") -> DataFrame:
     """The arriving trips of one layout in the standard schema, with their ``file_month``.
 
-    The stream declares the schema of the files that the table holds when it starts.
+    The stream declares the schema of the files that the table holds when it starts, or the standard
+    one if none has arrived yet.
     """
-    schema = read_table(spark, data_dir, layout).schema
+    try:
+        schema = read_table(spark, data_dir, layout).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = StructType([*TRIP.fields, ORIGIN[MONTH]])
     return harmonize(stream_files(spark, table_path(data_dir, layout), schema), TRIP, [MONTH])

@@ -27,7 +27,6 @@ JOBS_WITH_A_PLAN_FOR_LARGE_LOOKUPS = (
     "join_route_tariffs",
     "sort_trips_by_total",
     "stream_enrich_trips",
-    "stream_hot_zone_alerts",
     "trips_without_tariff",
     "zone_flow_rank",
 )

@@ -31,6 +31,9 @@ def test_restarts_neither_lose_nor_double_rows(spark, tmp_path, job, sql):
     def run():
         assert_matches_sql(job(spark, str(data), str(output)), str(data), sql)
 
+    for layout in USABLE_LAYOUTS:
+        (data / f"{layout}.parquet").mkdir()
+    assert job(spark, str(data), str(output)).isEmpty()
     for part in (2, 0):
         arrive(part)
         run()
