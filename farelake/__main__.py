@@ -27,7 +27,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if result_dir:
         result.write.parquet(result_dir)
     else:
-        result.show(SHOWN_ROWS, truncate=60)
+        _show(result)
+
+
+def _show(result: DataFrame) -> None:
+    """Print the first rows, sorted among themselves. Taking one more makes Spark say that the result goes on."""
+    first_rows = result.sparkSession.createDataFrame(result.take(SHOWN_ROWS + 1), result.schema)
+    first_rows.sort(result.columns).show(SHOWN_ROWS, truncate=60)
 
 
 def _parser() -> argparse.ArgumentParser:

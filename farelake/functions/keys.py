@@ -40,6 +40,11 @@ def position_hash() -> Column:
     return F.xxhash64("_metadata.file_path", "_metadata.row_index")
 
 
+def order_hash() -> Column:
+    """Like ``position_hash``, for rows that hide their file but always come in its order, as a stream's batch does."""
+    return F.xxhash64(F.monotonically_increasing_id())
+
+
 def content_hash(schema: T.StructType) -> Column:
     """A hash of all the columns in ``schema`` that also depends on which of them are null."""
     parts = []

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from farelake.functions.keys import position_hash
 from farelake.functions.times import elapsed_seconds, to_instant
 from farelake.operators.caching import fan_out
+from farelake.operators.groups import describe_groups
 from farelake.operators.joins import WEIGHED_ONE_IN, balanced_join
-from farelake.operators.ranking import exact_percentiles, rank_descending
+from farelake.operators.ranking import rank_descending
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
 from farelake.plans.sizing import fits_broadcast
@@ -107,17 +108,13 @@ def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact number of destinations and the median and 95th-percentile duration per pickup zone.
 
-    A percentile is a duration that occurred, found from counts per second, so the trips of a hub are never
-    gathered in one task. It is null for a zone where no trip has both times.
+    A percentile is a duration that occurred, or null for a zone where no trip has both times. The hubs are
+    summarised from counts per second and per destination, so their trips are never gathered in one task.
     """
     trips = with_duration(read_trips(spark, data_dir))
-    zones = trips.groupBy("pulocationid").agg(trip_count(), F.count_distinct("dolocationid").alias("destinations"))
-    durations = (
-        exact_percentiles(trips, ["pulocationid"], "trip_duration", [50, 95])
-        .groupBy(F.col("pulocationid").alias("zone"))
-        .agg(F.min("trip_duration").alias("median_seconds"), F.max("trip_duration").alias("p95_seconds"))
-    )
-    return zones.join(durations, F.col("pulocationid").eqNullSafe(F.col("zone")), "left").drop("zone")
+    percents = {"median_seconds": 50, "p95_seconds": 95}
+    zones = describe_groups(trips, "pulocationid", distinct="dolocationid", value="trip_duration", percents=percents)
+    return counting_trips(zones).withColumnRenamed("distinct_values", "destinations")
 
 
 def trip_durations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.joins import lookup_join
+from farelake.functions.keys import order_hash
+from farelake.operators.joins import choose_join, lookup_join
 from farelake.operators.reports import stack_reports
 from farelake.operators.schema import union_all
 from farelake.plans.sizing import SMALL_TABLE_BYTES
@@ -80,9 +81,10 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | No
     vendors = read_lookup(spark, data_dir, "taxi_vendors")
     zones = read_lookup(spark, data_dir, "taxi_zones")
     districts = zones.select(F.col("locationid").alias("pulocationid"), F.col("district").alias("pickup_district"))
+    join = choose_join(districts, lookup_budget(spark), order_hash())
 
     def enrich(batch: DataFrame, number: int) -> None:
-        placed = lookup_join(batch, districts, ["pulocationid"], "left", broadcast_bytes=lookup_budget(spark))
+        placed = join(batch, districts, ["pulocationid"], "left")
         stored.store(with_vendor_name(placed, vendors), number)
 
     trips = with_duration(stream_trips(spark, data_dir))

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from farelake.operators.caching import shared
 from farelake.operators.frequencies import key_counts
-from farelake.operators.joins import PIECES_PER_PARTITION
 from farelake.operators.salting import apply_salt_plan, salt_plan, without_null_keys
-from farelake.plans.sizing import fits_broadcast, shuffle_partitions
+from farelake.plans.sizing import fits_broadcast, shuffle_partitions, shuffle_pieces
 from farelake.sources.workspace import materialize, materialize_with
 
 # Every iteration runs a task and stores a file per partition, so small graphs get few.
@@ -59,8 +58,7 @@ def flow_rank(
 
 def _hubs(edges: DataFrame) -> DataFrame:
     """The nodes with too many edges for one task, and their ``salts``."""
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(edges.sparkSession)
-    return materialize(salt_plan(edges, ["node"], pieces).select("node", "salts"))
+    return materialize(salt_plan(edges, ["node"], shuffle_pieces(edges.sparkSession)).select("node", "salts"))
 
 
 def _lay_out(edges: DataFrame, hubs: DataFrame | None, partitions: int) -> DataFrame:

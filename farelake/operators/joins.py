@@ -8,7 +8,8 @@ tell in any one of them that it has no match.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,11 +24,11 @@ from farelake.operators.salting import (
     with_row_tag,
     without_null_keys,
 )
-from farelake.plans.sizing import fits_broadcast, fits_hash_tables, shuffle_partitions
+from farelake.plans.sizing import fits_broadcast, fits_hash_tables, shuffle_pieces
 from farelake.sources.workspace import materialize_with
 
-# Salts reach partitions by hash. Several small pieces per partition even out the collisions.
-PIECES_PER_PARTITION = 8
+Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
+
 # A key that can hold up a task has so many rows that this few of them weigh it within a few percent.
 WEIGHED_ONE_IN = 64
 
@@ -49,9 +50,14 @@ def lookup_join(
     The limit is ``broadcast_bytes``, by default the session's broadcast threshold.
     """
     dimension = _needed_part(fact, dimension, on, how)
+    return choose_join(dimension, broadcast_bytes, tag)(fact, dimension, on, how)
+
+
+def choose_join(dimension: DataFrame, broadcast_bytes: int | None = None, tag: Column | None = None) -> Join:
+    """The join that ``lookup_join`` takes, for callers that measure a dimension once and join it several times."""
     if fits_broadcast(dimension, broadcast_bytes):
-        return broadcast_join(fact, dimension, on, how)
-    return balanced_join(fact, dimension, on, how, tag, WEIGHED_ONE_IN)
+        return broadcast_join
+    return partial(balanced_join, tag=tag, weighed_one_in=WEIGHED_ONE_IN)
 
 
 def broadcast_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -133,7 +139,7 @@ def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: s
 
     The dimension is counted in full, so it is certain which keys can give no row. Those get no salts.
     """
-    pieces = PIECES_PER_PARTITION * shuffle_partitions(fact.sparkSession)
+    pieces = shuffle_pieces(fact.sparkSession)
     weighed = without_null_keys(fact, on).select(*on).sample(1 / one_in, seed=0)
     counts = paired_counts(weighed, without_null_keys(dimension, on), on)
     fact_rows, dimension_rows = F.col("left_rows") * float(one_in), F.col("right_rows").cast("double")

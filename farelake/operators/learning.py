@@ -9,8 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.frequencies import key_counts
-from farelake.operators.joins import balanced_join, broadcast_join
-from farelake.plans.sizing import fits_broadcast
+from farelake.operators.joins import choose_join
 from farelake.sources.workspace import materialize
 
 MAX_SQUARED_CORRELATION = 0.999999
@@ -87,7 +86,7 @@ class MajorityClassifier:
 
         See ``lookup_join`` for ``broadcast_bytes``.
         """
-        join = broadcast_join if fits_broadcast(self.cells, broadcast_bytes) else balanced_join
+        join = choose_join(self.cells, broadcast_bytes)
         labels = {f"_label_{depth}": cell for depth, cell in enumerate(_cells(list(self.features)))}
         rows = df.withColumns(self.features)
         for label, cell in labels.items():

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import ceil_div
-from farelake.functions.keys import all_of, content_hash
+from farelake.functions.keys import all_of, content_hash, order_hash
 from farelake.operators.frequencies import add_up_counts, grand_total, key_counts
 from farelake.operators.replication import repeat_for_each
 
@@ -29,7 +29,7 @@ def with_row_tag(df: DataFrame, name: str, tag: Column | None = None) -> DataFra
     """
     if tag is None:
         df = df.sortWithinPartitions(content_hash(df.schema))
-        tag = F.xxhash64(F.monotonically_increasing_id())
+        tag = order_hash()
     return df.withColumn(name, tag)
 
 

@@ -13,6 +13,10 @@ from pyspark.sql import types as T
 HASH_TABLE_BYTES = 64 << 20
 # A table that does not grow with the facts is broadcast up to this size, also where automatic broadcasts are off.
 SMALL_TABLE_BYTES = 8 << 20
+# The same for a plan with a short row per file or per million rows; this holds some millions of them.
+PLAN_BYTES = 256 << 20
+# Keys reach partitions by hash. Several small pieces per partition even out the collisions.
+PIECES_PER_PARTITION = 8
 
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
@@ -27,6 +31,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def shuffle_pieces(spark: SparkSession) -> int:
+    """Into how many pieces the work of a shuffle is cut. A key with more than one piece of it is heavy."""
+    return PIECES_PER_PARTITION * shuffle_partitions(spark)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative where broadcasting is switched off."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")

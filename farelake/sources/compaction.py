@@ -11,14 +11,12 @@ from farelake.functions.arithmetic import ceil_div, int_div
 from farelake.functions.keys import position_hash
 from farelake.operators.frequencies import add_up_counts, changed_rows, key_counts
 from farelake.operators.joins import lookup_join
+from farelake.plans.sizing import PLAN_BYTES
 from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.workspace import materialize_with
 
 DEFAULT_FILE_ROWS = 5_000_000
 
-# The plan has a short row per source file; this holds about five million.
-_PLAN_BROADCAST_BYTES = 256 << 20
-
 
 class CompactionError(RuntimeError):
     """The compacted dataset does not hold as many rows as its source."""
@@ -47,7 +45,7 @@ def compact(
         }
     )
     cuts = plan.select(F.xxhash64("path", *partition_by).alias("_file"), "_rows_before", "_piece_rows")
-    planned = lookup_join(rows, cuts, ["_file"], tag=F.col("_tag"), broadcast_bytes=_PLAN_BROADCAST_BYTES)
+    planned = lookup_join(rows, cuts, ["_file"], tag=F.col("_tag"), broadcast_bytes=PLAN_BYTES)
     piece = int_div(F.col("_rows_before") + F.col("_row"), F.col("_piece_rows"))
     task = F.pmod(F.hash(*partition_by) + piece, F.lit(tasks)).cast("int")
     cut = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 from typing import Any
@@ -17,14 +18,14 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder below the one that the cluster names in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it gets a temporary folder.
+    Only a local session may leave the setting out; it gets a folder that lasts as long as the program.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
         if not folder and context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="farelake-"))
+        context.setCheckpointDir(folder or _temporary_folder())
     return context.getCheckpointDir()
 
 
@@ -59,3 +60,9 @@ def materialize_with(df: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
     stored = materialize(df.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
+
+
+def _temporary_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="farelake-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return folder.name
