@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash, salted_key
-from farelake.operators.frequencies import hot_keys, hot_keys_by_period, key_shares
+from farelake.operators.frequencies import hot_keys, hot_keys_among_many, hot_keys_by_period, key_shares
 from farelake.operators.salting import DEFAULT_SALTS, add_salt, expand_salts, partition_loads, salt_plan
 from farelake.sources.landing import MONTH
 from farelake.trips.columns import counting_trips, trip_count
@@ -31,7 +31,7 @@ def hot_routes(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     A null zone is a value like any other. Ties go to the smaller pickup zone, then the smaller drop-off
     zone.
     """
-    return counting_trips(hot_keys(read_trips(spark, data_dir), ROUTE, top))
+    return counting_trips(hot_keys_among_many(read_trips(spark, data_dir), ROUTE, top))
 
 
 def hot_zones_by_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:

@@ -11,6 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.sources.workspace import materialize_with
+
+# Few enough that a task's counts stay in the processor's cache, and so many that a hot key stands out in its bucket.
+HASH_BUCKETS = 1 << 14
+SEARCHED_BUCKETS_PER_KEY = 8
+
 
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key with its ``row_count``."""
@@ -48,18 +54,25 @@ def hot_keys(df: DataFrame, keys: Sequence[str], top: int = 10) -> DataFrame:
     Ties go to the smaller key, nulls last. Each task forwards only its own ``top`` keys. The total
     behind the shares is a count of ``df``, which for a Parquet scan needs only the footers.
     """
-    order = _by_frequency(keys)
-    return (
-        key_counts(df, keys)
-        .orderBy(*order)
-        .limit(top)
-        .select(
-            F.row_number().over(Window.orderBy(*order)).alias("key_rank"),
-            *keys,
-            "row_count",
-            (F.col("row_count") / key_counts(df, []).scalar()).alias("share"),
-        )
-    )
+    return _with_share_of(_leaders(df, keys, top), df)
+
+
+def hot_keys_among_many(df: DataFrame, keys: Sequence[str], top: int = 10) -> DataFrame:
+    """``hot_keys`` for keys so many that their counts would take nearly as large a shuffle as the rows.
+
+    A first pass counts the rows in ``HASH_BUCKETS`` buckets of keys, and a second counts only the keys
+    of the fullest buckets. No other key can have more rows than the next bucket. If that does not
+    rule them all out, as when no key stands out, every key is counted after all.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(HASH_BUCKETS))
+    searched = SEARCHED_BUCKETS_PER_KEY * top
+    fullest = key_counts(df.select(bucket.alias("bucket")), ["bucket"]).orderBy(F.desc("row_count")).take(searched + 1)
+    if len(fullest) <= searched:
+        return hot_keys(df, keys, top)
+    candidates = df.where(bucket.isin([row.bucket for row in fullest[:searched]]))
+    beats_all_others = F.col("row_count") > fullest[searched].row_count
+    leaders, proven = materialize_with(_leaders(candidates, keys, top), F.count_if(beats_all_others))
+    return _with_share_of(leaders, df) if proven == top else hot_keys(df, keys, top)
 
 
 def hot_keys_by_period(df: DataFrame, period: str, keys: Sequence[str], top: int = 10) -> DataFrame:
@@ -106,5 +119,15 @@ def copy_histogram(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return copies.groupBy(*by, "copies").agg(F.count("*").alias("distinct_rows"))
 
 
+def _leaders(df: DataFrame, keys: Sequence[str], top: int) -> DataFrame:
+    order = _by_frequency(keys)
+    first = key_counts(df, keys).orderBy(*order).limit(top)
+    return first.select(F.row_number().over(Window.orderBy(*order)).alias("key_rank"), "*")
+
+
+def _with_share_of(counts: DataFrame, df: DataFrame) -> DataFrame:
+    return counts.withColumn("share", F.col("row_count") / key_counts(df, []).scalar())
+
+
 def _by_frequency(keys: Sequence[str]) -> list[Column]:
     return [F.desc("row_count"), *(F.asc_nulls_last(key) for key in keys)]

@@ -47,6 +47,14 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def blank_dir(tmp_path_factory) -> str:
+    """Trips that are null in every column, beside ordinary lookups."""
+    tables, blanks = awkward_tables(), [{"file_month": month, "revision": 1} for month in (7, 7, 11)]
+    tables.update((name, blanks) for name in tables if name.startswith("trips"))
+    return write_tables(tmp_path_factory.mktemp("blank"), **tables)
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""

@@ -79,6 +79,11 @@ def test_awkward_tables(compare_on, awkward_dir):
     compare_on(awkward_dir)
 
 
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_trips_of_nothing_but_nulls(compare_on, blank_dir):
+    compare_on(blank_dir)
+
+
 @pytest.mark.parametrize("name", sorted(STATEMENTS.keys() - {"ingest_monthly_files"}))
 def test_empty_tables(compare_on, empty_dir):
     compare_on(empty_dir)
