@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,14 @@ _SETTINGS_FOR_TRIALS = {
 }
 
 
+class Run(NamedTuple):
+    """What one form of a query cost."""
+
+    query: str
+    form: str
+    cost: Cost
+
+
 def technique_cost_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, scanned_vendor: int = 1
 ) -> DataFrame:
@@ -35,11 +44,15 @@ def technique_cost_comparison(
     report pays for filling the cache and the second shows the gain. The plain joins leave the hot
     vendor to adaptive execution, as that is what they are there to measure.
     """
-    session = side_session(spark, _SETTINGS_FOR_TRIALS)
-    trips = read_trips(session, data_dir)
-    by_vendor = store_by_vendor(trips, output_dir)
-    vendors = read_lookup(session, data_dir, "taxi_vendors")
-    keyed, labels = with_skew_key(by_vendor), key_labels(session)
+    with side_session(spark, _SETTINGS_FOR_TRIALS) as session:
+        trips, vendors = read_trips(session, data_dir), read_lookup(session, data_dir, "taxi_vendors")
+        runs = _run_all_forms(trips, store_by_vendor(trips, output_dir), vendors, scanned_vendor)
+    return _compare_with_first(spark, runs)
+
+
+def _run_all_forms(trips: DataFrame, by_vendor: DataFrame, vendors: DataFrame, scanned_vendor: int) -> list[Run]:
+    """Measure the forms one after another, each query's plain form first."""
+    keyed, labels = with_skew_key(by_vendor), key_labels(trips.sparkSession)
     base = report_base(by_vendor, LARGEST_VENDOR)
     forms = [
         ("vendor_scan", "flat", of_vendor(trips, scanned_vendor)),
@@ -51,11 +64,10 @@ def technique_cost_comparison(
         *((report.name, "recomputed", _comparable(report.of(base))) for report in REPORTS),
     ]
     meter = CostMeter()
-    runs = [(query, form, meter.measure(result)) for query, form, result in forms]
+    runs = [Run(query, form, meter.measure(result)) for query, form, result in forms]
     reports = {report.name: report.of for report in REPORTS}
     cached = fan_out(base, reports, lambda _, result: meter.measure(_comparable(result)))
-    runs += [(query, "cached", cost) for query, cost in cached.items()]
-    return _compare_with_first(spark, runs)
+    return runs + [Run(query, "cached", cost) for query, cost in cached.items()]
 
 
 def _comparable(report: DataFrame) -> DataFrame:
@@ -63,7 +75,7 @@ def _comparable(report: DataFrame) -> DataFrame:
     return report.withColumn("value", F.col("value").cast("float"))
 
 
-def _compare_with_first(spark: SparkSession, runs: Iterable[tuple[str, str, Cost]]) -> DataFrame:
+def _compare_with_first(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     """Tabulate the runs, each against the first run of its query."""
     plain, rows = {}, []
     for query, form, cost in runs:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,27 +62,31 @@ def end_to_end_run(
     per ``stage``, or per ``item`` of the key profile and the two reports, with the ``row_count`` of
     trips behind it and a report's ``value``.
     """
-    session = side_session(spark, _SETTINGS_FOR_COPIES)
-    trips, flat = _store_copies(session, data_dir, output_dir, copies)
-    by_vendor = store_by_vendor(flat, output_dir)
-    counted = {
-        "ingested": trips,
-        "replicated": flat,
-        "vendor_scan": of_vendor(by_vendor, scanned_vendor),
-        "vendor_join": with_vendor_name(by_vendor, read_lookup(session, data_dir, "taxi_vendors")),
-        "label_join": with_key_label(by_vendor),
-    }
-    counts = union_all(key_counts(rows, []).withColumn("stage", F.lit(stage)) for stage, rows in counted.items())
+    path = output_path(spark, output_dir, "run_summary")
+    with side_session(spark, _SETTINGS_FOR_COPIES) as session:
+        trips, flat = _store_copies(session, data_dir, output_dir, copies)
+        by_vendor = store_by_vendor(flat, output_dir)
+        stages = {
+            "ingested": trips,
+            "replicated": flat,
+            "vendor_scan": of_vendor(by_vendor, scanned_vendor),
+            "vendor_join": with_vendor_name(by_vendor, read_lookup(session, data_dir, "taxi_vendors")),
+            "label_join": with_key_label(by_vendor),
+        }
+        summary = write_dataset(_summarize(stages, by_vendor), path, mode="overwrite")
+    return read_dataset(spark, path, summary.schema)
+
+
+def _summarize(stages: Mapping[str, DataFrame], by_vendor: DataFrame) -> DataFrame:
+    """Stack the two reports, the profile of the vendor key and the row count of every stage."""
+    counts = union_all(key_counts(rows, []).withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
     hot = hot_keys(by_vendor, ["vendorid"]).select(F.col("vendorid").alias("item"), "row_count")
     reports = stack_reports(report_base(by_vendor, LARGEST_VENDOR), REPORTS)
-    summary = (
+    return (
         reports.withColumnsRenamed({"report": "stage", "code": "item"})
         .unionByName(hot.withColumn("stage", F.lit("hot_key")), allowMissingColumns=True)
         .unionByName(counts, allowMissingColumns=True)
     )
-    path = output_path(spark, output_dir, "run_summary")
-    write_dataset(summary, path, mode="overwrite")
-    return read_dataset(spark, path, summary.schema)
 
 
 def _store_copies(

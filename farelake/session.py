@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from contextlib import suppress
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, suppress
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
@@ -45,7 +45,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+@contextmanager
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[SparkSession]:
     """A session on the same cluster with the settings of ``spark``, except for ``settings``, for one special step."""
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
@@ -54,4 +55,8 @@ def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
             session.conf.set(key, value)
     for key, value in settings.items():
         session.conf.set(key, value)
-    return session
+    try:
+        yield session
+    finally:
+        # PySpark takes the session that last created a DataFrame for the active one.
+        spark.createDataFrame([], "nothing int")

@@ -1,3 +1,5 @@
+from pyspark.sql import SparkSession
+
 from farelake.session import build_session, side_session
 from tests.support.compare import settings
 
@@ -14,6 +16,12 @@ def test_a_side_session_inherits_settings_and_changes_none(spark):
     chosen = {"spark.sql.shuffle.partitions": "3", "fs.example.endpoint": "near"}
     with settings(spark, chosen):
         before = spark.conf.getAll
-        side = side_session(spark, {CODEC: "gzip"})
-        assert side.conf.getAll.items() >= {**chosen, CODEC: "gzip"}.items()
-        assert spark.conf.getAll == before
+        with side_session(spark, {CODEC: "gzip"}) as side:
+            assert side.conf.getAll.items() >= {**chosen, CODEC: "gzip"}.items()
+            assert spark.conf.getAll == before
+
+
+def test_a_side_session_does_not_stay_the_active_one(spark):
+    with side_session(spark, {}) as side:
+        side.createDataFrame([], "id int")
+    assert SparkSession.active() is spark
