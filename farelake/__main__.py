@@ -20,10 +20,10 @@ _PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, and store or show its result."""
     options = vars(_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result_dir")
+    job, result_dir, settings = options.pop("job"), options.pop("result_dir"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
-    result = job(build_session(), **options)
+    result = job(build_session(settings=settings), **options)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -46,6 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
         command.add_argument("--result-dir", help="store the result in this new folder instead of showing it")
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
+        )
         command.set_defaults(job=job)
     return parser
 
@@ -61,5 +64,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(option, type=parse, default=parameter.default, help="default: %(default)s")
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {text}")
+    return key, value
+
+
 if __name__ == "__main__":
     main()

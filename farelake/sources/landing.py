@@ -104,7 +104,8 @@ class ResumableLoad:
     """A dataset at ``path`` into which deliveries are loaded exactly once, over any number of runs.
 
     Every delivery is written to a folder of its own and entered in a ledger afterwards. Readers see
-    only entered folders, and a later run writes a half-loaded one anew.
+    only entered folders, and a later run writes a half-loaded one anew. A table of several months is
+    scanned once for each, which is cheap only if its months lie apart; else use ``land_tables`` first.
     """
 
     spark: SparkSession
