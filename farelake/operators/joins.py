@@ -84,21 +84,19 @@ def balanced_join(
     nothing but the evenness of the tasks: every row is joined, whichever keys are salted.
     """
     dimension = _needed_part(fact, dimension, on, how)
-    method = _shuffle_method(dimension, on)
     heavy_keys = _heavy_keys(fact, dimension, on, how, weighed_one_in)
     plan, splits_dimension = materialize_with(heavy_keys, F.bool_or(~F.col(_SPLIT_FACT)))
     salted_fact = _salt_fact(fact, plan, on, tag)
     if how in _FILTERING_JOINS:
         dimension = dimension.distinct()
     if not splits_dimension:
-        salted_dimension = apply_salt_plan(dimension, plan, on, _SALT)
-        return _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how).drop(_SALT, _SPLIT_FACT)
+        return _join_on_salt(salted_fact, apply_salt_plan(dimension, plan, on, _SALT), on, how).drop(_SPLIT_FACT)
 
     split_by = F.when(~_fact_is_split(), F.col(_TAG))
     salted_dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, split_by)
-    joined = _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how)
+    joined = _join_on_salt(salted_fact, salted_dimension, on, how)
     # A fact row is repeated only if its key has matches, so a copy that met none is no unmatched row.
-    return joined.where(_fact_is_split() | F.col(_TAG).isNotNull()).drop(_SALT, _TAG, _SPLIT_FACT)
+    return joined.where(_fact_is_split() | F.col(_TAG).isNotNull()).drop(_TAG, _SPLIT_FACT)
 
 
 def salted_join(
@@ -114,8 +112,7 @@ def salted_join(
     It needs no first pass, but the whole dimension grows ``salts`` times. See ``with_row_tag`` for ``tag``.
     """
     dimension = _needed_part(fact, dimension, on, how)
-    salted, expanded = add_salt(fact, _SALT, salts, tag), expand_salts(dimension, _SALT, salts)
-    return _join(salted, expanded.hint(_shuffle_method(expanded, [*on, _SALT])), [*on, _SALT], how).drop(_SALT)
+    return _join_on_salt(add_salt(fact, _SALT, salts, tag), expand_salts(dimension, _SALT, salts), on, how)
 
 
 def shuffle_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -174,9 +171,15 @@ def _fact_is_split() -> Column:
     return F.coalesce(F.col(_SPLIT_FACT), F.lit(True))
 
 
-def _shuffle_method(dimension: DataFrame, on: Sequence[str]) -> str:
-    """A hash join spares the fact its sort but cannot spill, so it is taken only where the dimension's parts fit."""
-    return "shuffle_hash" if fits_hash_tables(dimension, on) else "merge"
+def _join_on_salt(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle both salted sides by key and salt.
+
+    A hash join spares the fact its sort but cannot spill, so it is taken only if every partition of
+    the dimension fits, repeated rows included.
+    """
+    keys = [*on, _SALT]
+    method = "shuffle_hash" if fits_hash_tables(dimension, keys) else "merge"
+    return _join(fact, dimension.hint(method), keys, how).drop(_SALT)
 
 
 def _needed_part(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
