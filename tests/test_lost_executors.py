@@ -1,6 +1,7 @@
 """Results stay whole when what executors held is lost halfway through, and has to be computed again."""
 
 import multiprocessing
+import os
 from concurrent.futures import ProcessPoolExecutor
 from itertools import islice
 from pathlib import Path
@@ -14,6 +15,8 @@ from tests.support.compare import assert_same_rows
 
 
 def start_session(scratch):
+    # An inherited value would override spark.local.dir.
+    os.environ["SPARK_LOCAL_DIRS"] = scratch
     shuffling = {
         "spark.local.dir": scratch,
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
