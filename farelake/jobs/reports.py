@@ -108,8 +108,8 @@ def district_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_duration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the exact number of destinations and the median and 95th-percentile duration per pickup zone.
 
-    A percentile is a duration that occurred, or null for a zone where no trip has both times. The hubs are
-    summarised from counts per second and per destination, so their trips are never gathered in one task.
+    A percentile is a duration that occurred, or null for a zone where no trip has both times. Zones are
+    summarised from counts per second and per destination, so a hub's trips are never gathered in one task.
     """
     trips = with_duration(read_trips(spark, data_dir))
     percents = {"median_seconds": 50, "p95_seconds": 95}

@@ -1,8 +1,4 @@
-"""Exact statistics per group, for tables with a few huge groups and very many small ones.
-
-Counting values before a shuffle shrinks a huge group to little, but does nothing for a small one
-and takes several shuffles. So the two kinds are told apart first, and each gets the plan that suits it.
-"""
+"""Exact statistics per group, for groups of any size."""
 
 from __future__ import annotations
 
@@ -11,34 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.functions.arithmetic import ceil_div
-from farelake.operators.frequencies import grand_total
-from farelake.operators.joins import WEIGHED_ONE_IN, choose_join
 from farelake.operators.ranking import exact_percentiles
-from farelake.operators.sketches import sampled_key_counts
-from farelake.plans.sizing import PLAN_BYTES, shuffle_pieces
-from farelake.sources.workspace import materialize
-
-# A task holds the values of one light group at a time, which this keeps to some megabytes.
-MAX_LIGHT_ROWS = 1_000_000
-
-_GROUP = "_group_hash"
-
-
-def split_by_weight(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-    """Divide the rows between the light and the heavy groups of ``key``; no group is cut and no row lost.
-
-    A group is heavy if it has more than ``MAX_LIGHT_ROWS`` or than one piece of a shuffle. Groups are
-    weighed on a sample, which is within a few percent at that size.
-    """
-    # The hash lets the null group match itself. A collision only makes a light group count as heavy.
-    hashed = df.withColumn(_GROUP, F.xxhash64(key))
-    weights, rows = sampled_key_counts(hashed, [_GROUP], WEIGHED_ONE_IN), F.col("estimated_rows")
-    limit = F.least(grand_total(weights, rows) / shuffle_pieces(df.sparkSession), F.lit(MAX_LIGHT_ROWS))
-    heavy_groups = materialize(weights.where(rows > limit).select(_GROUP))
-    join = choose_join(heavy_groups, PLAN_BYTES)
-    light, heavy = (join(hashed, heavy_groups, [_GROUP], how).drop(_GROUP) for how in ("left_anti", "left_semi"))
-    return light, heavy
 
 
 def describe_groups(df: DataFrame, key: str, distinct: str, value: str, percents: Mapping[str, int]) -> DataFrame:
@@ -46,30 +15,9 @@ def describe_groups(df: DataFrame, key: str, distinct: str, value: str, percents
 
     ``percents`` maps the names of result columns to percents; see ``exact_percentiles``. Null is a key
     like any other, but no value. A percentile is null for a group without values.
-    """
-    light, heavy = split_by_weight(df, key)
-    heavy_groups = _describe_from_counts(heavy, key, distinct, value, percents)
-    return heavy_groups.unionByName(_describe_from_rows(light, key, distinct, value, percents))
-
-
-def _describe_from_rows(df: DataFrame, key: str, distinct: str, value: str, percents: Mapping[str, int]) -> DataFrame:
-    """``describe_groups`` in one shuffle, for light groups only."""
-    groups = (
-        df.repartition(key)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.size(F.collect_set(distinct)).alias("distinct_values"),
-            F.sort_array(F.collect_list(value)).alias("_values"),
-        )
-    )
-    count = F.size("_values").cast("long")
-    places = {name: ceil_div(count * percent, 100).cast("int") for name, percent in percents.items()}
-    return groups.withColumns({name: F.get("_values", place - 1) for name, place in places.items()}).drop("_values")
-
 
-def _describe_from_counts(df: DataFrame, key: str, distinct: str, value: str, percents: Mapping[str, int]) -> DataFrame:
-    """``describe_groups`` for groups of any size."""
+    Two narrow scans count the rows per value before any shuffle. No group is held in memory, and every step can spill.
+    """
     totals = df.groupBy(key).agg(F.count("*").alias("row_count"), F.count_distinct(distinct).alias("distinct_values"))
     percentiles = (
         exact_percentiles(df, [key], value, list(percents.values()))

@@ -2,35 +2,13 @@ import math
 import random
 from collections import defaultdict
 
-import pytest
-
-from farelake.operators import groups
-from farelake.operators.groups import describe_groups, split_by_weight
-from tests.support.compare import assert_same_rows, rows
+from farelake.operators.groups import describe_groups
+from tests.support.compare import assert_same_rows
 
 PERCENTS = {"least": 1, "median": 50, "high": 95, "greatest": 100}
 
 
-def keys_of(df):
-    return {key for (key,) in rows(df.select("key").distinct())}
-
-
-@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
-def test_only_the_hot_group_is_heavy_and_every_row_is_on_one_side(spark, hot_key):
-    df = spark.range(90_000).selectExpr(f"if(id % 3 = 0, {hot_key}, id % 5000) AS key")
-    light, heavy = split_by_weight(df, "key")
-    assert (light.count(), heavy.count()) == (60_000, 30_000)
-    assert keys_of(light).isdisjoint(keys_of(heavy))
-
-
-def test_a_group_is_heavy_beyond_a_fixed_size_however_small_its_share(spark, monkeypatch):
-    monkeypatch.setattr(groups, "MAX_LIGHT_ROWS", 1000)
-    light, heavy = split_by_weight(spark.range(1_000_000).selectExpr("id % 200 AS key"), "key")
-    assert (light.count(), heavy.count()) == (0, 1_000_000)
-
-
-@pytest.mark.parametrize("side", ["light", "heavy", "as weighed"])
-def test_both_plans_give_the_statistics_of_the_sorted_values(table, monkeypatch, side):
+def test_groups_of_every_size_get_the_statistics_of_their_sorted_values(table):
     chance = random.Random(5)
     keys = [None] * 700 + [key for key in range(1, 42) for _ in range(key)]
     records = [(key, chance.choice((None, *range(9))), chance.randrange(-(10**6), 10**6)) for key in keys]
@@ -45,6 +23,4 @@ def test_both_plans_give_the_statistics_of_the_sorted_values(table, monkeypatch,
         expected.append((key, len(group), len({target for target, _ in group} - {None}), *picked))
 
     df = table("key int, target int, value bigint", records)
-    if forced := {"light": (df, df.limit(0)), "heavy": (df.limit(0), df)}.get(side):
-        monkeypatch.setattr(groups, "split_by_weight", lambda *_: forced)
     assert_same_rows(describe_groups(df, "key", "target", "value", PERCENTS), expected)
