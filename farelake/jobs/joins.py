@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash, salted_key
-from farelake.operators.joins import balanced_join, join_sizes
-from farelake.operators.salting import DEFAULT_SALTS, add_salt, expand_salts
+from farelake.operators.joins import balanced_join, join_sizes, salted_join
+from farelake.operators.salting import DEFAULT_SALTS
 from farelake.operators.schema import union_all
-from farelake.plans.sizing import broadcast_limit
 from farelake.trips.columns import fare_total, trip_count
 from farelake.trips.lookups import look_up
 from farelake.trips.schema import ROUTE
@@ -62,14 +61,10 @@ def salted_label_join(spark: SparkSession, data_dir: str, salts: int = DEFAULT_S
     salt follows from its place in its file, so identical trips spread out and a repeated task gives the
     same salts.
 
-    The labels are two rows per salt, so they are broadcast. Where the session switches broadcasts
-    off, the trips are shuffled by key and salt instead.
+    The trips are always shuffled by key and salt, as they would have to be for labels too many to broadcast.
     """
     trips = with_skew_key(read_trips(spark, data_dir))
-    salted = add_salt(trips, "salt_val", salts, position_hash())
-    labels = expand_salts(key_labels(spark), "salt_val", salts)
-    method = "broadcast" if broadcast_limit(spark) > 0 else "shuffle_hash"
-    joined = salted.join(labels.hint(method), ["skew_key", "salt_val"])
+    joined = salted_join(trips, key_labels(spark), ["skew_key"], tag=position_hash(), salts=salts, keep_salt="salt_val")
     key = salted_key(F.col("skew_key"), F.col("salt_val"))
     return joined.select(*trips.columns, "vendor_name", "salt_val", key.alias("salted_key"))
 

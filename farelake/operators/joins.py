@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import all_of
@@ -24,14 +24,23 @@ from farelake.operators.salting import (
     with_row_tag,
     without_null_keys,
 )
-from farelake.plans.sizing import fits_broadcast, fits_hash_tables, shuffle_pieces
-from farelake.sources.workspace import materialize_with
+from farelake.plans.sizing import (
+    HASH_TABLE_BYTES,
+    fits_broadcast,
+    fits_hash_tables,
+    row_bytes,
+    shuffle_partitions,
+    shuffle_pieces,
+)
+from farelake.sources.workspace import materialize
 
 Join = Callable[[DataFrame, DataFrame, Sequence[str], str], DataFrame]
 
 # A key that can hold up a task has so many rows that this few of them weigh it within a few percent.
 WEIGHED_ONE_IN = 64
 
+# A dimension row weighs one more for each so many bytes.
+_BYTES_PER_WEIGHT = 1024
 _FILTERING_JOINS = ("left_semi", "left_anti")
 _JOIN_TYPES = ("inner", "left", *_FILTERING_JOINS)
 _SALT, _TAG, _SPLIT_FACT = "_join_salt", "_join_tag", "_split_fact"
@@ -84,19 +93,19 @@ def balanced_join(
     nothing but the evenness of the tasks: every row is joined, whichever keys are salted.
     """
     dimension = _needed_part(fact, dimension, on, how)
-    heavy_keys = _heavy_keys(fact, dimension, on, how, weighed_one_in)
-    plan, splits_dimension = materialize_with(heavy_keys, F.bool_or(~F.col(_SPLIT_FACT)))
+    plan, splits_dimension, method = _plan_salts(fact, dimension, on, how, weighed_one_in)
     salted_fact = _salt_fact(fact, plan, on, tag)
     if how in _FILTERING_JOINS:
         dimension = dimension.distinct()
     if not splits_dimension:
-        return _join_on_salt(salted_fact, apply_salt_plan(dimension, plan, on, _SALT), on, how).drop(_SPLIT_FACT)
+        salted_dimension = apply_salt_plan(dimension, plan, on, _SALT)
+        return _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how).drop(_SALT, _SPLIT_FACT)
 
     split_by = F.when(~_fact_is_split(), F.col(_TAG))
     salted_dimension = apply_salt_plan(with_row_tag(dimension, _TAG), plan, on, _SALT, split_by)
-    joined = _join_on_salt(salted_fact, salted_dimension, on, how)
+    joined = _join(salted_fact, salted_dimension.hint(method), [*on, _SALT], how)
     # A fact row is repeated only if its key has matches, so a copy that met none is no unmatched row.
-    return joined.where(_fact_is_split() | F.col(_TAG).isNotNull()).drop(_TAG, _SPLIT_FACT)
+    return joined.where(_fact_is_split() | F.col(_TAG).isNotNull()).drop(_SALT, _TAG, _SPLIT_FACT)
 
 
 def salted_join(
@@ -106,13 +115,19 @@ def salted_join(
     how: str = "inner",
     tag: Column | None = None,
     salts: int = DEFAULT_SALTS,
+    keep_salt: str | None = None,
+    method: str | None = None,
 ) -> DataFrame:
     """Shuffle join that splits every key over the same number of salts.
 
-    It needs no first pass, but the whole dimension grows ``salts`` times. See ``with_row_tag`` for ``tag``.
+    It needs no pass over the fact, but the whole dimension grows ``salts`` times. See ``with_row_tag`` for
+    ``tag``. With ``keep_salt`` the salt follows the fact's columns under that name. ``method`` is a join hint; by
+    default it is a hash join, which spares the fact its sort but cannot spill, if the dimension measures small enough.
     """
-    dimension = _needed_part(fact, dimension, on, how)
-    return _join_on_salt(add_salt(fact, _SALT, salts, tag), expand_salts(dimension, _SALT, salts), on, how)
+    salt = keep_salt or _SALT
+    keys, expanded = [*on, salt], expand_salts(_needed_part(fact, dimension, on, how), salt, salts)
+    method = method or ("shuffle_hash" if fits_hash_tables(expanded, keys) else "merge")
+    return _join(add_salt(fact, salt, salts, tag), expanded.hint(method), keys, how).drop(_SALT)
 
 
 def shuffle_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -131,31 +146,54 @@ def join_sizes(fact: DataFrame, dimension: DataFrame, on: Sequence[str]) -> Data
     )
 
 
-def _heavy_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, one_in: int) -> DataFrame:
-    """The keys that weigh more than one piece of the join; there are fewer of them than pieces.
+def _plan_salts(
+    fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, one_in: int
+) -> tuple[DataFrame, bool, str]:
+    """From one pass: the heavy keys with their salts, whether any splits the dimension, and the join method.
+
+    A heavy key weighs more than one piece of the join, so there are fewer of them than pieces. The dimension is
+    counted in full, so it is certain which keys can give no row. Those get no salts.
 
-    The dimension is counted in full, so it is certain which keys can give no row. Those get no salts.
+    A hash join spares the fact its sort but cannot spill. It is taken if the largest piece of the dimension fits
+    on top of twice the mean partition, repeated rows included.
     """
-    pieces = shuffle_pieces(fact.sparkSession)
+    salts, size, split_fact = F.col("salts"), F.col("dimension_bytes"), F.col(_SPLIT_FACT)
+    piece_bytes = F.when(split_fact, size).otherwise(size / salts)
+    partition_bytes = F.max(piece_bytes) + 2 * F.sum(piece_bytes * salts) / shuffle_partitions(fact.sparkSession)
+    figures = Observation()
+    keys = _weighed_keys(fact, dimension, on, how, one_in).observe(
+        figures, partition_bytes.alias("partition_bytes"), F.bool_or((salts > 1) & ~split_fact).alias("splits")
+    )
+    gives_rows = {"left": F.lit(True), "left_anti": size == 0}.get(how, size > 0)
+    heavy_keys = keys.where(salts > 1).select(*on, F.when(gives_rows, salts).otherwise(0).alias("salts"), split_fact)
+    plan = materialize(heavy_keys)
+    fits = (figures.get["partition_bytes"] or 0) <= HASH_TABLE_BYTES
+    return plan, bool(figures.get["splits"]), "shuffle_hash" if fits else "merge"
+
+
+def _weighed_keys(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str, one_in: int) -> DataFrame:
+    """Every key with the ``salts`` that its weight calls for, the side to split and its ``dimension_bytes``."""
     weighed = without_null_keys(fact, on).select(*on).sample(1 / one_in, seed=0)
-    counts = paired_counts(weighed, without_null_keys(dimension, on), on)
-    fact_rows, dimension_rows = F.col("left_rows") * float(one_in), F.col("right_rows").cast("double")
+    measured = without_null_keys(dimension, on).select(*on, row_bytes(dimension.schema).alias("_bytes"))
+    rows, size = F.count("_bytes"), F.sum("_bytes")
     if how in _FILTERING_JOINS:
-        dimension_rows = F.signum(dimension_rows)
-    weight = fact_rows + dimension_rows + fact_rows * dimension_rows
-    # More salts than the split side has rows would repeat the other side for nothing.
-    salts = F.ceil(F.least(weight * pieces / grand_total(counts, weight), F.greatest(fact_rows, dimension_rows)))
-    matched = F.col("right_rows") > 0
-    gives_rows = {"left": F.lit(True), "left_anti": ~matched}.get(how, matched)
-    return (
-        counts.withColumn("salts", salts)
-        .where(F.col("salts") > 1)
-        .select(
-            *on,
-            F.when(gives_rows, F.col("salts")).otherwise(0).alias("salts"),
-            (fact_rows >= dimension_rows).alias(_SPLIT_FACT),
+        rows, size = F.signum(rows), F.max("_bytes")
+    counts = (
+        weighed.unionByName(measured, allowMissingColumns=True)
+        .groupBy(*on)
+        .agg(
+            (F.count_if(F.isnull("_bytes")) * float(one_in)).alias("fact_rows"),
+            rows.cast("double").alias("dimension_rows"),
+            F.zeroifnull(size).alias("dimension_bytes"),
         )
     )
+    fact_rows, dimension_rows = F.col("fact_rows"), F.col("dimension_rows")
+    # As the weight uses every column of the counts, its total can reuse their shuffle.
+    weight = fact_rows + F.col("dimension_bytes") / _BYTES_PER_WEIGHT + (fact_rows + 1) * dimension_rows
+    share = weight * shuffle_pieces(fact.sparkSession) / grand_total(counts, weight)
+    # More salts than the split side has rows would repeat the other side for nothing.
+    salts = F.ceil(F.least(share, F.greatest(fact_rows, dimension_rows)))
+    return counts.withColumns({"salts": salts, _SPLIT_FACT: fact_rows >= dimension_rows})
 
 
 def _salt_fact(fact: DataFrame, plan: DataFrame, on: Sequence[str], tag: Column | None) -> DataFrame:
@@ -171,17 +209,6 @@ def _fact_is_split() -> Column:
     return F.coalesce(F.col(_SPLIT_FACT), F.lit(True))
 
 
-def _join_on_salt(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Shuffle both salted sides by key and salt.
-
-    A hash join spares the fact its sort but cannot spill, so it is taken only if every partition of
-    the dimension fits, repeated rows included.
-    """
-    keys = [*on, _SALT]
-    method = "shuffle_hash" if fits_hash_tables(dimension, keys) else "merge"
-    return _join(fact, dimension.hint(method), keys, how).drop(_SALT)
-
-
 def _needed_part(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Check the arguments and return the columns of the dimension that the join uses."""
     if how not in _JOIN_TYPES:

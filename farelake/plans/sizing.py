@@ -18,6 +18,8 @@ PLAN_BYTES = 256 << 20
 # Keys reach partitions by hash. Several small pieces per partition even out the collisions.
 PIECES_PER_PARTITION = 8
 
+# Spark can only guess what share of the files the selected columns take.
+_STORED_MARGIN = 4
 _FIELD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 16
 _FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType, T.NullType)
@@ -49,25 +51,37 @@ def decoded_bytes(df: DataFrame) -> int:
     Spark's own estimate starts from the size of the files, which compression can make
     hundreds of times smaller than the rows.
     """
-    return df.agg(F.sum(_row_bytes(df.schema))).first()[0] or 0
+    return df.agg(F.sum(row_bytes(df.schema))).first()[0] or 0
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
-    """Tell whether ``df`` measures at most ``limit`` bytes, by default the session's threshold."""
+    """Tell whether ``df`` measures at most ``limit`` bytes, by default the session's threshold.
+
+    A whole table whose files alone are several times that size is not read to find out.
+    """
     limit = broadcast_limit(df.sparkSession) if limit is None else limit
-    return limit > 0 and decoded_bytes(df) <= limit
+    return limit > 0 and _stored_bytes(df) <= _STORED_MARGIN * limit and decoded_bytes(df) <= limit
 
 
 def fits_hash_tables(df: DataFrame, keys: Sequence[str], limit: int = HASH_TABLE_BYTES) -> bool:
     """Tell whether every partition of ``df``, were it shuffled on ``keys``, measures at most ``limit`` bytes."""
     partition = F.pmod(F.hash(*keys), F.lit(shuffle_partitions(df.sparkSession)))
-    sizes = df.groupBy(partition).agg(F.sum(_row_bytes(df.schema)).alias("bytes"))
+    sizes = df.groupBy(partition).agg(F.sum(row_bytes(df.schema)).alias("bytes"))
     return sizes.where(F.col("bytes") > limit).isEmpty()
 
 
-def _row_bytes(schema: T.StructType) -> Column:
+def row_bytes(schema: T.StructType) -> Column:
+    """The bytes that a row of ``schema`` takes in memory."""
     size = F.lit(_ROW_OVERHEAD_BYTES + _FIELD_BYTES * len(schema)).cast("long")
     for field in schema:
         if not isinstance(field.dataType, _FIXED_WIDTH):
             size += F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
     return size
+
+
+def _stored_bytes(df: DataFrame) -> int:
+    """Spark's estimate for a selection of columns from files; 0 for any other frame, which may have far fewer rows."""
+    plan = node = df._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() == "Project":
+        node = node.child()
+    return int(str(plan.stats().sizeInBytes())) if node.nodeName() == "LogicalRelation" else 0

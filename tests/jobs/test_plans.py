@@ -5,6 +5,9 @@ import re
 import pytest
 
 from farelake.catalog import all_jobs
+from farelake.operators.replication import replicate
+from farelake.plans.costs import CostMeter
+from farelake.trips.tables import read_table
 from tests.support.compare import final_plan, plan
 
 JOBS = all_jobs()
@@ -33,7 +36,7 @@ def test_scans_are_pruned_to_the_needed_columns(spark, awkward_dir, name):
 
 @pytest.mark.parametrize(
     "name",
-    ["join_vendor_names", "skewed_label_join", "salted_label_join", "join_pickup_zones", "trips_without_tariff"],
+    ["join_vendor_names", "skewed_label_join", "join_pickup_zones", "trips_without_tariff"],
 )
 def test_a_join_to_a_small_lookup_shuffles_nothing(spark, awkward_dir, name):
     text = plan(JOBS[name](spark, awkward_dir))
@@ -47,3 +50,19 @@ def test_a_join_to_a_small_lookup_shuffles_nothing(spark, awkward_dir, name):
 )
 def test_several_figures_come_from_one_scan(spark, awkward_dir, name):
     assert final_plan(JOBS[name](spark, awkward_dir)).count("FileScan") == 1
+
+
+def test_the_salted_join_shuffles_on_its_salts_in_a_default_session(spark, sample_dir, tmp_path):
+    # Spark rightly gives a shuffle of a megabyte or two to one task, so the sample is taken ten times.
+    replicate(read_table(spark, sample_dir, "trips"), 10).repartition(10).write.parquet(str(tmp_path / "trips.parquet"))
+    joined = JOBS["salted_label_join"](spark, str(tmp_path))
+    cost = CostMeter().measure(joined)
+    assert re.search(r"hashpartitioning\(skew_key#\d+, salt_val#", plan(joined))
+    assert cost.strategy == "ShuffledHashJoin"
+    assert cost.largest_task_rows < joined.where("vendorid = 2").count() / 2
+
+
+def test_the_zone_report_scans_twice_and_gathers_no_zone(spark, awkward_dir):
+    text = final_plan(JOBS["zone_duration_report"](spark, awkward_dir))
+    assert text.count("FileScan") <= 2
+    assert "collect_" not in text

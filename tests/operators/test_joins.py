@@ -98,19 +98,24 @@ def test_a_dimension_that_only_compresses_well_is_not_broadcast(spark, tmp_path)
 
 
 def test_a_dimension_too_large_for_hash_tables_is_merged(spark, monkeypatch):
-    monkeypatch.setattr(joins, "fits_hash_tables", partial(joins.fits_hash_tables, limit=100))
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 100)
     joined = balanced_join(skewed(spark, 7), labels(spark), ["key"])
     assert "SortMergeJoin" in plan(joined)
     assert joined.count() == 48_000
 
 
 def test_the_rows_that_salting_repeats_count_toward_the_hash_tables(spark, table, monkeypatch):
-    monkeypatch.setattr(joins, "fits_hash_tables", partial(joins.fits_hash_tables, limit=1500))
+    monkeypatch.setattr(joins, "HASH_TABLE_BYTES", 1500)
     dimension = table("key bigint, label string", [(7, "x" * 1000)])
-    assert joins.fits_hash_tables(dimension, ["key"])
+    assert "ShuffledHashJoin" in plan(balanced_join(skewed(spark, 8), dimension, ["key"]))
     assert "SortMergeJoin" in plan(balanced_join(skewed(spark, 7), dimension, ["key"]))
 
 
+def test_weighing_reads_each_side_once(spark):
+    weighed = joins._weighed_keys(skewed(spark, 7), labels(spark), ["key"], "inner", 8)
+    assert "ReusedExchange" in final_plan(weighed)
+
+
 @pytest.mark.usefixtures("fixed_partitions")
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_salting_relieves_the_task_of_a_hot_key(spark, hot_key):
