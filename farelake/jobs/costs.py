@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.keys import position_hash
-from farelake.operators.caching import fan_out
+from farelake.operators.caching import shared
 from farelake.operators.joins import salted_join, shuffle_join
-from farelake.plans.costs import COST_SCHEMA, CostMeter
+from farelake.plans.costs import COST_SCHEMA, Cost, CostMeter
 from farelake.session import side_session
 from farelake.sources.literals import literal_table
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, of_vendor, report_base
@@ -39,10 +39,11 @@ def technique_cost_comparison(
 ) -> DataFrame:
     """Run the plain and the tuned form of a scan, two joins and two reports, and compare what they cost.
 
-    One row per ``query`` and ``form`` with its time, bytes read, shuffle, spill and task balance (see
+    One row per ``query`` and ``form`` with its time, bytes opened, shuffle, spill and task balance (see
     ``Cost``). ``speedup`` and ``same_result`` compare it with the query's plain form. The first cached
     report pays for filling the cache and the second shows the gain. The plain joins leave the hot
-    vendor to adaptive execution, as that is what they are there to measure.
+    vendor to adaptive execution, as that is what they are there to measure. Both label joins
+    sort and merge, so the salts are their only difference.
     """
     with side_session(spark, _SETTINGS_FOR_TRIALS) as session:
         trips, vendors = read_trips(session, data_dir), read_lookup(session, data_dir, "taxi_vendors")
@@ -60,14 +61,16 @@ def _run_all_forms(trips: DataFrame, by_vendor: DataFrame, vendors: DataFrame, s
         ("vendor_join", "shuffled", shuffle_join(by_vendor, vendors, ["vendorid"])),
         ("vendor_join", "broadcast", with_vendor_name(by_vendor, vendors)),
         ("label_join", "unsalted", shuffle_join(keyed, labels, ["skew_key"])),
-        ("label_join", "salted", salted_join(keyed, labels, ["skew_key"], tag=position_hash())),
-        *((report.name, "recomputed", _comparable(report.of(base))) for report in REPORTS),
+        ("label_join", "salted", salted_join(keyed, labels, ["skew_key"], tag=position_hash(), method="merge")),
     ]
     meter = CostMeter()
-    runs = [Run(query, form, meter.measure(result)) for query, form, result in forms]
-    reports = {report.name: report.of for report in REPORTS}
-    cached = fan_out(base, reports, lambda _, result: meter.measure(_comparable(result)))
-    return runs + [Run(query, "cached", cost) for query, cost in cached.items()]
+
+    def run_reports(form: str, rows: DataFrame) -> list[Run]:
+        return [Run(report.name, form, meter.measure(_comparable(report.of(rows)), work=rows)) for report in REPORTS]
+
+    runs = [Run(query, form, meter.measure(result)) for query, form, result in forms] + run_reports("recomputed", base)
+    with shared(base) as cached:
+        return runs + run_reports("cached", cached)
 
 
 def _comparable(report: DataFrame) -> DataFrame:

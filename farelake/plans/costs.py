@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelake.operators.checksums import merged_checksum, task_checksums
+from farelake.operators.frequencies import key_counts
 
 # Spark's names for the plan metrics that are reported.
 _METRICS = {
     "numFiles": "files_read",
-    "filesSize": "bytes_read",
+    "filesSize": "bytes_opened",
     "shuffleBytesWritten": "shuffle_bytes",
     "spillSize": "spill_bytes",
 }
@@ -24,15 +25,15 @@ _METRICS = {
 class Cost(NamedTuple):
     """What one run took and gave.
 
-    ``strategy`` names the joins and cache scans of the plan that ran. ``bytes_read`` is the size of the
-    files opened. ``tasks`` counts the tasks of the last stage that gave rows. ``checksum`` is equal for
-    equal results, in any row order.
+    ``strategy`` names the joins and cache scans of the plan that ran. ``bytes_opened`` is the whole size of the
+    files opened, whichever columns are read. ``tasks`` and ``largest_task_rows`` describe the tasks with rows in
+    the stage that does the work. ``checksum`` is equal for equal results, in any row order.
     """
 
     strategy: str
     seconds: float
     files_read: int
-    bytes_read: int
+    bytes_opened: int
     shuffle_bytes: int
     spill_bytes: int
     tasks: int
@@ -54,20 +55,24 @@ class CostMeter:
     def __init__(self) -> None:
         self._charged: dict[int, int] = {}
 
-    def measure(self, df: DataFrame) -> Cost:
-        """Compute every row and column of ``df``. Measuring itself shuffles one short row per task."""
-        summary = task_checksums(df).agg(
-            F.count("*").alias("tasks"),
-            F.max("row_count").alias("largest_task_rows"),
-            F.sum("row_count").alias("result_rows"),
-            merged_checksum(F.col("checksum")),
-        )
+    def measure(self, df: DataFrame, work: DataFrame | None = None) -> Cost:
+        """Compute every row and column of ``df``. Measuring itself shuffles one short row per task.
+
+        The work is that of the last stage. For an aggregate it lies before that, so name its input as ``work``;
+        the tasks of that are counted afterwards, outside the time and the charges.
+        """
+        balance = F.count("*").alias("tasks"), F.max("row_count").alias("largest_task_rows")
+        result = F.sum("row_count").alias("result_rows"), merged_checksum(F.col("checksum"))
+        summary = task_checksums(df).agg(*balance, *result)
         started = time.perf_counter()
         (outcome,) = summary.collect()
         seconds = time.perf_counter() - started
-        figures = {name: value or 0 for name, value in outcome.asDict().items()}
         nodes = list(_nodes(summary._jdf.queryExecution().executedPlan()))
-        return Cost(_strategy(nodes), seconds, **self._new_charges(nodes), **figures)
+        figures = outcome.asDict() | self._new_charges(nodes)
+        if work is not None:
+            loads = key_counts(work.select(F.spark_partition_id().alias("task")), ["task"])
+            figures |= loads.agg(*balance).first().asDict()
+        return Cost(_strategy(nodes), seconds, **{name: value or 0 for name, value in figures.items()})
 
     def _new_charges(self, nodes: Iterable[JavaObject]) -> dict[str, int]:
         charges = dict.fromkeys(_METRICS.values(), 0)

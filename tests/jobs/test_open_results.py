@@ -116,7 +116,7 @@ def test_duration_quantiles_are_at_their_places(spark, data_dir):
 def test_every_technique_shows_its_effect_and_keeps_the_result(spark, sample_dir):
     runs = {(row.query, row.form): row for row in costs.technique_cost_comparison(spark, sample_dir).collect()}
     for name, plain, tuned, saved in (
-        ("vendor_scan", "flat", "pruned", "bytes_read"),
+        ("vendor_scan", "flat", "pruned", "bytes_opened"),
         ("vendor_join", "shuffled", "broadcast", "shuffle_bytes"),
         ("label_join", "unsalted", "salted", "largest_task_rows"),
     ):
@@ -124,9 +124,13 @@ def test_every_technique_shows_its_effect_and_keeps_the_result(spark, sample_dir
         assert runs[name, tuned].checksum == runs[name, plain].checksum
     assert all(run.same_result for run in runs.values())
     assert runs["vendor_join", "shuffled"].strategy == "SortMergeJoin"
+    assert runs["label_join", "unsalted"].strategy == runs["label_join", "salted"].strategy
+    ((reported_trips,),) = rows(query(sample_dir, "SELECT count(*) FROM trips WHERE VendorID = 2"))
+    for run in (run for (_, form), run in runs.items() if form in ("recomputed", "cached")):
+        assert run.tasks * run.largest_task_rows >= reported_trips >= run.largest_task_rows > run.result_rows
     assert runs["vendor_join", "broadcast"].strategy == "BroadcastHashJoin"
     assert runs["distance_by_rate", "cached"].strategy == "InMemoryTableScan"
-    assert runs["distance_by_rate", "cached"].bytes_read == 0 < runs["distance_by_rate", "recomputed"].bytes_read
+    assert runs["distance_by_rate", "cached"].bytes_opened == 0 < runs["distance_by_rate", "recomputed"].bytes_opened
     assert runs["distance_by_rate", "cached"].result_rows == runs["distance_by_rate", "recomputed"].result_rows
 
 

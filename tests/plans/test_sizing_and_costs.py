@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from farelake.plans import sizing
 from farelake.plans.costs import CostMeter
 from farelake.plans.sizing import broadcast_limit, decoded_bytes, fits_broadcast, fits_hash_tables, shuffle_partitions
 from tests.support.compare import settings
@@ -25,6 +26,14 @@ def test_text_is_measured_by_its_bytes(table):
     assert fits_broadcast(short, 1000) and not fits_broadcast(long, 1000)
 
 
+def test_large_files_rule_out_a_broadcast_unread_unless_a_filter_may_shrink_them(spark, tmp_path, monkeypatch):
+    spark.range(10_000).selectExpr("id", "xxhash64(id) AS noise").write.parquet(str(tmp_path / "large"))
+    large = spark.read.parquet(str(tmp_path / "large"))
+    assert fits_broadcast(large.where("id < 5"), 1000)
+    monkeypatch.setattr(sizing, "decoded_bytes", lambda _: pytest.fail("the table was read"))
+    assert not fits_broadcast(large.select("noise"), 1000)
+
+
 def test_nothing_fits_where_broadcasting_is_off(spark):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         assert not fits_broadcast(spark.range(0))
@@ -42,7 +51,7 @@ def test_the_meter_sees_files_shuffles_and_task_balance(spark, tmp_path):
     spark.range(30_000, numPartitions=3).write.parquet(str(folder))
     numbers, meter = spark.read.parquet(str(folder)), CostMeter()
     scan, shuffled = meter.measure(numbers), meter.measure(numbers.repartition(2, F.lit(1)))
-    assert (scan.files_read, scan.bytes_read) == (3, sum(file.stat().st_size for file in folder.glob("*.parquet")))
+    assert (scan.files_read, scan.bytes_opened) == (3, sum(file.stat().st_size for file in folder.glob("*.parquet")))
     assert scan.shuffle_bytes < 1000 < 30_000 < shuffled.shuffle_bytes
     assert (shuffled.tasks, shuffled.largest_task_rows, shuffled.result_rows) == (1, 30_000, 30_000)
     assert scan.checksum == shuffled.checksum != meter.measure(numbers.selectExpr("id + 1 AS id")).checksum
