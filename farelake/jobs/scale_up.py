@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import BYTES_PER_GIB
@@ -25,9 +25,10 @@ from farelake.trips.vendors import with_key_label, with_vendor_name
 
 log = logging.getLogger(__name__)
 
-# Copies compress to about a byte per row, so with the usual sizes one task would get over a hundred
-# million rows, and in the rewrite by vendor sort them all on disk.
+# An original turns into many rows, and copies compress to about a byte per row. With the usual sizes of splits
+# and shuffle partitions, one task would get over a hundred million rows.
 _SETTINGS_FOR_COPIES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
     "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.files.openCostInBytes": "16k",
     "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
@@ -39,14 +40,19 @@ def build_replicated_dataset(
 ) -> DataFrame:
     """Ingest every usable layout and store each trip ``copies`` times in one flat dataset.
 
-    Returns per vendor the rows before copying, and the rows and fares stored.
+    Stores ``replicated_trips`` and the ``replication_summary`` that it returns: per vendor the rows before
+    copying, and the rows and fares stored. No trip is shuffled.
     """
-    trips, stored = _store_copies(spark, data_dir, output_dir, copies)
-    before = trips.groupBy(F.col("vendorid").alias("vendor")).agg(F.count("*").alias("original_rows"))
-    after = stored.groupBy("vendorid").agg(F.count("*").alias("stored_rows"), fare_total())
-    return before.join(after, F.col("vendor").eqNullSafe(F.col("vendorid")), "left").select(
-        F.col("vendor").alias("vendorid"), "original_rows", "stored_rows", "fare_total"
-    )
+    path = output_path(spark, output_dir, "replication_summary")
+    with side_session(spark, _SETTINGS_FOR_COPIES) as session:
+        trips, stored = _store_copies(session, data_dir, output_dir, copies)
+        before = trips.groupBy(F.col("vendorid").alias("vendor")).agg(F.count("*").alias("original_rows"))
+        after = stored.groupBy("vendorid").agg(F.count("*").alias("stored_rows"), fare_total())
+        compared = before.join(after, F.col("vendor").eqNullSafe(F.col("vendorid")), "left").select(
+            F.col("vendor").alias("vendorid"), "original_rows", "stored_rows", "fare_total"
+        )
+        summary = write_dataset(compared, path, mode="overwrite")
+    return read_dataset(spark, path, summary.schema)
 
 
 def end_to_end_run(
@@ -94,9 +100,9 @@ def _store_copies(
 ) -> tuple[DataFrame, DataFrame]:
     """Store ``replicated_trips``, and return the ingested trips and their stored copies."""
     trips = ingest(spark, [table_path(data_dir, name) for name in ALL_LAYOUTS], TRIP, skip_unusable=True).rows
-    row_count = trips.count()
     path = output_path(spark, output_dir, "replicated_trips")
-    stored = write_dataset(replicate(trips, copies, row_count), path, mode="overwrite")
+    before, after, count = Observation(), Observation(), F.count(F.lit(1)).alias("rows")
+    stored = write_dataset(replicate(trips.observe(before, count), copies).observe(after, count), path, (), "overwrite")
     size = dataset_bytes(spark, path) / BYTES_PER_GIB
-    log.info("copied %d trips into %d rows and %.3f GiB at %s", row_count, stored.count(), size, path)
+    log.info("copied %d trips into %d rows and %.3f GiB at %s", before.get["rows"], after.get["rows"], size, path)
     return trips, stored
