@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from textwrap import wrap
 from urllib.parse import quote, unquote
 
 from pyspark.sql import SparkSession
 
 from farelake.sources import storage
 
+_DIGITS, _DIGITS_PER_FOLDER = 10, 2
+
 
 @dataclass(frozen=True)
 class Ledger:
@@ -22,9 +25,12 @@ class Ledger:
     spark: SparkSession
     folder: str
 
+    def __post_init__(self) -> None:
+        storage.require_literal(self.folder)
+
     def entries(self) -> set[tuple[str, ...]]:
         """All recorded entries, their parts as text."""
-        names = (path.rpartition("/")[2] for path in storage.find(self.spark, f"{self.folder}/*"))
+        names = storage.names_in(self.spark, self.folder)
         return {tuple(unquote(part) for part in name.split(",")) for name in names}
 
     def record(self, *parts: object) -> None:
@@ -37,3 +43,32 @@ class Ledger:
         if (name,) not in self.entries():
             step()
             self.record(name)
+
+
+@dataclass(frozen=True)
+class HighWaterMark:
+    """The highest number recorded in ``folder``, such as that of a stream's last finished batch.
+
+    Markers lie in a tree of folders by their digits, so the highest is found by five short listings
+    however many there are.
+    """
+
+    spark: SparkSession
+    folder: str
+
+    def record(self, number: int) -> None:
+        """Add a number; adding it twice is harmless."""
+        storage.touch(self.spark, "/".join([self.folder, *wrap(f"{number:0{_DIGITS}d}", _DIGITS_PER_FOLDER)]))
+
+    def highest(self) -> int:
+        """The highest number, or -1 if there is none."""
+        return self._highest_below(self.folder, "")
+
+    def _highest_below(self, folder: str, digits: str) -> int:
+        if len(digits) == _DIGITS:
+            return int(digits)
+        # A stop between making a folder and its first marker leaves the folder empty.
+        for name in filter(str.isdigit, reversed(storage.names_in(self.spark, folder))):
+            if (number := self._highest_below(f"{folder}/{name}", digits + name)) >= 0:
+                return number
+        return -1

@@ -11,6 +11,20 @@ from urllib.parse import quote, unquote
 from pyspark.sql import SparkSession
 
 _NULL_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_PATTERN_CHARACTERS = "*?[]{}\\"
+
+
+def require_literal(location: str) -> None:
+    """Raise ``ValueError`` for a path that Spark would write to as it stands, but read back as a pattern."""
+    if any(character in location for character in _PATTERN_CHARACTERS):
+        raise ValueError(f"{location} could not be read back, as Spark takes {_PATTERN_CHARACTERS} for a pattern")
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    entries = file_system.listStatus(path) if file_system.exists(path) else ()
+    return sorted(status.getPath().getName() for status in entries)
 
 
 def find(spark: SparkSession, pattern: str) -> list[str]:
@@ -43,6 +57,12 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.createNewFile(path)
 
 
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself made in this run, with all that it holds."""
+    file_system, path = _locate(spark, folder)
+    file_system.delete(path, True)
+
+
 def folder_name(key: str, value: str) -> str:
     """A ``key=value`` folder name from which Spark reads ``value`` back, whatever characters it has."""
     escaped = "".join(quote(letter, safe="") if letter.isascii() else letter for letter in value)
