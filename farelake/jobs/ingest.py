@@ -16,7 +16,7 @@ from farelake.sources.landing import (
     ResumableLoad,
     absent_months,
     deliveries_in_tables,
-    land_tables,
+    land_readable,
     load_report,
 )
 from farelake.sources.quarantine import REASON, load_or_quarantine
@@ -34,9 +34,9 @@ def ingest_monthly_files(spark: SparkSession, data_dir: str, output_dir: str | N
     """Load a year of monthly files into one table of standard trips, skipping months that cannot be loaded.
 
     The tables are first split into their monthly files under ``landing``. Absent, unreadable and
-    incomplete months and the combined row count are logged. It is an error if no file loads.
+    incomplete tables and months and the combined row count are logged. It is an error if no file loads.
     """
-    deliveries = _monthly_files(spark, data_dir, output_dir)
+    deliveries, _ = _monthly_files(spark, data_dir, output_dir)
     for month in absent_months(deliveries):
         log.warning("skipped month %d: no file was delivered", month)
     trips = ingest(spark, [delivery.path for delivery in deliveries], TRIP, skip_unusable=True).rows
@@ -49,8 +49,10 @@ def ingest_load_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     One row per monthly file of each ``source_table``, and one for each month of the year that no source
     delivered. A file is skipped whole if it lacks a required column; ``missing_columns`` then names them.
+    A table that cannot be read at all is skipped under a null month, and the reason is logged.
     """
-    return load_report(spark, _monthly_files(spark, data_dir, output_dir), TRIP)
+    deliveries, unreadable = _monthly_files(spark, data_dir, output_dir)
+    return load_report(spark, deliveries, TRIP, unreadable)
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -87,7 +89,7 @@ def resume_interrupted_ingest(
     )
 
 
-def _monthly_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> list[Delivery]:
-    """Split the tables of all layouts into their monthly files under ``landing``."""
-    tables = read_tables(spark, data_dir, ALL_LAYOUTS)
-    return land_tables(spark, tables, output_path(spark, output_dir, "landing"), mode="overwrite")
+def _monthly_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> tuple[list[Delivery], list[str]]:
+    """Split the readable tables of all layouts into their monthly files under ``landing``; see ``land_readable``."""
+    paths = {name: table_path(data_dir, name) for name in ALL_LAYOUTS}
+    return land_readable(spark, paths, output_path(spark, output_dir, "landing"), TRIP, mode="overwrite")

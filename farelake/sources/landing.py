@@ -29,6 +29,8 @@ MONTH = "file_month"
 ORIGIN = StructType([StructField(SOURCE, StringType()), StructField(MONTH, IntegerType())])
 EXPECTED_MONTHS = range(1, 13)
 
+_LOADED = "_loaded"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -54,6 +56,24 @@ def land_tables(
     return [delivery for delivery in find_deliveries(spark, landing) if delivery.source in tables]
 
 
+def land_readable(
+    spark: SparkSession, paths: Mapping[str, str], landing: str, target: TargetSchema, mode: str = "error"
+) -> tuple[list[Delivery], list[str]]:
+    """``land_tables`` for the sources at ``paths`` that can be read; the others are logged with their reason.
+
+    Returns the deliveries, and the names of the sources that are there but cannot be read.
+    """
+    tables, unreadable = {}, []
+    for name, check in zip(paths, check_files(spark, paths.values(), target)):
+        if check.schema is not None:
+            tables[name] = spark.read.schema(check.schema).parquet(check.path)
+            continue
+        log.warning("skipped %s: %s", check.path, check.problem)
+        if check.fault != "absent":
+            unreadable.append(name)
+    return land_tables(spark, tables, landing, mode), unreadable
+
+
 def find_deliveries(spark: SparkSession, landing: str) -> list[Delivery]:
     """The deliveries in a landing folder, by month and source."""
     deliveries = []
@@ -77,14 +97,18 @@ def absent_months(deliveries: Iterable[Delivery]) -> list[int]:
     return sorted(set(EXPECTED_MONTHS).difference(delivery.month for delivery in deliveries))
 
 
-def load_report(spark: SparkSession, deliveries: Sequence[Delivery], target: TargetSchema) -> DataFrame:
+def load_report(
+    spark: SparkSession, deliveries: Sequence[Delivery], target: TargetSchema, unreadable_sources: Sequence[str] = ()
+) -> DataFrame:
     """One row per delivery and per absent month: its ``status``, ``missing_columns`` and row counts.
 
     ``status`` is ``loaded``, ``skipped`` or ``absent``. ``file_rows`` counts the rows delivered, 0 if
-    they are unreadable, and ``loaded_rows`` those that an ingest takes.
+    they are unreadable, and ``loaded_rows`` those that an ingest takes. Each of ``unreadable_sources``
+    is ``skipped`` under a null month, as nothing tells which months it held.
     """
     checks = check_files(spark, (delivery.path for delivery in deliveries), target)
     verdicts = [(month, "none", "absent", None) for month in absent_months(deliveries)]
+    verdicts += [(None, source, "skipped", None) for source in unreadable_sources]
     for delivery, check in zip(deliveries, checks):
         status = "skipped" if check.problem else "loaded"
         verdicts.append((delivery.month, delivery.source, status, ",".join(check.missing_columns) or None))
@@ -113,21 +137,30 @@ class ResumableLoad:
     target: TargetSchema
 
     def load(self, deliveries: Iterable[Delivery]) -> list[Delivery]:
-        """Store the deliveries that the ledger lacks, and return them.
+        """``attempt`` the deliveries, and return those that were loaded now."""
+        return [delivery for delivery, status in self.attempt(deliveries).items() if status == "loaded"]
+
+    def attempt(self, deliveries: Iterable[Delivery]) -> dict[Delivery, str]:
+        """Store the deliveries that the ledger lacks. Each is then ``loaded``, ``kept`` from before, or has a fault.
 
-        Unusable ones are logged and stay out of the ledger, so they load once they are repaired.
+        Faulty ones (see ``FileCheck``) are logged and stay out of the ledger, so they load once they are repaired.
         """
-        done = self._ledger.entries()
-        pending = [delivery for delivery in deliveries if _entry(delivery) not in done]
+        done, statuses = self._ledger.entries(), dict.fromkeys(deliveries, "kept")
+        pending = [delivery for delivery in statuses if _entry(delivery) not in done]
         schemas = {}
         for delivery, check in zip(pending, check_files(self.spark, (each.path for each in pending), self.target)):
-            if check.problem:
+            statuses[delivery] = check.fault or "loaded"
+            if check.fault:
                 log.warning("skipped %s: %s", check.path, check.problem)
             else:
                 schemas[delivery] = check.schema
         map_concurrently(self.spark, lambda delivery: self._store(delivery, schemas[delivery]), schemas)
         log.info("loaded %d new deliveries into %s", len(schemas), self.path)
-        return list(schemas)
+        return statuses
+
+    def has_loaded(self) -> bool:
+        """Tell whether any delivery has been loaded to ``path``."""
+        return storage.exists(self.spark, f"{self.path}/{_LOADED}")
 
     def read(self) -> DataFrame:
         """The rows of all fully loaded deliveries, with ``source_table`` and ``file_month``."""
@@ -137,7 +170,7 @@ class ResumableLoad:
 
     @property
     def _ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/_loaded")
+        return Ledger(self.spark, f"{self.path}/{_LOADED}")
 
     def _store(self, delivery: Delivery, schema: StructType) -> None:
         rows = self.spark.read.schema(schema).parquet(delivery.path)

@@ -1,6 +1,15 @@
 """The standard schema of a trip. A trip has no key, and every column can be null."""
 
-from pyspark.sql.types import DoubleType, LongType, StringType, StructType, TimestampNTZType
+from pyspark.sql.types import (
+    DataType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from farelake.operators.schema import TargetSchema
 
@@ -34,3 +43,27 @@ TRIP = TargetSchema(
 )
 
 MEASURES = tuple(field.name for field in TRIP.fields if field.dataType == DoubleType())
+
+# The names that senders do not write in lower case.
+_SPELLINGS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID")
+
+
+def _delivered(**types: DataType) -> StructType:
+    """The trip columns as senders spell them, in the standard types except for ``types``, and ``file_month``."""
+    spellings = {name.lower(): name for name in (*_SPELLINGS, *types)}
+    columns = {spellings.get(field.name, field.name): field.dataType for field in TRIP.fields}
+    return StructType([StructField(*column) for column in {**columns, **types, "file_month": IntegerType()}.items()])
+
+
+# The files of each usable layout. All declare the optional fee, which is null for a file without it.
+LAYOUT_SCHEMAS = {
+    "trips": _delivered(
+        VendorID=IntegerType(),
+        passenger_count=LongType(),
+        PULocationID=IntegerType(),
+        DOLocationID=IntegerType(),
+        Airport_fee=DoubleType(),
+    ),
+    "trips_wide": _delivered(RatecodeID=DoubleType()),
+    "trips_legacy": _delivered(VendorID=StringType(), tpep_pickup_datetime=StringType(), RatecodeID=DoubleType()),
+}

@@ -4,19 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelake.concurrency import map_concurrently
 from farelake.operators.schema import harmonize, lowercase_columns, union_all
-from farelake.sources.landing import MONTH, ORIGIN
+from farelake.sources.datasets import read_merged
+from farelake.sources.landing import MONTH, ORIGIN, ResumableLoad
 from farelake.sources.revisions import REVISION
 from farelake.streaming.files import stream_files
-from farelake.trips.schema import TRIP
+from farelake.trips.schema import LAYOUT_SCHEMAS, TRIP
 
 # The layouts in which trips have been delivered. The last lacks required columns.
-USABLE_LAYOUTS = ("trips", "trips_wide", "trips_legacy")
+USABLE_LAYOUTS = tuple(LAYOUT_SCHEMAS)
 ALL_LAYOUTS = (*USABLE_LAYOUTS, "trips_incomplete")
 
 
@@ -26,8 +26,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as delivered."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """A table as delivered, with every column that any of its files has. Executors read all footers for that."""
+    return read_merged(spark, table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -58,13 +58,10 @@ def read_resent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_trips(spark: SparkSession, data_dir: str, layout: str = "trips") -> DataFrame:
     """The arriving trips of one layout in the standard schema, with their ``file_month``.
 
-    The stream declares the schema of the files that the table holds when it starts, or the standard
-    one if none has arrived yet.
+    The schema is declared, so it is the same at every restart whichever files have arrived: that of
+    ``LAYOUT_SCHEMAS``, or the standard one for a table that ``import_monthly_files`` has filled.
     """
-    try:
-        schema = read_table(spark, data_dir, layout).schema
-    except AnalysisException as error:
-        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-            raise
-        schema = StructType([*TRIP.fields, ORIGIN[MONTH]])
-    return harmonize(stream_files(spark, table_path(data_dir, layout), schema), TRIP, [MONTH])
+    path = table_path(data_dir, layout)
+    is_imported = ResumableLoad(spark, path, TRIP).has_loaded()
+    schema = StructType([*TRIP.fields, *ORIGIN]) if is_imported else LAYOUT_SCHEMAS[layout]
+    return harmonize(stream_files(spark, path, schema), TRIP, [MONTH])
