@@ -5,7 +5,7 @@ Both work on counts per distinct value, so any number of ties costs one row.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +21,7 @@ from farelake.sources.workspace import materialize
 
 BLOCK_BITS = 16
 
-_TAG = "_rank_tag"
+_TAG, _RANK, _BAND = "_rank_tag", "_rank", "_rank_band"
 
 
 def rank_descending(
@@ -34,19 +34,29 @@ def rank_descending(
     over the places they share by a row tag (see ``with_row_tag``), which keeps the partitions even.
     The ranks of the distinct values reach the rows by ``lookup_join``, within ``broadcast_bytes``.
     """
-    ranks, ranked_rows, null_rows = _value_ranks(df, value, name)
-    ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", F.col(_TAG), broadcast_bytes)
-    rank, ties = F.coalesce(name, F.lit(ranked_rows + 1)), F.coalesce("_ties", F.lit(null_rows))
     partitions = shuffle_partitions(df.sparkSession)
-    partition = int_div((rank - 1 + F.pmod(_TAG, ties)) * partitions, ranked_rows + null_rows)
     return (
-        ranked.select(rank.alias(name), *df.columns, partition.cast("int").alias("_partition"))
-        .repartitionById(partitions, "_partition")
-        .drop("_partition")
+        _with_rank_and_band(df, value, partitions, tag, broadcast_bytes)
+        .repartitionById(partitions, _BAND)
+        .select(F.col(_RANK).alias(name), *df.columns)
         .sortWithinPartitions(name)
     )
 
 
+def with_band(
+    df: DataFrame, value: str, bands: int, name: str, tag: Column | None = None, broadcast_bytes: int | None = None
+) -> DataFrame:
+    """Add the number of the band that each row is in, of about equal ``bands`` in the order of ``rank_descending``."""
+    return _with_rank_and_band(df, value, bands, tag, broadcast_bytes).drop(_RANK).withColumnRenamed(_BAND, name)
+
+
+def with_running_total(df: DataFrame, order: Sequence[Column | str], weight: Column, name: str) -> DataFrame:
+    """Add the sum of the integer ``weight`` over all rows up to each in ``order``, which must have no ties."""
+    # Range boundaries are sampled, so the ranges are stored before they are read twice.
+    ranges = materialize(df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    return _total_through(ranges, _range_totals(ranges, weight), order, weight, name)
+
+
 def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
     """Percentiles of the integer column ``value``: one row per group and ``pct``, with ``row_count``.
 
@@ -87,17 +97,37 @@ def exact_percentiles(df: DataFrame, by: Sequence[str], value: str, percents: Se
     )
 
 
-def _value_ranks(df: DataFrame, value: str, name: str) -> tuple[DataFrame, int, int]:
+def _with_rank_and_band(
+    df: DataFrame, value: str, bands: int, tag: Column | None, broadcast_bytes: int | None
+) -> DataFrame:
+    ranks, ranked_rows, null_rows = _value_ranks(df, value)
+    ranked = lookup_join(with_row_tag(df, _TAG, tag), ranks, [value], "left", F.col(_TAG), broadcast_bytes)
+    rank, ties = F.coalesce(_RANK, F.lit(ranked_rows + 1)), F.coalesce("_ties", F.lit(null_rows))
+    band = int_div((rank - 1 + F.pmod(_TAG, ties)) * bands, ranked_rows + null_rows)
+    return ranked.select(*df.columns, rank.alias(_RANK), band.cast("int").alias(_BAND))
+
+
+def _value_ranks(df: DataFrame, value: str) -> tuple[DataFrame, int, int]:
     """The rank and ties of every distinct non-null value, and the numbers of rows with and without a value."""
-    # Range boundaries are sampled, so the ranges are stored before they are read twice.
-    in_ranges = key_counts(df, [value]).repartitionByRange(F.desc(value))
+    in_ranges, rows = key_counts(df, [value]).repartitionByRange(F.desc(value)), F.col("row_count")
     counts = materialize(in_ranges.withColumn("_range", F.when(F.col(value).isNotNull(), F.spark_partition_id())))
-    # One row per shuffle partition.
-    sizes = dict(counts.groupBy("_range").agg(F.sum("row_count")).collect())
+    sizes = _range_totals(counts, rows)
     null_rows = sizes.pop(None, 0)
-    starts = [0, *accumulate(sizes[index] for index in sorted(sizes))]
-    offsets = literal_table(df.sparkSession, zip(sorted(sizes), starts), "_range int, _before bigint")
-    through = F.sum("row_count").over(Window.partitionBy("_range").orderBy(F.desc(value)))
-    rank = F.col("_before") + through - F.col("row_count") + 1
-    placed = counts.join(F.broadcast(offsets), "_range")
-    return placed.select(value, rank.alias(name), F.col("row_count").alias("_ties")), starts[-1], null_rows
+    placed = _total_through(counts, sizes, [F.desc(value)], rows, "_through")
+    ranks = placed.select(value, (F.col("_through") - rows + 1).alias(_RANK), rows.alias("_ties"))
+    return ranks, sum(sizes.values()), null_rows
+
+
+def _range_totals(ranges: DataFrame, weight: Column) -> dict[int | None, int]:
+    """One entry per shuffle partition."""
+    return dict(ranges.groupBy("_range").agg(F.sum(weight)).collect())
+
+
+def _total_through(
+    ranges: DataFrame, totals: Mapping[int, int], order: Sequence[Column | str], weight: Column, name: str
+) -> DataFrame:
+    """A running total inside each range, started from the ``totals`` of the ranges before it."""
+    starts = [0, *accumulate(totals[index] for index in sorted(totals))]
+    offsets = literal_table(ranges.sparkSession, zip(sorted(totals), starts), "_range int, _before bigint")
+    through = F.col("_before") + F.sum(weight).over(Window.partitionBy("_range").orderBy(*order))
+    return ranges.join(F.broadcast(offsets), "_range").withColumn(name, through).drop("_range", "_before")
