@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.functions.arithmetic import gibibytes
@@ -12,17 +12,20 @@ from farelake.functions.times import epoch_seconds, month_number
 from farelake.operators.checksums import reconcile
 from farelake.operators.profiles import key_balance
 from farelake.operators.ranges import halve_crowded_ranges
+from farelake.sources.clustering import cluster, files_to_open
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
 from farelake.sources.datasets import data_files, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import output_path
 from farelake.trips.columns import counting_trips, fare_total, of_vendor, trip_count
-from farelake.trips.layouts import MONTH_FOLDERS, picked_up_between, store_by_month, store_by_vendor
+from farelake.trips.layouts import MONTH_FOLDERS, picked_up_between, store_by_month, store_by_vendor, vendor_layout
+from farelake.trips.requests import answer_requests
 from farelake.trips.schema import PICKUP
 from farelake.trips.tables import read_lookup, read_trips
 from farelake.trips.vendors import with_vendor_name
 
 MIN_COMPACTED_FILES = 8
+MIN_CLUSTERED_FILES = 64
 
 
 def partition_by_vendor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,18 +46,26 @@ def partition_by_month(spark: SparkSession, data_dir: str, output_dir: str | Non
     The pickup time decides and not the file that a trip came in; trips without one lie under a null year
     and month. Stores ``trips_by_month`` and returns each folder's trips and fares.
     """
-    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
+    stored = store_by_month(read_trips(spark, data_dir), output_dir)
     return stored.groupBy(*MONTH_FOLDERS).agg(trip_count(), fare_total())
 
 
 def verify_vendor_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Lay the trips out by vendor and check by checksums that every folder holds just its vendor's trips, unchanged.
+    """Check by checksums that every folder of the stored layout holds just its vendor's trips, unchanged.
 
-    Run it before retiring the flat dataset. One row per vendor: the rows on both sides, and whether the
-    folder ``matches``.
+    Run it before retiring the flat dataset. It changes no file of the ``trips_by_vendor`` in ``output_dir``, and
+    writes one only if there is none. One row per vendor: the rows on both sides, and whether the folder ``matches``.
     """
-    trips = read_trips(spark, data_dir)
-    return reconcile(trips, store_by_vendor(trips, output_dir), ["vendorid"])
+    return reconcile(read_trips(spark, data_dir), vendor_layout(spark, data_dir, output_dir), ["vendorid"])
+
+
+def query_stored_layout(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer a vendor scan, two joins, the key profile and two reports from the layout by vendor.
+
+    The first run into ``output_dir`` writes the layout. Later runs read only that and the vendor list, and change
+    no file; so does the tool ``query_layout``. See ``answer_requests`` for the result.
+    """
+    return answer_requests(vendor_layout(spark, data_dir, output_dir), read_lookup(spark, data_dir, "taxi_vendors"))
 
 
 def scan_vendor_flat(spark: SparkSession, data_dir: str, vendor: int = 1) -> DataFrame:
@@ -70,14 +81,15 @@ def scan_vendor_partition(
 
 
 def scan_vendor_group(spark: SparkSession, data_dir: str, output_dir: str | None = None, vendor: int = 1) -> DataFrame:
-    """Lay the trips out by vendor and extract those of every id that trades under one vendor's name.
+    """Extract from the stored layout the trips of every id that trades under one vendor's name.
 
     Only the vendor list knows these ids. The join hands them to the scan as it runs (dynamic partition
     pruning), so no other vendor's files are opened. Returns the trips with their ``vendorname``.
+    The layout is written only if ``output_dir`` has none.
     """
     vendors = read_lookup(spark, data_dir, "taxi_vendors")
     name = of_vendor(vendors, vendor).select("vendorname").scalar()
-    stored = store_by_vendor(read_trips(spark, data_dir), output_dir)
+    stored = vendor_layout(spark, data_dir, output_dir)
     return with_vendor_name(stored, vendors.where(F.col("vendorname") == name))
 
 
@@ -92,7 +104,7 @@ def scan_month_partitions(
 
     The period runs from ``start`` up to but not including ``end``, by the wall-clock pickup time.
     """
-    stored = store_by_month(read_trips(spark, data_dir, with_month=True), output_dir)
+    stored = store_by_month(read_trips(spark, data_dir), output_dir)
     return picked_up_between(stored, start, end)
 
 
@@ -138,6 +150,31 @@ def compact_vendor_partitions(
     )
 
 
+def cluster_trips_for_skipping(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_file_rows: int = DEFAULT_FILE_ROWS
+) -> DataFrame:
+    """Rewrite the trips into one flat dataset in which a filter on a pickup zone or a day can skip most files.
+
+    No file of ``clustered_trips`` gets more than ``max_file_rows``, or than leaves ``MIN_CLUSTERED_FILES`` files.
+    One row per ``filter_key`` (zone or day) and ``key_value``, null included: its trips, and the ``files_to_open``
+    among all ``files`` by the ranges that they hold.
+    """
+    trips, keys = read_trips(spark, data_dir), {"day": _pickup_day(), "zone": F.col("pulocationid")}
+    limit = max(1, min(max_file_rows, -(-trips.count() // MIN_CLUSTERED_FILES)))
+    stored = cluster(trips, output_path(spark, output_dir, "clustered_trips"), *keys.values(), limit, "overwrite")
+    files, largest = data_files(stored, []).agg(F.count("*"), F.max("row_count")).first()
+    is_day = F.col("filter_key") == "day"
+    day = F.date_from_unix_date(F.when(is_day, F.col("value")).cast("int"))
+    return files_to_open(stored, keys).select(
+        "filter_key",
+        F.coalesce(day.cast("string"), F.col("value").cast("string")).alias("key_value"),
+        F.col("row_count").alias("trip_count"),
+        F.lit(files).cast("long").alias("files"),
+        F.lit(largest).cast("long").alias("largest_file_rows"),
+        "files_to_open",
+    )
+
+
 def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare candidate layout keys by how many folders each would make and how uneven these would be.
 
@@ -150,7 +187,7 @@ def partition_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         "ratecodeid",
         "pulocationid",
         month_number(F.col(PICKUP)).alias("pickup_month"),
-        F.unix_date(F.to_date(PICKUP)).cast("long").alias("pickup_date"),
+        _pickup_day().alias("pickup_date"),
     )
     return key_balance(candidates, candidates.columns).withColumnRenamed("groups", "folders")
 
@@ -165,3 +202,8 @@ def split_time_ranges(spark: SparkSession, data_dir: str, parts: int = 64) -> Da
     seconds = read_trips(spark, data_dir).select(epoch_seconds(F.col(PICKUP)).alias("second"))
     ranges = halve_crowded_ranges(seconds, "second", parts)
     return counting_trips(ranges).withColumnsRenamed({"first": "first_second", "last": "last_second"})
+
+
+def _pickup_day() -> Column:
+    """The wall-clock pickup's date, as days since 1970."""
+    return F.unix_date(F.to_date(PICKUP)).cast("long")

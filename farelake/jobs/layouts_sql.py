@@ -1,6 +1,6 @@
 """What the layout jobs return, in DuckDB SQL."""
 
-from farelake.trips.sql import PICKUP_SECOND, TRIP_COLUMNS, TRIPS
+from farelake.trips.sql import PICKUP_SECOND, TRIP_COLUMNS, TRIPS, both_reports
 
 PARTITION_BY_VENDOR = f"""
 SELECT vendorid, count(*) AS trip_count, sum(fare_amount) AS fare_total,
@@ -18,6 +18,20 @@ VERIFY_VENDOR_LAYOUT = f"""
 SELECT vendorid, count(*) AS source_rows, count(*) AS copy_rows, true AS matches FROM {TRIPS} GROUP BY vendorid
 """
 
+QUERY_STORED_LAYOUT = f"""
+WITH vendors AS (SELECT vendorid AS item, count(*) AS trip_count, sum(fare_amount) AS value FROM {TRIPS} GROUP BY ALL)
+SELECT 'vendor_scan' AS request, item, NULL::VARCHAR AS name, trip_count, value FROM vendors WHERE item = 1
+UNION ALL
+SELECT 'vendor_join', item, VendorName, trip_count, value FROM vendors JOIN taxi_vendors ON item = VendorID
+UNION ALL
+SELECT 'label_join', item, if(item = 1, 'Normal Vendor', 'This is the skewed record'), trip_count, value
+FROM vendors WHERE item IN (1, 2)
+UNION ALL
+(SELECT 'hot_key', item, NULL, trip_count, NULL FROM vendors ORDER BY trip_count DESC, item NULLS LAST LIMIT 10)
+UNION ALL
+SELECT report, code, NULL, trip_count, value FROM {both_reports(f"(FROM {TRIPS} WHERE vendorid = 2)")}
+"""
+
 SCAN_VENDOR_FLAT = f"SELECT {TRIP_COLUMNS} FROM {TRIPS} WHERE vendorid = 1"
 
 SCAN_VENDOR_PARTITION = SCAN_VENDOR_FLAT

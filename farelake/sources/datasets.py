@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from farelake.operators.frequencies import grand_total, key_counts
 from farelake.sources import storage
 
-DOMINANT_SHARE = 0.2
-FEW_TASKS = 16
+_FINISHED_MARKER = "_SUCCESS"
+
+
+class MissingLayout(RuntimeError):
+    """A layout that should be read was never written, or not to its end."""
 
 
 def read_dataset(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,6 +39,7 @@ def write_dataset(
     Nothing is shuffled, so every task writes a file to each folder that it has rows for. With
     ``mode="overwrite"`` the whole earlier dataset is replaced, whatever the session's overwrite mode.
     """
+    storage.require_literal(path)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy(*partition_by)
     if max_file_rows:
         writer = writer.option("maxRecordsPerFile", max_file_rows)
@@ -44,32 +47,29 @@ def write_dataset(
     return read_dataset(df.sparkSession, path, df.schema)
 
 
-def arrange_for_folders(df: DataFrame, keys: Sequence[str], clustered_by: Sequence[str] = ()) -> DataFrame:
-    """``gather_minor_keys``, unless ``df`` is a scan of ``FEW_TASKS``, which leaves few files as it is."""
-    return df if df.rdd.getNumPartitions() <= FEW_TASKS else gather_minor_keys(df, keys, clustered_by)
+def write_layout(df: DataFrame, path: str, keys: Sequence[str], mode: str = "error") -> DataFrame:
+    """``write_dataset`` in few files per folder, from one scan and one shuffle. See ``arrange_for_folders``."""
+    stored = write_dataset(arrange_for_folders(df, keys), path, keys, mode)
+    # Some clusters are set to leave the marker out.
+    storage.touch(df.sparkSession, f"{path}/{_FINISHED_MARKER}")
+    return stored
+
 
+def read_layout(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """``read_dataset`` for a layout of an earlier run. Raises ``MissingLayout`` if it is absent or unfinished."""
+    if not storage.exists(spark, f"{path}/{_FINISHED_MARKER}"):
+        state = "unfinished" if storage.exists(spark, path) else "absent"
+        raise MissingLayout(f"the layout at {path} is {state}; write it first")
+    return read_dataset(spark, path, schema)
 
-def gather_minor_keys(df: DataFrame, keys: Sequence[str], clustered_by: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for a write by ``keys``, so that it leaves few small files, while moving few rows.
 
-    A key with ``DOMINANT_SHARE`` of the rows or more fills good files in the tasks that read it, so
-    its rows stay where they are. The others would leave a sliver per task and are gathered by key;
-    adaptive execution splits those that turn out large. If the input lies in a few runs, such as
-    monthly deliveries, name their columns in ``clustered_by``, and shares are taken within each run.
+def arrange_for_folders(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather the rows of a batch or stream by ``keys``, in tasks of about the advisory partition size.
 
-    ``df`` is evaluated for its keys and then once for each part, so it should be a scan or little more.
+    Written where they are read, they would leave a sliver for every task and rare key. Adaptive execution
+    gives a rare key to one task, and splits a hot one by its measured size over as many as it needs.
     """
-    columns = list(dict.fromkeys([*clustered_by, *keys]))
-    # A collision only keeps a minor key in place, and the two parts are complements either way.
-    fingerprint = F.xxhash64(*columns)
-    counts = key_counts(df, columns)
-    rows = F.col("row_count")
-    run_rows = F.sum(rows).over(Window.partitionBy(*clustered_by)) if clustered_by else grand_total(counts, rows)
-    shares = counts.withColumn("share", rows / run_rows)
-    # At most 1 / DOMINANT_SHARE rows per run.
-    dominant = shares.where(F.col("share") >= DOMINANT_SHARE).select(fingerprint).collect()
-    stays = fingerprint.isin([value for (value,) in dominant])
-    return df.where(stays).union(df.where(~stays).hint("rebalance", *keys))
+    return df.hint("rebalance", *keys)
 
 
 def data_files(dataset: DataFrame, folder_keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -55,7 +55,7 @@ class RevisedDataset:
     def create(cls, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> RevisedDataset:
         """Store ``rows`` as the first version of every month. If an earlier run has done so, they are not read."""
         dataset = cls(rows.sparkSession, path, rows.schema, partition_by)
-        Ledger(dataset.spark, f"{path}/_steps").once("created", lambda: dataset._write(rows))
+        Ledger(dataset.spark, f"{path}/_steps").once("created", lambda: dataset._write(rows, "static"))
         return dataset
 
     def read(self) -> DataFrame:
@@ -93,15 +93,13 @@ class RevisedDataset:
     def _folders(self) -> list[str]:
         return [*self.partition_by, MONTH]
 
-    def _write(self, rows: DataFrame) -> None:
-        """Replace the subfolders that ``rows`` belong in, and no others."""
-        if self.partition_by:
-            rows = arrange_for_folders(rows, self._folders, clustered_by=[MONTH])
-        writer = rows.write.partitionBy(*self._folders)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+        """A ``static`` write makes the dataset anew. A ``dynamic`` one replaces just the subfolders of ``rows``."""
+        writer = arrange_for_folders(rows, self._folders).write.partitionBy(*self._folders)
+        writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
 
     def _replace_months(self, rows: DataFrame, months: Sequence[int]) -> None:
-        self._write(rows)
+        self._write(rows, "dynamic")
         # The new version of a subfolder that got no rows is empty.
         refilled = set(rows.select(*(F.col(key).cast("string") for key in self._folders)).distinct().collect())
         outer = "/".join([self.path, *(f"{key}=*" for key in self.partition_by)])

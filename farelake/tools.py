@@ -8,17 +8,28 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from farelake.operators.checksums import reconcile
 from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.listings import folder_tree_sizes
 from farelake.operators.replication import DEFAULT_COPIES, replicate
+from farelake.operators.schema import lowercase_columns
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
-from farelake.sources.datasets import arrange_for_folders, list_data_files, read_dataset, read_merged, write_dataset
+from farelake.sources.datasets import (
+    list_data_files,
+    read_dataset,
+    read_layout,
+    read_merged,
+    write_dataset,
+    write_layout,
+)
 from farelake.sources.landing import EXPECTED_MONTHS, MONTH, Delivery, ResumableLoad
-from farelake.trips.columns import of_vendor
+from farelake.sources.literals import literal_table
+from farelake.trips.columns import fare_total, of_vendor, trip_count
 from farelake.trips.layouts import BY_MONTH_SCHEMA, picked_up_between
+from farelake.trips.requests import answer_requests
 from farelake.trips.schema import TRIP
 from farelake.trips.tables import table_path
 
@@ -29,14 +40,28 @@ def import_monthly_files(spark: SparkSession, pattern: str, data_dir: str, sourc
     ``pattern`` names the files, such as ``raw/trips_2023_{month:02d}.parquet``. Absent and unusable
     months are logged and skipped. A later run adds them, and loads no month of a ``source`` twice.
     """
-    paths = {month: pattern.format(month=month) for month in EXPECTED_MONTHS}
-    if len(set(paths.values())) < len(paths):
-        raise ValueError(f"the pattern must hold {{month}}, got {pattern}")
     trips = ResumableLoad(spark, table_path(data_dir, "trips"), TRIP)
-    trips.load(Delivery(source, month, path) for month, path in paths.items())
+    trips.load(_monthly_deliveries(pattern, source))
     return key_counts(trips.read(), [MONTH]).orderBy(MONTH)
 
 
+def load_deliveries(spark: SparkSession, pattern: str, target: str, source: str = "monthly") -> DataFrame:
+    """Load the monthly deliveries that the dataset ``target`` still lacks, and report on every month.
+
+    ``pattern`` names each month's file or folder, such as ``landing/month={month}``. A month is stored whole, with
+    every trip column that any of its files has, or not at all. Its ``status`` is ``loaded``, ``kept`` from an earlier
+    run, ``absent``, ``unreadable``, ``unconvertible`` or ``incomplete``; run again once it is delivered anew. The
+    trips, airport fees and fares of each month are counted from what is stored.
+    """
+    trips = ResumableLoad(spark, target, TRIP)
+    outcomes = trips.attempt(_monthly_deliveries(pattern, source))
+    statuses = [(delivery.month, status) for delivery, status in outcomes.items()]
+    with_fee = F.count("airport_fee").alias("with_airport_fee")
+    stored = trips.read().groupBy(MONTH).agg(trip_count(), with_fee, fare_total())
+    report = literal_table(spark, statuses, f"{MONTH} int, status string").join(stored, MONTH, "left")
+    return report.fillna(0, ["trip_count", "with_airport_fee"])
+
+
 def measure_dataset(spark: SparkSession, path: str) -> DataFrame:
     """Total the data files and bytes of every folder of a dataset, without reading the files."""
     return folder_tree_sizes(list_data_files(spark, path)).orderBy("folder")
@@ -44,7 +69,7 @@ def measure_dataset(spark: SparkSession, path: str) -> DataFrame:
 
 def find_hot_keys(spark: SparkSession, path: str, columns: str, top: int = 10) -> DataFrame:
     """List the most frequent values of a dataset's key ``columns``."""
-    return hot_keys(spark.read.parquet(path), columns.split(","), top)
+    return hot_keys(read_merged(spark, path), columns.split(","), top)
 
 
 def replicate_dataset(spark: SparkSession, path: str, target: str, copies: int = DEFAULT_COPIES) -> DataFrame:
@@ -56,7 +81,7 @@ def replicate_dataset(spark: SparkSession, path: str, target: str, copies: int =
 def partition_dataset(spark: SparkSession, path: str, target: str, columns: str) -> DataFrame:
     """Rewrite a dataset to ``target`` in folders by ``columns``, and count the rows of each."""
     keys = columns.split(",")
-    return key_counts(write_dataset(arrange_for_folders(read_merged(spark, path), keys), target, keys), keys)
+    return key_counts(write_layout(read_merged(spark, path), target, keys), keys)
 
 
 def compact_dataset(
@@ -82,13 +107,29 @@ def extract_vendor(spark: SparkSession, path: str, vendor: int) -> DataFrame:
     return of_vendor(read_dataset(spark, path, TRIP.fields), vendor)
 
 
+def query_layout(spark: SparkSession, path: str, vendors: str) -> DataFrame:
+    """Answer the requests of ``query_stored_layout`` from a stored ``trips_by_vendor`` and the table ``vendors``.
+
+    Changes no file, and stops with an error if the layout is absent or unfinished.
+    """
+    return answer_requests(read_layout(spark, path, TRIP.fields), lowercase_columns(read_merged(spark, vendors)))
+
+
 def extract_period(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
     """Fetch the trips from ``start`` up to ``end`` from a stored ``trips_by_month``, opening only those months."""
     return picked_up_between(read_dataset(spark, path, BY_MONTH_SCHEMA), start, end)
 
 
+def _monthly_deliveries(pattern: str, source: str) -> list[Delivery]:
+    deliveries = [Delivery(source, month, pattern.format(month=month)) for month in EXPECTED_MONTHS]
+    if len({delivery.path for delivery in deliveries}) < len(deliveries):
+        raise ValueError(f"the pattern must hold {{month}}, got {pattern}")
+    return deliveries
+
+
 TOOLS = (
     import_monthly_files,
+    load_deliveries,
     measure_dataset,
     find_hot_keys,
     replicate_dataset,
@@ -96,5 +137,6 @@ TOOLS = (
     compact_dataset,
     verify_dataset,
     extract_vendor,
+    query_layout,
     extract_period,
 )

@@ -2,14 +2,19 @@
 
 import logging
 import math
+import shutil
+from collections import Counter
 from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
-from farelake.jobs import ingest, layouts, layouts_sql, reports, revisions, scale_up
+from farelake import tools
+from farelake.jobs import ingest, layouts, layouts_sql, reports, revisions, scale_up, streams
 from farelake.plans.costs import CostMeter
-from tests.support.compare import assert_same_rows, file_states, plan, query, rows
+from farelake.sources.datasets import MissingLayout
+from farelake.trips.tables import read_trips
+from tests.support.compare import assert_matches_sql, assert_same_rows, file_states, plan, query, rows
 from tests.support.tables import write_tables
 
 
@@ -133,3 +138,64 @@ def test_each_shared_report_is_an_output_of_its_own(spark, awkward_dir, tmp_path
     alone = {"fare_by_payment": reports.fare_by_payment_type, "distance_by_rate": reports.distance_by_rate_code}
     for name, job in alone.items():
         assert_same_rows(spark.read.parquet(str(tmp_path / name)), job(spark, awkward_dir))
+
+
+def test_a_damaged_folder_is_found_and_no_query_of_a_stored_layout_changes_a_file(spark, awkward_dir, tmp_path):
+    layouts.partition_by_vendor(spark, awkward_dir, str(tmp_path))
+    doubled = vendor_files(tmp_path / "trips_by_vendor")[1][0]
+    shutil.copy(doubled, doubled.with_name("doubled.parquet"))
+    before = file_states(tmp_path)
+    verdicts = layouts.verify_vendor_layout(spark, awkward_dir, str(tmp_path))
+    assert rows(verdicts.where("NOT matches").select("vendorid")) == [(1,)]
+    assert layouts.scan_vendor_group(spark, awkward_dir, str(tmp_path)).collect()
+    assert layouts.query_stored_layout(spark, awkward_dir, str(tmp_path)).collect()
+    assert file_states(tmp_path) == before
+
+
+def test_a_later_run_answers_from_the_layout_alone_and_only_if_it_is_finished(spark, awkward_dir, tmp_path):
+    layout, vendors = tmp_path / "trips_by_vendor", f"{awkward_dir}/taxi_vendors.parquet"
+    with pytest.raises(MissingLayout, match="is absent"):
+        tools.query_layout(spark, str(layout), vendors)
+    layouts.partition_by_vendor(spark, awkward_dir, str(tmp_path))
+    answers, files = tools.query_layout(spark, str(layout), vendors), vendor_files(layout)
+    assert_matches_sql(answers, awkward_dir, layouts_sql.QUERY_STORED_LAYOUT)
+    vendor_list_files = 1
+    assert CostMeter().measure(answers).files_read == len(files[1]) + len(files[2]) + vendor_list_files
+    (layout / "_SUCCESS").unlink()
+    with pytest.raises(MissingLayout, match="is unfinished"):
+        layouts.query_stored_layout(spark, awkward_dir, str(tmp_path))
+
+
+def test_clustered_files_hold_every_trip_and_few_enclose_any_zone_or_day(spark, data_dir, tmp_path):
+    report = layouts.cluster_trips_for_skipping(spark, data_dir, str(tmp_path))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "clustered_trips")), read_trips(spark, data_dir))
+    tables = [table for file in tmp_path.glob("clustered_trips/*.parquet") if len(table := pq.read_table(file))]
+    files, total, largest = len(tables), sum(map(len, tables)), max(map(len, tables), default=0)
+    assert largest <= math.ceil(total / 64) and files <= 2 * 64
+    expected = []
+    for key, column, kind in (("zone", "pulocationid", "int64"), ("day", "tpep_pickup_datetime", "date32")):
+        held = [table[column].cast(kind).to_pylist() for table in tables]
+        ranges = [(min(known), max(known)) for values in held if (known := set(values) - {None})]
+        for value, count in Counter(value for values in held for value in values).items():
+            if value is None:
+                opened = sum(None in values for values in held)
+            else:
+                opened = sum(least <= value <= greatest for least, greatest in ranges)
+            assert opened <= 2 * files * count / total + 4 * math.sqrt(files)
+            expected.append((key, None if value is None else str(value), count, files, largest, opened))
+    assert_same_rows(report, expected)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.resume_interrupted_ingest,
+        streams.stream_vendor_reports,
+        streams.stream_enrich_trips,
+        streams.stream_hot_zone_alerts,
+    ],
+)
+def test_an_output_folder_that_would_be_read_as_a_pattern_is_refused(spark, awkward_dir, tmp_path, job):
+    with pytest.raises(ValueError, match="for a pattern"):
+        job(spark, awkward_dir, str(tmp_path / "lake[1]"))
+    assert list(tmp_path.iterdir()) == []

@@ -3,16 +3,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from farelake.operators.listings import folder_sizes
-from farelake.sources.datasets import (
-    FEW_TASKS,
-    arrange_for_folders,
-    dataset_bytes,
-    drain,
-    gather_minor_keys,
-    list_data_files,
-    write_dataset,
-)
-from tests.support.compare import assert_same_rows, rows, settings, task_rows
+from farelake.sources.datasets import dataset_bytes, drain, list_data_files, write_dataset, write_layout
+from tests.support.compare import assert_same_rows, rows, settings
 
 
 def files_per_folder(root):
@@ -36,29 +28,24 @@ def test_a_dataset_is_replaced_only_on_request_and_then_whole(spark, table, tmp_
         assert rows(write_dataset(table(schema, [(2, 9)]), path, ["key"], "overwrite")) == [(2, 9)]
 
 
-def test_dominant_keys_stay_in_their_tasks_and_minor_keys_get_one_file(spark, tmp_path):
-    key = "if(id % 50 < 2, id % 50, if(id % 3 = 0, NULL, 9)) AS key"
-    df = spark.range(10_000, numPartitions=5).selectExpr("id", key)
-    arranged = gather_minor_keys(df, ["key"])
-    assert task_rows(arranged)[0] <= 2000
-    assert_same_rows(write_dataset(arranged, str(tmp_path / "set"), ["key"]), df)
-    expected = {"key=0": 1, "key=1": 1, "key=9": 5, "key=__HIVE_DEFAULT_PARTITION__": 5}
-    assert files_per_folder(tmp_path / "set") == expected
-
-
-def test_in_clustered_input_only_the_strays_move(spark, tmp_path):
-    runs = spark.range(12_000, numPartitions=12).selectExpr("id", "id div 1000 AS run")
-    df = runs.selectExpr("*", "if(id % 1000 < 24, id % 12, run) AS month")
-    stored = write_dataset(gather_minor_keys(df, ["month"], clustered_by=["run"]), str(tmp_path / "set"), ["month"])
-    assert_same_rows(stored, df)
-    assert set(files_per_folder(tmp_path / "set").values()) == {2}
-
-
-@pytest.mark.parametrize(("tasks", "files"), [(FEW_TASKS, FEW_TASKS), (FEW_TASKS + 1, 1)])
-def test_minor_keys_are_gathered_only_from_many_tasks(spark, tmp_path, tasks, files):
-    df = spark.range(10_000, numPartitions=tasks).selectExpr("id", "if(id % 50 = 0, 1, 9) AS key")
-    write_dataset(arrange_for_folders(df, ["key"]), str(tmp_path / "set"), ["key"])
-    assert files_per_folder(tmp_path / "set") == {"key=1": files, "key=9": tasks}
+@pytest.mark.parametrize("files", [2, 40])
+def test_a_layout_takes_one_scan_gathers_rare_keys_and_splits_the_hot_one(spark, tmp_path, files):
+    key = "if(id % 200 < 3, nullif(id % 200, 2), 9) AS key"
+    spark.range(40_000, numPartitions=files).selectExpr("xxhash64(id) AS id", key).write.parquet(str(tmp_path / "flat"))
+    flat, rows_read = spark.read.parquet(str(tmp_path / "flat")), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        stored = write_layout(flat.mapInArrow(counted, flat.schema), str(tmp_path / "set"), ["key"])
+    assert rows_read.value == 40_000
+    assert_same_rows(stored, flat)
+    written = files_per_folder(tmp_path / "set")
+    assert written.pop("key=9") > 1
+    assert written == {"key=0": 1, "key=1": 1, "key=__HIVE_DEFAULT_PARTITION__": 1}
 
 
 def test_the_listing_agrees_with_the_file_system(spark, tmp_path):

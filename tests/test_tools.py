@@ -48,7 +48,9 @@ def test_hot_keys_of_any_dataset(spark, coded):
 def test_a_dataset_is_partitioned_and_compacted_with_its_folder_names_kept(spark, coded, tmp_path):
     by_code, compacted = str(tmp_path / "by_code"), str(tmp_path / "compacted 100%")
     assert rows(tools.partition_dataset(spark, coded, by_code, "code")) == [("007", 30), (None, 10)]
-    assert tools.measure_dataset(spark, by_code).first().total_files == 8
+    assert tools.measure_dataset(spark, by_code).first().total_files == 2
+    spark.read.parquet(coded).write.mode("append").partitionBy("code").parquet(by_code)
+    assert tools.measure_dataset(spark, by_code).first().total_files == 10
     sizes = tools.compact_dataset(spark, by_code, compacted, "code").select("folder", "own_files", "total_files")
     assert rows(sizes) == [("", 0, 2), ("code=007", 1, 1), ("code=__HIVE_DEFAULT_PARTITION__", 1, 1)]
 
@@ -77,3 +79,24 @@ def test_no_tool_replaces_a_dataset(spark, coded, tmp_path):
     for tool, argument in writers.items():
         with pytest.raises(AnalysisException, match="already exists"):
             tool(spark, coded, target, argument)
+
+
+def test_deliveries_are_loaded_once_and_faulty_ones_when_they_come_anew(spark, tmp_path):
+    def deliver(month, layout="trips"):
+        trip = {"fare_amount": 5.0, "Airport_fee": 1.0, "file_month": month}
+        write_table(tmp_path / "landing" / str(month) / "part.parquet", layout, [trip])
+
+    def load():
+        report = tools.load_deliveries(spark, str(tmp_path / "landing" / "{month}"), str(tmp_path / "stored"))
+        return rows(report.where("file_month <= 4"))
+
+    deliver(1)
+    deliver(2, "trips_incomplete")
+    deliver(3)
+    # The file is cut short on purpose.
+    (tmp_path / "landing" / "3" / "part.parquet").write_bytes(b"PAR1")
+    stored, nothing = (1, 1, 5.0), (0, 0, None)
+    faults = [(2, "incomplete", *nothing), (3, "unreadable", *nothing), (4, "absent", *nothing)]
+    assert load() == [(1, "loaded", *stored), *faults]
+    deliver(2)
+    assert load() == [(1, "kept", *stored), (2, "loaded", *stored), *faults[1:]]
