@@ -32,7 +32,6 @@ from farelake.trips.columns import (
 from farelake.trips.lookups import lookup_budget
 from farelake.trips.schema import PICKUP
 from farelake.trips.tables import USABLE_LAYOUTS, read_lookup, stream_trips
-from farelake.trips.vendors import with_vendor_name
 
 ENRICHED_TRIP = (
     f"vendorid bigint, vendorname string, {PICKUP} timestamp_ntz, pulocationid bigint, "
@@ -66,7 +65,7 @@ def stream_vendor_reports(
     path, checkpoint = _places(spark, output_dir, f"vendor_{vendor}_reports")
     reports = counting_trips(stack_reports(of_vendor(stream_trips(spark, data_dir), vendor), REPORTS))
     stored = BatchFolders(spark, path, reports.schema)
-    catch_up(reports.writeStream.outputMode("complete").foreachBatch(stored.store), checkpoint)
+    catch_up(reports.writeStream.outputMode("complete").foreachBatch(stored.supersede), checkpoint)
     return stored.read_latest()
 
 
@@ -78,14 +77,15 @@ def stream_enrich_trips(spark: SparkSession, data_dir: str, output_dir: str | No
     """
     path, checkpoint = _places(spark, output_dir, "enriched_trips")
     stored = BatchFolders(spark, path, StructType.fromDDL(ENRICHED_TRIP))
-    vendors = read_lookup(spark, data_dir, "taxi_vendors")
+    names = read_lookup(spark, data_dir, "taxi_vendors").select("vendorid", "vendorname")
     zones = read_lookup(spark, data_dir, "taxi_zones")
     districts = zones.select(F.col("locationid").alias("pulocationid"), F.col("district").alias("pickup_district"))
-    join = choose_join(districts, lookup_budget(spark), order_hash())
+    join_districts = choose_join(districts, lookup_budget(spark), order_hash())
+    join_names = choose_join(names, SMALL_TABLE_BYTES)
 
     def enrich(batch: DataFrame, number: int) -> None:
-        placed = join(batch, districts, ["pulocationid"], "left")
-        stored.store(with_vendor_name(placed, vendors), number)
+        placed = join_districts(batch, districts, ["pulocationid"], "left")
+        stored.store(join_names(placed, names, ["vendorid"], "inner"), number)
 
     trips = with_duration(stream_trips(spark, data_dir))
     needed = trips.select(*(name for name in stored.schema.names if name in trips.columns))

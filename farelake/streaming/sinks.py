@@ -6,54 +6,79 @@ of adding to it, so no row is lost or doubled.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from farelake.operators.frequencies import add_up_counts, key_counts
-from farelake.sources.ledger import Ledger
+from farelake.sources import storage
+from farelake.sources.datasets import arrange_for_folders, read_dataset
+from farelake.sources.ledger import HighWaterMark
 from farelake.sources.literals import literal_table
 
 
 def append_rows(stream: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
-    """A writer that appends through Spark's file sink, whose log hides the files of unfinished batches."""
-    return stream.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
+    """A writer that appends through Spark's file sink, whose log hides the files of unfinished batches.
+
+    A batch gives a rare key one file, and splits a hot one over tasks; see ``arrange_for_folders``.
+    """
+    arranged = arrange_for_folders(stream, partition_by) if partition_by else stream
+    return arranged.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
 
 
-@dataclass(frozen=True)
 class BatchFolders:
-    """A folder of rows of ``schema`` for each batch of a stream. Readers see a batch once it is complete."""
+    """A folder of rows of ``schema`` for each batch of a stream. Readers see a batch once it is complete.
 
-    spark: SparkSession
-    path: str
-    schema: StructType
+    Batches finish in order, so only the number of the last is looked up.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        storage.require_literal(path)
+        self.spark, self.path, self.schema = spark, path, schema
+        self._finished = HighWaterMark(spark, f"{path}/_last_batch")
+        self._stored_here: set[int] = set()
 
     def store(self, rows: DataFrame, number: int) -> None:
         """Store the output of the batch with this number; fits ``foreachBatch``."""
         rows.to(self.schema).write.mode("overwrite").parquet(self._folder(number))
-        self._ledger.record(number)
-
-    def finished(self) -> list[int]:
-        """The numbers of the complete batches, in order."""
-        return sorted(int(number) for (number,) in self._ledger.entries())
-
-    def read(self, numbers: Sequence[int] | None = None) -> DataFrame:
-        """The rows of the given batches, by default of all that are complete."""
-        folders = [self._folder(number) for number in (self.finished() if numbers is None else numbers)]
-        if not folders:
-            return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        self._finished.record(number)
+        self._stored_here.add(number)
+
+    def supersede(self, rows: DataFrame, number: int) -> None:
+        """``store`` for a stream in complete mode. The result before stays for those who are still reading it."""
+        self.store(rows, number)
+        self.discard([number - 2])
+
+    def discard(self, numbers: Iterable[int]) -> None:
+        """Remove those of the batches that this run has stored. Folders of earlier runs are never removed."""
+        for number in self._stored_here.intersection(numbers):
+            storage.remove(self.spark, self._folder(number))
+            self._stored_here.remove(number)
+
+    def last_finished(self) -> int:
+        """The number of the last complete batch, or -1."""
+        return self._finished.highest()
+
+    def read(self) -> DataFrame:
+        """The rows of all complete batches."""
+        if (last := self.last_finished()) < 0:
+            return self.read_batches([])
+        numbered = read_dataset(self.spark, self.path, StructType([*self.schema, StructField("batch", LongType())]))
+        return numbered.where(F.col("batch") <= last).drop("batch")
 
     def read_latest(self) -> DataFrame:
         """The rows of the last complete batch: the current result of a stream in complete mode."""
-        return self.read(self.finished()[-1:])
+        last = self.last_finished()
+        return self.read_batches([last] if last >= 0 else [])
 
-    @property
-    def _ledger(self) -> Ledger:
-        return Ledger(self.spark, f"{self.path}/_finished")
+    def read_batches(self, numbers: Sequence[int]) -> DataFrame:
+        """The rows of a few given batches."""
+        if not numbers:
+            return literal_table(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(self._folder, numbers))
 
     def _folder(self, number: int) -> str:
         return f"{self.path}/batch={number}"
@@ -70,28 +95,29 @@ class RunningCounts:
 
     def __init__(self, spark: SparkSession, path: str, keys: StructType) -> None:
         self._keys = keys.names
+        self._taken_in: list[int] = []
         self._batches = BatchFolders(spark, path, StructType([*keys, StructField("row_count", LongType())]))
 
     def add(self, batch: DataFrame, number: int) -> None:
         """Count the batch with this number, unless it has been counted; fits ``foreachBatch``."""
-        if number <= self._last_batch():
+        if number <= self._batches.last_finished():
             return
         counts = key_counts(batch, self._keys)
         if earlier := _covering(_first_batch_in(number), number - 1):
-            counts = add_up_counts(counts.unionByName(self._batches.read(earlier)), self._keys)
+            counts = add_up_counts(counts.unionByName(self._batches.read_batches(earlier)), self._keys)
         self._batches.store(counts, number)
+        # Folders that were taken in stay for one more batch, for those who are still reading them.
+        self._batches.discard(self._taken_in)
+        self._taken_in = earlier
 
     def read(self, by: Sequence[str] | None = None) -> DataFrame:
         """The ``row_count`` over all finished batches per key, or per value of the key columns ``by``."""
-        numbers = _covering(0, self._last_batch())
-        stored = self._batches.read(numbers)
+        numbers = _covering(0, self._batches.last_finished())
+        stored = self._batches.read_batches(numbers)
         if by is not None:
             return add_up_counts(stored, by)
         return add_up_counts(stored, self._keys) if len(numbers) > 1 else stored
 
-    def _last_batch(self) -> int:
-        return max(self._batches.finished(), default=-1)
-
 
 def _covering(first: int, last: int) -> list[int]:
     """The batches whose folders together count those from ``first`` to ``last``, each once."""

@@ -4,7 +4,7 @@ import pytest
 
 from farelake.jobs import streams, streams_sql
 from farelake.trips.tables import USABLE_LAYOUTS
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, settings
 from tests.support.tables import awkward_tables, write_table
 
 
@@ -44,3 +44,15 @@ def test_restarts_neither_lose_nor_double_rows(spark, tmp_path, job, sql):
     arrive(1)
     run()
     run()
+
+
+def test_a_batch_of_many_files_gives_a_rare_vendor_one_file_and_splits_the_hot_one(spark, tmp_path):
+    data = tmp_path / "data"
+    for part in range(24):
+        trips = [{"VendorID": min(2 + n // 498, 3), "fare_amount": n / 7 + part, "file_month": 6} for n in range(500)]
+        write_table(data / f"{USABLE_LAYOUTS[part % 2]}.parquet" / f"{part}.parquet", USABLE_LAYOUTS[part % 2], trips)
+    (data / "trips_legacy.parquet").mkdir()
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k"}):
+        streams.stream_monthly_ingest(spark, str(data), str(tmp_path / "output"))
+    hot, rare = (list(tmp_path.glob(f"output/streamed_trips/vendorid={vendor}/*.parquet")) for vendor in (2, 3))
+    assert len(hot) > len(rare) == 1
