@@ -8,6 +8,8 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from farelake.catalog import Job, all_jobs
 from farelake.session import build_session
 from farelake.tools import TOOLS
@@ -17,9 +19,9 @@ SHOWN_ROWS = 50
 _PARSERS = {int: int, float: float, datetime: datetime.fromisoformat}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that ``arguments`` name, and store or show its result."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Sequence[Job] | None = None) -> None:
+    """Run the one of ``jobs`` that ``arguments`` name, by default any tool or job, and store or show its result."""
+    options = vars(_parser(jobs or (*TOOLS, *all_jobs().values())).parse_args(arguments))
     job, result_dir, settings = options.pop("job"), options.pop("result_dir"), dict(options.pop("conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("farelake").setLevel(logging.INFO)
@@ -36,12 +38,12 @@ def _show(result: DataFrame) -> None:
     first_rows.sort(result.columns).show(SHOWN_ROWS, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Sequence[Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
-        prog="farelake", description="Run a job on the taxi-trip tables in data_dir, or a tool on any dataset."
+        prog="farelake", description="Run a job on the tables in data_dir, or a tool on any dataset."
     )
     commands = parser.add_subparsers(title="commands", metavar="COMMAND", required=True)
-    for job in (*TOOLS, *all_jobs().values()):
+    for job in jobs:
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         _add_parameters(command, job)
