@@ -21,12 +21,13 @@ _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link
 _ENDED_BY_SIBLING = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 # Words in a class, id or role that mark an element as no part of the article.
 _BOILERPLATE_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination"
-    " popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads adsbygoogle adslot advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment"
+    " commentlist comments complementary consent contentinfo cookie cookies disqus foot footer gdpr masthead menu"
+    " modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar"
+    " signup social sponsor sponsored subscribe topbar widget".split()
 )
 # Classes such as has-sidebar and tag-social describe the page, not their element.
-_DESCRIPTIVE = ("has-", "with-", "no-", "tag-", "category-")
+_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|free)$")
 # Deeper containers count as part of their ancestor, which keeps paths short.
 _DEEPEST_PATH = 32
 
@@ -46,8 +47,12 @@ Path = tuple[str, ...]
 
 
 class Block(NamedTuple):
+    """``container`` numbers the element at ``path``, of which a page may have several."""
+
     path: Path
+    container: int
     text: str
+    links: int
     link_chars: int
     is_headline: bool
 
@@ -57,6 +62,7 @@ class _Element(NamedTuple):
 
     tag: str = ""
     path: Path = ()
+    container: int = 0
     block: int = 0
     dropped_by: str = ""
     in_link: bool = False
@@ -86,18 +92,22 @@ class _Page:
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
-        self._link_chars = 0
+        self._links: list[int] = []
+        self._containers = 0
 
     def add_text(self, text: str) -> None:
-        if not self._open[-1].dropped_by:
+        element = self._open[-1]
+        if not element.dropped_by:
             self._parts.append(unescape(text))
-            self._link_chars += len(self._parts[-1]) * self._open[-1].in_link
+            if element.in_link:
+                self._links.append(len(self._parts[-1].strip()))
 
     def end_block(self) -> None:
         if self._parts:
+            element, links, is_headline = self._open[-1], self._links, bool(self._depths["h1"])
             if text := " ".join("".join(self._parts).split()):
-                self.blocks.append(Block(self._open[-1].path, text, self._link_chars, bool(self._depths["h1"])))
-            self._parts, self._link_chars = [], 0
+                self.blocks.append(Block(element.path, element.container, text, len(links), sum(links), is_headline))
+            self._parts, self._links = [], []
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in _BLOCK_TAGS
@@ -108,7 +118,7 @@ class _Page:
                     self.close(ended)
         if tag in _NEVER_OPEN or (attributes.endswith("/") and not is_block and tag != "a"):
             return
-        _, path, block, dropped_by, in_link, in_article = self._open[-1]
+        _, path, container, block, dropped_by, in_link, in_article = self._open[-1]
         classes, words = _names(attributes) if attributes else ("", frozenset())
         # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
         if tag == "main" or (tag == "article" and dropped_by == "form"):
@@ -117,10 +127,11 @@ class _Page:
         if is_page_header or tag in _BOILERPLATE_TAGS or "hidden" in words or not words.isdisjoint(_BOILERPLATE_WORDS):
             dropped_by = tag
         if tag in _CONTAINERS and len(path) < _DEEPEST_PATH:
-            path = (*path, tag + classes)
+            self._containers += 1
+            path, container = (*path, tag + classes), self._containers
         depth, in_link, in_article = len(self._open), in_link or tag == "a", in_article or tag in ("article", "main")
         self._depths[tag].append(depth)
-        self._open.append(_Element(tag, path, depth if is_block else block, dropped_by, in_link, in_article))
+        self._open.append(_Element(tag, path, container, depth if is_block else block, dropped_by, in_link, in_article))
 
     def close(self, tag: str) -> None:
         """Close the innermost such element and all inside it, but no block by an inline tag."""
@@ -136,7 +147,7 @@ def _names(attributes: str) -> tuple[str, frozenset[str]]:
     """An element's classes without their numbers, as in ``.entry.post-``, and the words that describe it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, others = (
-        [name for name in names.split() if not name.startswith(_DESCRIPTIVE) and not _GENERATED.search(name)]
+        [name for name in names.split() if not _DESCRIPTIVE.search(name) and not _GENERATED.search(name)]
         for names in (values.get("class", ""), f"{values.get('id', '')} {values.get('role', '')}")
     )
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):

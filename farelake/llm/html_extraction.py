@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import chain, groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,10 +23,15 @@ from farelake.sources.workspace import materialize
 PATHS_PER_HOST = 3
 MIN_VOTES = 2
 
-# A container loses this share of its largest child's text, so a child wins if it holds over two thirds.
-_CHILD_DISCOUNT = 0.5
-# Enough for an article element, or the holder of the headline, to win over the body of text inside it.
-_ARTICLE_BONUS = 2.5
+# A container scores its own text in full and this share of its children's scores, so mere wrappers lose.
+_INHERITED = 0.3
+# Many containers of one path are more often comments or teasers than an article.
+_LIST_ITEMS, _LIST_WEIGHT = 3, 0.25
+# For text inside an article element, or beside the headline.
+_ARTICLE_WEIGHT = 4
+# A container is widened to take in the headline if that adds no more than this share of other text.
+_HEADLINE_COST = 0.25
+_MENU_LINKS, _MENU_DENSITY = 3, 0.6
 _STEP = ">"
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
@@ -82,27 +88,38 @@ def page_text(html: str, winning_paths: Sequence[str] | None = None) -> tuple[st
 
 
 def best_container(blocks: Sequence[Block]) -> Path:
-    """The path that holds most of the text outside links with the least else; empty for the page as a whole."""
-    content, headline_holders = Counter({(): 0}), set()
+    """The path with the highest score, widened to its article or headline; empty for the page as a whole."""
+    items = Counter(path for path, _ in {(block.path, block.container) for block in blocks})
+    headlines = {block.path for block in blocks if block.is_headline}
+    own, content, scores = Counter(), Counter(), Counter({(): 0})
     for block in blocks:
-        weight = max(len(block.text) - block.link_chars, 0)
-        for depth in range(len(block.path) + 1):
-            content[block.path[:depth]] += weight
-        if block.is_headline:
-            headline_holders.add(block.path)
-    largest_child = Counter()
-    for path in filter(None, content):
-        largest_child[path[:-1]] = max(largest_child[path[:-1]], content[path])
+        own[block.path] += 0 if block.is_headline else max(len(block.text) - block.link_chars, 0)
+    for path, characters in own.items():
+        weight = _ARTICLE_WEIGHT if path in headlines or any(map(_is_article, path)) else 1
+        weight *= _LIST_WEIGHT if items[path] >= _LIST_ITEMS else 1
+        for depth in range(len(path) + 1):
+            content[path[:depth]] += characters
+            scores[path[:depth]] += characters * weight * _INHERITED ** (len(path) - depth)
 
-    def score(path: Path) -> float:
-        is_article = path and (path[-1].startswith("article") or path in headline_holders)
-        return (content[path] - _CHILD_DISCOUNT * largest_child[path]) * (_ARTICLE_BONUS if is_article else 1)
+    best = max(scores, key=scores.get)
+    outward = [best[:depth] for depth in range(len(best), -1, -1)]
+    articles = (path for path in outward if path and _is_article(path[-1]))
+    cheap = (path for path in outward if content[path] <= (1 + _HEADLINE_COST) * content[best])
+    headed = (path for path in cheap if any(headline[: len(path)] == path for headline in headlines))
+    holders = (path for path in outward if path and path in headlines)
+    return next(chain(articles, headed, holders), best)
 
-    return max(content, key=score)
+
+def _is_article(step: str) -> bool:
+    return step.startswith("article")
 
 
 def _text_under(blocks: Sequence[Block], path: Path) -> str:
-    """Where no container sets the article apart, blocks that are nearly all links are taken for menus."""
-    if path:
-        return "\n".join(block.text for block in blocks if block.path[: len(path)] == path)
-    return "\n".join(block.text for block in blocks if block.link_chars < 0.7 * len(block.text))
+    """Blocks that are mostly links are a menu: several in a row, or any where no container holds the article."""
+    lines, menu_links = [], _MENU_LINKS if path else 1
+    inside = (block for block in blocks if block.path[: len(path)] == path)
+    for mostly_links, run in groupby(inside, lambda block: block.link_chars >= _MENU_DENSITY * len(block.text)):
+        run = list(run)
+        if not mostly_links or sum(block.links for block in run) < menu_links:
+            lines += (block.text for block in run)
+    return "\n".join(lines)

@@ -11,7 +11,8 @@ from tests.support.compare import assert_same_rows
 
 # All pages, and the reader comments on them, are made up for the tests.
 CLUTTERED = """<!DOCTYPE html><HTML><head><title>Site</title><style>p{}</style><script>var end="</p>";</script>
-<body class="has-sidebar"><header><h1>Site name</h1></header><nav><ul><li><a href=/>Home<li><a href="/x>y">News</ul></nav>
+<body class="has-sidebar"><header><h1>Site name</h1></header>
+<nav><ul><li><a href=/>Home<li><a href="/x>y">News</ul></nav>
 <div id="cookieNotice">We use cookies.</div><div class="layout"><aside>Popular posts</aside>
 <article class="post-17 tag-social"><header><h1>Fish &amp; chips</h1></header>
 <div class="body"><p>One <b>bo</b>ld\n  claim&#33; 1 < 2 &lt;p&gt;<p>A <a href="/more">link</a>.<!-- <p>hidden</p> -->
@@ -48,6 +49,19 @@ def test_a_page_gives_its_article_and_nothing_else(page, text):
     assert page_text(page)[0] == text
 
 
+@pytest.mark.parametrize("head", ["<h1>Head</h1>", '<div class="t"><h1>Head</h1></div>', "<h2>Head</h2>"])
+def test_the_article_is_found_where_no_name_tells_it_from_menus_and_comments(head):
+    menu = "".join(f'<li><a href="/{number}">Section {number}</a>' for number in range(4))
+    story = [prose(seed, 30) for seed in range(3)]
+    comments = "".join(f'<div class="k"><p>{prose(seed, 30)}</p></div>' for seed in range(10, 16))
+    page = (
+        f'<div class="w"><div class="m"><ul>{menu}</ul></div>'
+        f'<div class="a">{head}<p>{"<p>".join(story)}<ul>{menu}</ul></div>'
+        f'<div class="s"><p>{prose(20, 35)}</p></div><div class="c">{comments}</div><div class="f">Imprint</div></div>'
+    )
+    assert page_text(page)[0] == "\n".join(["Head", *story])
+
+
 @pytest.mark.parametrize("markup", ["<div>", "<b>", "</p>", "<!-- -->", "<a x='y' ", "<li><span>"])
 def test_endless_broken_markup_takes_linear_time(markup):
     assert page_text("<p>start</p>" + markup * 100_000)[0] == "start"
@@ -87,7 +101,8 @@ def test_no_pages_give_no_rows(pages):
 def test_the_query_gives_the_article_element_of_every_sample_page(spark, sample_dir):
     expected = []
     for name, url, page in spark.read.parquet(f"{sample_dir}/pages.parquet").collect():
-        blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1].replace("<b>", ""))
+        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+        blocks = re.split("</?(?:p|h1|br)>", article.replace("<b>", ""))
         text = "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
         expected.append((name, url, text, len(text)))
     assert_same_rows(page_texts(spark, sample_dir).select("page_id", "url", "text", "n_chars"), expected)
