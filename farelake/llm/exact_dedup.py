@@ -20,6 +20,7 @@ IDENTIFIER_BYTES = 16
 
 # Every run of white space but a lone space, which needs no replacing.
 _UNEVEN_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
+_REPEATS_PER_STEP = 1 << 16
 _ENTRY_TYPES = {
     "doc_id": "bigint",
     "text_hash": "bigint",
@@ -51,7 +52,7 @@ def find_exact_copies(
     recipes = _verified_recipes(chunked, identifier_bytes)
     grouped = with_totals(recipes, "recipe", ["doc_id", "text_hash"], totals, F.col("group_size") > 1, "left")
     first = F.coalesce("first", precedence)
-    return grouped.withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats"))).select(
+    return _repeated(grouped).select(
         "doc_id",
         first["doc_id"].alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
@@ -109,5 +110,12 @@ def _verified_recipes(chunked: DataFrame, identifier_bytes: int) -> DataFrame:
     return materialize(spelled.withColumn("recipe", F.struct("recipe", "text")).drop("text"))
 
 
+def _repeated(rows: DataFrame) -> DataFrame:
+    """Every row ``repeats`` times. Two steps keep the arrays short, however often a row was there."""
+    left = F.explode(F.sequence("repeats", F.lit(1), F.lit(-_REPEATS_PER_STEP)))
+    now = F.explode(F.sequence(F.lit(1), F.least("left", F.lit(_REPEATS_PER_STEP))))
+    return rows.withColumn("left", left).withColumn("repeat", now)
+
+
 def _entry(**values: Column) -> Column:
     return F.struct(*(values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _ENTRY_TYPES.items()))

@@ -33,8 +33,10 @@ def prose(seed: int, words: int = 120) -> str:
     generator = random.Random(seed)
     parts = []
     for place in range(1, words + 1):
-        small = generator.random() < 0.3
-        word = generator.choice(SMALL_WORDS) if small else "".join(generator.choices(SYLLABLES, k=generator.randint(2, 3)))
+        if generator.random() < 0.3:
+            word = generator.choice(SMALL_WORDS)
+        else:
+            word = "".join(generator.choices(SYLLABLES, k=generator.randint(2, 3)))
         parts += [word, ".\n" if place % 36 == 0 else ". " if place % 12 == 0 else " "]
     return "".join(parts[:-1]) + "."
 

@@ -1,7 +1,6 @@
 import hashlib
 import re
 
-import pytest
 from pyspark.sql import functions as F
 
 from farelake.llm.exact_dedup import content_chunks, find_exact_copies
@@ -64,3 +63,8 @@ def test_a_group_with_half_of_the_rows_is_spread_over_the_tasks(spark, fixed_par
     found = find_exact_copies(docs)
     assert found.where("group_size = 10000 AND keep_id = 0").count() == 10_000
     assert task_rows(found)[0] < 0.15 * 20_000
+
+
+def test_a_row_of_nulls_that_is_there_very_often_comes_back_as_often(spark):
+    docs = spark.range(150_000).selectExpr("bigint(NULL) AS doc_id", "string(NULL) AS text")
+    assert_same_rows(find_exact_copies(docs).groupBy("group_size", "kept").count(), [(150_000, True, 150_000)])

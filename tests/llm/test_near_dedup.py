@@ -50,7 +50,8 @@ def test_no_link_is_lost_even_if_all_texts_share_one_bucket(documents, monkeypat
     generator = random.Random(0)
     texts = [" ".join(generator.sample("abcdefghijklmnopqrstuv", generator.randint(3, 16))) for _ in range(400)]
     expected = near_copy_rows(texts, width=1)
-    assert_same_rows(find_near_copies(documents(texts), Similarity(shingle_words=1, bands=1)).drop("text_hash"), expected)
+    found = find_near_copies(documents(texts), Similarity(shingle_words=1, bands=1))
+    assert_same_rows(found.drop("text_hash"), expected)
     assert len(compared) == 3 and 10 < sum(not kept for *_, kept in expected) < 300
 
 

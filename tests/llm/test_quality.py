@@ -73,7 +73,8 @@ def test_expectation_maximisation_recovers_the_accuracies_of_simulated_rules():
 
 
 def test_repeated_rows_and_missing_ids_are_judged_like_any_other(unruly):
-    assert_same_rows(score_quality(unruly).select("doc_id", "kept"), [(name, True) for name in (7, 7, 8, 8, None, None)])
+    expected = [(name, True) for name in (7, 7, 8, 8, None, None)]
+    assert_same_rows(score_quality(unruly).select("doc_id", "kept"), expected)
 
 
 def test_no_documents_give_no_rows(documents):
