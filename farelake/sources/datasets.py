@@ -50,11 +50,15 @@ def write_dataset(
 def write_layout(df: DataFrame, path: str, keys: Sequence[str], mode: str = "error") -> DataFrame:
     """``write_dataset`` in few files per folder, from one scan and one shuffle. See ``arrange_for_folders``."""
     stored = write_dataset(arrange_for_folders(df, keys), path, keys, mode)
-    # Some clusters are set to leave the marker out.
-    storage.touch(df.sparkSession, f"{path}/{_FINISHED_MARKER}")
+    mark_finished(df.sparkSession, path)
     return stored
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Leave the marker that ``read_layout`` looks for. Spark does so itself, unless the cluster is set not to."""
+    storage.touch(spark, f"{path}/{_FINISHED_MARKER}")
+
+
 def read_layout(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``read_dataset`` for a layout of an earlier run. Raises ``MissingLayout`` if it is absent or unfinished."""
     if not storage.exists(spark, f"{path}/{_FINISHED_MARKER}"):
