@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from farelake.llm.batches import arrow_schema, bounds_of, runs, slices
 from farelake.llm.documents import doc_id, text_hash, whole_text
@@ -28,6 +29,7 @@ from farelake.llm.seekable import FrameReader, FrameWriter
 from farelake.llm.tokenizing import ENCODED_BYTES, shared_encoder
 from farelake.plans.sizing import shuffle_partitions
 from farelake.sources import storage
+from farelake.sources.datasets import mark_finished, read_layout, write_dataset
 
 # A file ends with the document that reaches either bound.
 FILE_TOKENS = 1 << 27
@@ -48,11 +50,11 @@ def write_token_files(
 
     A null or empty text is just ``end_id``. Rows without an id come last, rows that share one are ordered by a
     hash of their text, and repeated rows are all written. An empty table gives a dataset without files.
-    Raises ``FileExistsError`` if ``path`` holds a finished dataset.
+    Raises ``FileExistsError`` if ``path`` already has a manifest.
     """
     spark = docs.sparkSession
-    folder = storage.qualified(spark, path)
-    if storage.exists(spark, f"{folder}/manifest"):
+    folder, manifest = storage.qualified(spark, path), f"{path}/manifest"
+    if storage.exists(spark, manifest):
         raise FileExistsError(f"{path} already holds token files")
     encoder, fields = shared_encoder(spark, tokenizer_path), arrow_schema(_MANIFEST)
     id_bytes = 2 if max(encoder().largest_id(), end_id) < 1 << 16 else 4
@@ -71,7 +73,8 @@ def write_token_files(
 
     order = [F.col("doc_id").asc_nulls_last(), text_hash()]
     in_order = docs.select(doc_id(), whole_text()).repartitionByRange(*order).sortWithinPartitions(*order)
-    in_order.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id()).write.parquet(f"{folder}/manifest")
+    write_dataset(in_order.mapInArrow(write, _MANIFEST).withColumn("part", F.spark_partition_id()), manifest)
+    mark_finished(spark, manifest)
 
 
 def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] | None = None) -> DataFrame:
@@ -97,8 +100,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: Collection[int] |
 
 
 def list_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The manifest, with the ``start`` of each file in the dataset's ids."""
-    files = spark.read.schema(f"{_MANIFEST}, part int").parquet(f"{path}/manifest")
+    """The manifest, with the ``start`` of each file in the dataset's ids. Raises ``MissingLayout`` if unfinished."""
+    files = read_layout(spark, f"{path}/manifest", StructType.fromDDL(f"{_MANIFEST}, part int"))
     tokens = F.col("tokens")
     # The window without a key sees one row per task that wrote.
     parts = files.groupBy("part").agg(F.sum(tokens).alias("tokens"))
