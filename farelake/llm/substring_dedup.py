@@ -29,8 +29,8 @@ MIN_RUN_WORDS = 25
 GEAR_BYTES = 16
 _GEAR = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _RESULT = (
-    "doc_id bigint, text string, n_chunks bigint, n_removed_words bigint, n_removed_chars bigint,"
-    " removed_spans array<struct<start: bigint, length: bigint>>"
+    "doc_id bigint, text string, n_chunks bigint, n_shared_words bigint, n_removed_words bigint,"
+    " n_removed_chars bigint, removed_spans array<struct<start: bigint, length: bigint>>"
 )
 
 
@@ -52,7 +52,8 @@ def remove_repeated_passages(
     A chunk is repeated if a smaller ``doc_id`` or an earlier place in the same text has it. Runs of repeated
     chunks with at least ``min_run_words`` words are removed, so stock phrases stay. With the defaults, every
     later copy of a passage of over 50 words loses at least its middle. ``removed_spans`` gives the ``start``
-    and ``length`` of each run in code points of the original text.
+    and ``length`` of each run in code points of the original text. ``n_shared_words`` counts the words in such
+    runs that any other document has, so it also shows the documents that keep a passage.
 
     A null text comes back empty. Rows that share an id do not count as copies of each other, and rows without
     one come last, by their ``document_key``. Digests have 64 bits; a run needs several chunks, so a chance
@@ -67,17 +68,20 @@ def remove_repeated_passages(
 
     def remove(rows: pa.RecordBatch) -> list:
         chunks = cut_chunks(rows["text"], chunk_words)
-        taken = (digests.values.to_numpy() if digests.is_valid else () for digests in rows["taken"])
-        results = [_without_runs(chunks, text, digests, min_run_words) for text, digests in enumerate(taken)]
+        results = [
+            _without_runs(chunks, text, _members(shared), _members(taken), min_run_words)
+            for text, (shared, taken) in enumerate(zip(rows["shared"], rows["taken"]))
+        ]
         return [rows["doc_id"], *zip(*results)]
 
     # Cutting again is cheaper than storing a row for every few words, so texts are cut wherever chunks are needed.
     texts = docs.select(doc_id(), document_key(), whole_text())
     chunks = map_slices(texts, list_digests, "key bigint, digest bigint")
-    totals = [F.min("key").alias("owner"), F.count("*").alias("uses")]
-    copies = with_totals(chunks, "digest", ["key"], totals, F.col("uses") > 1).where("key != owner")
-    taken = copies.groupBy("key").agg(F.collect_set("digest").alias("taken"))
-    return map_slices(texts.join(taken, "key", "left"), remove, _RESULT)
+    totals = [F.min("key").alias("owner"), (F.min("key") < F.max("key")).alias("is_shared")]
+    shared = with_totals(chunks, "digest", ["key"], totals, F.col("is_shared"))
+    taken = F.when(F.col("key") != F.col("owner"), F.col("digest"))
+    digests = shared.groupBy("key").agg(F.collect_set("digest").alias("shared"), F.collect_set(taken).alias("taken"))
+    return map_slices(texts.join(digests, "key", "left"), remove, _RESULT)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -121,26 +125,31 @@ def _lowest_in_a_window(values: np.ndarray, width: int) -> np.ndarray:
     return values == np.maximum.reduce([lowest[shift : shift + len(values)] for shift in range(width)])
 
 
-def _without_runs(chunks: Chunks, text: int, taken: np.ndarray, min_run_words: int) -> tuple:
-    """The result columns after ``doc_id`` for one text, given its digests that earlier documents have ``taken``."""
+def _members(digests: pa.ListScalar) -> set[int]:
+    return set(digests.values.to_numpy().tolist()) if digests.is_valid else set()
+
+
+def _without_runs(chunks: Chunks, text: int, shared: set[int], taken: set[int], min_run_words: int) -> tuple:
+    """The result columns after ``doc_id`` for one text, given its digests that other and earlier documents have."""
     first, end = chunks.text_bounds[text : text + 2]
-    digests = chunks.digests[first:end]
-    byte_bounds, word_bounds = chunks.byte_bounds[first : end + 1], chunks.word_bounds[first : end + 1]
-    seen, repeated = set(np.asarray(taken).tolist()), []
-    for digest in digests.tolist():
-        repeated.append(digest in seen)
-        seen.add(digest)
+    digests = chunks.digests[first:end].tolist()
+    byte_bounds, word_bounds = chunks.byte_bounds[first : end + 1], chunks.word_bounds[first : end + 1].tolist()
 
     def spelled(start: int, stop: int) -> str:
         return chunks.data[byte_bounds[start] : byte_bounds[stop]].tobytes().decode()
 
-    kept, spans, removed_words, position = [], [], 0, 0
-    for start, stop in runs(np.array(repeated)):
-        part, words = spelled(start, stop), int(word_bounds[stop] - word_bounds[start])
-        if repeated[start] and words >= min_run_words:
-            spans.append((position, len(part)))
-            removed_words += words
-        else:
-            kept.append(part)
-        position += len(part)
-    return "".join(kept), len(digests), removed_words, sum(length for _, length in spans), spans
+    def long_runs(marks: list[bool]) -> dict[tuple[int, int], int]:
+        """The words in each run of marked chunks that is long enough."""
+        words = {run: word_bounds[run[1]] - word_bounds[run[0]] for run in runs(np.array(marks)) if marks[run[0]]}
+        return {run: count for run, count in words.items() if count >= min_run_words}
+
+    first_places = dict.fromkeys(taken, -1)
+    removed = long_runs([first_places.setdefault(digest, place) < place for place, digest in enumerate(digests)])
+    kept, spans, position, done = [], [], 0, 0
+    for start, stop in removed:
+        kept.append(spelled(done, start))
+        spans.append((position + len(kept[-1]), len(spelled(start, stop))))
+        position, done = sum(spans[-1]), stop
+    left = "".join([*kept, spelled(done, len(digests))])
+    shared_words = sum(long_runs([digest in shared for digest in digests]).values())
+    return left, len(digests), shared_words, sum(removed.values()), sum(length for _, length in spans), spans
