@@ -13,17 +13,14 @@ from farelake.operators.caching import shared
 from farelake.operators.joins import salted_join, shuffle_join
 from farelake.plans.costs import COST_SCHEMA, Cost, CostMeter
 from farelake.session import side_session
+from farelake.sources.datasets import dataset_bytes
 from farelake.sources.literals import literal_table
 from farelake.trips.columns import LARGEST_VENDOR, REPORTS, of_vendor, report_base
 from farelake.trips.layouts import store_by_vendor
-from farelake.trips.tables import read_lookup, read_trips
+from farelake.trips.tables import read_lookup, read_trips, table_path
 from farelake.trips.vendors import key_labels, with_skew_key, with_vendor_name
 
-# Spark would otherwise fold a small trial into one or two tasks, which hides how the forms balance them.
-_SETTINGS_FOR_TRIALS = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-    "spark.sql.files.openCostInBytes": "256k",
-}
+_LEAST_TASK_BYTES, _MOST_TASK_BYTES = 256 << 10, 64 << 20
 
 
 class Run(NamedTuple):
@@ -45,12 +42,23 @@ def technique_cost_comparison(
     vendor to adaptive execution, as that is what they are there to measure. Both label joins
     sort and merge, so the salts are their only difference.
     """
-    with side_session(spark, _SETTINGS_FOR_TRIALS) as session:
+    with side_session(spark, _trial_settings(spark, data_dir)) as session:
         trips, vendors = read_trips(session, data_dir), read_lookup(session, data_dir, "taxi_vendors")
         runs = _run_all_forms(trips, store_by_vendor(trips, output_dir), vendors, scanned_vendor)
     return _compare_with_first(spark, runs)
 
 
+def _trial_settings(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """Give every core a task. Spark would fold a small trial into one or two, which hides how forms balance them."""
+    per_core = dataset_bytes(spark, table_path(data_dir, "trips")) // spark.sparkContext.defaultParallelism
+    task_bytes = min(max(per_core, _LEAST_TASK_BYTES), _MOST_TASK_BYTES)
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        "spark.sql.files.openCostInBytes": str(_LEAST_TASK_BYTES),
+    }
+
+
 def _run_all_forms(trips: DataFrame, by_vendor: DataFrame, vendors: DataFrame, scanned_vendor: int) -> list[Run]:
     """Measure the forms one after another, each query's plain form first."""
     keyed, labels = with_skew_key(by_vendor), key_labels(trips.sparkSession)
