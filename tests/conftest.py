@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import multiprocessing
 import os
+from concurrent.futures import ProcessPoolExecutor
 
 import hypothesis
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from farelake.session import build_session
 from farelake.sources.literals import literal_table
 from tests.support.compare import settings
+from tests.support.executors import start_session
 from tests.support.tables import awkward_tables, write_tables
 
 hypothesis.settings.register_profile("spark", max_examples=12, deadline=None, derandomize=True, database=None)
@@ -78,3 +81,11 @@ def fixed_partitions(spark):
     }
     with settings(spark, plain):
         yield
+
+
+@pytest.fixture(scope="module")
+def own_process(tmp_path_factory):
+    """Spark writes off an executor that lost files, which would spoil the session that the other tests share."""
+    scratch = str(tmp_path_factory.mktemp("executor"))
+    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn"), start_session, (scratch,)) as process:
+        yield process

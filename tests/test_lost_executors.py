@@ -1,51 +1,10 @@
 """Results stay whole when what executors held is lost halfway through, and has to be computed again."""
 
-import multiprocessing
-import os
-from concurrent.futures import ProcessPoolExecutor
-from itertools import islice
-from pathlib import Path
-
 import pytest
-from pyspark.sql import SparkSession
 
 from farelake.jobs import joins, reports
-from farelake.session import build_session
 from tests.support.compare import assert_same_rows
-
-
-def start_session(scratch):
-    # An inherited value would override spark.local.dir.
-    os.environ["SPARK_LOCAL_DIRS"] = scratch
-    shuffling = {
-        "spark.local.dir": scratch,
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.shuffle.partitions": "16",
-        "spark.ui.showConsoleProgress": "false",
-    }
-    build_session("local[2]", shuffling).sparkContext.setLogLevel("OFF")
-
-
-def run_with_and_without_loss(job, data_dir):
-    """The rows of a run that loses its shuffle files halfway, those of a calm run, and how many files were lost."""
-    spark = SparkSession.active()
-    result = job(spark, data_dir)
-    calm = result.collect()
-    partition_by_partition = result.toLocalIterator()
-    first_half = list(islice(partition_by_partition, len(calm) // 2))
-    lost = list(Path(spark.conf.get("spark.local.dir")).rglob("shuffle_*"))
-    for file in lost:
-        file.unlink(missing_ok=True)
-    return [*first_half, *partition_by_partition], calm, len(lost)
-
-
-@pytest.fixture(scope="module")
-def own_process(tmp_path_factory):
-    """Spark writes off an executor that lost files, which would spoil the session that the other tests share."""
-    scratch = str(tmp_path_factory.mktemp("executor"))
-    with ProcessPoolExecutor(1, multiprocessing.get_context("spawn"), start_session, (scratch,)) as process:
-        yield process
+from tests.support.executors import run_with_and_without_loss
 
 
 @pytest.mark.parametrize("job", [joins.salted_label_join, joins.join_route_tariffs, reports.sort_trips_by_total])
