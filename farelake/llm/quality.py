@@ -59,7 +59,9 @@ RULES = (
 _SYMBOL = r"[#*$%&|<>]"
 _NO_LETTER = r"[^\p{L}\p{M}]"
 # Letters with inner hyphens or apostrophes, and the punctuation that prose puts around a word.
-_PLAIN_WORD = r"""^["'(\[«“‘„¿¡]?\p{L}[\p{L}\p{M}'’-]*+["')\]»”’.,;:]{0,2}[!?]?\z"""
+_PLAIN_WORD = r"""["'(\[«“‘„¿¡]?\p{L}[\p{L}\p{M}'’-]*+["')\]»”’.,;:]{0,2}[!?]?"""
+# The space before any other word. Trying the commonest shape first spares most words the long pattern.
+_BEFORE_OTHER_WORD = rf" (?!\p{{L}}++[.,]? )(?!{_PLAIN_WORD} )(?=[^ ])"
 _LINE_END = r"""[.!?…。]["')»”’]?\s*+\z"""
 _PLACE_BITS = 32
 
@@ -109,13 +111,14 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_extract_all(text, F.lit(WORD), 0).alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
     ).withColumn("characters", F.array_join(words, ""))
+    spaced = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(characters),
         "n_symbols": F.regexp_count(characters, F.lit(_SYMBOL)),
         "n_letters": F.length(characters) - F.regexp_count(characters, F.lit(_NO_LETTER)),
         "n_capitals": F.regexp_count(characters, F.lit(r"\p{Lu}")),
-        "n_plain_words": F.size(F.filter(words, lambda word: word.rlike(_PLAIN_WORD))),
+        "n_plain_words": F.size(words) - F.regexp_count(spaced, F.lit(_BEFORE_OTHER_WORD)),
         "n_distinct_words": F.size(F.array_distinct(words)),
         "n_function_words": F.size(F.array_intersect(words, F.lit(list(FUNCTION_WORDS)))),
         "n_repeat_words": let(words, _repeat_words),

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from farelake.llm.label_model import ABSTAIN, BAD, GOOD, fit_label_model
-from farelake.llm.quality import RULES, Rule, score_quality
+from farelake.llm.quality import RULES, Rule, score_quality, text_statistics
 from farelake.llm.queries import quality_verdicts, read_documents
 from tests.llm.support import ODD_TEXTS, by_id, prose, words_of
 from tests.support.compare import assert_same_rows
@@ -31,6 +31,11 @@ def test_base_counts_equal_a_plain_count_on_odd_long_and_borderline_texts(docume
     assert_same_rows(score_quality(documents(texts)).select(BASE), expected)
 
 
+def test_plain_words_are_letters_with_the_punctuation_of_prose(documents):
+    texts = ["word Él, (it's) well-known. «so»?", "| x1 wow!! a_b 12 --", "", "mixed 42\nend"]
+    assert_same_rows(text_statistics(documents(texts)).select("doc_id", "n_plain_words"), enumerate([5, 0, 0, 2]))
+
+
 def test_junk_goes_but_one_objection_does_not_cost_a_sound_text(documents):
     # Deliberately spoiled texts, made up for the test.
     junk = [
