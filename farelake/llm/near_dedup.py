@@ -6,7 +6,8 @@ No bucket is capped, and none is expanded into all of its pairs:
 2. In every bucket of equal bands, each member is compared with the first. That settles the buckets of two,
    and those whose members end up in one component, as a family of near copies does.
 3. The members of the other buckets are searched by their rarest shingles, which misses no link (the prefix and
-   position filters of Xiao and others, 2008). Documents that only share a passage part here without a comparison.
+   position filters of Xiao and others, 2008). Documents that only share a passage part here without a comparison,
+   and small bitmaps turn away most other pairs before any text is fetched.
 """
 
 from __future__ import annotations
@@ -24,9 +25,12 @@ from farelake.llm.batches import cut_lists, map_slices
 from farelake.llm.components import connected_components
 from farelake.llm.documents import doc_id, document_key, text_hash, whole_text
 from farelake.llm.hot_groups import with_lookup, with_totals
-from farelake.llm.sketching import band_keys, shingle_hashes, shingle_set, similarity_sketches
+from farelake.llm.sketching import band_keys, parity_bitmaps, shingle_hashes, shingle_set, similarity_sketches
 from farelake.sources.workspace import materialize
 
+_FIRST_PIVOTS, _PIVOT_GROWTH = 32, 32
+_BITMAP_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -86,8 +90,7 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
         hashes, bounds = shingle_hashes(rows["text"], similarity.shingle_words)
         keys = band_keys(similarity_sketches(hashes, bounds, similarity.bands * similarity.band_rows), similarity.bands)
         fingerprints = [xxhash.xxh3_128_digest(own.tobytes()) for own in np.split(hashes, bounds[1:-1])]
-        buckets = cut_lists(keys.ravel(), np.arange(len(bounds)) * similarity.bands)
-        return [rows["doc_id"], rows["text_hash"], rows["key"], np.diff(bounds), fingerprints, buckets]
+        return [rows["doc_id"], rows["text_hash"], rows["key"], np.diff(bounds), fingerprints, _as_lists(keys)]
 
     schema = "doc_id bigint, text_hash bigint, key bigint, size bigint, fingerprint binary, buckets array<bigint>"
     has_words = F.col("size") > 0
@@ -123,20 +126,24 @@ def _search_rare_shingles(
 ) -> DataFrame:
     """Add to ``roots`` every link between ``unsettled`` texts.
 
-    The holders of a shingle first meet the one that can reach furthest, which joins up any large family. Then
-    those outside the largest component meet the holders in other components.
+    In each pass the holders of a shingle meet a few pivots, which then leave the group. Pivots are drawn from
+    outside the group's largest component, so a family that has grown together costs nothing more, and their
+    number multiplies from pass to pass until no outsider is left.
     """
-    holders = _rare_shingles(unsettled, similarity)
-    for choose_pivots in (_furthest_reaching, _outside_largest_component):
-        holders, remaining = _stored_and_counted(_open_holders(holders, roots))
+    holders, pivots = _rare_shingles(unsettled, similarity), _FIRST_PIVOTS
+    while True:
+        open_holders, remaining = _stored_and_counted(_open_holders(holders, roots))
         if not remaining:
-            break
-        pairs, candidates = _stored_and_counted(_possible_pairs(holders, choose_pivots(holders)))
+            return roots
+        bitmaps = _bitmaps(texts.join(open_holders, "node", "left_semi"), similarity)
+        marked = materialize(_with_pivots(open_holders, pivots).join(bitmaps, ["node", "size"]))
+        pairs, candidates = _stored_and_counted(_possible_pairs(marked, similarity))
         if candidates:
             links, found = _stored_and_counted(_verified(pairs, texts, similarity))
             roots = connected_components(roots.union(links)) if found else roots
-        holders = holders.drop("root")
-    return roots
+        if not marked.where("is_outsider AND NOT is_pivot").count():
+            return roots
+        holders, pivots = marked.where("NOT is_pivot").select(*holders.columns), pivots * _PIVOT_GROWTH
 
 
 def _rare_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,22 +173,39 @@ def _open_holders(holders: DataFrame, roots: DataFrame) -> DataFrame:
     return mixed.where("least_size <= reach AND size <= most_reach").select(*holders.columns, "root")
 
 
-def _furthest_reaching(holders: DataFrame) -> DataFrame:
-    best = F.max(F.struct((F.col("reach") - F.col("size")).alias("slack"), "node", "size", "reach", "root"))
-    return holders.groupBy("shingle").agg(best.alias("best")).select("shingle", "best.*")
+def _with_pivots(holders: DataFrame, pivots: int) -> DataFrame:
+    """Mark as pivots the holder of each shingle that reaches furthest, and about ``pivots`` outsiders by hash."""
+    furthest = F.max(F.struct((F.col("reach") - F.col("size")).alias("slack"), "node")).alias("furthest")
+    components = holders.groupBy("shingle", "root").agg(F.count("*").alias("members"), furthest)
+    groups = components.groupBy("shingle").agg(
+        F.max(F.struct("members", "root"))["root"].alias("largest"),
+        (F.sum("members") - F.max("members")).alias("outsiders"),
+        F.max("furthest")["node"].alias("furthest"),
+    )
+    is_outsider = F.col("root") != F.col("largest")
+    is_drawn = F.shiftrightunsigned(F.xxhash64("node"), 32) / 2**32 * F.col("outsiders") < pivots
+    is_pivot = (is_outsider & is_drawn) | (F.col("node") == F.col("furthest"))
+    described = with_lookup(holders, "shingle", ["node"], groups.where("outsiders > 0"))
+    return described.select(*holders.columns, is_outsider.alias("is_outsider"), is_pivot.alias("is_pivot"))
+
 
+def _bitmaps(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    def fold(rows: pa.RecordBatch) -> list:
+        hashes, bounds = shingle_hashes(rows["text"], similarity.shingle_words)
+        return [rows["node"], np.diff(bounds), _as_lists(parity_bitmaps(hashes, bounds, _BITMAP_WORDS))]
 
-def _outside_largest_component(holders: DataFrame) -> DataFrame:
-    components = holders.groupBy("shingle", "root").count()
-    largest = components.groupBy("shingle").agg(F.max(F.struct("count", "root"))["root"].alias("largest"))
-    return with_lookup(holders, "shingle", ["node"], largest).where("root != largest")
+    return map_slices(texts, fold, "node bigint, size bigint, bitmap array<bigint>")
 
 
-def _possible_pairs(holders: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Holders and pivots of a shingle that lie in different components and within each other's reach."""
-    partners = pivots.select("shingle", F.struct("node", "size", "reach", "root").alias("other"))
-    met = with_lookup(holders, "shingle", ["node"], partners)
-    possible = met.where("root != other.root AND size <= other.reach AND other.size <= reach")
+def _possible_pairs(holders: DataFrame, similarity: Similarity) -> DataFrame:
+    """Holders and pivots of a shingle in different components, unless their reach or bitmaps rule out a link."""
+    other = F.struct("node", "size", "reach", "root", "bitmap").alias("other")
+    met = with_lookup(holders, "shingle", ["node"], holders.where("is_pivot").select("shingle", other))
+    words = range(_BITMAP_WORDS)
+    unshared = sum(F.bit_count(F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word])) for word in words)
+    possible = met.where("root != other.root AND size <= other.reach AND other.size <= reach").where(
+        (100 + similarity.percent) * unshared <= (100 - similarity.percent) * (F.col("size") + F.col("other.size"))
+    )
     ends = ("node", "other.node")
     return possible.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("pivot")).distinct()
 
@@ -202,6 +226,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     return map_slices(with_pivots.join(texts, "node"), compare, "node bigint, pivot bigint")
 
 
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return cut_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 

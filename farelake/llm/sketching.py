@@ -67,6 +67,17 @@ def band_keys(sketches: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def parity_bitmaps(hashes: np.ndarray, bounds: np.ndarray, words: int) -> np.ndarray:
+    """A row of 64-bit ``words`` per set, in which each element flips one bit (Sandes and others, 2020).
+
+    Shared elements cancel, so two rows differ in no more bits than the sets differ in elements.
+    """
+    bitmaps = np.zeros((len(bounds) - 1, words), np.uint64)
+    word, bit = np.divmod(mix(hashes) % np.uint64(64 * words), np.uint64(64))
+    np.bitwise_xor.at(bitmaps, (np.repeat(np.arange(len(bitmaps)), np.diff(bounds)), word), np.uint64(1) << bit)
+    return bitmaps.view(np.int64)
+
+
 def _distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return np.concatenate((ordered[:1], ordered[1:][ordered[1:] != ordered[:-1]]))

@@ -52,7 +52,7 @@ def test_no_link_is_lost_even_if_all_texts_share_one_bucket(documents, monkeypat
     expected = near_copy_rows(texts, width=1)
     found = find_near_copies(documents(texts), Similarity(shingle_words=1, bands=1))
     assert_same_rows(found.drop("text_hash"), expected)
-    assert len(compared) == 3 and 10 < sum(not kept for *_, kept in expected) < 300
+    assert len(compared) >= 3 and 10 < sum(not kept for *_, kept in expected) < 300
 
 
 def test_large_families_and_common_passages_are_not_compared_pair_by_pair(documents, compared):
@@ -63,6 +63,13 @@ def test_large_families_and_common_passages_are_not_compared_pair_by_pair(docume
     assert sum(compared) < 15 * len(texts)
 
 
+def test_a_family_whose_members_seldom_link_directly_is_joined_by_a_small_share_of_its_pairs(documents, compared):
+    base, size = prose(0, 150), 2000
+    found = find_near_copies(documents([with_changes(base, 3, seed) for seed in range(size)]))
+    assert rows(found.groupBy("component_id").count()) == [(0, size)]
+    assert sum(compared) < 0.05 * size * (size - 1) / 2
+
+
 def test_repeated_rows_share_a_result_and_rows_without_an_id_come_last(unruly):
     found = rows(find_near_copies(unruly).selectExpr("doc_id", "least(component_id, 99)", "kept"))
     assert found == rows([(7, 7, True)] * 2 + [(8, 8, True)] * 2 + [(None, 7, False), (None, 99, True)])
