@@ -163,6 +163,7 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     """``doc_id`` and the array ``ids`` for each row, as ``tiktoken`` gives them without special tokens.
 
     A null or empty text has no ids. Rows are independent, so repeated rows and missing ids pass through.
+    Texts of any length are encoded whole, other columns are ignored, and an empty table gives no rows.
     ``pattern`` must have no capturing group and no empty match. Nothing is shuffled.
     """
     codec = _shared_codec(docs.sparkSession, ranks_path)

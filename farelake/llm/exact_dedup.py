@@ -38,6 +38,7 @@ def find_exact_copies(
     Texts are equal if they are the same once every run of white space is one space; null equals empty. The
     smallest id of a group is kept. A row without an id is kept only if none in its group has one, and
     ``text_hash`` settles ties. Repeats of a row all count in ``group_size`` and share its verdict.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
 
     Chunks have ``chunk_words`` words on average. Neither that nor ``identifier_bytes`` changes the result.
     """

@@ -44,8 +44,10 @@ def extract_main_text(pages: DataFrame, min_votes: int = MIN_VOTES) -> DataFrame
     ``path`` names the container that was used, and ``by_consensus`` tells whether the host's votes chose it.
 
     A page that has none of its host's paths, or no host, uses its own best container. Null or empty HTML gives
-    an empty text. Repeated rows each vote and each get a result; other columns are not read. The winning paths
-    are broadcast if they measure small enough, and otherwise joined with the large hosts salted.
+    an empty text. Repeated rows each vote and each get a result, and tied paths go by name. Pages of any length
+    are read whole, other columns are ignored, and an empty table gives no rows.
+
+    The winning paths are broadcast if they measure small enough, and otherwise joined with the large hosts salted.
     """
     host = F.nullif(F.lower(F.regexp_extract(whole_text("url"), _HOST, 1)), F.lit("")).alias("host")
     hosted = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), host, whole_text("html"))

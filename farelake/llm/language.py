@@ -97,6 +97,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_lead: float =
     less than ``min_lead``; a tie goes to the first language by name. A text that is null or has no letter is
     ``und`` with score 0 and ambiguous, and so is every text if the model knows no language. Rows are independent,
     so repeated rows and missing ids pass through. Nothing is shuffled.
+    Texts of any length are judged whole, other columns are ignored, and an empty table gives no rows.
     """
     shared = once_per_worker(docs.sparkSession, tuple(model), LanguageModel._make)
     names = pa.array([*model.languages, None], pa.string())

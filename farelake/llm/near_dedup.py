@@ -58,6 +58,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     than a shingle is one shingle. One without words, or null, has none and is linked with nothing. A similarity
     of exactly the threshold is a link. Repeats of a row share its result, and the links of different texts
     under one id all count for that id. A row without an id goes by its ``document_key``.
+    Texts of any length are compared whole, other columns are ignored, and an empty table gives no rows.
     """
     sketches = materialize(_sketches(docs, similarity))
     totals = [F.min("key").alias("first"), F.max("key").alias("last")]

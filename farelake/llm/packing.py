@@ -119,6 +119,7 @@ def pack_documents(
     A document is cut only if it is longer than a sequence, or at the end, to fill a window that would be padded
     by more than the share ``max_padding``. A null or empty text is just ``end_id``. Repeated rows are packed as
     often as they occur, and rows without an id like any other.
+    Texts of any length are packed whole, other columns are ignored, and an empty table gives no rows.
 
     Rows are dealt by hash into shards of about ``shard_documents``, each packed on its own in the order of the
     ids. That bounds a task's memory and makes the result independent of files, partitions and retries.

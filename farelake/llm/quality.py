@@ -73,6 +73,7 @@ def score_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_probabilit
     ``MAX_REPEAT_PERCENT`` of their words in repeated phrases. They are never kept. The others are kept if
     ``quality``, the probability of being good, is ``min_probability`` or more. ``objections`` names the rules
     that voted against. Repeated rows and rows without an id are counted and judged like any other.
+    Texts of any length are counted whole, other columns are ignored, and an empty table gives no rows.
 
     Texts are read once and never shuffled; only their counts are stored.
     """

@@ -82,7 +82,10 @@ def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and describe each document as it is read back from them."""
+    """Write all documents as token files, and describe each document as it is read back from them.
+
+    The files go to ``tokens`` in ``output_dir``. Those of an earlier run are never replaced; that is an error.
+    """
     path = output_path(spark, output_dir, "tokens")
     tokenizer = tokenizer_file(STORAGE_TOKENIZER, tokenizer_dir)
     write_token_files(read_documents(spark, data_dir), path, tokenizer, STORAGE_END_ID)

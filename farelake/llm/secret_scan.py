@@ -70,6 +70,7 @@ def scan_secrets(
     ``length`` of each in code points, and its ``probability``. In ``text`` each is replaced by ``MASK``, so the
     result holds no secret itself. A null text or path counts as empty. Rows are independent, so repeated rows
     and missing ids pass through. Nothing is shuffled.
+    Texts of any length are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     scan = _scan(model, path_column, min_probability)
     # A generator computes its argument once, however many of the columns are used or filtered on.

@@ -58,6 +58,7 @@ def remove_repeated_passages(
     A null text comes back empty. Rows that share an id do not count as copies of each other, and rows without
     one come last, by their ``document_key``. Digests have 64 bits; a run needs several chunks, so a chance
     match can lengthen a run by one chunk but not make one.
+    Texts of any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if min(chunk_words, min_run_words) < 1:
         raise ValueError(f"chunk_words and min_run_words must be positive, got {chunk_words} and {min_run_words}")

@@ -50,6 +50,7 @@ def write_token_files(
 
     A null or empty text is just ``end_id``. Rows without an id come last, rows that share one are ordered by a
     hash of their text, and repeated rows are all written. An empty table gives a dataset without files.
+    Texts of any length are written whole, and other columns are ignored.
     Raises ``FileExistsError`` if ``path`` already has a manifest.
     """
     spark = docs.sparkSession
