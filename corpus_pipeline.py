@@ -1,7 +1,8 @@
 """Turn raw documents into packed training sequences: filter, deduplicate, redact and pack.
 
 Every stage takes a session, the documents that the stage before it kept, and the data folder. All but the last
-return the columns that they were given, whatever those are called. No documents in give no rows out.
+return the columns that they were given, whatever those are called. Texts of any length are processed whole, a null
+in another column, the id included, costs no row, and no documents in give no rows out.
 """
 
 from __future__ import annotations
