@@ -1,12 +1,14 @@
 """Split a page into blocks of text, each with the generalised path of the container that holds it.
 
-One pass over the markup takes time in proportion to the page, whatever is unclosed or nested wrongly.
+A step of a path is a tag with its classes, or else its id, without their numbers. Layout elements that have neither
+go by their place among their like. One pass over the markup takes time in proportion to the page, whatever is
+unclosed or nested wrongly.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from html import unescape
 from typing import NamedTuple
 
@@ -27,7 +29,9 @@ _BOILERPLATE_WORDS = frozenset(
     " signup social sponsor sponsored subscribe topbar widget".split()
 )
 # Classes such as has-sidebar and tag-social describe the page, not their element.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|free)$")
+_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|free)$|content.sidebar")
+# A header with one of these words in its name belongs to the article, not to the page.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Deeper containers count as part of their ancestor, which keeps paths short.
 _DEEPEST_PATH = 32
 
@@ -94,6 +98,7 @@ class _Page:
         self._parts: list[str] = []
         self._links: list[int] = []
         self._containers = 0
+        self._unnamed_children: Counter[int] = Counter()
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
@@ -119,16 +124,19 @@ class _Page:
         if tag in _NEVER_OPEN or (attributes.endswith("/") and not is_block and tag != "a"):
             return
         _, path, container, block, dropped_by, in_link, in_article = self._open[-1]
-        classes, words = _names(attributes) if attributes else ("", frozenset())
+        names, words = _names(attributes) if attributes else ("", frozenset())
         # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
         if tag == "main" or (tag == "article" and dropped_by == "form"):
             dropped_by = ""
-        is_page_header = (tag == "header" or "header" in words) and not in_article
+        is_page_header = (tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_WORDS)
         if is_page_header or tag in _BOILERPLATE_TAGS or "hidden" in words or not words.isdisjoint(_BOILERPLATE_WORDS):
             dropped_by = tag
         if tag in _CONTAINERS and len(path) < _DEEPEST_PATH:
+            if not names and tag in ("div", "td"):
+                self._unnamed_children[container] += 1
+                names = f":{self._unnamed_children[container]}"
             self._containers += 1
-            path, container = (*path, tag + classes), self._containers
+            path, container = (*path, tag + names), self._containers
         depth, in_link, in_article = len(self._open), in_link or tag == "a", in_article or tag in ("article", "main")
         self._depths[tag].append(depth)
         self._open.append(_Element(tag, path, container, depth if is_block else block, dropped_by, in_link, in_article))
@@ -144,13 +152,14 @@ class _Page:
 
 
 def _names(attributes: str) -> tuple[str, frozenset[str]]:
-    """An element's classes without their numbers, as in ``.entry.post-``, and the words that describe it."""
+    """An element's part of a path after the tag, as in ``.entry.post-``, and the words that describe it."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    classes, others = (
-        [name for name in names.split() if not _DESCRIPTIVE.search(name) and not _GENERATED.search(name)]
-        for names in (values.get("class", ""), f"{values.get('id', '')} {values.get('role', '')}")
+    classes, ids, roles = (
+        [name for name in values.get(key, "").split() if not _DESCRIPTIVE.search(name) and not _GENERATED.search(name)]
+        for key in ("class", "id", "role")
     )
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
-        others.append("hidden")
-    generalised = sorted({"." + re.sub(r"[\d>]+", "", name.lower()) for name in classes})
-    return "".join(generalised), frozenset(map(str.lower, _NAME_WORD.findall(" ".join(classes + others))))
+        roles.append("hidden")
+    marked = [f".{name}" for name in classes] or [f"#{name}" for name in ids]
+    generalised = sorted({re.sub(r"[\d>]+", "", name.lower()) for name in marked})
+    return "".join(generalised), frozenset(map(str.lower, _NAME_WORD.findall(" ".join(classes + ids + roles))))

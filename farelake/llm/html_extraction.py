@@ -27,9 +27,9 @@ MIN_VOTES = 2
 _INHERITED = 0.3
 # Many containers of one path are more often comments or teasers than an article.
 _LIST_ITEMS, _LIST_WEIGHT = 3, 0.25
-# For text inside an article element, or beside the headline.
+# For text inside an article element, and again for text inside the container of the headline.
 _ARTICLE_WEIGHT = 4
-# A container is widened to take in the headline if that adds no more than this share of other text.
+# A container is widened to take in a headline if that adds, all before it, no more than this share of other text.
 _HEADLINE_COST = 0.25
 _MENU_LINKS, _MENU_DENSITY = 3, 0.6
 _STEP = ">"
@@ -93,25 +93,36 @@ def best_container(blocks: Sequence[Block]) -> Path:
     """The path with the highest score, widened to its article or headline; empty for the page as a whole."""
     items = Counter(path for path, _ in {(block.path, block.container) for block in blocks})
     headlines = {block.path for block in blocks if block.is_headline}
-    own, content, scores = Counter(), Counter(), Counter({(): 0})
-    for block in blocks:
+    own, last_block = Counter(), {}
+    for number, block in enumerate(blocks):
         own[block.path] += 0 if block.is_headline else max(len(block.text) - block.link_chars, 0)
+        last_block[block.path] = number
+    content, ends, scores = Counter(), Counter(), Counter({(): 0})
     for path, characters in own.items():
-        weight = _ARTICLE_WEIGHT if path in headlines or any(map(_is_article, path)) else 1
-        weight *= _LIST_WEIGHT if items[path] >= _LIST_ITEMS else 1
-        for depth in range(len(path) + 1):
-            content[path[:depth]] += characters
-            scores[path[:depth]] += characters * weight * _INHERITED ** (len(path) - depth)
+        weight = _ARTICLE_WEIGHT if any(map(_is_article, path)) else 1
+        if not headlines.isdisjoint(_outward(path)[:-1]):
+            weight *= _ARTICLE_WEIGHT
+        elif items[path] >= _LIST_ITEMS:
+            weight *= _LIST_WEIGHT
+        for distance, ancestor in enumerate(_outward(path)):
+            content[ancestor] += characters
+            ends[ancestor] = max(ends[ancestor], last_block[path])
+            scores[ancestor] += characters * weight * _INHERITED**distance
 
     best = max(scores, key=scores.get)
-    outward = [best[:depth] for depth in range(len(best), -1, -1)]
-    articles = (path for path in outward if path and _is_article(path[-1]))
-    cheap = (path for path in outward if content[path] <= (1 + _HEADLINE_COST) * content[best])
+    around, most_content = _outward(best), (1 + _HEADLINE_COST) * content[best]
+    articles = (path for path in around if path and _is_article(path[-1]))
+    cheap = (path for path in around if content[path] <= most_content and ends[path] == ends[best])
     headed = (path for path in cheap if any(headline[: len(path)] == path for headline in headlines))
-    holders = (path for path in outward if path and path in headlines)
+    holders = (path for path in around if path and path in headlines)
     return next(chain(articles, headed, holders), best)
 
 
+def _outward(path: Path) -> list[Path]:
+    """The path and those around it, ending with the page as a whole."""
+    return [path[:depth] for depth in range(len(path), -1, -1)]
+
+
 def _is_article(step: str) -> bool:
     return step.startswith("article")
 

@@ -62,7 +62,25 @@ def test_the_article_is_found_where_no_name_tells_it_from_menus_and_comments(hea
     assert page_text(page)[0] == "\n".join(["Head", *story])
 
 
-@pytest.mark.parametrize("markup", ["<div>", "<b>", "</p>", "<!-- -->", "<a x='y' ", "<li><span>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<main><div class="post">{head}{body}</div><div id="comments"><article>{other}</article></div></main>',
+        '<div class="post"><div class="post-header">{head}</div><div class="post-body">{body}</div></div><p>End',
+        "<table><tr><td><a href=a>A</a></td><td>{head}{body}</td><td>{other}</td></tr></table>",
+        "<div><a href=a>A</a></div><div>{head}{body}</div><div>{other}</div>",
+        '<div id="top">Welcome</div><div id="content">{head}{body}</div><div id="right">{other}</div>',
+        '<div class="content-sidebar-wrap"><article>{head}{body}</article><aside>{other}</aside></div>',
+        '<article>{head}{body}</article><div class="more"><article class="teaser">{other}</article></div>',
+    ],
+)
+def test_common_layouts_give_their_article_even_beside_longer_text(layout):
+    story = [prose(seed, 20) for seed in range(2)]
+    page = layout.format(head="<h1>Head</h1>", body=f"<p>{story[0]}</p><p>{story[1]}</p>", other=prose(2, 70))
+    assert page_text(page)[0] == "\n".join(["Head", *story])
+
+
+@pytest.mark.parametrize("markup", ["<div>", "<b>", "</p>", "<!-- -->", "<a x='y' ", "<li><span>", "<div></div>"])
 def test_endless_broken_markup_takes_linear_time(markup):
     assert page_text("<p>start</p>" + markup * 100_000)[0] == "start"
 
