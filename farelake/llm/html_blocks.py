@@ -43,6 +43,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses numbers of thousands of digits. Eight are already beyond every character.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # A generated name such as css-3ad9f; its letters mean nothing and differ from page to page.
 _GENERATED = re.compile(r"\d[a-zA-Z]")
@@ -103,7 +105,7 @@ class _Page:
     def add_text(self, text: str) -> None:
         element = self._open[-1]
         if not element.dropped_by:
-            self._parts.append(unescape(text))
+            self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if element.in_link:
                 self._links.append(len(self._parts[-1].strip()))
 

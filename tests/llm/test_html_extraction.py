@@ -37,6 +37,7 @@ def unmarked_page(number, story, rail):
     [
         (CLUTTERED, "Fish & chips\nOne bold claim! 1 < 2 <p>\nA link.\nfirst\nsecond\nleft\nright"),
         ("no markup &eacute; at all", "no markup é at all"),
+        pytest.param(f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd", id="endless references"),
         ("<nav>Menu</nav><footer>Only boilerplate</footer>", ""),
         ('<ul><li><a href="/">Home</a></ul><h1>Title</h1><p>Text<br>goes on', "Title\nText\ngoes on"),
         ("<form><div><article><p>Wrapped in a form</p></article>Search</div></form>", "Wrapped in a form"),
