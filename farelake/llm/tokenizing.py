@@ -6,7 +6,6 @@ import os
 import re
 from collections.abc import Callable
 from itertools import chain
-from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -15,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from farelake.llm.batches import bounds_of, cut_bytes, cut_lists, once_per_worker, text_bytes
+from farelake.llm.batches import cut_bytes, cut_lists, once_per_worker, text_bytes
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Every slice looks through the remembered words, so slices are larger here than elsewhere.
@@ -24,9 +23,11 @@ ENCODED_BYTES = 4 << 20
 MEMORY_BYTES = 40 << 20
 
 _WORDS_PER_CALL = 512
+# A rare word that is one token in the usual vocabularies.
+_SEPARATOR = " ^"
 # The first bytes of characters that are certainly no white space: all but controls and the UTF-8 leads of spaces.
 _STARTS_WORD = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
-_PROBE = "It's  12 o'clock in the night,\n\n isn't it?   Él dijo: «sí» \t x=1 "
+_PROBE = "It's  12 o'clock in the night,\n\n isn't it?   Él dijo: «sí» \t x=1.\nNext line\n\nThe end "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -51,10 +52,14 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._words = pa.array([], pa.large_binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
-        parts = (_PROBE, *re.split(r"(?= \S)", _PROBE))
-        whole, *words = (self._tokenizer.encode(part, add_special_tokens=False).ids for part in parts)
-        if list(chain.from_iterable(words)) != whole:
+        # Spark already gives every core a task.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        (separator,) = self._encode_each([_SEPARATOR])
+        self._separator_id = separator[0] if len(separator) == 1 else -1
+        if not self._starts_afresh_at(" "):
             raise ValueError("the tokenizer does not encode words independently of each other")
+        gaps = b" \n" if self._starts_afresh_at(" \n") else b" "
+        self._is_gap = np.array([byte in gaps for byte in range(256)])
 
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
@@ -63,8 +68,10 @@ class TextEncoder:
         """The ids of all texts end to end, each text followed by ``end_id``, and the bounds between the texts."""
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut[spaces] = _STARTS_WORD[data[spaces + 1]]
+        blanks = np.flatnonzero(data[:-1] <= 0x20)
+        is_cut[blanks] = self._is_gap[data[blanks]] & _STARTS_WORD[data[blanks + 1]]
+        # A blank that ends a text precedes no word of its own.
+        is_cut[bounds - 1] = False
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = cut_bytes(data, cuts).dictionary_encode()
@@ -72,30 +79,40 @@ class TextEncoder:
         ends = ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
         return np.insert(ids.values.to_numpy(), ends[1:], end_id).astype("<u4"), ends + np.arange(len(ends))
 
+    def _starts_afresh_at(self, gaps: str) -> bool:
+        whole, *words = self._encode_each([_PROBE, *re.split(rf"(?=[{gaps}]\S)", _PROBE)])
+        return list(chain.from_iterable(words)) == whole
+
     def _look_up(self, words: pa.Array) -> pa.Array:
         """The list of ids for each of some distinct words."""
         asked_at = pc.index_in(self._words, value_set=words)
         known = asked_at.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
+        data, bounds = text_bytes(words)
+        has_gap = self._is_gap[data[bounds[new]]]
+        spaced, leading = new[has_gap], new[~has_gap]
+        new = np.concatenate((spaced, leading))
         new_words = words.take(new)
-        calls = range(0, len(new), _WORDS_PER_CALL)
-        new_ids = [self._encode_words(new_words.slice(start, _WORDS_PER_CALL)) for start in calls]
+        spelled = new_words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [*range(0, len(spaced), _WORDS_PER_CALL), len(spaced)]
+        new_ids = [self._encode_together(spelled[start:end]) for start, end in zip(calls, calls[1:])]
+        new_ids.append(pa.array(self._encode_each(spelled[len(spaced) :]), self._ids.type))
         found = pa.concat_arrays([self._ids.take(pc.indices_nonzero(asked_at.is_valid())), *new_ids])
         if self._words.nbytes + self._ids.nbytes < MEMORY_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
             self._ids = pa.concat_arrays([self._ids, *new_ids])
         return found.take(np.argsort(np.concatenate((known, new))))
 
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        """Words with their leading space share a call. One without it begins a text, and so a call."""
-        spelled = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        firsts = [0, *(np.flatnonzero(~np.asarray(pc.starts_with(words, " "))[1:]) + 1), len(spelled)]
-        return pa.concat_arrays([self._encode_run(spelled[start:end]) for start, end in zip(firsts, firsts[1:])])
+    def _encode_together(self, words: list[str]) -> pa.Array:
+        """Encode words that start with their gap as one text, which is much faster, and part them by a separator."""
+        ids = np.array(self._encode_each([_SEPARATOR.join(words) + _SEPARATOR])[0], np.int64)
+        ends = np.flatnonzero(ids == self._separator_id)
+        if len(ends) != len(words):
+            return pa.array(self._encode_each(words), self._ids.type)
+        return cut_lists(np.delete(ids, ends).astype(np.uint32), np.append(0, ends - np.arange(len(ends))))
 
-    def _encode_run(self, words: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode("".join(words), add_special_tokens=False)
-        starts = np.fromiter(map(itemgetter(0), encoding.offsets), np.int64)
-        return cut_lists(np.array(encoding.ids, np.uint32), np.searchsorted(starts, bounds_of(list(map(len, words)))))
+    def _encode_each(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], TextEncoder]:

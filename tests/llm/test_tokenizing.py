@@ -5,14 +5,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from farelake.llm import tokenizing
 from farelake.llm.queries import PACKING_TOKENIZER, STORAGE_TOKENIZER
 from farelake.llm.tokenizing import TextEncoder, tokenizer_file
 from tests.llm.support import ODD_TEXTS, library_ids, prose
 
-TRICKY = st.text(st.sampled_from("  \n\t'slta1.é́ \u0085  　\x1cΣİ«日") | st.characters(codec="utf-8"))
+TRICKY = st.text(st.sampled_from("  \n\t'slta1.^é́ \u0085  　\x1cΣİ«日") | st.characters(codec="utf-8"))
 
 
 def encoder_for(name):
@@ -36,6 +36,11 @@ def test_encoding_by_words_equals_encoding_whole_texts(name):
     check()
 
 
+def test_white_space_at_the_end_of_a_text_is_not_cut_for_the_next_one():
+    texts = ["one\n\n", "two\n", "", "\n", "three ^ four"]
+    assert encode(encoder_for(STORAGE_TOKENIZER), texts) == library_ids(STORAGE_TOKENIZER, texts, 7)
+
+
 def test_a_full_memory_changes_nothing(monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
     encoder = encoder_for(STORAGE_TOKENIZER)
@@ -49,6 +54,12 @@ def test_a_tokenizer_that_merges_across_spaces_is_refused():
         TextEncoder(spanning.to_str())
 
 
+def test_a_tokenizer_that_merges_across_line_ends_is_cut_at_spaces_only():
+    spanning = Tokenizer(models.BPE({".": 0, "\n": 1, "a": 2, ".\n": 3}, [(".", "\n")]))
+    spanning.pre_tokenizer = pre_tokenizers.Split(Regex(" "), "removed")
+    assert encode(TextEncoder(spanning.to_str()), ["a a.\na"]) == [[2, 2, 3, 2, 7]]
+
+
 def test_the_folder_must_be_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(ValueError, match="TOKENIZER_DIR"):
