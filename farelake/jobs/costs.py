@@ -40,7 +40,7 @@ def technique_cost_comparison(
     ``Cost``). ``speedup`` and ``same_result`` compare it with the query's plain form. The first cached
     report pays for filling the cache and the second shows the gain. The plain joins leave the hot
     vendor to adaptive execution, as that is what they are there to measure. Both label joins
-    sort and merge, so the salts are their only difference.
+    are shuffled hash joins, so the salts are their only difference.
     """
     with side_session(spark, _trial_settings(spark, data_dir)) as session:
         trips, vendors = read_trips(session, data_dir), read_lookup(session, data_dir, "taxi_vendors")
@@ -68,8 +68,8 @@ def _run_all_forms(trips: DataFrame, by_vendor: DataFrame, vendors: DataFrame, s
         ("vendor_scan", "pruned", of_vendor(by_vendor, scanned_vendor)),
         ("vendor_join", "shuffled", shuffle_join(by_vendor, vendors, ["vendorid"])),
         ("vendor_join", "broadcast", with_vendor_name(by_vendor, vendors)),
-        ("label_join", "unsalted", shuffle_join(keyed, labels, ["skew_key"])),
-        ("label_join", "salted", salted_join(keyed, labels, ["skew_key"], tag=position_hash(), method="merge")),
+        ("label_join", "unsalted", shuffle_join(keyed, labels, ["skew_key"], method="shuffle_hash")),
+        ("label_join", "salted", salted_join(keyed, labels, ["skew_key"], tag=position_hash())),
     ]
     meter = CostMeter()
 

@@ -116,23 +116,24 @@ def salted_join(
     tag: Column | None = None,
     salts: int = DEFAULT_SALTS,
     keep_salt: str | None = None,
-    method: str | None = None,
 ) -> DataFrame:
     """Shuffle join that splits every key over the same number of salts.
 
     It needs no pass over the fact, but the whole dimension grows ``salts`` times. See ``with_row_tag`` for
-    ``tag``. With ``keep_salt`` the salt follows the fact's columns under that name. ``method`` is a join hint; by
-    default it is a hash join, which spares the fact its sort but cannot spill, if the dimension measures small enough.
+    ``tag``. With ``keep_salt`` the salt follows the fact's columns under that name. A hash join spares the fact its
+    sort but cannot spill, so it is taken only if the dimension measures small enough.
     """
     salt = keep_salt or _SALT
     keys, expanded = [*on, salt], expand_salts(_needed_part(fact, dimension, on, how), salt, salts)
-    method = method or ("shuffle_hash" if fits_hash_tables(expanded, keys) else "merge")
+    method = "shuffle_hash" if fits_hash_tables(expanded, keys) else "merge"
     return _join(add_salt(fact, salt, salts, tag), expanded.hint(method), keys, how).drop(_SALT)
 
 
-def shuffle_join(fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Plain sort-merge join. Only adaptive execution keeps a hot key from ending up in one task."""
-    return _join(fact, _needed_part(fact, dimension, on, how).hint("merge"), on, how)
+def shuffle_join(
+    fact: DataFrame, dimension: DataFrame, on: Sequence[str], how: str = "inner", method: str = "merge"
+) -> DataFrame:
+    """Plain shuffle join by the hint ``method``. Only adaptive execution keeps a hot key from filling one task."""
+    return _join(fact, _needed_part(fact, dimension, on, how).hint(method), on, how)
 
 
 def join_sizes(fact: DataFrame, dimension: DataFrame, on: Sequence[str]) -> DataFrame:
