@@ -4,12 +4,17 @@ Texts are cut where the gear hash of the bytes before a word is the lowest among
 words. A cut thus depends on nearby text only, and two copies of a passage are cut alike wherever they stand.
 Unlike a fixed bit mask, the lowest hash bounds the length of a chunk, so no long passage can go uncut.
 
-Chunks are deduplicated by digest: the first in the corpus stays. Words are runs of anything but ASCII white
-space; in the East Asian scripts that have no spaces, each character counts as one.
+Chunks are deduplicated by digest: the first in the corpus stays. A large corpus has nearly every phrase of a few
+words somewhere, so a chunk's digest is chained with those that follow it until they cover ``min_run_words`` words.
+A text that only strings common phrases together thus matches nothing.
+
+Words are runs of anything but ASCII white space; in the East Asian scripts that have no spaces, each character
+counts as one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelake.llm.batches import cut_bytes, map_slices, mix, runs, text_bytes
+from farelake.llm.batches import cut_bytes, map_slices, mix, text_bytes
 from farelake.llm.documents import doc_id, document_key, whole_text
 from farelake.llm.hot_groups import with_totals
 
@@ -44,33 +49,43 @@ class Chunks(NamedTuple):
     text_bounds: np.ndarray
 
 
+class Runs(NamedTuple):
+    """Overlapping runs of chunks, each from one of ``starts`` to before one of ``ends``, in the order of the texts."""
+
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+    text_bounds: np.ndarray
+
+
 def remove_repeated_passages(
     docs: DataFrame, chunk_words: int = CHUNK_WORDS, min_run_words: int = MIN_RUN_WORDS
 ) -> DataFrame:
     """One row for each row of ``docs``, with the ``text`` that is left of it and what was removed.
 
-    A chunk is repeated if a smaller ``doc_id`` or an earlier place in the same text has it. Runs of repeated
-    chunks with at least ``min_run_words`` words are removed, so stock phrases stay. With the defaults, every
-    later copy of a passage of over 50 words loses at least its middle. ``removed_spans`` gives the ``start``
-    and ``length`` of each run in code points of the original text. ``n_shared_words`` counts the words in such
-    runs that any other document has, so it also shows the documents that keep a passage.
+    A run of chunks with at least ``min_run_words`` words is removed if a smaller ``doc_id``, or the same text
+    before it, has those chunks in that order, so stock phrases stay. With the defaults, every later copy of a
+    passage of over 50 words loses at least its middle. ``removed_spans`` gives the ``start`` and ``length`` of each
+    run in code points of the original text. ``n_shared_words`` counts the words in such runs that any other
+    document has, so it also shows the documents that keep a passage.
 
     A null text comes back empty. Rows that share an id do not count as copies of each other, and rows without
-    one come last, by their ``document_key``. Digests have 64 bits; a run needs several chunks, so a chance
-    match can lengthen a run by one chunk but not make one.
+    one come last, by their ``document_key``. Digests have 64 bits, so in 100 TB of text about one run in ten
+    million matches another by chance.
     Texts of any length are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     if min(chunk_words, min_run_words) < 1:
         raise ValueError(f"chunk_words and min_run_words must be positive, got {chunk_words} and {min_run_words}")
 
     def list_digests(rows: pa.RecordBatch) -> list[np.ndarray]:
-        chunks = cut_chunks(rows["text"], chunk_words)
-        return [np.repeat(rows["key"].to_numpy(), np.diff(chunks.text_bounds)), chunks.digests]
+        runs = chain_chunks(cut_chunks(rows["text"], chunk_words), min_run_words)
+        return [np.repeat(rows["key"].to_numpy(), np.diff(runs.text_bounds)), runs.digests]
 
     def remove(rows: pa.RecordBatch) -> list:
         chunks = cut_chunks(rows["text"], chunk_words)
+        runs = chain_chunks(chunks, min_run_words)
         results = [
-            _without_runs(chunks, text, _members(shared), _members(taken), min_run_words)
+            _without_repeats(chunks, runs, text, _members(shared), _members(taken))
             for text, (shared, taken) in enumerate(zip(rows["shared"], rows["taken"]))
         ]
         return [rows["doc_id"], *zip(*results)]
@@ -106,10 +121,26 @@ def cut_chunks(texts: pa.Array, chunk_words: int = CHUNK_WORDS) -> Chunks:
     hashes[starts[:-1] == text_starts] = -1
     cuts = np.append(np.flatnonzero(_lowest_in_a_window(hashes, chunk_words)), len(hashes))
     spelled = cut_bytes(data, starts[cuts]).to_numpy(zero_copy_only=False)
-    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64).view(np.int64)
+    digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
     return Chunks(data, starts[cuts], cuts, digests, np.searchsorted(cuts, first_words))
 
 
+def chain_chunks(chunks: Chunks, min_run_words: int = MIN_RUN_WORDS) -> Runs:
+    """The shortest run of ``min_run_words`` words from each chunk on, and the shortest that ends each text."""
+    text_ends = np.repeat(chunks.text_bounds[1:], np.diff(chunks.text_bounds))
+    ends = np.searchsorted(chunks.word_bounds, chunks.word_bounds[:-1] + min_run_words)
+    starts = np.flatnonzero(ends <= text_ends)
+    ends, text_ends = ends[starts], text_ends[starts]
+    last = np.flatnonzero((np.diff(text_ends, append=-1) != 0) & (ends < text_ends))
+    starts, ends = np.insert(starts, last + 1, starts[last]), np.insert(ends, last + 1, text_ends[last])
+    digests, growing, step = np.zeros(len(starts), np.uint64), np.arange(len(starts)), 0
+    while len(growing):
+        digests[growing] = mix(digests[growing] ^ chunks.digests[starts[growing] + step])
+        step += 1
+        growing = growing[starts[growing] + step < ends[growing]]
+    return Runs(starts, ends, digests.view(np.int64), np.searchsorted(starts, chunks.text_bounds))
+
+
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts and words begin, and the end of the data. 0xE3 to 0xE9 lead the characters U+3000 to U+9FFF."""
     is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
@@ -130,27 +161,36 @@ def _members(digests: pa.ListScalar) -> set[int]:
     return set(digests.values.to_numpy().tolist()) if digests.is_valid else set()
 
 
-def _without_runs(chunks: Chunks, text: int, shared: set[int], taken: set[int], min_run_words: int) -> tuple:
+def _without_repeats(chunks: Chunks, runs: Runs, text: int, shared: set[int], taken: set[int]) -> tuple:
     """The result columns after ``doc_id`` for one text, given its digests that other and earlier documents have."""
     first, end = chunks.text_bounds[text : text + 2]
-    digests = chunks.digests[first:end].tolist()
-    byte_bounds, word_bounds = chunks.byte_bounds[first : end + 1], chunks.word_bounds[first : end + 1].tolist()
+    places = slice(*runs.text_bounds[text : text + 2])
+    own = list(zip(*(column[places].tolist() for column in (runs.starts, runs.ends, runs.digests))))
 
     def spelled(start: int, stop: int) -> str:
-        return chunks.data[byte_bounds[start] : byte_bounds[stop]].tobytes().decode()
+        return chunks.data[chunks.byte_bounds[start] : chunks.byte_bounds[stop]].tobytes().decode()
 
-    def long_runs(marks: list[bool]) -> dict[tuple[int, int], int]:
-        """The words in each run of marked chunks that is long enough."""
-        words = {run: word_bounds[run[1]] - word_bounds[run[0]] for run in runs(np.array(marks)) if marks[run[0]]}
-        return {run: count for run, count in words.items() if count >= min_run_words}
+    def words_in(stretches: list[list[int]]) -> int:
+        return sum(int(chunks.word_bounds[stop] - chunks.word_bounds[start]) for start, stop in stretches)
 
-    first_places = dict.fromkeys(taken, -1)
-    removed = long_runs([first_places.setdefault(digest, place) < place for place, digest in enumerate(digests)])
-    kept, spans, position, done = [], [], 0, 0
+    first_ends = dict.fromkeys(taken, 0)
+    removed = _united((start, stop) for start, stop, digest in own if first_ends.setdefault(digest, stop) <= start)
+    kept, spans, position, done = [], [], 0, first
     for start, stop in removed:
         kept.append(spelled(done, start))
         spans.append((position + len(kept[-1]), len(spelled(start, stop))))
         position, done = sum(spans[-1]), stop
-    left = "".join([*kept, spelled(done, len(digests))])
-    shared_words = sum(long_runs([digest in shared for digest in digests]).values())
-    return left, len(digests), shared_words, sum(removed.values()), sum(length for _, length in spans), spans
+    left = "".join([*kept, spelled(done, end)])
+    shared_words = words_in(_united((start, stop) for start, stop, digest in own if digest in shared))
+    return left, end - first, shared_words, words_in(removed), sum(length for _, length in spans), spans
+
+
+def _united(runs: Iterable[tuple[int, int]]) -> list[list[int]]:
+    """Join the runs that overlap or touch. Their starts and their ends must both ascend."""
+    stretches = []
+    for start, stop in runs:
+        if stretches and start <= stretches[-1][1]:
+            stretches[-1][1] = stop
+        else:
+            stretches.append([start, stop])
+    return stretches
