@@ -71,8 +71,8 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     all_texts = docs.select(document_key().alias("node"), whole_text())
     texts = materialize(all_texts.join(members.select("node"), "node", "left_semi").distinct())
     roots = connected_components(_verified(materialize(_pivot_pairs(members, similarity)), texts, similarity))
-    unsettled = texts.join(_unsettled_nodes(members, roots), "node", "left_semi")
-    roots = _search_rare_shingles(unsettled, texts, roots, similarity)
+    unsettled = materialize(texts.join(_unsettled_nodes(members, roots), "node", "left_semi"))
+    roots = _search_rare_shingles(unsettled, roots, similarity)
 
     component = F.coalesce("root", "node")
     return with_lookup(rows, "node", ["key"], roots, "left").select(
@@ -122,21 +122,18 @@ def _unsettled_nodes(members: DataFrame, roots: DataFrame) -> DataFrame:
     return _in_mixed_groups(others, "bucket").select("node")
 
 
-def _search_rare_shingles(
-    unsettled: DataFrame, texts: DataFrame, roots: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """Add to ``roots`` every link between ``unsettled`` texts.
+def _search_rare_shingles(texts: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add to ``roots`` every link between the stored ``texts``.
 
     In each pass the holders of a shingle meet a few pivots, which then leave the group. Pivots are drawn from
     outside the group's largest component, so a family that has grown together costs nothing more, and their
     number multiplies from pass to pass until no outsider is left.
     """
-    holders, pivots = _rare_shingles(unsettled, similarity), _FIRST_PIVOTS
+    holders, bitmaps, pivots = _rare_shingles(texts, similarity), _bitmaps(texts, similarity), _FIRST_PIVOTS
     while True:
         open_holders, remaining = _stored_and_counted(_open_holders(holders, roots))
         if not remaining:
             return roots
-        bitmaps = _bitmaps(texts.join(open_holders, "node", "left_semi"), similarity)
         marked = materialize(_with_pivots(open_holders, pivots).join(bitmaps, ["node", "size"]))
         pairs, candidates = _stored_and_counted(_possible_pairs(marked, similarity))
         if candidates:
@@ -217,14 +214,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> Dat
     def compare(rows: pa.RecordBatch) -> list[pa.Array]:
         shingles = lru_cache(maxsize=4)(partial(shingle_set, width=similarity.shingle_words))
         linked = []
-        for texts_of_pair in zip(rows["text"], rows["pivot_text"]):
+        for texts_of_pair in zip(rows["own_text"], rows["pivot_text"]):
             own, other = (shingles(text.as_buffer().to_pybytes()) for text in texts_of_pair)
             shared = len(own & other)
             linked.append(shared > 0 and 100 * shared >= similarity.percent * (len(own) + len(other) - shared))
         return rows.select(["node", "pivot"]).filter(linked).columns
 
+    # Renaming the texts for both ends gives them the same plan, so Spark shuffles them once and reads that twice.
     with_pivots = with_lookup(pairs, "pivot", ["node"], texts.toDF("pivot", "pivot_text"))
-    return map_slices(with_pivots.join(texts, "node"), compare, "node bigint, pivot bigint")
+    with_both = with_pivots.join(texts.toDF("own", "own_text"), F.col("node") == F.col("own"))
+    return map_slices(with_both, compare, "node bigint, pivot bigint", sized_by="own_text")
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:

@@ -10,8 +10,9 @@ from farelake.llm.near_dedup import Similarity, find_near_copies
 from farelake.llm.queries import near_copies
 from farelake.llm.queries_sql import NEAR_COPIES
 from farelake.llm.sketching import shingle_hashes, shingle_set, similarity_sketches
+from farelake.sources.workspace import materialize
 from tests.llm.support import ODD_TEXTS, least_reachable, near_copy_rows, prose, shingles_of, with_changes
-from tests.support.compare import assert_matches_sql, assert_same_rows, rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, plan, rows
 
 
 def numbered(prefix, start, end):
@@ -70,6 +71,14 @@ def test_a_family_whose_members_seldom_link_directly_is_joined_by_a_small_share_
     assert sum(compared) < 0.05 * size * (size - 1) / 2
 
 
+def test_verification_shuffles_the_texts_once_for_both_ends_of_the_pairs(table, fixed_partitions):
+    texts = materialize(table("node bigint, text string", enumerate([prose(0), prose(0, 119), prose(1), None])))
+    pairs = materialize(table("node bigint, pivot bigint", [(1, 0), (2, 0)]))
+    links = near_dedup._verified(pairs, texts, Similarity())
+    assert links.collect() == [(1, 0)]
+    assert "ReusedExchange" in plan(links)
+
+
 def test_repeated_rows_share_a_result_and_rows_without_an_id_come_last(unruly):
     found = rows(find_near_copies(unruly).selectExpr("doc_id", "least(component_id, 99)", "kept"))
     assert found == rows([(7, 7, True)] * 2 + [(8, 8, True)] * 2 + [(None, 7, False), (None, 99, True)])
