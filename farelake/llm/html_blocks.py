@@ -3,12 +3,16 @@
 A step of a path is a tag with its classes, or else its id, without their numbers. Layout elements that have neither
 go by their place among their like. One pass over the markup takes time in proportion to the page, whatever is
 unclosed or nested wrongly.
+
+Tags and names mark elements as boilerplate. Some such elements only frame the article: a form around the whole
+page, a layout named after its sidebar, a menu that is never closed. They are told by holding the page's headline.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter, defaultdict
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -28,15 +32,23 @@ _BOILERPLATE_WORDS = frozenset(
     " modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sidebar"
     " signup social sponsor sponsored subscribe topbar widget".split()
 )
-# Classes such as has-sidebar and tag-social describe the page, not their element.
-_DESCRIPTIVE = re.compile(r"(?:^|[-_])(?:has|with|no|tag|category)[-_]|[-_](?:open|closed|free)$|content.sidebar")
+# Those of them that also name layouts around the article.
+_LAYOUT_WORDS = frozenset(("sidebar", "widget"))
+# Classes such as has-sidebar, tag-social and overflow-hidden describe the page or a style, not their element.
+_DESCRIPTIVE = re.compile(
+    r"(?:^|[-_])(?:has|with|no|tag|category|overflow)[-_]|[-_](?:open|closed|free|enabled|disabled)$"
+    r"|content.sidebar|^elementor-widget|^hidden-(?:print|xs|sm)|:hidden$"
+)
 # A header with one of these words in its name belongs to the article, not to the page.
 _ARTICLE_WORDS = frozenset("article entry post story".split())
+# Beside one of these classes a layout word marks nothing.
+_CONTENT_CLASSES = _ARTICLE_WORDS | {"blog", "content"}
 # Deeper containers count as part of their ancestor, which keeps paths short.
 _DEEPEST_PATH = 32
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
+           | (?:title|iframe)(?=[\s/])[^<>]*/>
            | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
            | [!?][^>]*>? )""",
@@ -63,6 +75,19 @@ class Block(NamedTuple):
     is_headline: bool
 
 
+@dataclass
+class _Region:
+    """The marked element whose tag ends at ``position``, and what it holds outside the marked elements within it."""
+
+    tag: str = ""
+    position: int = -1
+    outer: _Region | None = None
+    is_layout: bool = False
+    is_closed: bool = False
+    has_headline: bool = False
+    characters: int = 0
+
+
 class _Element(NamedTuple):
     """An open element, with what holds for text inside it. ``block`` is the depth of the nearest block element."""
 
@@ -70,14 +95,20 @@ class _Element(NamedTuple):
     path: Path = ()
     container: int = 0
     block: int = 0
-    dropped_by: str = ""
+    dropped_by: _Region | None = None
     in_link: bool = False
     in_article: bool = False
 
 
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, without those in elements that are marked as boilerplate."""
-    page, position = _Page(), 0
+    page = _read(html, frozenset())
+    frames = page.frames()
+    return (_read(html, frames) if frames else page).blocks
+
+
+def _read(html: str, frames: frozenset[int]) -> _Page:
+    page, position = _Page(frames), 0
     for markup in _MARKUP.finditer(html):
         if markup.start() > position:
             page.add_text(html[position : markup.start()])
@@ -86,15 +117,18 @@ def page_blocks(html: str) -> list[Block]:
         if closing:
             page.close(tag.lower())
         elif tag:
-            page.open(tag.lower(), attributes)
+            page.open(tag.lower(), attributes, position)
     page.add_text(html[position:])
     page.end_block()
-    return page.blocks
+    return page
 
 
 class _Page:
-    def __init__(self) -> None:
+    def __init__(self, frames: frozenset[int]) -> None:
         self.blocks: list[Block] = []
+        self._frames = frames
+        self._unmarked = _Region()
+        self._regions: list[_Region] = []
         self._open = [_Element()]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._parts: list[str] = []
@@ -104,11 +138,27 @@ class _Page:
 
     def add_text(self, text: str) -> None:
         element = self._open[-1]
+        region = element.dropped_by or self._unmarked
+        if self._depths["h1"]:
+            region.has_headline = True
+        elif not element.in_link:
+            region.characters += len(text.strip())
         if not element.dropped_by:
             self._parts.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)))
             if element.in_link:
                 self._links.append(len(self._parts[-1].strip()))
 
+    def frames(self) -> frozenset[int]:
+        """The positions of the layouts and unclosed elements that hide the headline and more text than is left."""
+        headed = (region for region in self._regions if region.has_headline)
+        region, positions = max(headed, key=lambda region: region.characters, default=None), set()
+        if not region or self._unmarked.has_headline or region.characters <= self._unmarked.characters:
+            return frozenset()
+        while region and (region.is_layout or not region.is_closed):
+            positions.add(region.position)
+            region = region.outer
+        return frozenset(positions)
+
     def end_block(self) -> None:
         if self._parts:
             element, links, is_headline = self._open[-1], self._links, bool(self._depths["h1"])
@@ -116,7 +166,7 @@ class _Page:
                 self.blocks.append(Block(element.path, element.container, text, len(links), sum(links), is_headline))
             self._parts, self._links = [], []
 
-    def open(self, tag: str, attributes: str) -> None:
+    def open(self, tag: str, attributes: str, position: int) -> None:
         is_block = tag in _BLOCK_TAGS
         if is_block:
             self.end_block()
@@ -127,12 +177,11 @@ class _Page:
             return
         _, path, container, block, dropped_by, in_link, in_article = self._open[-1]
         names, words = _names(attributes) if attributes else ("", frozenset())
-        # Some sites wrap everything in a form, or in a layout that is named after its sidebar.
-        if tag == "main" or (tag == "article" and dropped_by == "form"):
-            dropped_by = ""
-        is_page_header = (tag == "header" or "header" in words) and not (in_article or words & _ARTICLE_WORDS)
-        if is_page_header or tag in _BOILERPLATE_TAGS or "hidden" in words or not words.isdisjoint(_BOILERPLATE_WORDS):
-            dropped_by = tag
+        if tag == "main" or (tag == "article" and dropped_by and dropped_by.tag == "form"):
+            dropped_by = None
+        if position not in self._frames and (marks := self._marks(tag, words)):
+            dropped_by = _Region(tag, position, dropped_by, is_layout=marks <= {"form", *_LAYOUT_WORDS})
+            self._regions.append(dropped_by)
         if tag in _CONTAINERS and len(path) < _DEEPEST_PATH:
             if not names and tag in ("div", "td"):
                 self._unnamed_children[container] += 1
@@ -149,9 +198,23 @@ class _Page:
             self.end_block()
         depths = self._depths[tag]
         if depths and (tag in _BLOCK_TAGS or tag in _BOILERPLATE_TAGS or depths[-1] > self._open[-1].block):
+            outer, own = (element.dropped_by for element in self._open[depths[-1] - 1 : depths[-1] + 1])
+            if own and own is not outer:
+                own.is_closed = True
             for _ in range(len(self._open) - depths[-1]):
                 self._depths[self._open.pop().tag].pop()
 
+    def _marks(self, tag: str, words: frozenset[str]) -> set[str]:
+        """What marks an element that opens here as boilerplate. In a listing, names only colour the code."""
+        marks = {tag} if tag in _BOILERPLATE_TAGS else set()
+        if words and not (tag == "span" and (self._depths["pre"] or self._depths["code"])):
+            marks |= words & _BOILERPLATE_WORDS
+        if "hidden" in words:
+            marks.add("hidden")
+        if (tag == "header" or "header" in words) and not (self._open[-1].in_article or words & _ARTICLE_WORDS):
+            marks.add("header")
+        return marks
+
 
 def _names(attributes: str) -> tuple[str, frozenset[str]]:
     """An element's part of a path after the tag, as in ``.entry.post-``, and the words that describe it."""
@@ -164,4 +227,6 @@ def _names(attributes: str) -> tuple[str, frozenset[str]]:
         roles.append("hidden")
     marked = [f".{name}" for name in classes] or [f"#{name}" for name in ids]
     generalised = sorted({re.sub(r"[\d>]+", "", name.lower()) for name in marked})
-    return "".join(generalised), frozenset(map(str.lower, _NAME_WORD.findall(" ".join(classes + ids + roles))))
+    words = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(classes + ids + roles))))
+    holds_content = not _CONTENT_CLASSES.isdisjoint(map(str.lower, classes))
+    return "".join(generalised), words - _LAYOUT_WORDS if holds_content else words

@@ -81,7 +81,46 @@ def test_common_layouts_give_their_article_even_beside_longer_text(layout):
     assert page_text(page)[0] == "\n".join(["Head", *story])
 
 
-@pytest.mark.parametrize("markup", ["<div>", "<b>", "</p>", "<!-- -->", "<a x='y' ", "<li><span>", "<div></div>"])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div class="page sidebar-right"><div class="text">{article}</div><div class="sidebar">{other}</div></div>',
+        '<form><div class="layout-sidebar"><article>{article}</article><aside>{other}</aside></div></form>',
+        '<form><div class="nav">Menu</div><div id="content">{article}</div></form><div>Imprint</div>',
+        '<div class="widget Blog"><div>{article}</div></div><div class="widget">{other}</div>',
+        '<article><div class="elementor-widget-container">{article}</div></article>',
+        "<nav><a href=a>A</a><article>{article}</article><footer>{other}</footer>",
+        '<header><a href=a>A</a><div class="text">{article}</div><div class="comments">{other}',
+        '<div class="overflow-hidden"><article class="comments-enabled hidden-print">{article}</article></div>',
+        '<article><svg><title/></svg><iframe src="/player"/>{article}</article>',
+    ],
+)
+def test_an_article_is_not_lost_to_a_frame_that_looks_like_boilerplate(layout):
+    story = prose(0, 30)
+    page = layout.format(article=f"<h1>Head</h1><p>{story}</p>", other=prose(1, 70))
+    assert page_text(page)[0] == f"Head\n{story}"
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ('<div class="header"><h1>Site</h1><p>All the news</p></div><article></article>', ""),
+        ('<div class="cookie-notice"><h1>Cookies</h1><p>We use very many.</p></div><p>Brief</p>', "Brief"),
+        ('<article><h1>Head</h1></article><div class="sidebar"><h1>About</h1><p>Who we are</p></div>', "Head"),
+        ("<aside><form><h1>Sign up</h1><p>Get our letter</p></form></aside>", ""),
+    ],
+)
+def test_boilerplate_with_a_headline_of_its_own_is_no_frame(page, text):
+    assert page_text(page)[0] == text
+
+
+def test_comments_in_a_code_listing_are_part_of_the_article():
+    assert page_text('<pre>x = 1 <span class="token comment"># one</span></pre>')[0] == "x = 1 # one"
+
+
+@pytest.mark.parametrize(
+    "markup", ["<div>", "<b>", "</p>", "<!-- -->", "<a x='y' ", "<li><span>", "<div></div>", "<nav>", "<title "]
+)
 def test_endless_broken_markup_takes_linear_time(markup):
     assert page_text("<p>start</p>" + markup * 100_000)[0] == "start"
 
