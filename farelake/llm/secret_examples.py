@@ -16,9 +16,10 @@ from farelake.llm.secret_scan import CONTEXT_CHARS, SecretModel, corpus_dictiona
 EXAMPLES = 6000
 
 _SECRET_NAMES = ("token", "api_key", "secret", "password", "client_secret", "ACCESS_TOKEN", "authToken", "DB_PASSWORD")
+_PASSWORD_NAMES = ("password", "passwd", "Pwd", "DB_PASSWORD")
 _DIGEST_NAMES = ("sha256", "md5", "commit", "checksum", "etag", "request_id", "uuid", "revision", "public_key", "id")
 _OTHER_NAMES = ("name", "title", "Note", "class", "path", "author", "date", "keywords", "href")
-_OPERATORS = (' = "', "=", ": ", '": "', "='", " = ")
+_OPERATORS = (' = "', "=", ": ", '": "', "='", " = ", "' => '", ":\t")
 _PLACEHOLDERS = ("your_api_key_here", "changeme", "${ACCESS_TOKEN}", "<password>", "{{secret}}", "********", "x" * 32)
 _PATHS = ("", "crawl", "src/client.py", "notes.txt")
 _SECRET_PATHS = (*_PATHS, *_PATHS, ".env", "config/production.yaml", "tests/test_login.py")
@@ -50,7 +51,9 @@ def starter_findings(spark: SparkSession, dictionary: Sequence[str], count: int
     ]
     sequel = _pick("sequel", *[F.array_join(F.slice("words", 10, 3), " ")] * 4, "token = ", "id: ")
     path = F.when(F.col("is_secret"), _pick("path", *_SECRET_PATHS)).otherwise(_pick("path", *_HARMLESS_PATHS))
-    return material.select("id", "words", F.inline(F.array(_pick("kind", *kinds)))).select(
+    # Inside a lambda the choice is interpreted; as generated code it would outgrow the largest Java method.
+    chosen = F.transform(F.array("id"), lambda _: _pick("kind", *kinds))
+    return material.select("id", "words", F.inline(chosen)).select(
         "candidate",
         F.right("before", F.lit(CONTEXT_CHARS)).alias("before"),
         F.concat(F.lit(" "), sequel).alias("after"),
@@ -71,6 +74,7 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
     password = _pick(
         "password",
         F.left(letters, _pick("short", 10, 12, 16)),
+        F.overlay(F.left(letters, _pick("short", 10, 14, 20)), _pick("sign", "@", "&", "!"), _pick("place", 2, 5, 9)),
         _joined(F.initcap(word[0]), F.left(digits, _pick("digits", 2, 4)), _pick("sign", "!", "#", "")),
     )
     issued = _pick(
@@ -98,11 +102,17 @@ def _kinds() -> list[tuple[bool, Column, Column]]:
     names = (_SECRET_NAMES, _DIGEST_NAMES, _OTHER_NAMES)
     as_secret, as_digest, as_other = (_joined(_pick("name", *own), _pick("operator", *_OPERATORS)) for own in names)
     in_header = _pick("header", "Authorization: Bearer ", "--token ", "my API key is ")
+    as_password = _joined(_pick("name", *_PASSWORD_NAMES), _pick("operator", *_OPERATORS))
+    in_address = _joined("https://", word[2], ".com/", word[3], _pick("parameter", "?v=", "?p=", "?a=1&ref=", "?list="))
+    numbered = _joined(wordlike, F.left(digits, _pick("digits", 1, 2, 4)))
     return [
         (True, issued, _pick("lead", nothing, as_secret, as_other, in_header)),
         (True, token, _pick("lead", as_secret, as_secret, in_header, nothing)),
         (True, _pick("shape", hexadecimal, hexadecimal, uuid), _pick("lead", as_secret, as_secret, in_header)),
         (True, password, _pick("lead", as_secret, as_secret, _joined("postgres://", word[1], ":"))),
+        (True, password, as_password),
+        (False, F.left(letters, _pick("short", 8, 11, 12, 16)), in_address),
+        (False, numbered, _pick("lead", nothing, as_other, "contact: ")),
         (False, _pick("shape", hexadecimal, uuid), _pick("lead", as_digest, as_digest, "commit ", nothing)),
         (False, token, _pick("lead", as_digest, "data:image/png;base64,")),
         (False, _pick("placeholder", *_PLACEHOLDERS, _joined(F.left(issued, F.lit(13)), "EXAMPLE")), as_secret),

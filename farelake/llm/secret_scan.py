@@ -25,16 +25,24 @@ TRAINING_FINDINGS = 20_000
 DICTIONARY_WORDS = 2000
 CONTEXT_CHARS = 40
 
-# Candidates: a private key block, a quoted or bare value after a colon or equals sign, or any long token.
-CANDIDATE = "|".join(
-    (
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:\s*+[A-Za-z0-9+/=]{16,}+)*+"
-        r"(?:\s*+[A-Za-z0-9+/=]*+\s*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-        r"""(?<=["'])(?<=[:=] ?.)[^\s"']{6,}+(?=["'])""",
-        r"""(?<=[:=] ?)(?!//)[^\s"'`@,;&<>()]{8,}+""",
-        r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}={0,2}(?![\w+/-])",
-    )
+# A private key, also with the header lines of an encrypted one, or with line breaks escaped as in JSON.
+_KEY_GAP = r"(?:\s|\\[nr])*+"
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"
+    rf"(?:{_KEY_GAP}(?:(?:Proc-Type|DEK-Info): [\w,-]++|[A-Za-z0-9+/=]{{16,}}+))*+"
+    rf"(?:{_KEY_GAP}[A-Za-z0-9+/=]*+{_KEY_GAP}-----END [A-Z ]{{0,20}}PRIVATE KEY-----)?"
 )
+_OPERATOR = r"(?:[:=]|=>)[ \t]{0,3}"
+_QUOTED_VALUE = rf"""(?<=["'])(?<={_OPERATOR}.)[^\s"']{{6,}}+(?=["'])"""
+# A password may be short and hold the signs that end other values, unless another setting follows them.
+_PASSWORD = (
+    r"(?<=(?i:password|passwd|pwd)(?:[ \t]{0,3}[:=][ \t]{0,3}|>))"
+    r"""(?:[^\s"'`,;&<>()]|[,;&](?=\w)(?![\w ]{1,30}=)){6,}+"""
+)
+_BARE_VALUE = rf"""(?<={_OPERATOR})(?!//)[^\s"'`@,;&<>()]{{8,}}+"""
+_LONG_TOKEN = r"(?<![\w+/-])[\w+/-]{16,}+(?:\.[\w-]{16,}+){0,2}={0,2}(?![\w+/-])"
+# The two tests before the group spare most places in a text the costly looks behind.
+CANDIDATE = rf"{_PRIVATE_KEY}|(?<!\w)(?=\S{{6}})(?:{_QUOTED_VALUE}|{_PASSWORD}|{_BARE_VALUE}|{_LONG_TOKEN})"
 
 # Words of code and configuration that a corpus of prose may lack.
 COMMON_WORDS = (
@@ -48,7 +56,7 @@ _ISSUER_PREFIX = r"^(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abpr]-|[
 _PLACEHOLDER = r"(?i)example|your|change.?me|dummy|placeholder|redacted|xxxx|\*\*\*|0{8}|^[$%<{\[]"
 _SECRET_WORD = r"(?i)token|secret|passw|pwd|key|credential|bearer|auth|://[^\s/:]+:$"
 _HARMLESS_WORD = r"(?i)sha-?\d|md5|hash|commit|checksum|digest|etag|revision|uuid|(?<![a-z])id\b|base64|public"
-_ASSIGNMENT = r"""[:=] ?["']?$"""
+_ASSIGNMENT = r"""[:=>][ \t]*["']?$"""
 _SETTINGS_PATH = r"(?i)\.(?:env|ini|ya?ml|toml|properties|pem|conf)\b|config|credential|secret"
 _HARMLESS_PATH = r"(?i)test|example|sample|fixture|docs?/|\.md$|lock|\.sum$"
 

@@ -25,6 +25,7 @@ def drawn(alphabet, size, seed):
 def secrets(seed):
     """Lines with a gap for the secret, and the secret."""
     block = "\n".join(drawn(MIXED + "+/", size, seed) for size in (64, 65, 66, 10))
+    escaped, cipher = block.replace("\n", r"\n"), f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{drawn(HEX, 32, seed)}"
     return [
         ('token = "{}"', drawn(HEX, 40, seed)),
         ("export AWS_SECRET_ACCESS_KEY={}", drawn(MIXED + "+/", 40, seed)),
@@ -33,6 +34,13 @@ def secrets(seed):
         ('"apiKey": "{}",', drawn(MIXED, 32, seed)),
         ("mysql://app:{}@db.internal.example/app", drawn(MIXED, 14, seed)),
         ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{block}\n-----END RSA PRIVATE KEY-----"),
+        ("{}", f"-----BEGIN RSA PRIVATE KEY-----\n{cipher}\n\n{block}\n-----END RSA PRIVATE KEY-----"),
+        (r'"private_key": "{}\n",', rf"-----BEGIN PRIVATE KEY-----\n{escaped}\n-----END PRIVATE KEY-----"),
+        ("DB_PASSWORD={}", f"{drawn(MIXED, 3, seed)}@{drawn(MIXED, 7, seed)}&{drawn(MIXED, 2, seed)}"),
+        ("Server=db;Pwd={};User Id=app", drawn(MIXED, 12, seed)),
+        ("'password' => '{}',", drawn(MIXED, 11, seed)),
+        ("password  =\t{}", drawn(MIXED, 13, seed)),
+        ("<password>{}</password>", drawn(MIXED, 12, seed)),
     ]
 
 
@@ -45,6 +53,9 @@ def look_alikes(seed):
         'api_key = "YOUR_API_KEY"',
         "the Donaudampfschifffahrtsgesellschaft and its internationalisation",
         "class AbstractConnectionManagerFactory, see https://example.org/user-guide/getting-started",
+        f"watch https://video.example/watch?v={drawn(MIXED, 11, seed)}",
+        f"contact: jane.doe{seed}@example.com",
+        f"use DefaultSessionHandlerService{seed} instead",
     ]
 
 
