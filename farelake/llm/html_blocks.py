@@ -17,10 +17,12 @@ from html import unescape
 from typing import NamedTuple
 
 _CONTAINERS = frozenset("article div main section table td".split())
-_BOILERPLATE_TAGS = frozenset("aside button dialog footer form menu nav object select svg template".split())
+_BOILERPLATE_TAGS = frozenset(
+    "aside audio button canvas dialog footer form menu nav object search select svg template video".split()
+)
 _BLOCK_TAGS = _CONTAINERS | frozenset(
     "address aside blockquote br caption center dd details dialog dl dt fieldset figcaption figure footer form"
-    " h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre summary tbody tfoot th thead tr ul".split()
+    " h1 h2 h3 h4 h5 h6 header hgroup hr li menu nav ol p pre search summary tbody tfoot th thead tr ul".split()
 )
 # Elements without content, and those that only frame the page.
 _NEVER_OPEN = frozenset("area base body br col embed head hr html img input link meta source track wbr".split())
@@ -34,6 +36,9 @@ _BOILERPLATE_WORDS = frozenset(
 )
 # Those of them that also name layouts around the article.
 _LAYOUT_WORDS = frozenset(("sidebar", "widget"))
+# Roles of notices and controls. As classes, these words also name parts of articles.
+_NOTICE_ROLES = frozenset("alert alertdialog dialog menubar search toolbar".split())
+_UNSEEN_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.IGNORECASE)
 # Classes such as has-sidebar, tag-social and overflow-hidden describe the page or a style, not their element.
 _DESCRIPTIVE = re.compile(
     r"(?:^|[-_])(?:has|with|no|tag|category|overflow)[-_]|[-_](?:open|closed|free|enabled|disabled)$"
@@ -47,11 +52,11 @@ _CONTENT_CLASSES = _ARTICLE_WORDS | {"blog", "content"}
 _DEEPEST_PATH = 32
 
 _MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
+    r"""<(?: !--(?:-?>|.*?(?:--!?>|\Z))
            | (?:title|iframe)(?=[\s/])[^<>]*/>
-           | (script|style|title|textarea|noscript|iframe)(?=[\s/>]).*?(?:</\1\s*>|\Z)
+           | (script|style|title|textarea|noembed|noframes|noscript|iframe)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>?|\Z)
            | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
-           | [!?][^>]*>? )""",
+           | [!?/][^>]*>? )""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
@@ -102,6 +107,7 @@ class _Element(NamedTuple):
 
 def page_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, without those in elements that are marked as boilerplate."""
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
     page = _read(html, frozenset())
     frames = page.frames()
     return (_read(html, frames) if frames else page).blocks
@@ -223,8 +229,10 @@ def _names(attributes: str) -> tuple[str, frozenset[str]]:
         [name for name in values.get(key, "").split() if not _DESCRIPTIVE.search(name) and not _GENERATED.search(name)]
         for key in ("class", "id", "role")
     )
-    if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
+    if "hidden" in values or _UNSEEN_STYLE.search(values.get("style", "")):
         roles.append("hidden")
+    if not _NOTICE_ROLES.isdisjoint(map(str.lower, roles)):
+        roles.append("notice")
     marked = [f".{name}" for name in classes] or [f"#{name}" for name in ids]
     generalised = sorted({re.sub(r"[\d>]+", "", name.lower()) for name in marked})
     words = frozenset(map(str.lower, _NAME_WORD.findall(" ".join(classes + ids + roles))))

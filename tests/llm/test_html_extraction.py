@@ -114,6 +114,31 @@ def test_boilerplate_with_a_headline_of_its_own_is_no_frame(page, text):
     assert page_text(page)[0] == text
 
 
+@pytest.mark.parametrize(
+    "markup",
+    ["<!-->", "<!--->", "<!-- note --!>", "<script>run()</script async>", "<style>p{}</style/>", "</>", "</ p>"],
+)
+def test_markup_ends_where_a_browser_ends_it(markup):
+    assert page_text(f"<article><p>One{markup} two</p><!-- note --><p>Three</p></article>")[0] == "One two\nThree"
+
+
+@pytest.mark.parametrize(
+    "unread",
+    [
+        *(f"<{tag}>Not supported</{tag}>" for tag in ("audio", "canvas", "noembed", "noframes", "search", "video")),
+        *(f'<div role="{role}">Sign in</div>' for role in ("alert", "Dialog", "menubar", "search", "toolbar")),
+        *(f'<p style="{style}">Unseen</p>' for style in ("DISPLAY:\tNONE", "color: red; visibility: hidden")),
+    ],
+)
+def test_fallbacks_controls_and_unseen_text_are_no_part_of_the_article(unread):
+    page = f'<article><p>One</p>{unread}<p class="alert" style="backface-visibility: hidden">Two</p></article>'
+    assert page_text(page)[0] == "One\nTwo"
+
+
+def test_a_byte_order_mark_is_no_text():
+    assert page_text("\ufeff<p>Text</p>")[0] == "Text"
+
+
 def test_comments_in_a_code_listing_are_part_of_the_article():
     assert page_text('<pre>x = 1 <span class="token comment"># one</span></pre>')[0] == "x = 1 # one"
 
