@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Regex, pre_tokenizers
 
 from farelake.llm.batches import bounds_of, cut_bytes, cut_lists, map_slices, once_per_worker, text_bytes
 from farelake.llm.documents import doc_id, whole_text
@@ -78,7 +79,7 @@ class ByteCodec:
 
     def encode(self, texts: list[str], pattern: str = SPLIT_PATTERN) -> pa.Array:
         """The list of ids for each text; every match of ``pattern`` is encoded by itself."""
-        matches = list(map(regex.compile(pattern).findall, texts))
+        matches = _split_texts(texts, pattern)
         pieces = pa.array(list(chain.from_iterable(matches)), pa.large_binary()).dictionary_encode()
         ids = self._encode_pieces(pieces.dictionary).take(pieces.indices)
         return cut_lists(ids.values, ids.offsets.to_numpy()[bounds_of(list(map(len, matches)))])
@@ -194,5 +195,20 @@ def read_ranks(path: str) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
+def _split_texts(texts: list[str], pattern: str) -> list[list[str]]:
+    """The matches in each text, by the Unicode version that the tokenizer libraries know.
+
+    The ``regex`` module is three times as fast as their engine, but it knows newer letters and numbers, which they
+    take for other signs. So a text with a character that is unassigned to them is split by their engine.
+    """
+    quick, exact, unassigned = regex.compile(pattern).findall, _matcher(pattern), _matcher(r"\p{Cn}")
+    return [quick(text) if text.isascii() or not unassigned("".join(set(text))) else exact(text) for text in texts]
+
+
+def _matcher(pattern: str) -> Callable[[str], list[str]]:
+    splitter = pre_tokenizers.Split(Regex(pattern), "removed", invert=True)
+    return lambda text: [piece for piece, _ in splitter.pre_tokenize_str(text)]
+
+
 def _shared_codec(spark: SparkSession, ranks_path: str) -> Callable[[], ByteCodec]:
     return once_per_worker(spark, read_ranks(ranks_path), ByteCodec)
