@@ -9,7 +9,8 @@ words somewhere, so a chunk's digest is chained with those that follow it until
 A text that only strings common phrases together thus matches nothing.
 
 Words are runs of anything but ASCII white space; in the East Asian scripts that have no spaces, each character
-counts as one.
+counts as one. Hashes and digests see each run of white space as one space, so a passage is also found where it
+is wrapped or indented anew. The text that stays keeps its own white space.
 """
 
 from __future__ import annotations
@@ -114,13 +115,14 @@ def cut_chunks(texts: pa.Array, chunk_words: int = CHUNK_WORDS) -> Chunks:
     data, bounds = text_bytes(texts)
     starts = _word_starts(data, bounds)
     first_words = np.searchsorted(starts, bounds)
-    text_starts = np.repeat(bounds[:-1], np.diff(first_words))
-    hashes = gear_hashes(data)[starts[:-1] - 1].astype(np.int32)
+    even, even_starts = _with_even_spaces(data, starts)
+    offsets = even_starts[:-1] - np.repeat(even_starts[first_words[:-1]], np.diff(first_words))
+    hashes = gear_hashes(even)[even_starts[:-1] - 1].astype(np.int32)
     # A text's start beats every hash, and a hash that has seen the text before it beats none.
-    hashes[starts[:-1] - text_starts < GEAR_BYTES] = 1 << 16
-    hashes[starts[:-1] == text_starts] = -1
+    hashes[offsets < GEAR_BYTES] = 1 << 16
+    hashes[offsets == 0] = -1
     cuts = np.append(np.flatnonzero(_lowest_in_a_window(hashes, chunk_words)), len(hashes))
-    spelled = cut_bytes(data, starts[cuts]).to_numpy(zero_copy_only=False)
+    spelled = cut_bytes(even, even_starts[cuts]).to_numpy(zero_copy_only=False)
     digests = np.fromiter(map(xxhash.xxh3_64_intdigest, spelled), np.uint64)
     return Chunks(data, starts[cuts], cuts, digests, np.searchsorted(cuts, first_words))
 
@@ -143,13 +145,26 @@ def chain_chunks(chunks: Chunks, min_run_words: int = MIN_RUN_WORDS) -> Runs:
 
 def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Where texts and words begin, and the end of the data. 0xE3 to 0xE9 lead the characters U+3000 to U+9FFF."""
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_space = _is_space(data)
     begins = np.append((data >= 0xE3) & (data <= 0xE9), True)
     begins[1:-1] |= is_space[:-1] & ~is_space[1:]
     begins[bounds] = True
     return np.flatnonzero(begins)
 
 
+def _with_even_spaces(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The data with each run of white space in a text as one space, and where ``starts`` lie in it."""
+    is_space, is_extra = _is_space(data), np.zeros(len(data) + 1, bool)
+    is_extra[1:-1] = is_space[:-1] & is_space[1:]
+    is_extra[starts] = False
+    extra = np.flatnonzero(is_extra)
+    return np.delete(np.where(is_space, np.uint8(0x20), data), extra), starts - np.searchsorted(extra, starts)
+
+
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+
+
 def _lowest_in_a_window(values: np.ndarray, width: int) -> np.ndarray:
     """Which values are the lowest of some ``width`` consecutive ones; beyond the ends lie values of -1."""
     padded = np.pad(values, width - 1, constant_values=-1)
