@@ -12,9 +12,10 @@ from farelake.functions.times import epoch_seconds, month_number
 from farelake.operators.checksums import reconcile
 from farelake.operators.profiles import key_balance
 from farelake.operators.ranges import halve_crowded_ranges
+from farelake.session import UNSORTED_WRITES, side_session
 from farelake.sources.clustering import cluster, files_to_open
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
-from farelake.sources.datasets import data_files, write_dataset
+from farelake.sources.datasets import data_files, read_dataset, write_dataset
 from farelake.sources.landing import MONTH
 from farelake.sources.workspace import output_path
 from farelake.trips.columns import counting_trips, fare_total, of_vendor, trip_count
@@ -135,11 +136,13 @@ def compact_vendor_partitions(
     to read in parallel. Returns the trips, fares and files of each vendor's rewritten folder.
     """
     source, target = (output_path(spark, output_dir, f"trips_by_vendor_{form}") for form in ("monthly", "compacted"))
-    monthly = write_dataset(read_trips(spark, data_dir, with_month=True), source, ["vendorid", MONTH], "overwrite")
-    limit = max(1, min(max_file_rows, -(-monthly.count() // MIN_COMPACTED_FILES)))
-    compacted = compact(monthly, target, ["vendorid"], limit, "overwrite")
+    with side_session(spark, UNSORTED_WRITES) as session:
+        trips = read_trips(session, data_dir, with_month=True)
+        monthly = write_dataset(trips, source, ["vendorid", MONTH], "overwrite")
+        limit = max(1, min(max_file_rows, -(-monthly.count() // MIN_COMPACTED_FILES)))
+        compacted = compact(monthly, target, ["vendorid"], limit, "overwrite")
     return (
-        data_files(compacted, ["vendorid"], fare_total())
+        data_files(read_dataset(spark, target, compacted.schema), ["vendorid"], fare_total())
         .groupBy("vendorid")
         .agg(
             F.sum("row_count").alias("trip_count"),

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 # A task that writes to fewer folders than this keeps their files open instead of sorting its rows.
 OPEN_FILES_PER_TASK = 64
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -17,7 +18,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     # A shuffle join skips its sort when every measured partition of one side is small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK),
+    **UNSORTED_WRITES,
     # Trips take a third less space than with Snappy, and no longer to write.
     "spark.sql.parquet.compression.codec": "zstd",
 }

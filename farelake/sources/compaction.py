@@ -28,9 +28,11 @@ def compact(
     """Rewrite ``dataset``, a scan of whole Parquet files, to another ``path`` and return the result. The source stays.
 
     The files of a folder are laid end to end and cut into the fewest equal pieces of at most
-    ``max_file_rows``. The pieces go to different tasks, so a hot folder is written in parallel and a
+    ``max_file_rows``. Every piece has a task of its own, so a hot folder is written in parallel and a
     rare one as one file. A source file feeds only the few pieces that it overlaps, which keeps the
     blocks of the shuffle large. Raises ``CompactionError`` if any folder's row count has changed.
+
+    A task sorts its piece before writing it, unless the session has ``session.UNSORTED_WRITES``.
     """
     if max_file_rows < 1:
         raise ValueError(f"max_file_rows must be at least 1, got {max_file_rows}")
@@ -44,10 +46,10 @@ def compact(
             "_tag": position_hash(),
         }
     )
-    cuts = plan.select(F.xxhash64("path", *partition_by).alias("_file"), "_rows_before", "_piece_rows")
+    cuts = plan.join(_first_tasks(plan), "_folder").select("_file", "_rows_before", "_piece_rows", "_first_task")
     planned = lookup_join(rows, cuts, ["_file"], tag=F.col("_tag"), broadcast_bytes=PLAN_BYTES)
     piece = int_div(F.col("_rows_before") + F.col("_row"), F.col("_piece_rows"))
-    task = F.pmod(F.hash(*partition_by) + piece, F.lit(tasks)).cast("int")
+    task = (F.col("_first_task") + piece).cast("int")
     cut = planned.select(*dataset.columns, task.alias("_task")).repartitionById(tasks, "_task").drop("_task")
     compacted = write_dataset(cut, path, partition_by, mode, max_file_rows)
 
@@ -63,8 +65,18 @@ def _cutting_plan(dataset: DataFrame, partition_by: Sequence[str], max_file_rows
     pieces = ceil_div(F.sum(rows).over(folder), max_file_rows)
     return data_files(dataset, partition_by).withColumns(
         {
+            "_file": F.xxhash64("path", *partition_by),
+            "_folder": F.xxhash64(F.min("path").over(folder), *partition_by),
             "_rows_before": F.sum(rows).over(folder.orderBy("path")) - rows,
             "_pieces": pieces,
             "_piece_rows": ceil_div(F.sum(rows).over(folder), pieces),
         }
     )
+
+
+def _first_tasks(plan: DataFrame) -> DataFrame:
+    """One row per folder with the task of its first piece, when the pieces of all folders are numbered in a row."""
+    pieces = F.col("_pieces")
+    # The window without a key sees two numbers per folder.
+    pieces_before = F.sum(pieces).over(Window.orderBy("_folder")) - pieces
+    return plan.where(F.col("_rows_before") == 0).select("_folder", pieces_before.alias("_first_task"))

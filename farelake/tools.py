@@ -16,6 +16,7 @@ from farelake.operators.frequencies import hot_keys, key_counts
 from farelake.operators.listings import folder_tree_sizes
 from farelake.operators.replication import DEFAULT_COPIES, replicate
 from farelake.operators.schema import lowercase_columns
+from farelake.session import UNSORTED_WRITES, side_session
 from farelake.sources.compaction import DEFAULT_FILE_ROWS, compact
 from farelake.sources.datasets import (
     list_data_files,
@@ -92,7 +93,8 @@ def compact_dataset(
     # Folder keys are read as text, or a folder such as code=007 would come back as code=7.
     others = (field for field in read_merged(spark, path).schema if field.name not in keys)
     schema = StructType([*others, *(StructField(key, StringType()) for key in keys)])
-    compact(read_dataset(spark, path, schema), target, keys, max_file_rows)
+    with side_session(spark, UNSORTED_WRITES) as session:
+        compact(read_dataset(session, path, schema), target, keys, max_file_rows)
     return measure_dataset(spark, target)
 
 

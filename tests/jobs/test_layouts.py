@@ -8,13 +8,14 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from farelake import tools
 from farelake.jobs import ingest, layouts, layouts_sql, reports, revisions, scale_up, streams
 from farelake.plans.costs import CostMeter
 from farelake.sources.datasets import MissingLayout
 from farelake.trips.tables import read_trips
-from tests.support.compare import assert_matches_sql, assert_same_rows, file_states, plan, query, rows
+from tests.support.compare import assert_matches_sql, assert_same_rows, file_states, plan, query, rows, settings
 from tests.support.tables import write_tables
 
 
@@ -78,6 +79,21 @@ def test_compacted_files_keep_every_row_within_the_limits(spark, data_dir, tmp_p
     assert all(max(each) <= limit and len(each) <= 2 * math.ceil(sum(each) / limit) for each in sizes.values())
 
 
+def test_compaction_keeps_files_open_even_if_the_session_would_sort(spark, awkward_dir, tmp_path, monkeypatch):
+    setting, write, open_files = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def noted(writer, path):
+        open_files.append(int(writer._spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    with settings(spark, {setting: 0}):
+        summary = layouts.compact_vendor_partitions(spark, awkward_dir, str(tmp_path))
+        tools.compact_dataset(spark, str(tmp_path / "trips_by_vendor_compacted"), str(tmp_path / "again"), "vendorid")
+        assert summary.sparkSession is spark and spark.conf.get(setting) == "0"
+    assert len(open_files) == 3 and min(open_files) > 1
+
+
 @pytest.mark.parametrize(
     "job",
     [

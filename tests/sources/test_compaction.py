@@ -26,6 +26,13 @@ def test_files_are_few_and_within_the_limit(fragments, tmp_path, limit):
         assert max(sizes) - min(sizes) <= 6
 
 
+@pytest.mark.parametrize("limit", [100, 540])
+def test_no_task_takes_the_pieces_of_several_folders(fragments, tmp_path, limit):
+    compact(fragments, str(tmp_path / "even"), ["key"], limit)
+    tasks = sorted(int(file.name.split("-")[1]) for file in tmp_path.glob("even/key=*/*.parquet"))
+    assert tasks == list(range(sum(math.ceil(size / limit) for size in (5400, 540, 60))))
+
+
 def test_lost_rows_are_noticed(fragments, tmp_path, monkeypatch):
     monkeypatch.setattr(compaction, "write_dataset", lambda df, *rest: write_dataset(df.where("value != 10"), *rest))
     with pytest.raises(CompactionError, match="row counts changed"):
