@@ -18,3 +18,15 @@ def test_copies_are_stored_in_row_groups_that_later_tasks_can_share_out(spark, t
         sizes = [group.num_rows for group in row_groups(tmp_path / "lake" / name)]
         assert sum(sizes) == 50 * 21_000
         assert max(sizes) <= 1_000_000
+
+
+def test_copies_need_fewer_page_headers_than_in_a_plain_write_and_keep_their_statistics(spark, tmp_path):
+    trips = [{"VendorID": 2, "fare_amount": fare, "file_month": 7} for fare in (None, 3.0, 9.5) for _ in range(1000)]
+    scale_up.build_replicated_dataset(spark, write_tables(tmp_path / "data", trips=trips), str(tmp_path / "lake"))
+    dataset = tmp_path / "lake" / "replicated_trips"
+    spark.read.parquet(str(dataset)).write.parquet(str(tmp_path / "plain"))
+    (stored,), (plain,) = row_groups(dataset), row_groups(tmp_path / "plain")
+    assert stored.num_rows == plain.num_rows == 50 * len(trips)
+    assert stored.total_byte_size < plain.total_byte_size / 2
+    for index in range(plain.num_columns):
+        assert stored.column(index).statistics.to_dict() == plain.column(index).statistics.to_dict()
